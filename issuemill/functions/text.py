@@ -40,6 +40,11 @@ def names_after(text: Column, phrase: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\Q{phrase}\E(?=({NAME_FORM}))"), 1)
 
 
+def all_words(text: Column) -> Column:
+    """The text's lower-cased words of two or more letters, in any script; never null."""
+    return F.regexp_extract_all(F.lower(or_blank(text)), F.lit(_WORD), 0)
+
+
 def words(text: Column) -> Column:
-    """The text's distinct lower-cased words of two or more letters, in any script; never null."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(or_blank(text)), F.lit(_WORD), 0))
+    """The text's words, each once."""
+    return F.array_distinct(all_words(text))

@@ -1 +1,45 @@
 """Models learned from the stored issues."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from issuemill.learning import priority, resolution, suggestions, topics
+from issuemill.operators.versions import current_issues
+from issuemill.sources.tracker import Tracker
+from issuemill.storage.scratch import scratch_folder
+
+# Issues raised before this time train the models; later ones are held out to test them.
+TRAINING_CUTOFF = datetime(2023, 9, 1)
+
+
+def predict_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A priority for every issue, also for those that the five priority counts leave out."""
+    issues, folder = Tracker(spark, data_dir).issues, scratch_folder(spark, "priority")
+    return priority.predict_priorities(issues, folder, TRAINING_CUTOFF)
+
+
+def suggest_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A component for every issue, also for those in the nameless section."""
+    issues, folder = Tracker(spark, data_dir).issues, scratch_folder(spark, "component")
+    return suggestions.suggest_components(issues, folder, TRAINING_CUTOFF)
+
+
+def suggest_assignee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three people of its project for every issue."""
+    issues, folder = Tracker(spark, data_dir).issues, scratch_folder(spark, "assignee")
+    return suggestions.suggest_assignees(issues, folder, TRAINING_CUTOFF)
+
+
+def predict_resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that every issue can be expected to take, also the unresolved ones."""
+    issues, folder = Tracker(spark, data_dir).issues, scratch_folder(spark, "resolution")
+    return resolution.predict_resolution_days(issues, folder, TRAINING_CUTOFF)
+
+
+def cluster_issue_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open issues grouped into themes with telling words, instead of by component."""
+    tracker = Tracker(spark, data_dir)
+    return topics.issue_topics(tracker.open_statuses.keep(current_issues(tracker.issues)))
