@@ -30,7 +30,8 @@ def or_false(condition: Column | str) -> Column:
 
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true."""
-    return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
+    labels = [F.when(holds, label).otherwise("") for label, holds in conditions.items()]
+    return F.array_remove(F.array(*labels), "")
 
 
 def commonest(value: Column, count: Column) -> Column:

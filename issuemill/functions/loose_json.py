@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from issuemill.schemas import TEXT
 
 Step = str | int
 
@@ -22,19 +24,32 @@ def _read(value: Column, path: tuple[Step, ...], kind: str) -> Column:
     return F.try_variant_get(value, "$" + steps, kind)
 
 
-def _read_exactly(value: Column, path: tuple[Step, ...], kind: str) -> Column:
-    found = _read(value, path, "variant") if path else value
-    return F.when(F.schema_of_variant(found) == kind, _read(value, path, kind))
+def _with_binary_leaves(kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        return f"array<{_with_binary_leaves(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        members = (f"`{member.name}`:{_with_binary_leaves(member.dataType)}" for member in kind)
+        return f"struct<{','.join(members)}>"
+    return "binary" if kind == TEXT else kind.simpleString()
+
+
+def decode_at(kind: DataType, value: Column, *path: Step) -> Column:
+    """The value at the path as nested structs, arrays and texts of the given type, in one pass.
+
+    Any JSON value casts to text, but only a string casts to binary, so texts are read that way.
+    """
+    return _read(value, path, _with_binary_leaves(kind)).cast(kind)
 
 
 def text_at(value: Column, *path: Step) -> Column:
     """The string at the path."""
-    return _read_exactly(value, path, "STRING")
+    return _read(value, path, "binary").cast("string")
 
 
 def integer_at(value: Column, *path: Step) -> Column:
     """The integer at the path; 3.0 and "3" are not integers."""
-    return _read_exactly(value, path, "BIGINT")
+    is_integer = F.schema_of_variant(_read(value, path, "variant")) == "BIGINT"
+    return F.when(is_integer, _read(value, path, "bigint"))
 
 
 def entries_at(value: Column, *path: Step) -> Column:
@@ -62,44 +77,23 @@ def is_plain(value: Column) -> Column:
     return ~is_object_at(value) & length_at(value).isNull()
 
 
-def decode_at(kind: DataType, value: Column, *path: Step) -> Column:
-    """The value at the path as nested structs, arrays and plain values of the given type."""
-    if isinstance(kind, StringType):
-        return text_at(value, *path)
-    if isinstance(kind, ArrayType):
-        return F.transform(entries_at(value, *path), lambda each: decode_at(kind.elementType, each))
-    if isinstance(kind, StructType):
-        members = [decode_at(m.dataType, value, *path, m.name).alias(m.name) for m in kind]
-        return F.when(is_object_at(value, *path), F.struct(*members))
-    return F.when(text_at(value, *path).isNull(), _read(value, path, kind.simpleString()))
-
-
 def json_type(value: Column) -> Column:
     """'null', 'string', 'number', 'boolean', 'array' or 'object'."""
-    by_prefix = {
-        "VOI": "null",
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    names = F.map_from_arrays(F.lit(list(by_prefix)), F.lit(list(by_prefix.values())))
-    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    return (
+        F.when(F.is_variant_null(value), "null")
+        .when(is_object_at(value), "object")
+        .when(length_at(value).isNotNull(), "array")
+        .when(text_at(value).isNotNull(), "string")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
 
 
 def plain_text(value: Column) -> Column:
     """A string's content, or a number or boolean without exponent or trailing zeros; else null."""
-    kind = F.substring(F.schema_of_variant(value), 1, 3)
     double = F.call_function("format_number", value.cast("double") + 0.0, F.lit(_PLAIN_NUMBER))
-    return (
-        F.when(~is_plain(value), None)
-        .when(kind.isin("STR", "VOI"), value.cast("string"))
-        .when(kind == "DOU", double)
-        .otherwise(F.to_json(value))
-    )
+    written = F.when(F.schema_of_variant(value) == "DOUBLE", double).otherwise(F.to_json(value))
+    return F.coalesce(text_at(value), F.when(~F.is_variant_null(value) & is_plain(value), written))
 
 
 def walk(start: Column, segments: Column) -> Column:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import epoch_ms
 from issuemill.functions.fields import created_ms, field
 from issuemill.operators.versions import current_values
+from issuemill.storage.files import Folder, join_path
 from issuemill.storage.scratch import materialize
 
 IS_TRAIN = "role = 'train'"
@@ -34,6 +35,13 @@ def examples(issues: DataFrame, actual: Column, cutoff: datetime, **inputs: Colu
     return materialize(current_values(issues, role=role, actual=actual, **inputs), "examples")
 
 
+def new_model_folder(spark: SparkSession, folder: str) -> Folder:
+    """The next numbered folder under `models`, so that training again keeps the earlier ones."""
+    models = Folder(spark, join_path(folder, "models"))
+    number = max((int(name) for name in models.names() if name.isdigit()), default=0) + 1
+    return Folder(spark, join_path(models.path, str(number)))
+
+
 def tagged(tag: str, tokens: Column) -> Column:
     """The tokens with a prefix, so that equal texts from different fields stay apart."""
     return F.transform(tokens, lambda token: F.concat_ws(":", F.lit(tag), token))

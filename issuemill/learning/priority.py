@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.fields import PRIORITIES, field
 from issuemill.functions.text import words
-from issuemill.learning.examples import IS_TEST, IS_TRAIN, examples, facts, tagged, with_features
+from issuemill.learning.examples import (
+    IS_TEST,
+    IS_TRAIN,
+    examples,
+    facts,
+    new_model_folder,
+    tagged,
+    with_features,
+)
 from issuemill.storage.files import Folder, join_path
 from issuemill.storage.tables import publish
 
@@ -64,7 +72,7 @@ def predict_priorities(
     )
     listed = F.when(field("priority").isin(*priorities), field("priority"))
     rows = examples(issues, listed, cutoff, tokens=tokens)
-    home = Folder(issues.sparkSession, folder)
+    home = new_model_folder(issues.sparkSession, folder)
     _train(rows.where(IS_TRAIN), home)
     columns = ["issue_key", "role", "actual", "predicted", "confidence"]
     scored = publish(_score(rows, home).select(*columns, "baseline"), folder, "predictions")

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from issuemill.functions.dates import MS_PER_DAY, instant_ms
 from issuemill.functions.fields import component_set, created_ms, field
 from issuemill.functions.text import words
-from issuemill.learning.examples import IS_TEST, IS_TRAIN, examples, facts, tagged, with_features
+from issuemill.learning.examples import (
+    IS_TEST,
+    IS_TRAIN,
+    examples,
+    facts,
+    new_model_folder,
+    tagged,
+    with_features,
+)
 from issuemill.storage.files import Folder, join_path
 from issuemill.storage.tables import publish
 
@@ -63,7 +71,7 @@ def predict_resolution_days(issues: DataFrame, folder: str, cutoff: datetime) ->
         words(field("summary")),
     )
     rows = examples(issues, _days_to_resolve(), cutoff, tokens=tokens)
-    home = Folder(issues.sparkSession, folder)
+    home = new_model_folder(issues.sparkSession, folder)
     _train(rows.where(IS_TRAIN), home)
     columns = ["issue_key", "role", "actual_days", "predicted_days"]
     estimates = _score(rows, home).withColumnRenamed("actual", "actual_days")

@@ -14,6 +14,7 @@ from issuemill.functions.fields import PRIORITIES, created_ms, field
 from issuemill.functions.transforms import SPRINT_NAME_MARK, last_entry, latest_comment
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import Groups, following
+from issuemill.operators.mapping import select_source_fields
 
 
 def _content_problems() -> Column:
@@ -62,7 +63,7 @@ def unlisted_labels(
         field("resolution").isNull()
     )
     labels = (
-        open_statuses.mark(issues)
+        open_statuses.mark(select_source_fields(issues, "status,priority,resolution"))
         .where(is_left_out)
         .groupBy(
             "project",

@@ -1,4 +1,4 @@
-"""Views of the open backlog for triage. Every function takes nested issues that are open."""
+"""Views of the open backlog, for triage."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from issuemill.functions.dates import MS_PER_DAY, epoch_ms, instant_ms, utc_time
 from issuemill.functions.fields import PRIORITIES, created_ms, field, fields, section_name
 from issuemill.operators.counts import TOTAL
 from issuemill.operators.groups import first_per_group
+from issuemill.operators.versions import current_values
 from issuemill.storage.scratch import materialize
 
 # Age bands in days, ends included; the last has no upper end.
@@ -65,24 +66,30 @@ def age_percentiles(
     return summary.fillna(TOTAL, "project").select("is_total", "project", "n_issues", *days)
 
 
-def stale_issues(open_issues: DataFrame, run_time: datetime, idle_days: int = 30) -> DataFrame:
-    """Issues with no change or comment for `idle_days` or more, or with no valid date at all."""
-    last_ms = F.greatest(
-        created_ms(),
-        instant_ms(field("updated")),
-        F.array_max(F.transform(field("comments")["updated"], instant_ms)),
+def stale_issues(marked: DataFrame, run_time: datetime, idle_days: int = 30) -> DataFrame:
+    """Open issues with no change or comment for `idle_days` or more, or with no valid date at all.
+
+    This takes all stored rows with their `is_open`, so that threads are reduced to one instant
+    before each key's current row is chosen.
+    """
+    comment_dates = F.coalesce(field("comments")["updated"], F.array())
+    dates = F.concat(F.array(field("created"), field("updated")), comment_dates)
+    is_open = F.col("is_open")
+    current = current_values(
+        marked,
+        is_open=is_open,
+        priority=field("priority"),
+        assignee=field("assignee"),
+        last_ms=F.array_max(F.transform(dates, instant_ms)),
     )
     idle = F.floor((epoch_ms(run_time) - F.col("last_ms")) / MS_PER_DAY)
-    return (
-        open_issues.withColumn("last_ms", last_ms)
-        .where(F.coalesce(idle >= idle_days, F.lit(True)))
-        .select(
-            "issue_key",
-            "project",
-            *fields("priority", "assignee"),
-            utc_time(F.col("last_ms")).alias("last_activity"),
-            idle.alias("idle_days"),
-        )
+    return current.where(is_open & F.coalesce(idle >= idle_days, F.lit(True))).select(
+        "issue_key",
+        "project",
+        "priority",
+        "assignee",
+        utc_time(F.col("last_ms")).alias("last_activity"),
+        idle.alias("idle_days"),
     )
 
 
@@ -101,17 +108,17 @@ def most_pressing(
     open_issues: DataFrame, count: int = 5, priorities: Sequence[str] = PRIORITIES
 ) -> DataFrame:
     """The first issues of each project's sections: highest priority first, then oldest first."""
-    rank = F.nullif(F.array_position(F.lit(list(priorities)), field("priority")), F.lit(0))
+    urgency = or_zero(F.array_position(F.lit(list(reversed(priorities))), field("priority")))
     rows = open_issues.select(
         "project",
         section_name().alias("components"),
         "issue_key",
         *fields("priority", "summary"),
-        rank.alias("rank"),
+        urgency.alias("urgency"),
         created_ms().alias("created"),
         "seq",
     )
-    order = [F.asc_nulls_last("rank"), F.asc_nulls_last("created"), "seq"]
+    order = [F.desc("urgency"), F.asc_nulls_last("created"), "seq"]
     return _first_with_group_size(rows, ["project", "components"], order, count).select(
         "project",
         "components",

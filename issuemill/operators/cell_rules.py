@@ -15,14 +15,17 @@ from pyspark.sql.types import BooleanType
 
 from issuemill.functions.columns import quoted
 from issuemill.functions.text import has_form
-from issuemill.operators.groups import Groups, Scan, following, previous
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
+from issuemill.operators.groups import Groups, Scan, following, previous, row_number
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, displayed, flatten
+from issuemill.operators.projects import in_projects
 
 _NUMBER_FORM = r"-?[0-9]{1,18}(\.[0-9]{1,18})?"
+_LONGEST_NUMBER = 38
 
 
 def _number(text: Column) -> Column:
-    return F.when(has_form(text, _NUMBER_FORM), text.try_cast("decimal(36,18)"))
+    is_number = (F.octet_length(text) <= _LONGEST_NUMBER) & has_form(text, _NUMBER_FORM)
+    return F.when(is_number, text.try_cast("decimal(36,18)"))
 
 
 def _within(position: str, first: Column, last: Column) -> Column:
@@ -30,12 +33,11 @@ def _within(position: str, first: Column, last: Column) -> Column:
     return F.col(position).between(F.coalesce(first, position), F.coalesce(last, position))
 
 
-def rule_hits(
-    listing: DataFrame, rules: DataFrame, mapping: FieldMapping = REPORT_MAPPING
+def _matches(
+    rows: DataFrame, rules: DataFrame, mapping: FieldMapping, keep: Sequence[Column | str]
 ) -> DataFrame:
-    """One row per cell and row of the rule table that covers and matches it.
+    """Each cell and rule that covers its column and matches it, whatever the cell's row.
 
-    Columns and rows count from 1. The tests are equals, contains, longer_than and number_above.
     Each rule is spread over the columns it covers, so a cell meets only the rules for its column.
     """
     column_numbers = F.explode(F.sequence(F.lit(1), F.lit(len(mapping.columns))))
@@ -44,31 +46,57 @@ def rule_hits(
         .where(_within("col_no", F.col("first_col"), F.col("last_col")))
         .dropna(subset="operand")
     )
-    cells = listing.select(
-        "project",
-        "row_no",
-        quoted(mapping.columns[0]).alias("issue_key"),
-        F.posexplode(F.array(*map(quoted, mapping.columns))).alias("index", "cell"),
-    ).withColumn("col_no", F.col("index") + 1)
+    each_cell = F.posexplode(F.array(*map(quoted, mapping.columns))).alias("index", "cell")
+    cells = rows.select(*keep, each_cell).withColumn("col_no", F.col("index") + 1)
 
     test, cell, operand, threshold = map(F.col, ("test_name", "cell", "operand", "threshold"))
-    matches = (
+    passes = (
         F.when(test == "equals", cell == operand)
         .when(test == "contains", cell.contains(operand))
         .when(test == "longer_than", F.length(cell) > threshold)
         .when(test == "number_above", _number(cell) > threshold)
     )
-    return (
-        cells.join(per_column, "col_no")
-        .where(_within("row_no", F.col("first_row"), F.col("last_row")) & matches)
-        .select("project", "row_no", "col_no", "rule_no", "issue_key")
-    )
+    return cells.join(per_column, "col_no").where(passes)
+
+
+def _in_rows_of_rule() -> Column:
+    return _within("row_no", F.col("first_row"), F.col("last_row"))
+
+
+def rule_hits(
+    listing: DataFrame, rules: DataFrame, mapping: FieldMapping = REPORT_MAPPING
+) -> DataFrame:
+    """One row per cell of a listing and row of the rule table that covers and matches it.
+
+    Columns and rows count from 1. The tests are equals, contains, longer_than and number_above.
+    """
+    keep = ["project", "row_no", quoted(mapping.columns[0]).alias("issue_key")]
+    hits = _matches(listing, rules, mapping, keep).where(_in_rows_of_rule())
+    return hits.select("project", "row_no", "col_no", "rule_no", "issue_key")
 
 
-def hit_counts(hits: DataFrame, rules: DataFrame, projects: DataFrame) -> DataFrame:
-    """The cells and rows that each rule matches in each project, zeros included."""
-    counts = hits.groupBy("project", "rule_no").agg(
-        F.count("*").alias("n_cells"), F.count_distinct("row_no").alias("n_rows")
+def hit_counts(
+    issues: DataFrame, rules: DataFrame, projects: DataFrame, mapping: FieldMapping = REPORT_MAPPING
+) -> DataFrame:
+    """The cells and rows that each rule would match in each project's listing, zeros included.
+
+    Cells are tested where they are read, and only the matches are shuffled to their row numbers.
+    """
+    listed = in_projects(issues, projects)
+    cells = displayed(flatten(listed, mapping), mapping.columns)
+    per_row = (
+        _matches(cells, rules, mapping, ["seq"])
+        .groupBy("seq", "rule_no", "first_row", "last_row")
+        .agg(F.count("*").alias("n_cells"))
+    )
+    row_numbers = Groups.of(issues, ["project"], ["seq"]).scan(
+        listed.select("project", "seq"), {"row_no": row_number()}
+    )
+    counts = (
+        per_row.join(row_numbers, "seq")
+        .where(_in_rows_of_rule())
+        .groupBy("project", "rule_no")
+        .agg(F.sum("n_cells").alias("n_cells"), F.count("*").alias("n_rows"))
     )
     rule_numbers = rules.agg(F.collect_list("rule_no")).scalar()
     grid = projects.select("project", rule_numbers.alias("rule_numbers")).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.columns import or_zero, quoted
 from issuemill.functions.dates import recut_date
 from issuemill.functions.fields import field
+from issuemill.functions.transforms import latest_comment
 from issuemill.operators.groups import Groups, latest_per_group
 
 
@@ -48,26 +49,31 @@ def fresh_comments(issues: DataFrame, threads: DataFrame) -> DataFrame:
 
 
 def with_fresh_threads(issues: DataFrame, threads: DataFrame) -> DataFrame:
-    """Issues whose embedded comments are replaced by the newest read of their key, if any.
-
-    The added struct `refresh` names the read (`thread_id`), gives the `outcome` ('not_read',
-    'same' or 'changed') and the length of the list before (`n_before`).
-    """
-    is_read = F.col("thread_id").isNotNull()
-    before, after = field("comments"), F.col("comments")
-    is_same = F.coalesce(before, F.array()) == F.coalesce(after, F.array())
-    refresh = F.struct(
-        "thread_id",
-        F.when(~is_read, "not_read").when(is_same, "same").otherwise("changed").alias("outcome"),
-        or_zero(F.array_size(before)).alias("n_before"),
-    )
+    """Issues whose embedded comments are replaced by the newest read of their key, if any."""
     # Rebuilt member by member, because `withField` would leave null `fields` without the thread.
     members = {name: quoted("fields", name) for name in issues.schema["fields"].dataType.names}
-    members["comment"] = F.struct(after)
+    members["comment"] = F.struct("comments")
     rebuilt = F.struct(*[value.alias(name) for name, value in members.items()])
-    return (
-        _with_newest_reads(issues, threads, "left")
-        .withColumn("refresh", refresh)
-        .withColumn("fields", F.when(is_read, rebuilt).otherwise(F.col("fields")))
-        .select(*issues.columns, "refresh")
+    merged = F.when(F.isnull("thread_id"), F.col("fields")).otherwise(rebuilt)
+    read = _with_newest_reads(issues, threads, "left")
+    return read.withColumn("fields", merged).select(issues.columns)
+
+
+def thread_changes(issues: DataFrame, threads: DataFrame) -> DataFrame:
+    """What `with_fresh_threads` does to each issue, and the latest comment that results.
+
+    The `outcome` is 'not_read', 'same' or 'changed'. A null list counts as an empty one.
+    """
+    stored = issues.select("seq", "issue_key", F.coalesce(field("comments"), F.array()).alias("before"))
+    is_read, before = F.isnotnull("thread_id"), F.col("before")
+    after = F.when(is_read, F.coalesce("comments", F.array())).otherwise(before)
+    outcome = F.when(~is_read, "not_read").when(before == after, "same").otherwise("changed")
+    return _with_newest_reads(stored, threads, "left").select(
+        "seq",
+        "issue_key",
+        "thread_id",
+        outcome.alias("outcome"),
+        F.size(before).alias("n_before"),
+        F.size(after).alias("n_after"),
+        latest_comment(after).alias("latest_comment"),
     )

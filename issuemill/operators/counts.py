@@ -80,11 +80,12 @@ def project_totals(
 ) -> DataFrame:
     """Each project's totals, and how many of its open issues the priority counts do not show."""
     is_open = F.col("is_open")
-    totals = marked.groupBy("project").agg(
+    rows = marked.select("project", "issue_key", is_open, *fields("priority"))
+    totals = rows.groupBy("project").agg(
         F.count("*").alias("n_all"),
         F.count_distinct("issue_key").alias("n_keys"),
         F.count_if(is_open).alias("n_open"),
-        F.count_if(is_open & field("priority").isin(*priorities)).alias("n_counted"),
+        F.count_if(is_open & F.col("priority").isin(*priorities)).alias("n_counted"),
     )
     return (
         projects.select("project", "project_name")

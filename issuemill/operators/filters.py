@@ -63,5 +63,5 @@ def equal_to(
 
 def matching_each(flat: DataFrame, conditions: Sequence[Column]) -> DataFrame:
     """Apply several filters in one pass: a row per match, with `filter_no` counting from 1."""
-    matches = [F.when(condition, number) for number, condition in enumerate(conditions, 1)]
-    return flat.withColumn("filter_no", F.explode(F.array_compact(F.array(*matches))))
+    matches = [F.when(holds, number).otherwise(0) for number, holds in enumerate(conditions, 1)]
+    return flat.withColumn("filter_no", F.explode(F.array_remove(F.array(*matches), 0)))

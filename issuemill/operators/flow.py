@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_blank
 from issuemill.functions.dates import epoch_ms, instant_ms, week_number, week_start
-from issuemill.functions.fields import created_ms, field
+from issuemill.functions.fields import created_ms, field, fields
 from issuemill.functions.transforms import SPRINT_NAME_MARK, last_entry, name_in_sprint
 from issuemill.operators.groups import Groups, group_sum, sum_before
 from issuemill.operators.versions import current_values
@@ -106,13 +106,27 @@ def sprint_summary(issues: DataFrame) -> DataFrame:
     )
 
 
-def _wait_for_response(created: Column) -> Column:
-    def wait(comment: Column) -> Column:
-        author = comment["author"]["displayName"]
-        is_other = author.isNotNull() & ~author.eqNullSafe(field("reporter"))
-        return F.when(is_other, instant_ms(comment["updated"]) - created)
+def _waits_for_response(issues: DataFrame) -> DataFrame:
+    """Each dated issue's `wait` in milliseconds; null if nobody but its reporter has commented."""
+    comments, created = field("comments"), F.col("created")
+    rows = issues.select(
+        "issue_key",
+        "project",
+        "seq",
+        *fields("priority", "reporter"),
+        created_ms().alias("created"),
+        comments["author"]["displayName"].alias("authors"),
+        comments["updated"].alias("dates"),
+    )
 
-    return F.array_min(F.filter(F.transform(field("comments"), wait), lambda ms: ms >= 0))
+    def wait(author: Column, date: Column) -> Column:
+        is_other = author.isNotNull() & ~author.eqNullSafe(F.col("reporter"))
+        return F.when(is_other, instant_ms(date) - created)
+
+    waits = F.filter(F.zip_with("authors", "dates", wait), lambda ms: ms >= 0)
+    return current_values(
+        rows, priority=or_blank("priority"), created=created, wait=F.array_min(waits)
+    ).dropna(subset="created")
 
 
 def first_response_times(issues: DataFrame) -> DataFrame:
@@ -121,15 +135,8 @@ def first_response_times(issues: DataFrame) -> DataFrame:
     Percentiles are read off a running count over the distinct waits, so no task holds a group.
     """
     keys = ["project", "priority"]
-    created = F.col("created")
-    waits = current_values(
-        issues.withColumn("created", created_ms()),
-        priority=or_blank(field("priority")),
-        is_dated=created.isNotNull(),
-        wait=_wait_for_response(created),
-    )
     histogram = materialize(
-        waits.where("is_dated")
+        _waits_for_response(issues)
         .groupBy(*keys, "wait")
         .agg(F.count("*").alias("n_issues"), F.count("wait").alias("n")),
         "response-times",

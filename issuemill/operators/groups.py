@@ -12,6 +12,7 @@ an ordinary window or join.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,10 @@ DEFAULT_SLICE_ROWS = 25_000
 # Slices grow once there would be more cuts than this, which bounds the sample and the plan.
 MAX_CUTS = 16_384
 _SAMPLES_PER_SLICE = 16
+
+_GROUP = "_group"
 _SLICE = "_slice"
+_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
@@ -133,14 +137,63 @@ def group_size() -> Scan:
     return group_sum(F.lit(1))
 
 
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *[F.col(key).cast("string") for key in keys])
+
+
+def _position(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Two constant arrays: the hashes of the large groups, and where each of them is cut."""
+
+    hashes: Column
+    positions: Column
+    most_per_group: int
+
+    @classmethod
+    def sample(cls, rows: DataFrame, slice_rows: int) -> _Cuts | None:
+        """Cuts about `slice_rows` apart, for rows of `hash` and `position`."""
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        place = F.row_number().over(Window.partitionBy("hash").orderBy("position"))
+        groups = (
+            rows.sample(stride / slice_rows, seed=0)
+            .withColumn("place", place)
+            .where(F.col("place") % stride == 0)
+            .groupBy("hash")
+            .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("position"))))
+            .collect()
+        )
+        if not groups:
+            return None
+        hashes, counts, positions = zip(*groups)
+        position_lists = ArrayType(ArrayType(rows.schema["position"].dataType))
+        return cls(
+            F.from_json(F.lit(json.dumps(hashes)), "array<long>"),
+            F.from_json(F.lit(f"[{','.join(positions)}]"), position_lists),
+            max(counts),
+        )
+
+    def count_before(self, group: Column, position: Column) -> Column:
+        """Binary search for how many cuts of the group, given by its index, precede a position."""
+        strides = [1 << bit for bit in reversed(range(self.most_per_group.bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            cut = F.get(F.get(self.positions, group), passed + stride - 1)
+            return F.when(cut < position, passed + stride).otherwise(passed)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class Groups:
     """How rows are grouped and ordered, and where their large groups are cut."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column | None = None
-    n_cuts: int = 0
+    cuts: _Cuts | None = None
 
     @classmethod
     def of(
@@ -151,33 +204,19 @@ class Groups:
         The result serves any frame with those columns, so it is cheapest to measure a stored
         table and then work on rows filtered from it. `n_rows` saves the count where it is known.
         """
-        uncut = cls(tuple(keys), tuple(order))
         wanted = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         n_rows = frame.count() if n_rows is None else n_rows
         if n_rows <= 2 * wanted:
-            return uncut
-
-        slice_rows = max(wanted, n_rows // MAX_CUTS)
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = frame.select(*keys, *order).sample(stride / slice_rows, seed=0)
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        n_cuts, encoded = (
-            sample.select(F.struct("*").alias("cut"), place.alias("place"))
-            .where(F.col("place") % stride == 0)
-            .agg(F.count("*"), F.to_json(F.collect_list("cut")))
-            .first()
-        )
-        if not n_cuts:
-            return uncut
-        cuts = F.sort_array(F.from_json(F.lit(encoded), ArrayType(sample.schema)))
-        return cls(uncut.keys, uncut.order, cuts, n_cuts)
+            return cls(tuple(keys), tuple(order))
+        rows = frame.select(_group_hash(keys).alias("hash"), _position(order).alias("position"))
+        return cls(tuple(keys), tuple(order), _Cuts.sample(rows, max(wanted, n_rows // MAX_CUTS)))
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows on the keys to a table with one row, or a few, per group.
 
         `how` is inner, left, left_semi or left_anti. Neither side needs to be small.
         """
-        return self._join(self._sliced(rows), per_group, how).drop(_SLICE)
+        return self._join(self._sliced(rows), per_group, how).drop(_GROUP, _SLICE)
 
     def scan(
         self, rows: DataFrame, scans: Mapping[str, Scan], per_group: DataFrame | None = None
@@ -188,72 +227,50 @@ class Groups:
         """
         rows = self._sliced(rows)
         joined = rows if per_group is None else self._join(rows, per_group, "inner")
-        carried = dict.fromkeys(scans, F.lit(None))
-        if self.n_cuts:
-            joined = joined.join(self._carried(rows, scans), self._slice_keys, "left")
-            carried = {name: F.col(f"_carried_{name}") for name in scans}
-
         within = _Rows(self._slice_keys, self.order)
-        results = {
-            name: scan.merge(scan.over(scan.value, within), carried[name])
-            for name, scan in scans.items()
-        }
-        return joined.withColumns(results).drop(_SLICE, *[f"_carried_{name}" for name in scans])
+        scanned = joined.withColumns({n: scan.over(scan.value, within) for n, scan in scans.items()})
+        if not self.cuts:
+            nothing = F.lit(None)
+            return scanned.withColumns({n: scan.merge(F.col(n), nothing) for n, scan in scans.items()})
+        merged = {n: scan.merge(F.col(n), F.col(_CARRIED)[n]) for n, scan in scans.items()}
+        return (
+            scanned.join(self._carried(rows, scans), self._slice_keys, "left")
+            .withColumns(merged)
+            .drop(_GROUP, _SLICE, _CARRIED)
+        )
 
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.n_cuts else list(self.keys)
+        return [*self.keys, _SLICE] if self.cuts else list(self.keys)
 
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that satisfy a condition."""
-        strides = [1 << bit for bit in reversed(range(self.n_cuts.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            can_advance = (further <= self.n_cuts) & is_passed(F.get(self.cuts, further - 1))
-            return F.when(can_advance, further).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def _group_index(self) -> Column:
+        """The index of the row's group among those that are cut, or -1."""
+        return F.array_position(self.cuts.hashes, _group_hash(self.keys)).cast("int") - 1
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        if not self.n_cuts:
+        if not self.cuts:
             return rows
-        position = F.struct(*self.keys, *self.order)
-        return rows.withColumn(_SLICE, or_zero(self._count_cuts(lambda cut: cut < position)))
-
-    def _slice_range(self) -> tuple[Column, Column]:
-        """The first and last slice in which the row's group can have rows."""
-        if not self.keys:
-            return F.lit(0), F.lit(self.n_cuts)
-        group = F.struct(*self.keys)
-
-        def group_of(cut: Column) -> Column:
-            return F.struct(*[cut[key].alias(key) for key in self.keys])
-
-        return (
-            self._count_cuts(lambda cut: group_of(cut) < group),
-            self._count_cuts(lambda cut: group_of(cut) <= group),
-        )
+        group = F.col(_GROUP)
+        number = F.when(group >= 0, self.cuts.count_before(group, _position(self.order)))
+        return rows.withColumn(_GROUP, self._group_index()).withColumn(_SLICE, or_zero(number))
 
     def _join(self, sliced: DataFrame, per_group: DataFrame, how: str) -> DataFrame:
-        if self.n_cuts:
-            per_group = per_group.withColumn(_SLICE, F.explode(F.sequence(*self._slice_range())))
+        if self.cuts:
+            n_cuts = or_zero(F.array_size(F.get(self.cuts.positions, self._group_index())))
+            per_group = per_group.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), n_cuts)))
         return sliced.join(per_group, self._slice_keys, how)
 
     def _carried(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """What each slice of a cut group takes from the others: at most two rows per cut."""
-        first, last = self._slice_range()
         position = F.struct(*self.order)
         summaries = (
-            sliced.where(first < last)
+            sliced.where(F.col(_GROUP) >= 0)
             .groupBy(self._slice_keys)
             .agg(*[scan.summarize(position).alias(name) for name, scan in scans.items()])
         )
         across = _Rows(self.keys, [_SLICE])
-        carried = [
-            scan.over(F.col(name), across).alias(f"_carried_{name}") for name, scan in scans.items()
-        ]
-        return summaries.select(*self._slice_keys, *carried)
+        carried = [scan.over(F.col(name), across).alias(name) for name, scan in scans.items()]
+        return summaries.select(*self._slice_keys, F.struct(*carried).alias(_CARRIED))
 
 
 def first_per_group(

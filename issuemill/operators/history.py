@@ -37,7 +37,7 @@ def open_listing_changes(
     watched = ("status", "priority", "assignee")
     state = F.struct("project", "is_deleted", "is_open", F.struct(*fields(*watched)).alias("cells"))
     ends = (
-        open_statuses.mark(version_rows(issues, updates))
+        open_statuses.mark(version_rows(issues, updates, ",".join(watched)))
         .select("issue_key", *VERSION_ORDER, "seq", state.alias("state"))
         .groupBy("issue_key")
         .agg(
@@ -166,9 +166,8 @@ def daily_open_counts(
         raise ValueError("the period ends before it starts")
     known = updates.where(F.col("changed_at").cast("date") <= last_day)
     day = F.greatest(F.col("changed_at").cast("date"), F.lit(first_day))
-    closing = last_versions(
-        version_rows(issues, known).withColumn("day", day), per=["issue_key", "day"]
-    )
+    dated = version_rows(issues, known, "status,priority,assignee").withColumn("day", day)
+    closing = last_versions(dated, per=["issue_key", "day"])
     until = F.lead("day").over(Window.partitionBy("issue_key").orderBy("day"))
     open_states = open_statuses.keep(closing.withColumn("until", until))
 

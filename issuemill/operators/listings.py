@@ -79,8 +79,8 @@ def listing(
 
 def section_sizes(issues: DataFrame, keys: Sequence[str] = PROJECT) -> DataFrame:
     """Each distinct components text of a subject's issues, as `section`, with its `n_issues`."""
-    sectioned = issues.groupBy(*keys, section_name().alias("section"))
-    return sectioned.agg(F.count("*").alias("n_issues"))
+    sectioned = issues.select(*keys, section_name().alias("section"))
+    return sectioned.groupBy(*keys, "section").agg(F.count("*").alias("n_issues"))
 
 
 def sections(

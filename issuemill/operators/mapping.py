@@ -8,7 +8,8 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
@@ -113,6 +114,14 @@ class FieldMapping:
         """One named expression per report column, for issues with the given schema."""
         return [self._value(entry, schema).alias(entry.column) for entry in self]
 
+    def check_types(self, spark: SparkSession, schema: StructType) -> None:
+        """Raise `MappingError` if a transform does not fit its field. No data is read."""
+        blank = spark.range(0).select(F.lit(None).cast(schema).alias("issue")).select("issue.*")
+        try:
+            blank.select(self.values(schema))
+        except AnalysisException as error:
+            raise MappingError(f"a transform does not fit its field: {error.getMessage()}") from error
+
     def _value(self, entry: MappedField, schema: StructType) -> Column:
         path = "issue_key" if entry.path == "key" else entry.path
         value, kind = follow_path(schema, path)

@@ -7,11 +7,11 @@ offset, the last one requested is *standing*.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from issuemill.functions.columns import or_false
 from issuemill.functions.loose_json import (
@@ -23,7 +23,7 @@ from issuemill.functions.loose_json import (
     text_at,
 )
 from issuemill.operators.groups import Groups, following, latest_per_group
-from issuemill.schemas import FIELDS, NAMED, OPTION, PERSON
+from issuemill.schemas import FIELDS, NAMED, OPTION, PERSON, TEXT, record
 
 FETCH = ("fetch_id", "project")
 SLOT = (*FETCH, "start_at")
@@ -100,30 +100,33 @@ def standing_elements(pages: DataFrame) -> DataFrame:
     return page_elements(standing_pages(parse_pages(pages)))
 
 
-def _decode_field(element: Column, member: StructField) -> Column:
-    path = ("fields", member.name)
-    decoded = decode_at(member.dataType, element, *path)
-    if member.dataType not in (NAMED, PERSON, OPTION):
-        return decoded
-    bare = text_at(element, *path)
-    as_record = F.struct(bare.alias(member.dataType.names[0]))
-    return F.coalesce(decoded, F.when(bare.isNotNull(), as_record))
-
-
-def decode_issue(element: Column, source_fields: Sequence[str] | None = None) -> Column:
-    """A raw element as a struct of `issue_key` and `fields`, typed like the stored issues.
+def decode_issue(element: Column, fields: StructType = FIELDS) -> Column:
+    """A raw element as a struct of `issue_key` and `fields`, which get the given type.
 
     A bare string may stand for a status, person or option. Any other value of an unexpected type
-    is null, as are the fields that are not among `source_fields`, if those are given.
+    is null, and members that the type does not list are ignored.
     """
-    members = [
-        _decode_field(element, member).alias(member.name)
-        if source_fields is None or member.name in source_fields
-        else F.lit(None).cast(member.dataType).alias(member.name)
-        for member in FIELDS
-    ]
-    fields = F.when(is_object_at(element, "fields"), F.struct(*members))
-    return F.struct(text_at(element, "key").alias("issue_key"), fields.alias("fields"))
+    labels = [member for member in fields if member.dataType in (NAMED, PERSON, OPTION)]
+    bare = decode_at(record(**{member.name: TEXT for member in labels}), element, "fields")
+
+    def with_bare_labels(decoded: Column, texts: Column) -> Column:
+        def value(member: StructField) -> Column:
+            if member not in labels:
+                return decoded[member.name]
+            text = texts[member.name]
+            as_record = F.struct(text.alias(member.dataType.names[0]))
+            return F.when(text.isNull(), decoded[member.name]).otherwise(as_record)
+
+        return F.when(decoded.isNotNull(), F.struct(*[value(m).alias(m.name) for m in fields]))
+
+    # As arguments of a lambda, both readings are made once and not once per member.
+    merged = F.zip_with(F.array(decode_at(fields, element, "fields")), F.array(bare), with_bare_labels)
+    return F.struct(text_at(element, "key").alias("issue_key"), merged[0].alias("fields"))
+
+
+def decode_key(element: Column) -> Column:
+    """A raw element as a struct of just its `issue_key`."""
+    return F.struct(text_at(element, "key").alias("issue_key"))
 
 
 def page_issues(pages: DataFrame) -> DataFrame:

@@ -27,9 +27,10 @@ def participant_sketches(issues: DataFrame) -> DataFrame:
     return (
         issues.select("project", F.inline(acts))
         .dropna(subset="person")
-        .groupBy("project", F.substring(month.cast("string"), 1, 7).alias("month"))
+        .groupBy("project", month.alias("month"))
         .agg(sketch.alias("sketch"))
         .dropna(subset="month")
+        .withColumn("month", F.substring(F.col("month").cast("string"), 1, 7))
     )
 
 

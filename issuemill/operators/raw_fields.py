@@ -47,21 +47,26 @@ def _with_field_map(elements: DataFrame) -> DataFrame:
     return elements.withColumn("_fields", F.explode(F.array(field_map)))
 
 
+def _with_segments(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("segments", F.split("field_path", r"\."))
+
+
 def _followed(rows: DataFrame) -> DataFrame:
-    """Follow each row's `field_path`, adding `is_found` and the `value` reached.
+    """Follow each row's path `segments`, adding `is_found` and the `value` reached.
 
     A broken path gives the plain value at which it stopped, but never an object or array.
     """
-    segments = F.split("field_path", r"\.")
+    segments, stopped_at = F.col("segments"), F.col("stopped_at")
     is_in_fields = F.col("field_path").startswith("fields.") & F.col("_fields").isNotNull()
     field = F.try_element_at("_fields", F.get(segments, 1))
-    walked = walk(
-        F.when(is_in_fields, field).otherwise(F.col("element")),
-        F.when(is_in_fields, F.slice(segments, 3, F.size(segments))).otherwise(segments),
+    start = F.struct(
+        F.when(is_in_fields, field).otherwise(F.col("element")).alias("start"),
+        F.when(is_in_fields, F.slice(segments, 3, F.size(segments))).otherwise(segments).alias("rest"),
     )
-    stopped_at = F.col("stopped_at")
+    # Each generator ends a step, so that the walk neither carries the element nor is repeated.
     return (
-        rows.select("*", F.inline(F.array(walked)))
+        rows.select("*", F.inline(F.array(start)))
+        .select("*", F.inline(F.array(walk(F.col("start"), F.col("rest")))))
         .withColumn("is_found", F.col("reached").isNotNull())
         .withColumn("value", F.coalesce("reached", F.when(is_plain(stopped_at), stopped_at)))
     )
@@ -76,7 +81,8 @@ def extract_paths(
     broken path gives the plain value at which it stopped. Objects and arrays give null.
     """
     each_path = F.explode(F.lit(list(paths)).cast("array<string>"))
-    followed = _followed(_with_field_map(elements).withColumn("field_path", each_path))
+    asked = _with_field_map(elements).withColumn("field_path", each_path)
+    followed = _followed(_with_segments(asked))
     text = F.col("_text")
     values = [
         (text if default is None else F.when(F.col("is_found"), text).otherwise(default)).alias(name)
@@ -105,7 +111,7 @@ def mapped_cells(elements: DataFrame, mappings: DataFrame) -> DataFrame:
         applies = or_false(F.col("transform_name") == name) & (size > 0)
         text = text.when(applies, BUILT_IN_TRANSFORMS[name](decode_at(kind, value)))
 
-    usable = mappings.where(~_has_unknown_transform())
+    usable = _with_segments(mappings.where(~_has_unknown_transform()))
     return (
         _followed(_with_field_map(elements).join(usable, "project"))
         .withColumn("cell", text.otherwise(plain_text(value)))
@@ -119,7 +125,7 @@ def mapping_problems(mappings: DataFrame, elements: DataFrame) -> DataFrame:
     heading, is_good_path = F.col("heading"), has_form(F.col("field_path"), PATH_FORM)
     paths = mappings.where(is_good_path).select("project", "field_path").distinct()
     sightings = (
-        _followed(_with_field_map(elements).join(paths, "project"))
+        _followed(_with_field_map(elements).join(_with_segments(paths), "project"))
         .groupBy("project", "field_path")
         .agg(F.bool_or("is_found").alias("was_found"))
     )

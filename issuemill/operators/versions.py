@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.dates import time_literal
 from issuemill.operators.groups import Groups, latest_per_group
+from issuemill.operators.mapping import select_source_fields
 
 VERSION_ORDER = ("changed_at", "update_id")
 
@@ -42,9 +43,13 @@ def repeat_counts(issues: DataFrame) -> DataFrame:
     )
 
 
-def stored_versions(issues: DataFrame) -> DataFrame:
-    """Stored issues in the form of versions."""
-    return issues.select(
+def _narrowed(rows: DataFrame, field_list: str | None) -> DataFrame:
+    return select_source_fields(rows, field_list) if field_list else rows
+
+
+def stored_versions(issues: DataFrame, field_list: str | None = None) -> DataFrame:
+    """Stored issues in the form of versions, with all their source fields or the listed ones."""
+    return _narrowed(issues, field_list).select(
         "issue_key",
         "project",
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
@@ -55,9 +60,9 @@ def stored_versions(issues: DataFrame) -> DataFrame:
     )
 
 
-def updated_versions(updates: DataFrame) -> DataFrame:
-    """Updates in the form of versions. A deletion has no fields."""
-    return updates.select(
+def updated_versions(updates: DataFrame, field_list: str | None = None) -> DataFrame:
+    """Updates in the same form. A deletion has no fields."""
+    return _narrowed(updates, field_list).select(
         "issue_key",
         "project",
         *VERSION_ORDER,
@@ -67,9 +72,9 @@ def updated_versions(updates: DataFrame) -> DataFrame:
     )
 
 
-def version_rows(issues: DataFrame, updates: DataFrame) -> DataFrame:
+def version_rows(issues: DataFrame, updates: DataFrame, field_list: str | None = None) -> DataFrame:
     """Both tables as versions, still with repeated deliveries and superseded stored rows."""
-    return stored_versions(issues).unionByName(updated_versions(updates))
+    return stored_versions(issues, field_list).unionByName(updated_versions(updates, field_list))
 
 
 def distinct_versions(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from issuemill.operators.groups import Groups, sum_before
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 from issuemill.operators.projects import admitted_projects, denied_projects, requests_for
 from issuemill.plans.saved_report import CONTENTS, SavedReport, contents_entry
+from issuemill.sources.paged import PagedSource
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.files import join_path
@@ -170,24 +171,32 @@ def run_report(
     prefix: str = DEFAULT_PREFIX,
     name: str | None = None,
     resume: bool = False,
+    source: PagedSource | None = None,
 ) -> SavedReport:
     """Run the whole report and save it in `output`/Results, under its dated name or `name`.
 
     `projects` and `open_statuses` default to the tracker's requests and overrides. Projects that
-    are not visible are skipped and listed in the dataset `denied_projects`.
+    are not visible are skipped and listed in the dataset `denied_projects`. The issues are the
+    tracker's stored ones, or are fetched from `source`, in which case a failed fetch stops the run.
 
     With `resume`, the run called `name`, or else the latest one with the prefix, is continued
     under its first name and run time. Datasets that it had finished are kept as they are.
     """
-    spark, issues, catalog = tracker.spark, tracker.issues, tracker.catalog
-    # Analysis alone shows a transform that does not fit its field, before anything is written.
-    issues.select(mapping.values(issues.schema))
+    spark, catalog = tracker.spark, tracker.catalog
+    mapping.check_types(spark, tracker.schema("issues"))
+
+    requests = tracker.requests if projects is None else requests_for(spark, projects)
+    admitted = admitted_projects(requests, catalog)
+    if source is None:
+        issues = tracker.issues
+    else:
+        fetches = admitted.select(F.lit(0).cast("long").alias("fetch_id"), "project")
+        issues = source.scan(fetches).whole().withColumnRenamed("issue_offset", "seq")
 
     folder = join_path(output, RESULTS_FOLDER)
     earlier = Run.latest(spark, folder, prefix, name) if resume else None
     run = earlier or Run.start(spark, folder, run_time, prefix, name)
 
-    requests = tracker.requests if projects is None else requests_for(spark, projects)
-    subjects = listings.subjects_at(admitted_projects(requests, catalog), run.run_time)
+    subjects = listings.subjects_at(admitted, run.run_time)
     report = Report(issues, subjects, open_statuses or tracker.open_statuses, mapping)
     return report.save(run, {"denied_projects": denied_projects(requests, catalog)})

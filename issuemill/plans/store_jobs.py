@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.operators.comments import with_fresh_threads
+from issuemill.operators.comments import thread_changes, with_fresh_threads
 from issuemill.operators.fetches import fetch_verdicts, issues_of_fetches
 from issuemill.operators.groups import Groups, row_number, sum_before
 from issuemill.operators.pages import FETCH, page_issues, standing_pages
@@ -58,13 +58,9 @@ def keep_latest_rows(issues: DataFrame, folder: str) -> DataFrame:
 
 
 def merge_fresh_threads(issues: DataFrame, threads: DataFrame, folder: str) -> DataFrame:
-    """Write the issues with their freshly read comments as the table `issues`.
-
-    Gives the same rows with the `refresh` struct that says what happened to each.
-    """
-    merged = with_fresh_threads(issues, threads)
-    publish(merged.drop("refresh"), folder, "issues")
-    return merged
+    """Write the issues with their freshly read comments as the table `issues`; say what changed."""
+    publish(with_fresh_threads(issues, threads), folder, "issues")
+    return thread_changes(issues, threads)
 
 
 class CurrentIssues:

@@ -49,7 +49,7 @@ def approx_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open issues that nobody has touched for 30 days or more."""
-    return backlog.stale_issues(_open_issues(spark, data_dir), RUN_TIME, idle_days=30)
+    return backlog.stale_issues(_marked_rows(spark, data_dir), RUN_TIME, idle_days=30)
 
 
 def top_open_per_section(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.fields import PRIORITIES
-from issuemill.operators.cell_rules import Cell, CellRule, custom_rule_hits, hit_counts, rule_hits
+from issuemill.operators.cell_rules import Cell, CellRule, custom_rule_hits, hit_counts
 from issuemill.plans.listing_jobs import flag_saved_listing
 from issuemill.plans.report import Report
 from issuemill.queries import RUN_TIME
@@ -28,8 +28,7 @@ def flag_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells and rows each rule matches in each admitted project, zeros included."""
     tracker = Tracker(spark, data_dir)
-    hits = rule_hits(Report.of(tracker, RUN_TIME).listing("all"), tracker.cell_rules)
-    return hit_counts(hits, tracker.cell_rules, tracker.admitted)
+    return hit_counts(tracker.issues, tracker.cell_rules, tracker.admitted)
 
 
 def _is_unowned_and_urgent(cell: Cell) -> Column:

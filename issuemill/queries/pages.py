@@ -25,8 +25,7 @@ def report_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_and_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete fetch of a visible project as flat rows, in source order."""
-    tracker = Tracker(spark, data_dir)
-    return page_jobs.flatten_fetches(tracker.pages, tracker.catalog, scratch_folder(spark, "flat"))
+    return page_jobs.flatten_fetches(Tracker(spark, data_dir), scratch_folder(spark, "flat"))
 
 
 def scan_issues_paged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +38,8 @@ def scan_issues_paged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all standing pages into a typed, nested table, and quarantine the bad ones."""
-    pages = Tracker(spark, data_dir).pages
-    return page_jobs.load_issue_pages(pages, scratch_folder(spark, "decoded")).select(
+    tracker = Tracker(spark, data_dir)
+    return page_jobs.load_issue_pages(tracker, scratch_folder(spark, "decoded")).select(
         "page_id",
         "item_index",
         *FETCH,

@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from issuemill.functions.columns import or_zero
-from issuemill.functions.fields import field, fields
-from issuemill.functions.transforms import latest_comment
+from issuemill.functions.fields import fields
 from issuemill.operators.versions import repeat_counts
 from issuemill.plans import store_jobs
 from issuemill.sources.tracker import Tracker
@@ -58,10 +55,4 @@ def latest_issue_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_fresh_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write freshly read threads back into the issues, and give the corrected latest comment."""
     tracker, folder = Tracker(spark, data_dir), scratch_folder(spark, "merged")
-    return store_jobs.merge_fresh_threads(tracker.issues, tracker.threads, folder).select(
-        "seq",
-        "issue_key",
-        "refresh.*",
-        or_zero(F.array_size(field("comments"))).alias("n_after"),
-        latest_comment(field("comments")).alias("latest_comment"),
-    )
+    return store_jobs.merge_fresh_threads(tracker.issues, tracker.threads, folder)

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every expression dominates the planning of wide mappings.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports and stream batches repeat the same generated code, which is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 CLUSTER_SETTINGS = {

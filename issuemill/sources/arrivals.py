@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from issuemill.schemas import TABLES
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.files import Folder
 from issuemill.storage.scratch import scratch_folder
@@ -13,10 +13,10 @@ FILES_PER_BATCH = 1000
 
 
 def arriving(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the folder's present and future files, with the declared schema of `table`."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the folder's present and future files, read with a declared schema."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
@@ -25,9 +25,16 @@ def replayed(tracker: Tracker, table: str, batches: int = 3) -> DataFrame:
 
     A table of many files is read where it lies. One of very few is first copied in pieces.
     """
-    spark, path = tracker.spark, tracker.path(table)
-    if Folder(spark, path).count_files() <= batches:
-        rows, path = tracker.read(table), scratch_folder(spark, table)
+    spark, path, schema = tracker.spark, tracker.path(table), tracker.schema(table)
+    rows = tracker.read(table)
+    if _count_files(rows) < batches:
+        path = scratch_folder(spark, table)
         rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(path)
-    per_batch = Folder(spark, path).count_files() // batches
-    return arriving(spark, path, table, min(max(per_batch, 1), FILES_PER_BATCH))
+        rows = spark.read.schema(schema).parquet(path)
+    per_batch = min(max(_count_files(rows) // batches, 1), FILES_PER_BATCH)
+    return arriving(spark, path, schema, per_batch)
+
+
+def _count_files(rows: DataFrame) -> int:
+    # Counted in the JVM: `DataFrame.inputFiles` would fetch every name by a call of its own.
+    return len(rows._jdf.inputFiles())

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.projects import admitted_projects
-from issuemill.schemas import TABLES
+from issuemill.schemas import FIELDS, TABLES, record
 from issuemill.storage.files import join_path
 
 
@@ -18,10 +19,14 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Tracker:
-    """A folder that holds each table as `<name>.parquet`, be that a file or a folder of files."""
+    """A folder that holds each table as `<name>.parquet`, be that a file or a folder of files.
+
+    `field_types` declares the issues' `fields`; add to it to read a tracker's custom fields.
+    """
 
     spark: SparkSession
     folder: str
+    field_types: StructType = FIELDS
 
     issues = _table("issues")
     updates = _table("issue_updates")
@@ -37,9 +42,14 @@ class Tracker:
         """Where a table is stored."""
         return join_path(self.folder, f"{table}.parquet")
 
+    def schema(self, table: str) -> StructType:
+        """A table's declared schema."""
+        declared = {member.name: member.dataType for member in TABLES[table]}
+        return record(**{n: self.field_types if n == "fields" else t for n, t in declared.items()})
+
     def read(self, table: str) -> DataFrame:
-        """A table, with its declared schema."""
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        """A table's rows."""
+        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 
     @property
     def open_statuses(self) -> OpenStatuses:

@@ -16,10 +16,15 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 def write_listing_csv(
     listing: DataFrame, path: str, mapping: FieldMapping = REPORT_MAPPING
 ) -> None:
-    """Write a listing to a new folder, with a subfolder per project and the headings as header."""
+    """Write a listing to a new folder, with a subfolder per project and the headings as header.
+
+    The first column, `row_no`, counts a project's rows across any sections and orders each file.
+    """
+    row_no = quoted("table_row_no" if "table_row_no" in listing.columns else "row_no")
     cells = [quoted(entry.column).alias(entry.heading) for entry in mapping]
-    rows = listing.select("project", "row_no", *cells).sortWithinPartitions("project", "row_no")
-    rows.write.partitionBy("project").csv(path, quoteAll=True, **_DIALECT, **_KEEP_SPACES)
+    rows = listing.select("project", row_no.alias("row_no"), *cells)
+    writer = rows.sortWithinPartitions("project", "row_no").write.partitionBy("project")
+    writer.csv(path, quoteAll=True, **_DIALECT, **_KEEP_SPACES)
 
 
 def read_listing_csv(

@@ -37,10 +37,6 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._locate()))
         return sorted(name for name in found if not name.startswith("."))
 
-    def count_files(self) -> int:
-        """The number of files at or below the path."""
-        return self._system.getContentSummary(self._locate()).getFileCount()
-
     def size_of(self, name: str) -> int:
         """The bytes stored under an entry."""
         return self._system.getContentSummary(self._locate(name)).getLength()

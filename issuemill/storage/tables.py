@@ -109,6 +109,11 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.folder.path}")
         return datasets
 
+    def obsolete_folders(self) -> list[str]:
+        """The subfolders that a retention job may remove once no job reads or writes the table."""
+        in_use = {dataset.name for dataset in self.current().datasets}
+        return [n for n in self.folder.names() if n.startswith("data-") and n not in in_use]
+
     def _union(self, datasets: Sequence[Dataset]) -> DataFrame:
         return union_all([dataset.read(self.folder) for dataset in datasets])
 

@@ -73,6 +73,8 @@ class PriorityCounts(StreamJob):
     so the others are never counted again.
     """
 
+    _FIELDS = "status,priority"
+
     def __init__(
         self,
         folder: str,
@@ -88,7 +90,7 @@ class PriorityCounts(StreamJob):
         self._states = self._merge_table("states", ["issue_key"], last_versions)
         self._counts = self._table("counts")
         if not self._states.exists():
-            self._states.add(self._states_of(stored_versions(issues)))
+            self._states.add(self._states_of(stored_versions(issues, self._FIELDS)))
         if not self._counts.exists():
             self._counts.replace(self._total([self._states.read().withColumn("n", F.lit(1))]))
 
@@ -101,7 +103,7 @@ class PriorityCounts(StreamJob):
         return with_every_priority(sums, self._projects, self._priorities)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        return self._states_of(updated_versions(updates))
+        return self._states_of(updated_versions(updates, self._FIELDS))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self._states.read_matching(batch.select("issue_key"))
@@ -122,6 +124,8 @@ class EscalationAlerts(StreamJob):
     are worked out again from its versions. That can add, correct or withdraw them.
     """
 
+    _FIELDS = "status,priority,assignee"
+
     def __init__(
         self,
         folder: str,
@@ -137,7 +141,7 @@ class EscalationAlerts(StreamJob):
             "alerts", ["update_id"], lambda rows: latest_per_group(rows, ["update_id"], ["batch_id"])
         )
         if not self._versions.exists():
-            self._versions.add(self._states_of(stored_versions(issues)))
+            self._versions.add(self._states_of(stored_versions(issues, self._FIELDS)))
 
     def _states_of(self, versions: DataFrame) -> DataFrame:
         is_urgent = or_false(F.col("is_open") & (field("priority") == self._urgent_priority))
@@ -146,7 +150,7 @@ class EscalationAlerts(StreamJob):
         )
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        return self._states_of(updated_versions(updates))
+        return self._states_of(updated_versions(updates, self._FIELDS))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._versions.add(batch, batch_id)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from issuemill.session import build_session
+from issuemill.sources.tracker import Tracker
 from tests.awkward import Awkward
-from tests.builders import write_tracker
+from tests.builders import issue, write_tracker
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,30 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A tracker with one admitted project and nothing else."""
     tables = {"projects": [("ALPHA", "Alpha")], "report_requests": [(1, "ALPHA")]}
     return write_tracker(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="session")
+def ten_issues(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tracker:
+    """A tracker that is small enough to report on by hand."""
+    issues = [
+        ("ALPHA-1", "New Bug", "P1 V. High", ["UI"]),
+        ("ALPHA-2", "Closed", "P1 V. High", ["UI"]),
+        ("ALPHA-3", "In Test", "P3 Medium", ["API", "UI"]),
+        ("ALPHA-4", "Failed", None, ["UI", "API"]),
+        ("ALPHA-5", "Triage", "P2 High", ["API"]),
+        ("ALPHA-6", "Investigate/Fix", "P3 Medium", []),
+        ("ALPHA-7", "New Bug", "Unranked", ["UI"]),
+        ("OPS-1", "Triage", "P2 High", ["db"]),
+        ("OPS-2", "New Bug", "P1 V. High", ["db"]),
+        ("HIDDEN-1", "New Bug", "P1 V. High", ["UI"]),
+    ]
+    tables = {
+        "issues": [
+            issue(seq, key, status=status, priority=priority, components=components)
+            for seq, (key, status, priority, components) in enumerate(issues)
+        ],
+        "projects": [("ALPHA", "Alpha"), ("BETA", "Beta"), ("OPS", "Operations")],
+        "report_requests": list(enumerate(["ALPHA", "BETA", "OPS", "HIDDEN"])),
+        "status_overrides": [("OPS", "Triage"), ("OPS", "Work in Progress")],
+    }
+    return Tracker(spark, write_tracker(tmp_path_factory.mktemp("ten"), tables))

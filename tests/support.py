@@ -6,6 +6,7 @@ import io
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -38,12 +39,12 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the statement's column names, types and rows, in any order."""
     actual, expected = frame.toArrow(), run_duckdb(sql, data_dir)
     names = actual.schema.names
-    assert names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert names == expected.schema.names, f"{names} are not {expected.schema.names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema} is not {expected.schema}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differences = [cells for cells in zip(names, got, wanted) if not _agree(*cells[1:])]
         assert not differences, f"{differences} in the row that starts with {got[:3]}"
-    assert actual.num_rows == expected.num_rows
+    assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -52,6 +53,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """Every file below the folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
