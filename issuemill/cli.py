@@ -55,7 +55,8 @@ def _report(arguments: argparse.Namespace) -> None:
     )
     if arguments.csv:
         for kind in LISTINGS:
-            write_listing_csv(report.dataset(kind), join_path(arguments.csv, kind), arguments.mapping)
+            path = join_path(arguments.csv, kind)
+            write_listing_csv(report.dataset(kind), path, arguments.mapping)
     print(report.run.path)
 
 

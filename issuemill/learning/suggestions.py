@@ -56,7 +56,8 @@ def _publish_with_hit_rate(predictions: DataFrame, is_hit: Column, folder: str)
 def suggest_components(issues: DataFrame, folder: str, cutoff: datetime) -> DataFrame:
     """A component for every issue, learned from the project and texts of those with exactly one."""
     rows = examples(issues, _only(component_set()), cutoff, **_text_inputs())
-    guesses = _guess_components(rows.where(IS_TRAIN).withColumnRenamed("actual", "label"), rows, folder)
+    training = rows.where(IS_TRAIN).withColumnRenamed("actual", "label")
+    guesses = _guess_components(training, rows, folder)
     predictions = rows.select("issue_key", "role", "actual").join(guesses, "issue_key", "left")
     return _publish_with_hit_rate(predictions, F.col("suggested") == F.col("actual"), folder)
 

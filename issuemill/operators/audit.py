@@ -13,8 +13,9 @@ from issuemill.functions.display import is_unwritable
 from issuemill.functions.fields import PRIORITIES, created_ms, field
 from issuemill.functions.transforms import SPRINT_NAME_MARK, last_entry, latest_comment
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.groups import Groups, following
+from issuemill.operators.groups import following
 from issuemill.operators.mapping import select_source_fields
+from issuemill.operators.versions import rows_by_key
 
 
 def _content_problems() -> Column:
@@ -27,7 +28,8 @@ def _content_problems() -> Column:
             "bad_updated": updated.isNull(),
             "updated_before_created": updated < created,
             "open_but_resolved": F.col("is_open") & field("resolution").isNotNull(),
-            "unwritable_text": is_unwritable(field("summary")) | is_unwritable(field("description")),
+            "unwritable_text": is_unwritable(field("summary"))
+            | is_unwritable(field("description")),
             "nameless_sprint": (F.size(sprints) > 0)
             & ~or_blank(F.get(sprints, 0)).contains(SPRINT_NAME_MARK),
             "blank_latest_comment": (F.size(comments) > 0) & (latest_comment(comments) == ""),
@@ -43,9 +45,7 @@ def quality_findings(issues: DataFrame, open_statuses: OpenStatuses) -> DataFram
     judged = open_statuses.mark(issues).select(
         "seq", "project", "issue_key", problems.alias("problems")
     )
-    compared = Groups.of(issues, ["issue_key"], ["seq"]).scan(
-        judged, {"next_seq": following(F.col("seq"))}
-    )
+    compared = rows_by_key(issues).scan(judged, {"next_seq": following(F.col("seq"))})
     found = F.concat("problems", labels_that_apply({"superseded": F.isnotnull("next_seq")}))
     return compared.select("seq", F.explode(found).alias("problem"), "project", "issue_key")
 

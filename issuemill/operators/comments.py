@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.columns import or_zero, quoted
+from issuemill.functions.columns import quoted
 from issuemill.functions.dates import recut_date
 from issuemill.functions.fields import field
 from issuemill.functions.transforms import latest_comment
-from issuemill.operators.groups import Groups, latest_per_group
+from issuemill.operators.groups import latest_per_group
+from issuemill.operators.versions import rows_by_key
 
 
 def comment_rows(rows: DataFrame, comments: Column, keep: Sequence[str]) -> DataFrame:
@@ -39,7 +40,7 @@ def newest_reads(threads: DataFrame) -> DataFrame:
 
 
 def _with_newest_reads(issues: DataFrame, threads: DataFrame, how: str) -> DataFrame:
-    return Groups.of(issues, ["issue_key"], ["seq"]).join(issues, newest_reads(threads), how)
+    return rows_by_key(issues).join(issues, newest_reads(threads), how)
 
 
 def fresh_comments(issues: DataFrame, threads: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def thread_changes(issues: DataFrame, threads: DataFrame) -> DataFrame:
 
     The `outcome` is 'not_read', 'same' or 'changed'. A null list counts as an empty one.
     """
-    stored = issues.select("seq", "issue_key", F.coalesce(field("comments"), F.array()).alias("before"))
+    embedded = F.coalesce(field("comments"), F.array())
+    stored = issues.select("seq", "issue_key", embedded.alias("before"))
     is_read, before = F.isnotnull("thread_id"), F.col("before")
     after = F.when(is_read, F.coalesce("comments", F.array())).otherwise(before)
     outcome = F.when(~is_read, "not_read").when(before == after, "same").otherwise("changed")

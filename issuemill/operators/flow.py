@@ -48,7 +48,8 @@ def weekly_intake(issues: DataFrame) -> DataFrame:
         }
     )
     is_busy = F.col("each_week") == F.col("week")
-    return totalled.withColumn("each_week", F.explode(F.sequence("week", "last_quiet_week"))).select(
+    each_week = F.explode(F.sequence("week", "last_quiet_week"))
+    return totalled.withColumn("each_week", each_week).select(
         "project",
         week_start(F.col("each_week")).alias("week_start"),
         *[F.when(is_busy, F.col(n)).otherwise(0).alias(n) for n in ("n_created", "n_resolved")],
@@ -89,7 +90,9 @@ def sprint_summary(issues: DataFrame) -> DataFrame:
     """Per sprint: the issues it held, took on new, carried over, resolved and left unresolved."""
     named = F.filter(field("sprints"), lambda sprint: sprint.contains(SPRINT_NAME_MARK))
     listed = current_values(
-        issues, names=F.transform(named, name_in_sprint), is_resolved=F.isnotnull(field("resolution"))
+        issues,
+        names=F.transform(named, name_in_sprint),
+        is_resolved=field("resolution").isNotNull(),
     )
     sprint, names, is_resolved = F.col("sprint"), F.col("names"), F.col("is_resolved")
     is_last = last_entry(names) == sprint

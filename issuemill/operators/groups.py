@@ -218,6 +218,10 @@ class Groups:
         """
         return self._join(self._sliced(rows), per_group, how).drop(_GROUP, _SLICE)
 
+    def matching(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """The rows whose group also occurs in `other`, however often it does on either side."""
+        return self.join(rows, other.select(*self.keys).distinct(), "left_semi")
+
     def scan(
         self, rows: DataFrame, scans: Mapping[str, Scan], per_group: DataFrame | None = None
     ) -> DataFrame:
@@ -228,14 +232,13 @@ class Groups:
         rows = self._sliced(rows)
         joined = rows if per_group is None else self._join(rows, per_group, "inner")
         within = _Rows(self._slice_keys, self.order)
-        scanned = joined.withColumns({n: scan.over(scan.value, within) for n, scan in scans.items()})
+        own = {name: scan.over(scan.value, within) for name, scan in scans.items()}
         if not self.cuts:
-            nothing = F.lit(None)
-            return scanned.withColumns({n: scan.merge(F.col(n), nothing) for n, scan in scans.items()})
-        merged = {n: scan.merge(F.col(n), F.col(_CARRIED)[n]) for n, scan in scans.items()}
+            return joined.withColumns({n: scans[n].merge(own[n], F.lit(None)) for n in scans})
         return (
-            scanned.join(self._carried(rows, scans), self._slice_keys, "left")
-            .withColumns(merged)
+            joined.withColumns(own)
+            .join(self._carried(rows, scans), self._slice_keys, "left")
+            .withColumns({n: scans[n].merge(F.col(n), F.col(_CARRIED)[n]) for n in scans})
             .drop(_GROUP, _SLICE, _CARRIED)
         )
 

@@ -7,16 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuemill.functions.columns import or_blank, or_false, quoted
+from issuemill.functions.columns import or_blank, or_false
 from issuemill.functions.dates import MICROS_PER_HOUR, micros_between
 from issuemill.functions.fields import PRIORITIES, field, fields
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import following, group_size, previous, row_number, sum_before
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, flatten
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 from issuemill.operators.versions import (
     VERSION_ORDER,
     distinct_versions,
     last_versions,
+    rows_by_key,
     timelines,
     version_rows,
 )
@@ -68,17 +69,13 @@ def field_changes(
 ) -> DataFrame:
     """One row per update and report column that differs from the issue's previous version."""
     # An issue without updates has no changes, so it is dropped before being flattened.
-    rows = _live_versions(issues.join(updates, "issue_key", "left_semi"), updates)
-    compared = [entry.column for entry in mapping if entry.path != "key"]
-    flat = flatten(
-        rows.withColumn("_key", F.col("issue_key")), mapping, ["_key", *VERSION_ORDER, "seq"]
-    )
-    cells = F.array(*[quoted(name).cast("string") for name in compared])
-    packed = flat.select(F.col("_key").alias("issue_key"), *VERSION_ORDER, "seq", cells.alias("new"))
+    rows = _live_versions(rows_by_key(issues).matching(issues, updates), updates)
+    cells = F.array(*[value.cast("string") for value in mapping.values(rows.schema)])
+    packed = rows.select("issue_key", *VERSION_ORDER, "seq", cells.alias("new"))
     paired = timelines(version_rows(issues, updates)).scan(
         distinct_versions(packed), {"old": previous(F.col("new"))}
     )
-    side_by_side = F.inline(F.arrays_zip(F.lit(compared), "old", "new"))
+    side_by_side = F.inline(F.arrays_zip(F.lit(mapping.columns), "old", "new"))
     return (
         paired.dropna(subset="old")
         .select(
@@ -129,7 +126,7 @@ def status_transitions(issues: DataFrame, updates: DataFrame) -> DataFrame:
     rows = _live_versions(issues, updates)
     groups = timelines(rows)
     status = F.col("status")
-    versions = distinct_versions(rows.withColumn("status", or_blank(field("status"))).drop("fields"))
+    versions = distinct_versions(rows.withColumn("status", or_blank(field("status"))))
     entries = groups.scan(versions, {"from_status": previous(status)}).where(
         ~status.eqNullSafe(F.col("from_status"))
     )

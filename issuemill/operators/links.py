@@ -112,11 +112,9 @@ def blocker_reach(issues: DataFrame, open_statuses: OpenStatuses) -> DataFrame:
     cohorts = blocked.groupBy(F.col("cohort").alias("target")).agg(
         F.count("*").alias("n_members"), F.count_if("is_open").alias("n_open_members")
     )
-    naming = blocked.select(F.explode("blockers").alias("issue_key"), F.col("cohort").alias("target"))
-    direct = materialize(
-        Groups.of(naming, ["issue_key"], ["target"]).join(naming.distinct(), nodes.drop("blockers")),
-        "blocks",
-    )
+    naming = blocked.select(F.explode("blockers"), "cohort").toDF("issue_key", "target")
+    by_blocker = Groups.of(naming, ["issue_key"], ["target"])
+    direct = materialize(by_blocker.join(naming.distinct(), nodes.drop("blockers")), "blocks")
 
     paths = shortest_paths(direct.select(F.col("cohort").alias("source"), "target"))
     indirect = direct.withColumnRenamed("target", "source").join(paths, "source").drop("source")

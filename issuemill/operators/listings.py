@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import quoted
@@ -32,6 +32,8 @@ PROJECT = ("project",)
 HEAD_ROWS = 2
 _ROWS_AROUND_SECTION = HEAD_ROWS + 1
 
+_HEADING = "heading"
+
 
 def subjects_at(projects: DataFrame, run_time: datetime) -> DataFrame:
     """Projects, with their names, as the subjects of a run."""
@@ -46,6 +48,16 @@ def _cells(issues: DataFrame, mapping: FieldMapping, keep: Sequence[str]) -> Dat
     return displayed(flatten(issues, mapping, keep), mapping.columns)
 
 
+def _headed(mapping: FieldMapping) -> list[Column]:
+    """The mapped columns with their headings as metadata, which Parquet stores with the schema."""
+    return [quoted(e.column).alias(e.column, metadata={_HEADING: e.heading}) for e in mapping]
+
+
+def headings_of(rows: DataFrame) -> dict[str, str]:
+    """The cell columns of a listing, be it fresh or read from storage, with their headings."""
+    return {c.name: c.metadata[_HEADING] for c in rows.schema if _HEADING in c.metadata}
+
+
 def titles(
     issues: DataFrame, subjects: DataFrame, caption: str = "", keys: Sequence[str] = PROJECT
 ) -> DataFrame:
@@ -74,7 +86,7 @@ def listing(
         per_group=_title_parts(subjects, groups.keys),
     )
     title = table_title(caption, "n_issues").alias("title")
-    return numbered.select(*groups.keys, "row_no", "seq", title, *map(quoted, mapping.columns))
+    return numbered.select(*groups.keys, "row_no", "seq", title, *_headed(mapping))
 
 
 def section_sizes(issues: DataFrame, keys: Sequence[str] = PROJECT) -> DataFrame:
@@ -140,7 +152,7 @@ def sectioned_listing(
         sheet_row.alias("sheet_row"),
         "seq",
         "title",
-        *map(quoted, mapping.columns),
+        *_headed(mapping),
     )
 
 

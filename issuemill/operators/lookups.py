@@ -11,7 +11,7 @@ from issuemill.operators.comments import comment_rows, newest_reads
 from issuemill.operators.groups import Groups
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 from issuemill.operators.projects import in_projects
-from issuemill.operators.versions import current_issues
+from issuemill.operators.versions import current_issues, rows_by_key
 
 
 class Lookups:
@@ -24,8 +24,7 @@ class Lookups:
         self._lookups = lookups
         self._groups = Groups.of(lookups, ["issue_key"], ["lookup_id"])
         # Few issues are asked for as a rule, so the others are dropped before any grouping.
-        asked = lookups.select("issue_key")
-        self._asked_for = in_projects(issues, catalog).join(asked, "issue_key", "left_semi")
+        self._asked_for = rows_by_key(issues).matching(in_projects(issues, catalog), lookups)
 
     def found(self, mapping: FieldMapping = REPORT_MAPPING) -> DataFrame:
         """The report columns of the issue that each lookup finds. A miss gives no row."""

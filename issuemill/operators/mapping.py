@@ -120,7 +120,8 @@ class FieldMapping:
         try:
             blank.select(self.values(schema))
         except AnalysisException as error:
-            raise MappingError(f"a transform does not fit its field: {error.getMessage()}") from error
+            reason = error.getMessage()
+            raise MappingError(f"a transform does not fit its field: {reason}") from error
 
     def _value(self, entry: MappedField, schema: StructType) -> Column:
         path = "issue_key" if entry.path == "key" else entry.path

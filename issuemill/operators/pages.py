@@ -18,7 +18,6 @@ from issuemill.functions.loose_json import (
     decode_at,
     entries_at,
     integer_at,
-    is_object_at,
     length_at,
     text_at,
 )
@@ -107,6 +106,7 @@ def decode_issue(element: Column, fields: StructType = FIELDS) -> Column:
     is null, and members that the type does not list are ignored.
     """
     labels = [member for member in fields if member.dataType in (NAMED, PERSON, OPTION)]
+    typed = decode_at(fields, element, "fields")
     bare = decode_at(record(**{member.name: TEXT for member in labels}), element, "fields")
 
     def with_bare_labels(decoded: Column, texts: Column) -> Column:
@@ -120,7 +120,7 @@ def decode_issue(element: Column, fields: StructType = FIELDS) -> Column:
         return F.when(decoded.isNotNull(), F.struct(*[value(m).alias(m.name) for m in fields]))
 
     # As arguments of a lambda, both readings are made once and not once per member.
-    merged = F.zip_with(F.array(decode_at(fields, element, "fields")), F.array(bare), with_bare_labels)
+    merged = F.zip_with(F.array(typed), F.array(bare), with_bare_labels)
     return F.struct(text_at(element, "key").alias("issue_key"), merged[0].alias("fields"))
 
 

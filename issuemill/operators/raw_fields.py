@@ -61,7 +61,7 @@ def _followed(rows: DataFrame) -> DataFrame:
     field = F.try_element_at("_fields", F.get(segments, 1))
     start = F.struct(
         F.when(is_in_fields, field).otherwise(F.col("element")).alias("start"),
-        F.when(is_in_fields, F.slice(segments, 3, F.size(segments))).otherwise(segments).alias("rest"),
+        F.slice(segments, F.when(is_in_fields, 3).otherwise(1), F.size(segments)).alias("rest"),
     )
     # Each generator ends a step, so that the walk neither carries the element nor is repeated.
     return (
@@ -85,7 +85,7 @@ def extract_paths(
     followed = _followed(_with_segments(asked))
     text = F.col("_text")
     values = [
-        (text if default is None else F.when(F.col("is_found"), text).otherwise(default)).alias(name)
+        F.when(F.col("is_found"), text).otherwise(text if default is None else default).alias(name)
         for name, default in defaults.items()
     ]
     return followed.withColumn("_text", plain_text(F.col("value"))).select(
@@ -190,7 +190,9 @@ def field_usage(elements: DataFrame, mappings: DataFrame) -> DataFrame:
     per_text = (
         members.withColumn("json_type", json_type(value))
         .groupBy(
-            "project", "field_name", F.coalesce(text_at(value, "value"), text_at(value)).alias("text")
+            "project",
+            "field_name",
+            F.coalesce(text_at(value, "value"), text_at(value)).alias("text"),
         )
         .agg(
             F.count("*").alias("n"),

@@ -19,6 +19,11 @@ from issuemill.operators.mapping import select_source_fields
 VERSION_ORDER = ("changed_at", "update_id")
 
 
+def rows_by_key(issues: DataFrame) -> Groups:
+    """Stored rows arranged by key, in the order they were fetched."""
+    return Groups.of(issues, ["issue_key"], ["seq"])
+
+
 def current_issues(issues: DataFrame) -> DataFrame:
     """One row per `issue_key`: the one fetched last, whatever its dates say."""
     return latest_per_group(issues, ["issue_key"], ["seq"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.columns import quoted
 from issuemill.functions.display import UNWRITABLE
 from issuemill.operators.cell_rules import rule_hits
+from issuemill.operators.listings import headings_of
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, flatten
 from issuemill.operators.versions import issues_as_of
 from issuemill.sources.tracker import Tracker
@@ -43,11 +44,9 @@ def flag_saved_listing(
     return publish(rule_hits(run.read(kind), rules, mapping), run.path, f"{kind}_hits")
 
 
-def listing_checksums(
-    listing: DataFrame, mapping: FieldMapping = REPORT_MAPPING, keys: Sequence[str] = BY_PROJECT
-) -> DataFrame:
+def listing_checksums(listing: DataFrame, keys: Sequence[str] = BY_PROJECT) -> DataFrame:
     """Per table, figures by which a stored listing can be shown to be whole and in order."""
-    cells = [quoted(name) for name in mapping.columns]
+    cells = [quoted(name) for name in headings_of(listing)]
     per_cell = {
         "n_chars": F.length,
         "n_blank": lambda cell: (cell == "").cast("int"),

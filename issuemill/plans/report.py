@@ -75,6 +75,9 @@ class Report:
         sectioned = self.issues.withColumn("section", section_name())
         return Groups.of(sectioned, keys, order, self._n_issues)
 
+    def _issues_in(self, kind: str) -> DataFrame:
+        return self.issues if kind == "all" else self.open_issues
+
     def sections(self) -> DataFrame:
         """The by-item listing's sections, with their sizes, start rows and titles."""
         groups = self._groups(self.keys, ["section"])
@@ -89,10 +92,14 @@ class Report:
             return listings.sectioned_listing(
                 self.open_issues, self.sections(), self.mapping, groups
             )
-        issues = self.issues if kind == "all" else self.open_issues
+        issues = self._issues_in(kind)
         rows = listings.listing(issues, self.subjects, LISTINGS[kind], self.mapping, self._by_seq)
         return listings.on_sheet(rows, TITLE_ROW)
 
+    def titles(self, kind: str) -> DataFrame:
+        """Each subject's title for a listing, with Count:0 where it has no rows to carry one."""
+        return listings.titles(self._issues_in(kind), self.subjects, LISTINGS[kind], self.keys)
+
     def listing_by_project(self, kind: str) -> DataFrame:
         """A listing, spread over tasks so that it can be written with a folder per project."""
         is_gathered = kind != "by_item" and tuple(self.keys) == listings.PROJECT

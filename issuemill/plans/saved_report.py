@@ -91,7 +91,8 @@ class SavedReport:
             ]
         )
         place = F.struct("kind", *self._keys).alias("place")
-        joined = self.contents.select("*", place).join(counts.select(place, "count"), "place", "left")
+        counted = counts.select(place, "count")
+        joined = self.contents.select("*", place).join(counted, "place", "left")
         return joined.withColumn("n_rows", or_zero("count")).select(self.contents.columns)
 
     def _kinds(self) -> list[str]:

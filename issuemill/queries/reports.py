@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuemill.concurrency import run_together
 from issuemill.operators import counts, listings
 from issuemill.operators.groups import Groups, row_number
 from issuemill.operators.mapping import DEFAULT_MAPPING
 from issuemill.operators.projects import in_projects, project_access
-from issuemill.plans.report import LISTINGS, TITLE_ROW, Report
+from issuemill.plans.report import TITLE_ROW, Report
 from issuemill.queries import RUN_TIME
 from issuemill.sources.tracker import Tracker
+from issuemill.storage.scratch import scratch_folder
+from issuemill.storage.tables import publish
 
 
 def _report(spark: SparkSession, data_dir: str) -> Report:
     return Report.of(Tracker(spark, data_dir), RUN_TIME)
 
 
+def _titled_listing(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """A listing's rows. Its titles are also kept as a table, which covers the empty projects."""
+    report, folder = _report(spark, data_dir), scratch_folder(spark, "listing")
+    rows, _ = run_together(
+        spark, lambda: report.listing(kind), lambda: publish(report.titles(kind), folder, "titles")
+    )
+    return rows.drop("sheet_row")
+
+
 def check_project_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit the requested projects that are in the catalog, and mark the rest as denied."""
     tracker = Tracker(spark, data_dir)
@@ -26,12 +38,12 @@ def check_project_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_issues_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issue of each admitted project, as a titled, numbered, display-ready table."""
-    return _report(spark, data_dir).listing("all").drop("sheet_row")
+    return _titled_listing(spark, data_dir, "all")
 
 
 def open_issues_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admitted project's open issues, by that project's own open statuses."""
-    return _report(spark, data_dir).listing("open").drop("sheet_row")
+    return _titled_listing(spark, data_dir, "open")
 
 
 def component_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +60,9 @@ def section_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open issues per admitted project and components text."""
     tracker = Tracker(spark, data_dir)
-    open_issues = tracker.open_statuses.keep(in_projects(tracker.issues, tracker.admitted))
-    return listings.section_sizes(open_issues).withColumnRenamed("section", "components")
+    open_issues = tracker.open_statuses.keep(tracker.issues)
+    sizes = in_projects(listings.section_sizes(open_issues), tracker.admitted)
+    return sizes.withColumnRenamed("section", "components")
 
 
 def distinct_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +85,7 @@ def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title line of each admitted project's full listing, even if that is empty."""
-    report = _report(spark, data_dir)
-    return listings.titles(report.issues, report.subjects, LISTINGS["all"])
+    return _report(spark, data_dir).titles("all")
 
 
 def priority_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +94,7 @@ def priority_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three projects' open counts per priority side by side, and all other projects' beside them."""
+    """Three projects' open counts per priority side by side, and all the others' beside them."""
     report = _report(spark, data_dir)
     matrix = counts.priority_matrix(report.open_issues, report.subjects, ["ALPHA", "BETA", "OPS"])
     return matrix.toDF(*[name.lower() for name in matrix.columns])

@@ -17,7 +17,7 @@ from issuemill.storage.tables import publish
 
 
 def filter_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One project's flat issues. The condition reaches the scan, and skips other projects' files."""
+    """One project's flat issues. The condition reaches the scan, which skips the other projects."""
     return flatten(Tracker(spark, data_dir).issues).where(equal_to(project="ALPHA"))
 
 

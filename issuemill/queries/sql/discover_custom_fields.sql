@@ -17,6 +17,7 @@ SELECT project, field_name,
   coalesce(string_agg(DISTINCT kind, ',' ORDER BY kind), '') AS json_types,
   first(text ORDER BY uses DESC, text) AS top_value,
   EXISTS (
-    FROM field_mappings f WHERE f.project = m.project AND f.source_field = m.field_name) AS is_mapped
+    FROM field_mappings f WHERE f.project = m.project AND f.source_field = m.field_name
+  ) AS is_mapped
 FROM (SELECT *, count(text) OVER (PARTITION BY project, field_name, text) AS uses FROM members) m
 GROUP BY project, field_name

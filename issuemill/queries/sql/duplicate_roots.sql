@@ -1,6 +1,7 @@
 WITH RECURSIVE pointers AS (
   SELECT issue_key, arg_max(name, comment_no) AS points_to
-  FROM (SELECT *, regexp_extract(body, '(?s).*Duplicate of ([A-Za-z0-9_-]+)', 1) AS name FROM embedded)
+  FROM (
+    SELECT *, regexp_extract(body, '(?s).*Duplicate of ([A-Za-z0-9_-]+)', 1) AS name FROM embedded)
   WHERE name <> '' AND seq IN (SELECT seq FROM latest WHERE resolution = 'Duplicate')
   GROUP BY issue_key
 ), walks(issue_key, name, visited) AS (

@@ -5,10 +5,12 @@ WITH steps AS (
   FROM versions WINDOW in_order AS (PARTITION BY issue_key ORDER BY version_no)
 )
 SELECT issue_key, period_no, first(project ORDER BY version_no) AS project, status,
-  first(changed_at ORDER BY version_no) AS valid_from, last(next_at ORDER BY version_no) AS valid_to,
+  first(changed_at ORDER BY version_no) AS valid_from,
+  last(next_at ORDER BY version_no) AS valid_to,
   count(*) AS n_versions
 FROM (
-  SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY issue_key ORDER BY version_no) AS period_no
+  SELECT *,
+    count(*) FILTER (is_start) OVER (PARTITION BY issue_key ORDER BY version_no) AS period_no
   FROM steps)
 WHERE NOT is_deleted
 GROUP BY issue_key, period_no, status

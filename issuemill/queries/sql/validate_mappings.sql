@@ -5,7 +5,8 @@ WITH sightings AS (
 ), judged AS (
   SELECT *, string_split(field_path, '.') AS segments,
     field_path = 'key'
-      OR (segments[1] = 'fields' AND len(segments) > 1 AND NOT list_contains(segments, '')) AS is_sound
+      OR (segments[1] = 'fields' AND len(segments) > 1 AND NOT list_contains(segments, ''))
+      AS is_sound
   FROM field_mappings LEFT JOIN sightings USING (mapping_id)
 )
 FROM (

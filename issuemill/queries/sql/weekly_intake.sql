@@ -1,7 +1,8 @@
 WITH lives AS (
   SELECT project, date_trunc('week', make_timestamp(created_ms * 1000)) AS raised,
     CASE WHEN resolution IS NOT NULL AND updated_ms IS NOT NULL
-      THEN date_trunc('week', make_timestamp(greatest(created_ms, updated_ms) * 1000)) END AS resolved
+      THEN date_trunc('week', make_timestamp(greatest(created_ms, updated_ms) * 1000))
+    END AS resolved
   FROM latest JOIN dates USING (seq) WHERE created_ms IS NOT NULL
 ), weeks AS (
   SELECT project, unnest(generate_series(

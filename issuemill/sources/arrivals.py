@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from issuemill.sources.tracker import Tracker
-from issuemill.storage.files import Folder
 from issuemill.storage.scratch import scratch_folder
 
 FILES_PER_BATCH = 1000

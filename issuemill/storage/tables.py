@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.storage.datasets import Dataset
 from issuemill.storage.files import Folder, join_path
@@ -146,10 +146,10 @@ class MergeTable(Table):
     ) -> None:
         super().__init__(spark, path, max_datasets=max_datasets)
         self.keys = list(keys)
-        self._fold = fold
+        self.fold = fold
 
     def _combine(self, frame: DataFrame) -> DataFrame:
-        return self._fold(frame)
+        return self.fold(frame)
 
     def read(self) -> DataFrame:
         """The merged rows. Old rows whose key has not been touched since are passed through."""
@@ -159,15 +159,12 @@ class MergeTable(Table):
             return settled
         changes = self._union(newer)
         touched = changes.select(self.keys)
-        merged = self._fold(union_all([settled.join(touched, self.keys, "left_semi"), changes]))
+        merged = self.fold(union_all([settled.join(touched, self.keys, "left_semi"), changes]))
         return union_all([settled.join(touched, self.keys, "left_anti"), merged])
 
-    def read_matching(self, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
-        """The merged rows that match `wanted`, whose columns are some or all of the keys.
-
-        `where` is applied to the stored rows before they are folded, so that files can be skipped.
-        """
-        return self._fold(super().read().where(where).join(wanted, wanted.columns, "left_semi"))
+    def unmerged(self) -> DataFrame:
+        """The rows as stored, for a reader that picks some keys before it applies `fold`."""
+        return super().read()
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

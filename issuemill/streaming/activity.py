@@ -11,11 +11,13 @@ from issuemill.functions.dates import hour_start, interval_literal
 from issuemill.functions.fields import field
 from issuemill.operators.groups import Groups, latest_per_group, max_before
 from issuemill.operators.versions import updated_versions
+from issuemill.storage.tables import union_all
 from issuemill.streaming.job import StreamJob, first_deliveries, time_span
 
 _HOUR = ["project", "hour_start"]
 _HOURLY_COUNTS = ["n_updates", "n_deletions", "n_issues", "n_late"]
 _BURST = ["issue_key", "started_at"]
+_BURST_ORDER = ["started_at", "last_update_id"]
 
 
 def _add_up(hours: DataFrame) -> DataFrame:
@@ -58,9 +60,12 @@ class HourlyActivity(StreamJob):
         return self._hours.read()
 
 
-def join_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
+def _standing(bursts: DataFrame) -> DataFrame:
+    return bursts.where("n_updates > 0").drop("batch_id")
+
+
+def _join_bursts(bursts: DataFrame, groups: Groups, gap: timedelta) -> DataFrame:
     """Join an issue's bursts wherever they overlap or are no more than `gap` apart."""
-    groups = Groups.of(bursts, ["issue_key"], ["started_at", "last_update_id"])
     started = F.col("started_at")
     swept = groups.scan(bursts, {"busy_until": max_before(F.col("ended_at"))})
     is_continued = started - F.col("busy_until") <= interval_literal(gap)
@@ -104,19 +109,20 @@ class EditBursts(StreamJob):
         )
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        nearby = self._stored_near(batch)
-        joined = join_bursts(nearby.unionByName(batch), self._gap)
+        in_reach = self._stored_in_reach(batch)
+        groups = Groups.of(union_all([in_reach, batch]), ["issue_key"], _BURST_ORDER)
+        nearby = _standing(self._bursts.fold(groups.matching(in_reach, batch)))
+        joined = _join_bursts(nearby.unionByName(batch), groups, self._gap)
         changes = joined.unionByName(nearby.withColumn("n_updates", F.lit(0)))
         self._bursts.add(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
+    def _stored_in_reach(self, batch: DataFrame) -> DataFrame:
         if not self._bursts.exists():
-            return batch.where(F.lit(False))
+            return batch.withColumn("batch_id", F.lit(0)).where(F.lit(False))
         earliest, latest = time_span(batch, "started_at", self._gap)
         # A burst's end only ever moves later, so its newest row passes whenever an older one does.
-        in_reach = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
-        stored = self._bursts.read_matching(batch.select("issue_key"), in_reach)
-        return stored.where("n_updates > 0").drop("batch_id")
+        is_in_reach = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+        return self._bursts.unmerged().where(is_in_reach)
 
     def result(self) -> DataFrame:
-        return self._bursts.read().where("n_updates > 0").drop("batch_id")
+        return _standing(self._bursts.read())

@@ -106,7 +106,8 @@ class PriorityCounts(StreamJob):
         return self._states_of(updated_versions(updates, self._FIELDS))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._states.read_matching(batch.select("issue_key"))
+        touched = batch.select("issue_key").distinct()
+        before = last_versions(self._states.unmerged().join(touched, "issue_key", "left_semi"))
         after = last_versions(before.unionByName(batch))
         terms = [before.withColumn("n", F.lit(-1)), after.withColumn("n", F.lit(1))]
         # The counts go first: they need the states from before the batch, also when it is repeated.
@@ -138,7 +139,9 @@ class EscalationAlerts(StreamJob):
         self._urgent_priority = urgent_priority
         self._versions = self._merge_table("versions", ["issue_key"], distinct_versions)
         self._alerts = self._merge_table(
-            "alerts", ["update_id"], lambda rows: latest_per_group(rows, ["update_id"], ["batch_id"])
+            "alerts",
+            ["update_id"],
+            lambda rows: latest_per_group(rows, ["update_id"], ["batch_id"]),
         )
         if not self._versions.exists():
             self._versions.add(self._states_of(stored_versions(issues, self._FIELDS)))
@@ -154,9 +157,11 @@ class EscalationAlerts(StreamJob):
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._versions.add(batch, batch_id)
-        versions = self._versions.read_matching(batch.select("issue_key"))
+        stored = self._versions.unmerged()
+        groups = timelines(stored)
+        versions = distinct_versions(groups.matching(stored, batch))
         state = F.struct("is_deleted", "is_open", "is_urgent")
-        compared = timelines(versions).scan(versions, {"before": previous(state)})
+        compared = groups.scan(versions, {"before": previous(state)})
         reason = (
             F.when(F.isnull("before") | F.col("before.is_deleted"), "new")
             .when(~F.col("before.is_open"), "reopened")

@@ -60,8 +60,9 @@ class NewComments(StreamJob):
         return sightings.withColumns({"first_seen_at": F.col("fetched_at"), "n_reads": F.lit(1)})
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._embedded.read().join(batch, "comment_id", "left_semi")
-        self._feed.add(_pool_sightings(batch).join(known, "comment_id", "left_anti"), batch_id)
+        seen = _pool_sightings(batch)
+        known = self._embedded.read().join(seen, "comment_id", "left_semi")
+        self._feed.add(seen.join(known, "comment_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self._feed.read().drop("comment_id")
@@ -92,17 +93,18 @@ class LookupAnswers(StreamJob):
             "issue_key", F.col("requested_at").alias("at"), "lookup_id"
         )
         n_comments = or_zero(F.array_size("comments")).alias("n_comments")
-        reads = threads.select("issue_key", F.col("fetched_at").alias("at"), "thread_id", n_comments)
+        reads = threads.select(
+            "issue_key", F.col("fetched_at").alias("at"), "thread_id", n_comments
+        )
         return union_all([requests, reads])
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._events.add(batch, batch_id)
         at = F.col("at")
         recent = self._events.read().where(at.between(*time_span(batch, "at", self._patience)))
-        nearby = recent.join(batch, "issue_key", "left_semi")
-
         # A request has no thread_id, so it sorts before the reads of the same instant.
         timeline = Groups.of(recent, ["issue_key"], ["at", "thread_id", "lookup_id"])
+        nearby = timeline.matching(recent, batch)
         read = F.when(F.isnotnull("thread_id"), F.struct("at", "thread_id", "n_comments"))
         answered = timeline.scan(nearby, {"answer": following(read)}).where(
             F.col("answer.at") - at <= interval_literal(self._patience)

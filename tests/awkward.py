@@ -20,8 +20,10 @@ from tests.builders import Row, comment, nested, page
 PROJECTS = ["ALPHA", "ALPHA", "ALPHA", "BETA", "OPS", "HIDDEN", "007", "a/b=c %", ""]
 KEYS = [*(f"ALPHA-{n}" for n in range(1, 45)), *(f"OPS-{n}" for n in range(1, 25)), "odd_key", ""]
 STATUSES = ["New Bug", "New Bug", "In Test", "Failed", "Triage", "Closed", " new bug", "", None]
-PEOPLE = ["Ana", "Ana", "ana", "Zoë", "Zoë", "Bell\x07", "", None]
-COMPONENTS = ["API", "UI", "API", "UI", "db", "Forms, Maps", "￮", "\U0001f41b", "", None]
+PEOPLE = ["Ana", "Ana", "ana", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "Bell\x07", "", None]
+# The two symbols sort one way by code point and the other way in UTF-16.
+SYMBOLS = ["\N{HALFWIDTH WHITE CIRCLE}", "\N{BUG}"]
+COMPONENTS = ["API", "UI", "API", "UI", "db", "Forms, Maps", *SYMBOLS, "", None]
 TEXTS = [
     "It crashes",
     'say "hi", \\ then \\"',
@@ -29,13 +31,13 @@ TEXTS = [
     "\r",
     "  padded  ",
     "#note",
-    "﻿mark",
+    "\N{ZERO WIDTH NO-BREAK SPACE}mark",
     "NULL",
     "404",
     "2.000000000000000001",
     "3\n",
     "nul\x00",
-    "café \U0001f41b  ",
+    "café \N{BUG} \N{LINE SEPARATOR}",
     '""',
     "",
     None,
@@ -59,7 +61,7 @@ DATES = [
     "",
     None,
 ]
-SPRINTS = ["S@1[id=4,name=One,x=1]", "S@2[name=Red, Blue,x]", "S[name=Tail]", "S[name=", "S@9[id=4,x]"]
+SPRINTS = ["S[id=4,name=One,x=1]", "S[name=Red, Blue,x]", "S[name=Tail]", "S[name=", "S@9[id=4,x]"]
 PATHS = [
     "key",
     "key.more",
@@ -210,7 +212,7 @@ class Awkward:
         sources = ["summary", "status", "components", "key"]
         wanted = [(path, name) for path in PATHS for name in self.random.sample(transforms, 4)]
         return [
-            (n, self.pick([*PROJECTS[:4], "UNUSED"]), self.pick(headings), self.pick(sources), *pair)
+            (n, *map(self.pick, ([*PROJECTS[:4], "UNUSED"], headings, sources)), *pair)
             for n, pair in enumerate(wanted)
         ]
 

@@ -43,7 +43,8 @@ def test_neighbours_stay_within_their_project(listing):
 
 
 def test_a_rule_covers_its_rows_and_by_default_all_headings(listing):
-    assert flagged(listing, lambda cell: cell.value != "", first_row=2, last_row=3) == ["A-2", "A-3"]
+    in_range = flagged(listing, lambda cell: cell.value != "", first_row=2, last_row=3)
+    assert in_range == ["A-2", "A-3"]
     hits = custom_rule_hits(listing, [CellRule("any", lambda cell: cell["ID"] == "B-1")], MAPPING)
     assert rows_of(hits, "heading") == [("ID",), ("Size",)]
 
@@ -51,7 +52,8 @@ def test_a_rule_covers_its_rows_and_by_default_all_headings(listing):
 def test_a_cell_counts_for_every_rule_it_matches(spark, ten_issues):
     rules = [(1, "equals", "OPS-1"), (2, "contains", "S-1"), (3, "number_above", "x")]
     counts = hit_counts(ten_issues.issues, frame(spark, "cell_rules", rules), ten_issues.admitted)
-    assert rows_of(counts.where("project = 'OPS'"), "rule_no", "n_cells") == [(1, 1), (2, 1), (3, 0)]
+    in_ops = counts.where("project = 'OPS'")
+    assert rows_of(in_ops, "rule_no", "n_cells") == [(1, 1), (2, 1), (3, 0)]
 
 
 def test_hits_are_saved_beside_an_unchanged_listing(spark, listing, tmp_path):

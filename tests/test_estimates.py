@@ -15,6 +15,8 @@ from issuemill.queries.sql import duckdb_sql
 from tests.builders import RUN_TIME, frame, issue
 from tests.support import rows_of, run_duckdb
 
+VALID_DATE = "2023-05-01T00:00:00.000+0000"
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -63,13 +65,14 @@ def test_participant_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_a_sketch_stays_small_however_many_people_it_counts(spark):
-    one = frame(spark, "issues", [issue(1, "A-1", reporter="", created="2023-05-01T00:00:00.000+0000")])
+    one = frame(spark, "issues", [issue(1, "A-1", reporter="", created=VALID_DATE)])
     many = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).withColumn(
         "fields", F.col("fields").withField("reporter.displayName", F.col("n").cast("string"))
     )
     sketches = people.participant_sketches(many)
     assert len(sketches.first().sketch) < 17_000
-    assert people.participant_estimates(sketches).first().n_people == pytest.approx(200_000, rel=0.05)
+    estimate = people.participant_estimates(sketches).first().n_people
+    assert estimate == pytest.approx(200_000, rel=0.05)
 
 
 def test_age_percentiles_are_within_one_percent_in_rank(spark, data_dir):
@@ -93,7 +96,8 @@ def test_the_sample_is_even_and_has_exact_sizes(spark, data_dir):
     current = {row["issue_key"]: row for row in stored_issues(data_dir)}
     for row in sorted(current.values(), key=lambda row: row["seq"]):
         if row["is_open"]:
-            groups[row["project"], dig(row["fields"], "priority", "name") or ""].append(row["issue_key"])
+            priority = dig(row["fields"], "priority", "name") or ""
+            groups[row["project"], priority].append(row["issue_key"])
 
     drawn = rows_of(analytics.review_sample(spark, data_dir))
     wanted = [(*group, n + 1) for group, keys in groups.items() for n in range(min(5, len(keys)))]

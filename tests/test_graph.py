@@ -80,4 +80,5 @@ def test_blockers_reach_what_a_search_from_each_finds(spark, seed):
         if steps := {other: n for other, n in distances(edges, node).items() if n}:
             n_direct, n_open = list(steps.values()).count(1), sum(n % 3 > 0 for n in steps)
             expected.append((f"A-{node}", "A", n_direct, len(steps), n_open, max(steps.values())))
-    assert rows_of(links.blocker_reach(frame(spark, "issues", rows), OpenStatuses())) == sorted(expected)
+    reach = links.blocker_reach(frame(spark, "issues", rows), OpenStatuses())
+    assert rows_of(reach) == sorted(expected)

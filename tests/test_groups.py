@@ -20,7 +20,7 @@ UNAIDED = {
 def rows(spark):
     pick = Random(3).choice
     data = [
-        (pick(["big", "big", "mid", "", f"k{n % 40}"]), pick([None, "a", "é"]), n, pick([None, n % 7]))
+        (pick(["big", "big", "mid", "", f"k{n % 40}"]), pick([None, *"aé"]), n, pick([None, n % 7]))
         for n in range(600)
     ]
     return spark.createDataFrame(data, "key string, tag string, id long, value long").cache()

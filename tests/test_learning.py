@@ -32,7 +32,7 @@ def learn(spark, sample_dir, tmp_path):
     def run(job):
         issues = Tracker(spark, sample_dir).issues
         rows = job(issues, str(tmp_path), TRAINING_CUTOFF).toPandas()
-        assert sorted(rows.issue_key) == [key for (key,) in rows_of(issues.select("issue_key").distinct())]
+        assert sorted(rows.issue_key) == sorted({key for (key,) in rows_of(issues, "issue_key")})
         evaluation = read_published(spark, str(tmp_path), "evaluation").first()
         return rows, rows[rows.role == "train"], rows[rows.role == "test"], evaluation
 
@@ -42,7 +42,8 @@ def learn(spark, sample_dir, tmp_path):
 def test_priorities_beat_the_commonest_label_by_ten_points(learn):
     rows, train, test, evaluation = learn(predict_priorities)
     assert evaluation.accuracy == pytest.approx((test.predicted == test.actual).mean())
-    assert evaluation.baseline_accuracy == pytest.approx((test.actual == train.actual.mode()[0]).mean())
+    commonest = train.actual.mode()[0]
+    assert evaluation.baseline_accuracy == pytest.approx((test.actual == commonest).mean())
     assert evaluation.accuracy >= evaluation.baseline_accuracy + 0.1
     assert rows.predicted.isin(PRIORITIES).all() and rows.confidence.between(0, 1).all()
 
@@ -56,7 +57,8 @@ def test_most_held_out_components_are_suggested(learn):
 
 def test_the_assignee_is_mostly_among_three_people_of_the_project(learn):
     rows, train, test, evaluation = learn(suggest_assignees)
-    assert evaluation.hit_rate == pytest.approx(test[CHOICES].eq(test.actual, axis=0).any(axis=1).mean())
+    hits = test[CHOICES].eq(test.actual, axis=0).any(axis=1)
+    assert evaluation.hit_rate == pytest.approx(hits.mean())
     assert evaluation.hit_rate >= 0.5
     teams = train.groupby("project").actual.agg(set)
     for project, *choices in rows[["project", *CHOICES]].itertuples(index=False):
@@ -73,7 +75,7 @@ def test_resolution_days_beat_the_median_by_a_tenth(learn):
 
 
 @pytest.mark.parametrize(("job", "column", "answer"), JOBS)
-def test_only_training_rows_teach_and_a_model_can_be_trained_anew(spark, tmp_path, job, column, answer):
+def test_only_training_rows_teach_also_when_training_again(spark, tmp_path, job, column, answer):
     taught = {"priority": "P4 Low", "components": ["UI"], "assignee": "Kim", "created": EARLY}
     held_out = {"priority": "P2 High", "components": ["db"], "assignee": "Sam", "created": LATE}
     done = {"resolution": "Fixed", "updated": "2023-09-03T00:59:59.999+0100"}
@@ -102,13 +104,13 @@ def test_planted_themes_are_found_and_named(spark):
         "MAP": ["route", "zoom", "tile", "postcode"],
         "MAIL": ["inbox", "bounce", "attachment", "réponse"],
     }
-    random = Random(5)
+    choices = Random(5).choices
     rows = [
-        issue(n, f"{code}-{n}", summary="It fails", description=" ".join(random.choices(words, k=6)))
+        issue(n, f"{code}-{n}", summary="It fails", description=" ".join(choices(words, k=6)))
         for n, (code, words) in enumerate(list(themes.items()) * 30)
     ]
     topics = issue_topics(frame(spark, "issues", [*rows, (99, "X", "X-1")]), n_topics=3, n_words=4)
-    found = rows_of(topics.drop("issue_key").distinct(), "project", "topic_no", "topic_size", "topic_words")
+    found = rows_of(topics.drop("issue_key").distinct())
     assert found.pop() == ("X", NO_TOPIC, 1, "")
     assert [(code, size, set(words.split(", "))) for code, _, size, words in found] == [
         (code, 30, set(words)) for code, words in sorted(themes.items())

@@ -76,7 +76,7 @@ def test_a_sheet_has_all_headings_by_default(ten_issues):
     assert headings == list(enumerate(REPORT_MAPPING.headings, 1))
 
 
-@pytest.mark.parametrize(("field_list", "summary"), [("key, summary,nothing", "Slow"), ("key", None)])
+@pytest.mark.parametrize(("field_list", "summary"), [("key, summary,other", "Slow"), ("key", None)])
 def test_fields_that_were_not_fetched_are_null(spark, field_list, summary):
     issues = frame(spark, "issues", [issue(1, "A-1", summary="Slow", components=["UI"])])
     flat = flatten(select_source_fields(issues, field_list))
@@ -93,4 +93,5 @@ def test_a_tracker_can_declare_custom_fields(spark, tmp_path):
         transforms={"Hours": "in hours"},
         custom_transforms={"in hours": lambda points: points * 4},
     )
-    assert rows_of(flatten(Tracker(spark, str(tmp_path), types).issues, mapping, [])) == [("A-1", "32")]
+    flat = flatten(Tracker(spark, str(tmp_path), types).issues, mapping, keep=[])
+    assert rows_of(flat) == [("A-1", "32")]

@@ -91,7 +91,8 @@ def test_each_complete_fetch_is_reported_by_itself(tracker, tmp_path):
 def test_mappings_with_an_unknown_transform_are_listed(spark):
     names = [None, "date fix", "Date Fix", ""]
     rows = [(n, "A", "Due", "key", "key", name) for n, name in enumerate(names)]
-    assert rows_of(skipped_mappings(frame(spark, "field_mappings", rows)), "mapping_id") == [(2,), (3,)]
+    skipped = skipped_mappings(frame(spark, "field_mappings", rows))
+    assert rows_of(skipped, "mapping_id") == [(2,), (3,)]
 
 
 def standing_pages_by_hand(data_dir):

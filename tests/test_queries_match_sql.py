@@ -21,7 +21,8 @@ AS_IF_LARGE = {
 def comparisons(request, spark):
     """The selected comparisons on one set of tables, run side by side to save time."""
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name):

@@ -5,7 +5,8 @@ import pytest
 
 from issuemill.operators.counts import priority_matrix
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.mapping import FieldMapping, MappingError
+from issuemill.operators.listings import headings_of
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, MappingError
 from issuemill.plans.listing_jobs import save_open_listing
 from issuemill.plans.report import LISTINGS, Report, run_report
 from issuemill.plans.saved_report import SavedReport
@@ -45,7 +46,8 @@ def test_contents_keep_empty_tables_but_no_empty_by_item_table(saved):
 
 
 def test_sections_follow_the_components_text_as_entered(saved):
-    assert rows_of(saved.table("Open ALPHA Bugs by Item"), "sheet_row", "components", "issue_key") == [
+    by_item = saved.table("Open ALPHA Bugs by Item")
+    assert rows_of(by_item, "sheet_row", "components", "issue_key") == [
         (5, "", "ALPHA-6"),
         (9, "API,UI", "ALPHA-3"),
         (13, "UI", "ALPHA-1"),
@@ -65,7 +67,8 @@ def test_priority_counts_include_zeros_and_denied_projects_are_listed(saved):
 )
 def test_the_matrix_takes_any_number_of_projects(ten_issues, chosen, second_row):
     report = Report.of(ten_issues, RUN_TIME)
-    assert rows_of(priority_matrix(report.open_issues, report.subjects, chosen))[1][2:] == second_row
+    matrix = priority_matrix(report.open_issues, report.subjects, chosen)
+    assert rows_of(matrix)[1][2:] == second_row
 
 
 def test_projects_statuses_and_mapping_are_parameters(ten_issues, tmp_path):
@@ -161,3 +164,5 @@ def test_publishing_listings_again_replaces_them(ten_issues, tmp_path):
     fewer = Report(report.issues.where("project = 'OPS'"), report.subjects, report.open_statuses)
     stored = fewer.publish_listings(str(tmp_path))
     assert rows_of(stored["all"], "row_no", "issue_key") == [(1, "OPS-1"), (2, "OPS-2")]
+    for rows in stored.values():
+        assert list(headings_of(rows).values()) == REPORT_MAPPING.headings

@@ -20,7 +20,7 @@ def search(sizes, cap=1000, broken=()):
             raise ConnectionError("no answer")
         numbers = range(sizes[project])[start_at : start_at + min(cap, max_results)]
         issues = [
-            {"key": f"{project}-{n}", "fields": {"summary": fields, "status": "Failed", "points": n}}
+            {"key": f"{project}-{n}", "fields": dict(summary=fields, status="Failed", points=n)}
             for n in numbers
         ]
         return 200, json.dumps({"total": sizes[project], "issues": issues})

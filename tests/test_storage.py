@@ -44,7 +44,7 @@ def test_a_repeated_batch_takes_effect_once(spark, tmp_path):
     for batch_id in (0, 0, 1, 1):
         table.add(ones(spark, batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(0, 2), (1, 1)]
-    assert rows_of(table.read_matching(spark.range(1))) == [(0, 2)]
+    assert rows_of(table.unmerged()) == [(0, 1), (0, 1), (1, 1)]
 
 
 def test_compaction_keeps_the_rows_and_spares_a_large_old_dataset(spark, tmp_path):
@@ -62,7 +62,8 @@ def test_compaction_keeps_the_rows_and_spares_a_large_old_dataset(spark, tmp_pat
 
 
 def test_project_codes_survive_as_folder_names(spark, tmp_path):
-    rows = spark.createDataFrame(enumerate(["007", "", "a/b=c %", "ops", "OPS "]), "n int, project string")
+    codes = ["007", "", "a/b=c %", "ops", "OPS "]
+    rows = spark.createDataFrame(enumerate(codes), "n int, project string")
     assert rows_of(publish(rows, str(tmp_path), "rows", BY_PROJECT)) == rows_of(rows)
 
 

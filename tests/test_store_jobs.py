@@ -14,7 +14,8 @@ from tests.support import files_in, rows_of
 def store(spark, tmp_path):
     filled = ProjectStore(spark, str(tmp_path))
     keys = ["ALPHA-1", "BETA-1", "ALPHA-2", "OPS-1"]
-    store_jobs.append_issues(filled, frame(spark, "issues", [issue(*row) for row in enumerate(keys)]))
+    issues = frame(spark, "issues", [issue(*row) for row in enumerate(keys)])
+    store_jobs.append_issues(filled, issues)
     return filled
 
 
@@ -36,8 +37,8 @@ def test_appending_keeps_duplicates_order_and_earlier_files(store, pages, tmp_pa
     before = files_in(tmp_path)
     for _ in range(2):
         store_jobs.append_pages(store, pages)
-    alpha = rows_of(store.read().where("project = 'ALPHA'"), "row_no", "input_no", "issue_key", "seq")
-    assert alpha == [
+    alpha = store.read().where("project = 'ALPHA'")
+    assert rows_of(alpha, "row_no", "input_no", "issue_key", "seq") == [
         (1, 1, "ALPHA-1", 0),
         (2, 1, "ALPHA-2", 2),
         (3, 2, "ALPHA-9", None),
@@ -48,7 +49,7 @@ def test_appending_keeps_duplicates_order_and_earlier_files(store, pages, tmp_pa
     assert before.items() <= files_in(tmp_path).items()
 
 
-def test_projects_are_replaced_whole_or_not_at_all_and_only_once(store, pages, tmp_path, monkeypatch):
+def test_projects_are_replaced_once_and_never_by_half(store, pages, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "commit", stop)
         store_jobs.replace_with_newest_fetches(store, pages)
@@ -64,7 +65,7 @@ def test_projects_are_replaced_whole_or_not_at_all_and_only_once(store, pages, t
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
 def test_merged_issues_do_not_depend_on_the_order_of_batches(spark, tmp_path, order):
     batches = [
-        [update(1, "A-1", 1, summary="older"), update(2, "A-2", 1), update(3, "A-3", 1, deleted=True)],
+        [update(1, "A-1", 1, summary="old"), update(2, "A-2", 1), update(3, "A-3", 1, True)],
         [update(4, "A-1", 2), update(5, "A-2", 2, deleted=True), update(6, "A-9", 2, deleted=True)],
         [update(7, "A-3", 1, summary="restored"), update(8, "A-4", 3, summary="new")],
     ]
@@ -86,11 +87,12 @@ def test_merging_threads_changes_only_comments_and_only_once(spark, tmp_path):
     rows = [issue(1, "A-1", summary="kept", comments=old), issue(2, "A-2", comments=old)]
     issues = frame(spark, "issues", [*rows, (3, "A", "A-3", None), (4, "A", "A-4", None)])
     threads = frame(spark, "current_threads", [(1, "A-1", MARCH, new), (2, "A-3", MARCH, new)])
-    expected = [issue(1, "A-1", summary="kept", comments=new), rows[1], issue(3, "A-3", comments=new)]
+    refreshed = [issue(1, "A-1", summary="kept", comments=new), issue(3, "A-3", comments=new)]
+    expected = frame(spark, "issues", [*refreshed, rows[1], (4, "A", "A-4", None)])
     for _ in range(2):
         store_jobs.merge_fresh_threads(issues, threads, str(tmp_path))
         issues = read_published(spark, str(tmp_path), "issues")
-        assert rows_of(issues) == rows_of(frame(spark, "issues", [*expected, (4, "A", "A-4", None)]))
+        assert rows_of(issues) == rows_of(expected)
 
 
 def test_lookups_without_an_issue_or_without_a_read_are_listed(spark, ten_issues):
@@ -103,7 +105,8 @@ def test_lookups_without_an_issue_or_without_a_read_are_listed(spark, ten_issues
         (None, True),
     ]
     requests = [(n, key, MARCH, fresh) for n, (key, fresh) in enumerate(asked)]
-    lookups = Lookups(frame(spark, "issue_lookups", requests), ten_issues.issues, ten_issues.catalog)
+    asking = frame(spark, "issue_lookups", requests)
+    lookups = Lookups(asking, ten_issues.issues, ten_issues.catalog)
     assert rows_of(lookups.missed(), "lookup_id") == [(3,), (4,), (5,)]
     threads = frame(spark, "current_threads", [(1, "OPS-1", MARCH, None)])
     assert rows_of(lookups.unread(threads), "lookup_id") == [(1,)]

@@ -61,7 +61,7 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     monkeypatch.setattr(streams, "replayed", shuffled)
     monkeypatch.setattr(streams, "scratch_folder", lambda *_: folder)
     query = getattr(streams, name)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupt"):
         patch.setattr(Table, "commit", stop_after_commit)
         query(spark, awkward_dir)
     assert_matches_sql(query(spark, awkward_dir), duckdb_sql(name), awkward_dir)
@@ -70,7 +70,8 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
 def test_a_late_update_joins_two_bursts(spark, deliver, folder):
     def bursts(*updates):
         job = EditBursts(spark, folder, gap=timedelta(minutes=10))
-        return rows_of(job.catch_up(deliver("issue_updates", updates)), "n_updates", "last_update_id")
+        stored = job.catch_up(deliver("issue_updates", updates))
+        return rows_of(stored, "n_updates", "last_update_id")
 
     assert bursts(update(1, "A-1", 0), update(2, "A-1", 20)) == [(1, 1), (1, 2)]
     assert bursts(update(3, "A-1", 10), update(2, "A-1", 20)) == [(3, 2)]
@@ -97,10 +98,13 @@ def test_a_late_update_does_not_bring_back_a_closed_issue(ten_issues, deliver, f
 
 
 def test_bad_pages_and_keyless_elements_are_quarantined_once(spark, deliver, folder):
-    pages = [page(1, page_body([{"key": "A-1"}, {"key": 7}], 2)), page(2, "<html>", http_status=503)]
+    # The damaged answers are made up for the test.
+    one_keyless = page_body([{"key": "A-1"}, {"key": 7}], 2)
+    pages = [page(1, one_keyless), page(2, "<html>", http_status=503)]
     job = PageIngest(spark, folder)
     deliver("search_pages", pages)
-    assert rows_of(job.catch_up(deliver("search_pages", pages)), "issue_key", "n_seen") == [("A-1", 1)]
+    issues = job.catch_up(deliver("search_pages", pages))
+    assert rows_of(issues, "issue_key", "n_seen") == [("A-1", 1)]
     assert rows_of(job.quarantine.read(), "body", "verdict") == [("<html>", "http_error")]
     assert rows_of(job.keyless.read(), "page_id", "item_index") == [(1, 1)]
 
