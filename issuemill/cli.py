@@ -55,8 +55,7 @@ def _report(arguments: argparse.Namespace) -> None:
     )
     if arguments.csv:
         for kind in LISTINGS:
-            path = join_path(arguments.csv, kind)
-            write_listing_csv(report.dataset(kind), path, arguments.mapping)
+            write_listing_csv(report.dataset(kind), join_path(arguments.csv, kind))
     print(report.run.path)
 
 

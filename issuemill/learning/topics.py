@@ -116,7 +116,7 @@ def issue_topics(
     """Each issue with its `topic_no` from 1, and that topic's size and telling words.
 
     Topics come from spherical k-means on the weighted words of summary and description. Issues
-    that share no word with any other get topic 0. There must be one row per key.
+    without any word that the model knows get topic 0. There must be one row per key.
     """
     words = all_words(F.concat_ws("\n", field("summary"), field("description"))).alias("words")
     texts = materialize(issues.select("issue_key", "project", words), "texts")

@@ -16,7 +16,13 @@ from pyspark.sql.types import BooleanType
 from issuemill.functions.columns import quoted
 from issuemill.functions.text import has_form
 from issuemill.operators.groups import Groups, Scan, following, previous, row_number
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, displayed, flatten
+from issuemill.operators.mapping import (
+    REPORT_MAPPING,
+    FieldMapping,
+    cell_columns,
+    cell_values,
+    cells_of,
+)
 from issuemill.operators.projects import in_projects
 
 _NUMBER_FORM = r"-?[0-9]{1,18}(\.[0-9]{1,18})?"
@@ -33,20 +39,19 @@ def _within(position: str, first: Column, last: Column) -> Column:
     return F.col(position).between(F.coalesce(first, position), F.coalesce(last, position))
 
 
-def _matches(
-    rows: DataFrame, rules: DataFrame, mapping: FieldMapping, keep: Sequence[Column | str]
-) -> DataFrame:
+def _matches(rows: DataFrame, rules: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """Each cell and rule that covers its column and matches it, whatever the cell's row.
 
     Each rule is spread over the columns it covers, so a cell meets only the rules for its column.
     """
-    column_numbers = F.explode(F.sequence(F.lit(1), F.lit(len(mapping.columns))))
+    values = cell_values(rows)
+    column_numbers = F.explode(F.sequence(F.lit(1), F.lit(len(values))))
     per_column = (
         rules.withColumns({"threshold": _number(F.col("operand")), "col_no": column_numbers})
         .where(_within("col_no", F.col("first_col"), F.col("last_col")))
         .dropna(subset="operand")
     )
-    each_cell = F.posexplode(F.array(*map(quoted, mapping.columns))).alias("index", "cell")
+    each_cell = F.posexplode(F.array(*values)).alias("index", "cell")
     cells = rows.select(*keep, each_cell).withColumn("col_no", F.col("index") + 1)
 
     test, cell, operand, threshold = map(F.col, ("test_name", "cell", "operand", "threshold"))
@@ -63,15 +68,13 @@ def _in_rows_of_rule() -> Column:
     return _within("row_no", F.col("first_row"), F.col("last_row"))
 
 
-def rule_hits(
-    listing: DataFrame, rules: DataFrame, mapping: FieldMapping = REPORT_MAPPING
-) -> DataFrame:
+def rule_hits(listing: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per cell of a listing and row of the rule table that covers and matches it.
 
     Columns and rows count from 1. The tests are equals, contains, longer_than and number_above.
     """
-    keep = ["project", "row_no", quoted(mapping.columns[0]).alias("issue_key")]
-    hits = _matches(listing, rules, mapping, keep).where(_in_rows_of_rule())
+    keep = ["project", "row_no", cell_values(listing)[0].alias("issue_key")]
+    hits = _matches(listing, rules, keep).where(_in_rows_of_rule())
     return hits.select("project", "row_no", "col_no", "rule_no", "issue_key")
 
 
@@ -83,9 +86,8 @@ def hit_counts(
     Cells are tested where they are read, and only the matches are shuffled to their row numbers.
     """
     listed = in_projects(issues, projects)
-    cells = displayed(flatten(listed, mapping), mapping.columns)
     per_row = (
-        _matches(cells, rules, mapping, ["seq"])
+        _matches(cells_of(listed, mapping), rules, ["seq"])
         .groupBy("seq", "rule_no", "first_row", "last_row")
         .agg(F.count("*").alias("n_cells"))
     )
@@ -108,9 +110,9 @@ def hit_counts(
 class Cell:
     """The cell that a condition is asked about, and its surroundings."""
 
-    def __init__(self, mapping: FieldMapping, heading: str, neighbours: dict[str, Scan]) -> None:
+    def __init__(self, columns: dict[str, str], heading: str, neighbours: dict[str, Scan]) -> None:
         self.heading = heading
-        self._mapping = mapping
+        self._columns = columns
         self._neighbours = neighbours
 
     @property
@@ -120,7 +122,7 @@ class Cell:
 
     def __getitem__(self, heading: str) -> Column:
         """The text under another heading in the same row."""
-        return quoted(self._mapping[heading].column)
+        return quoted(self._columns[heading])
 
     def above(self, heading: str | None = None) -> Column:
         """The text one row up, under this or another heading; null in a project's first row."""
@@ -131,7 +133,7 @@ class Cell:
         return self._neighbour(following, heading or self.heading)
 
     def _neighbour(self, direction: Callable[[Column], Scan], heading: str) -> Column:
-        name = f"_{direction.__name__}_{self._mapping.headings.index(heading)}"
+        name = f"_{direction.__name__}_{list(self._columns).index(heading)}"
         self._neighbours[name] = direction(self[heading])
         return F.col(name)
 
@@ -165,16 +167,15 @@ def _holds_without_error(condition: Column) -> Column:
     return outcome.cast("string") == "true"
 
 
-def custom_rule_hits(
-    listing: DataFrame, rules: Sequence[CellRule], mapping: FieldMapping = REPORT_MAPPING
-) -> DataFrame:
-    """One row per cell and coded rule that holds for it. Rows must have their `seq`."""
+def custom_rule_hits(listing: DataFrame, rules: Sequence[CellRule]) -> DataFrame:
+    """One row per cell of a listing and coded rule that holds for it."""
+    columns = cell_columns(listing)
     neighbours: dict[str, Scan] = {}
     hits = []
     for rule in rules:
         covered = _within("row_no", F.lit(rule.first_row or 1), F.lit(rule.last_row))
-        for heading in rule.headings or mapping.headings:
-            condition = F.when(covered, rule.condition(Cell(mapping, heading, neighbours)))
+        for heading in rule.headings or columns:
+            condition = F.when(covered, rule.condition(Cell(columns, heading, neighbours)))
             hit = F.struct(F.lit(rule.name).alias("rule_name"), F.lit(heading).alias("heading"))
             hits.append(F.when(_holds_without_error(condition), hit))
     if neighbours:
@@ -184,5 +185,5 @@ def custom_rule_hits(
         "project",
         "row_no",
         F.inline(F.array_compact(found)),
-        quoted(mapping.columns[0]).alias("issue_key"),
+        cell_values(listing)[0].alias("issue_key"),
     )

@@ -14,7 +14,7 @@ from issuemill.operators.groups import Groups, group_min
 from issuemill.storage.scratch import materialize
 
 
-def _contract_stars(edges: DataFrame) -> DataFrame:
+def _contract_stars(edges: DataFrame, n_edges: int) -> DataFrame:
     """One large-star and one small-star step on edges that point from a greater to a lesser node.
 
     `moved` marks the edges that either step has changed.
@@ -23,7 +23,7 @@ def _contract_stars(edges: DataFrame) -> DataFrame:
     both_ways = edges.select(
         F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
     )
-    groups = Groups.of(both_ways, ["node"], ["neighbour"])
+    groups = Groups.of(both_ways, ["node"], ["neighbour"], 2 * n_edges)
 
     # Every node hands its greater neighbours to the least node it knows.
     handed = (
@@ -52,9 +52,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
     )
     stars = materialize(downward.distinct().withColumn("moved", F.lit(True)), "components")
-    while not stars.where("moved").isEmpty():
-        stars = materialize(_contract_stars(stars), "components")
-    return stars.select(F.col("source").alias("node"), F.col("target").alias("component"))
+    while True:
+        n_edges, n_moved = stars.agg(F.count("*"), F.count_if("moved")).first()
+        if not n_moved:
+            return stars.select(F.col("source").alias("node"), F.col("target").alias("component"))
+        stars = materialize(_contract_stars(stars, n_edges), "components")
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.columns import quoted
 from issuemill.functions.dates import time_literal
 from issuemill.functions.display import table_title
 from issuemill.functions.fields import section_name
@@ -21,8 +20,8 @@ from issuemill.operators.groups import Groups, group_size, row_number, sum_befor
 from issuemill.operators.mapping import (
     REPORT_MAPPING,
     FieldMapping,
-    displayed,
-    flatten,
+    cell_values,
+    cells_of,
     heading_values,
 )
 
@@ -44,20 +43,6 @@ def _title_parts(subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
     return subjects.select(*keys, "project_name", "run_time")
 
 
-def _cells(issues: DataFrame, mapping: FieldMapping, keep: Sequence[str]) -> DataFrame:
-    return displayed(flatten(issues, mapping, keep), mapping.columns)
-
-
-def _headed(mapping: FieldMapping) -> list[Column]:
-    """The mapped columns with their headings as metadata, which Parquet stores with the schema."""
-    return [quoted(e.column).alias(e.column, metadata={_HEADING: e.heading}) for e in mapping]
-
-
-def headings_of(rows: DataFrame) -> dict[str, str]:
-    """The cell columns of a listing, be it fresh or read from storage, with their headings."""
-    return {c.name: c.metadata[_HEADING] for c in rows.schema if _HEADING in c.metadata}
-
-
 def titles(
     issues: DataFrame, subjects: DataFrame, caption: str = "", keys: Sequence[str] = PROJECT
 ) -> DataFrame:
@@ -68,25 +53,21 @@ def titles(
 
 
 def listing(
-    issues: DataFrame,
-    subjects: DataFrame,
-    caption: str = "",
-    mapping: FieldMapping = REPORT_MAPPING,
-    groups: Groups | None = None,
+    cells: DataFrame, subjects: DataFrame, caption: str = "", groups: Groups | None = None
 ) -> DataFrame:
-    """Each subject's issues as cells, with `row_no` counting by `seq` and the table's `title`.
+    """Each subject's rows of `cells_of`, with `row_no` counting by `seq` and the table's `title`.
 
-    '{project}' in the caption stands for the project's code. `groups` arranges the issues by
-    subject and `seq`; by default the subjects are projects.
+    '{project}' in the caption stands for the project's code. `groups` arranges the rows by subject
+    and `seq`; by default the subjects are projects.
     """
-    groups = groups or Groups.of(issues, PROJECT, ["seq"])
+    groups = groups or Groups.of(cells, PROJECT, ["seq"])
     numbered = groups.scan(
-        _cells(issues, mapping, [*groups.keys, "seq"]),
+        cells,
         {"row_no": row_number(), "n_issues": group_size()},
         per_group=_title_parts(subjects, groups.keys),
     )
     title = table_title(caption, "n_issues").alias("title")
-    return numbered.select(*groups.keys, "row_no", "seq", title, *_headed(mapping))
+    return numbered.select(*groups.keys, "row_no", "seq", title, *cell_values(cells))
 
 
 def section_sizes(issues: DataFrame, keys: Sequence[str] = PROJECT) -> DataFrame:
@@ -126,23 +107,15 @@ def sections(
 
 
 def sectioned_listing(
-    issues: DataFrame,
-    placed_sections: DataFrame,
-    mapping: FieldMapping = REPORT_MAPPING,
-    groups: Groups | None = None,
+    cells: DataFrame, placed_sections: DataFrame, groups: Groups | None = None
 ) -> DataFrame:
-    """Issues as cells within their `sections`, each with its `sheet_row`.
+    """Rows of `cells_of` that have their `section`, placed in `sections` by their `sheet_row`.
 
     `row_no` counts within the section and `table_row_no` across a subject's sections. `groups`
-    arranges the issues by subject and `section`, and then by `seq`.
+    arranges the rows by subject and `section`, and then by `seq`.
     """
-    issues = issues.withColumn("section", section_name())
-    groups = groups or Groups.of(issues, [*PROJECT, "section"], ["seq"])
-    numbered = groups.scan(
-        _cells(issues, mapping, [*groups.keys, "seq"]),
-        {"row_no": row_number()},
-        per_group=placed_sections,
-    )
+    groups = groups or Groups.of(cells, [*PROJECT, "section"], ["seq"])
+    numbered = groups.scan(cells, {"row_no": row_number()}, per_group=placed_sections)
     sheet_row = F.col("start_row") + F.col("row_no") + (HEAD_ROWS - 1)
     return numbered.select(
         *groups.keys[:-1],
@@ -152,7 +125,7 @@ def sectioned_listing(
         sheet_row.alias("sheet_row"),
         "seq",
         "title",
-        *_headed(mapping),
+        *cell_values(cells),
     )
 
 
@@ -175,7 +148,7 @@ def sheet_cells(
     head = titles(issues, subjects, caption).select(
         "project", F.posexplode(F.array(F.array("title"), F.lit(headings))).alias("line", "cells")
     )
-    body = on_sheet(listing(issues, subjects, caption, mapping), top_row).select(
+    body = on_sheet(listing(cells_of(issues, mapping), subjects, caption), top_row).select(
         "project", "sheet_row", F.array(*heading_values(mapping, headings)).alias("cells")
     )
     lines = body.union(head.select("project", F.col("line") + top_row, "cells"))

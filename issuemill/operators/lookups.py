@@ -14,6 +14,11 @@ from issuemill.operators.projects import in_projects
 from issuemill.operators.versions import current_issues, rows_by_key
 
 
+def issue_by_key(issues: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
+    """The nested issue with exactly this key in any visible project; no row on a miss."""
+    return current_issues(in_projects(issues.where(F.col("issue_key") == key), catalog))
+
+
 class Lookups:
     """Requests for issues by exact key, answered from every visible project.
 

@@ -26,8 +26,9 @@ PATH_FORM = r"key|fields(\.[^.]+)+"
 # Columns that listings put beside the mapped ones.
 _LAYOUT_COLUMNS = frozenset(
     "fetch_id project_name run_time title row_no table_row_no sheet_row "
-    "section section_no start_row n_issues n_before".split()
+    "is_open section section_no start_row n_issues n_before".split()
 )
+_HEADING = "heading"
 
 
 class MappingError(ValueError):
@@ -194,12 +195,32 @@ def flatten(
     return issues.select(*keep, *mapping.values(issues.schema))
 
 
-def displayed(flat: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn the named columns into cells: text that is never null and always writable."""
+def cells_of(
+    issues: DataFrame,
+    mapping: FieldMapping = REPORT_MAPPING,
+    keep: Sequence[str] = ("seq", "project"),
+) -> DataFrame:
+    """Flat rows whose mapped columns are cells: text that is never null and always writable.
+
+    Each of those columns has its heading as metadata, which Parquet stores with the schema.
+    """
+    flat = flatten(issues, mapping, keep)
     schema = flat.schema
-    return flat.withColumns(
-        {name: display_value(quoted(name), schema[name].dataType) for name in columns}
-    )
+    cells = [
+        display_value(quoted(name), schema[name].dataType).alias(name, metadata={_HEADING: heading})
+        for name, heading in zip(mapping.columns, mapping.headings)
+    ]
+    return flat.select(*keep, *cells)
+
+
+def cell_columns(rows: DataFrame) -> dict[str, str]:
+    """The name of each cell column by its heading, in order; also for rows read from storage."""
+    return {c.metadata[_HEADING]: c.name for c in rows.schema if _HEADING in c.metadata}
+
+
+def cell_values(rows: DataFrame) -> list[Column]:
+    """The cell columns, in order."""
+    return [quoted(name) for name in cell_columns(rows).values()]
 
 
 def heading_values(mapping: FieldMapping, headings: Sequence[str] | None = None) -> list[Column]:

@@ -8,11 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.columns import quoted
 from issuemill.functions.display import UNWRITABLE
 from issuemill.operators.cell_rules import rule_hits
-from issuemill.operators.listings import headings_of
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, flatten
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cell_values, flatten
 from issuemill.operators.versions import issues_as_of
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
@@ -37,16 +35,14 @@ def save_open_listing(
     return run
 
 
-def flag_saved_listing(
-    run: Run, rules: DataFrame, kind: str = "all", mapping: FieldMapping = REPORT_MAPPING
-) -> DataFrame:
+def flag_saved_listing(run: Run, rules: DataFrame, kind: str = "all") -> DataFrame:
     """Test the rules on a saved listing, and keep the hits beside it as the table `<kind>_hits`."""
-    return publish(rule_hits(run.read(kind), rules, mapping), run.path, f"{kind}_hits")
+    return publish(rule_hits(run.read(kind), rules), run.path, f"{kind}_hits")
 
 
 def listing_checksums(listing: DataFrame, keys: Sequence[str] = BY_PROJECT) -> DataFrame:
     """Per table, figures by which a stored listing can be shown to be whole and in order."""
-    cells = [quoted(name) for name in headings_of(listing)]
+    cells = cell_values(listing)
     per_cell = {
         "n_chars": F.length,
         "n_blank": lambda cell: (cell == "").cast("int"),

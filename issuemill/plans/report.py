@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 
@@ -16,7 +16,7 @@ from issuemill.functions.fields import PRIORITIES, section_name
 from issuemill.operators import counts, listings
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import Groups, sum_before
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cells_of, split_field_list
 from issuemill.operators.projects import admitted_projects, denied_projects, requests_for
 from issuemill.plans.saved_report import CONTENTS, SavedReport, contents_entry
 from issuemill.sources.paged import PagedSource
@@ -24,7 +24,7 @@ from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.files import join_path
 from issuemill.storage.runs import DEFAULT_PREFIX, Run
-from issuemill.storage.tables import publish
+from issuemill.storage.tables import publish, union_all
 
 RESULTS_FOLDER = "Results"
 TITLE_ROW = 3
@@ -36,6 +36,9 @@ LISTINGS = {
     "by_item": "Open {project} Bugs by Item",
 }
 
+# What is open, its section and its priority come from these fields, whatever the mapping shows.
+_ALWAYS_NEEDED = "status,components,priority"
+
 
 @dataclass
 class Report:
@@ -63,6 +66,11 @@ class Report:
     def open_issues(self) -> DataFrame:
         return self.open_statuses.keep(self.issues)
 
+    @cached_property
+    def _cells(self) -> DataFrame:
+        marked = self.open_statuses.mark(self.issues).withColumn("section", section_name())
+        return cells_of(marked, self.mapping, [*self.keys, "seq", "is_open", "section"])
+
     @cached_property
     def _n_issues(self) -> int:
         return self.issues.count()
@@ -75,9 +83,6 @@ class Report:
         sectioned = self.issues.withColumn("section", section_name())
         return Groups.of(sectioned, keys, order, self._n_issues)
 
-    def _issues_in(self, kind: str) -> DataFrame:
-        return self.issues if kind == "all" else self.open_issues
-
     def sections(self) -> DataFrame:
         """The by-item listing's sections, with their sizes, start rows and titles."""
         groups = self._groups(self.keys, ["section"])
@@ -87,18 +92,17 @@ class Report:
 
     def listing(self, kind: str) -> DataFrame:
         """The rows of one of the `LISTINGS`."""
+        cells = self._cells if kind == "all" else self._cells.where("is_open")
         if kind == "by_item":
             groups = self._groups([*self.keys, "section"], ["seq"])
-            return listings.sectioned_listing(
-                self.open_issues, self.sections(), self.mapping, groups
-            )
-        issues = self._issues_in(kind)
-        rows = listings.listing(issues, self.subjects, LISTINGS[kind], self.mapping, self._by_seq)
+            return listings.sectioned_listing(cells, self.sections(), groups)
+        rows = listings.listing(cells, self.subjects, LISTINGS[kind], self._by_seq)
         return listings.on_sheet(rows, TITLE_ROW)
 
     def titles(self, kind: str) -> DataFrame:
         """Each subject's title for a listing, with Count:0 where it has no rows to carry one."""
-        return listings.titles(self._issues_in(kind), self.subjects, LISTINGS[kind], self.keys)
+        issues = self.issues if kind == "all" else self.open_issues
+        return listings.titles(issues, self.subjects, LISTINGS[kind], self.keys)
 
     def listing_by_project(self, kind: str) -> DataFrame:
         """A listing, spread over tasks so that it can be written with a folder per project."""
@@ -136,36 +140,34 @@ class Report:
 
     def save(self, run: Run, extras: Mapping[str, DataFrame] | None = None) -> SavedReport:
         """Write whichever datasets the run has not finished, and then finish it."""
+        spark, finished = self.issues.sparkSession, run.dataset_names()
 
-        def contents() -> DataFrame:
+        def save_listings() -> None:
+            pending = {k: self.listing_by_project(k) for k in LISTINGS if k not in finished}
+            run_together(spark, *[partial(run.save, *pair, BY_PROJECT) for pair in pending.items()])
+
+        def save_summaries() -> None:
             info_rows = self.subjects.select(F.explode(F.lit(list(self.priorities))))
             info = contents_entry(0, "Info", "priority_counts", info_rows)
-            return self.contents().unionByName(info, allowMissingColumns=True)
-
-        datasets: dict[str, Callable[[], DataFrame]] = {
-            **{kind: partial(self.listing_by_project, kind) for kind in LISTINGS},
-            "priority_counts": self.priority_counts,
-            CONTENTS: contents,
-            **{name: partial(rows.select, "*") for name, rows in (extras or {}).items()},
-        }
-
-        def write(name: str) -> None:
-            run.save(name, datasets[name](), BY_PROJECT if name in LISTINGS else ())
-
-        finished = run.dataset_names()
-        spark = self.issues.sparkSession
-        run_together(spark, *[partial(write, name) for name in datasets if name not in finished])
+            summaries = {
+                "priority_counts": self.priority_counts(),
+                CONTENTS: union_all([self.contents(), info]),
+                **(extras or {}),
+            }
+            pending = [pair for pair in summaries.items() if pair[0] not in finished]
+            run_together(spark, *[partial(run.save, *pair) for pair in pending])
+
+        run_together(spark, save_listings, save_summaries)
         run.finish()
         return SavedReport(spark, run.path)
 
     def publish_listings(self, folder: str) -> dict[str, DataFrame]:
         """Replace the folder's table of each kind of listing, and read them back."""
-
-        def write(kind: str) -> DataFrame:
-            return publish(self.listing_by_project(kind), folder, kind, BY_PROJECT)
-
-        stored = run_together(self.issues.sparkSession, *[partial(write, k) for k in LISTINGS])
-        return dict(zip(LISTINGS, stored))
+        steps = [
+            partial(publish, self.listing_by_project(kind), folder, kind, BY_PROJECT)
+            for kind in LISTINGS
+        ]
+        return dict(zip(LISTINGS, run_together(self.issues.sparkSession, *steps)))
 
 
 def run_report(
@@ -184,26 +186,29 @@ def run_report(
 
     `projects` and `open_statuses` default to the tracker's requests and overrides. Projects that
     are not visible are skipped and listed in the dataset `denied_projects`. The issues are the
-    tracker's stored ones, or are fetched from `source`, in which case a failed fetch stops the run.
+    tracker's stored ones, unless `source` is given: it is then asked for the report's projects and
+    fields, and a failed fetch stops the run.
 
     With `resume`, the run called `name`, or else the latest one with the prefix, is continued
     under its first name and run time. Datasets that it had finished are kept as they are.
     """
-    spark, catalog = tracker.spark, tracker.catalog
+    spark, folder = tracker.spark, join_path(output, RESULTS_FOLDER)
     mapping.check_types(spark, tracker.schema("issues"))
+    earlier = Run.latest(spark, folder, prefix, name) if resume else None
+    if earlier and earlier.is_finished:
+        return SavedReport(spark, earlier.path)
 
+    catalog = tracker.catalog
     requests = tracker.requests if projects is None else requests_for(spark, projects)
     admitted = admitted_projects(requests, catalog)
     if source is None:
         issues = tracker.issues
     else:
-        fetches = admitted.select(F.lit(0).cast("long").alias("fetch_id"), "project")
-        issues = source.scan(fetches).whole().withColumnRenamed("issue_offset", "seq")
+        fields = ",".join(split_field_list(f"{mapping.source_fields},{_ALWAYS_NEEDED}"))
+        search = replace(source, projects=projects, fields=fields, field_types=tracker.field_types)
+        issues = search.read_projects(admitted)
 
-    folder = join_path(output, RESULTS_FOLDER)
-    earlier = Run.latest(spark, folder, prefix, name) if resume else None
     run = earlier or Run.start(spark, folder, run_time, prefix, name)
-
     subjects = listings.subjects_at(admitted, run.run_time)
     report = Report(issues, subjects, open_statuses or tracker.open_statuses, mapping)
     return report.save(run, {"denied_projects": denied_projects(requests, catalog)})

@@ -1,4 +1,7 @@
-"""Jobs that keep the stored issues up to date."""
+"""Jobs that keep the stored issues up to date.
+
+Those that work on search answers take them `parsed`, as `page_jobs.decoded_pages` gives them.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.operators.comments import thread_changes, with_fresh_threads
-from issuemill.operators.fetches import fetch_verdicts, issues_of_fetches
+from issuemill.operators.fetches import IS_COMPLETE, fetch_verdicts, issues_of_fetches
 from issuemill.operators.groups import Groups, row_number, sum_before
 from issuemill.operators.pages import FETCH, page_issues, standing_pages
 from issuemill.operators.versions import (
@@ -17,7 +20,6 @@ from issuemill.operators.versions import (
     stored_versions,
     updated_versions,
 )
-from issuemill.plans.page_jobs import IS_COMPLETE, decoded_pages
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.project_store import ProjectStore
 from issuemill.storage.scratch import materialize
@@ -30,9 +32,8 @@ def append_issues(store: ProjectStore, issues: DataFrame) -> None:
     store.append(numbered.withColumn("fetch_id", F.lit(None).cast("long")))
 
 
-def append_pages(store: ProjectStore, pages: DataFrame) -> None:
+def append_pages(store: ProjectStore, parsed: DataFrame) -> None:
     """Add the issues of all standing pages, by fetch, offset and position."""
-    parsed = decoded_pages(pages)
     placed = Groups.of(parsed, ["project"], ["fetch_id", "start_at"]).scan(
         standing_pages(parsed), {"first_row_no": sum_before(F.col("n_issues"), start=1)}
     )
@@ -40,9 +41,8 @@ def append_pages(store: ProjectStore, pages: DataFrame) -> None:
     store.append(page_issues(placed).select(*FETCH, row_no, "issue_key", "fields"))
 
 
-def replace_with_newest_fetches(store: ProjectStore, pages: DataFrame) -> None:
+def replace_with_newest_fetches(store: ProjectStore, parsed: DataFrame) -> None:
     """Replace each project by its newest complete fetch, unless the store has that one already."""
-    parsed = decoded_pages(pages)
     complete = fetch_verdicts(parsed).where(IS_COMPLETE)
     newest = complete.groupBy("project").agg(F.max("fetch_id").alias("fetch_id"))
     pending = materialize(newest.join(store.holdings(), list(FETCH), "left_anti"), "replacing")

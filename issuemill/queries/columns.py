@@ -10,7 +10,7 @@ from issuemill.operators.mapping import (
     DEFAULT_MAPPING,
     REPORT_MAPPING,
     FieldMapping,
-    displayed,
+    cells_of,
     flatten,
     heading_values,
     select_source_fields,
@@ -84,9 +84,8 @@ def apply_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blank_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untransformed columns in display form, where nulls and lists show as blank."""
-    shown = ["assignee", "resolution", "components", "sprint"]
-    flat = flatten(Tracker(spark, data_dir).issues, DEFAULT_MAPPING)
-    return displayed(flat.select("seq", *shown), shown)
+    cells = cells_of(Tracker(spark, data_dir).issues, DEFAULT_MAPPING)
+    return cells.select("seq", "assignee", "resolution", "components", "sprint")
 
 
 def replace_unwritable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +97,4 @@ def replace_unwritable(spark: SparkSession, data_dir: str) -> DataFrame:
             ("Assignee", "assignee", "fields.assignee", "assignee_record"),
         ]
     )
-    flat = flatten(Tracker(spark, data_dir).issues, mapping, keep=["seq"])
-    return displayed(flat, mapping.columns)
+    return cells_of(Tracker(spark, data_dir).issues, mapping, keep=["seq"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issuemill.concurrency import run_together
 from issuemill.operators import counts, listings
 from issuemill.operators.groups import Groups, row_number
-from issuemill.operators.mapping import DEFAULT_MAPPING
+from issuemill.operators.mapping import DEFAULT_MAPPING, cells_of
 from issuemill.operators.projects import in_projects, project_access
 from issuemill.plans.report import TITLE_ROW, Report
 from issuemill.queries import RUN_TIME
@@ -126,5 +126,5 @@ def default_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visible project, listed with the default mapping, caption and offset."""
     tracker = Tracker(spark, data_dir)
     subjects = listings.subjects_at(tracker.catalog, RUN_TIME)
-    rows = listings.on_sheet(listings.listing(tracker.issues, subjects, mapping=DEFAULT_MAPPING))
+    rows = listings.on_sheet(listings.listing(cells_of(tracker.issues, DEFAULT_MAPPING), subjects))
     return rows.select("project", "sheet_row", "title", *DEFAULT_MAPPING.columns)

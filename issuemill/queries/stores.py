@@ -4,33 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from issuemill.concurrency import run_together
 from issuemill.functions.fields import fields
 from issuemill.operators.versions import repeat_counts
 from issuemill.plans import store_jobs
+from issuemill.plans.page_jobs import decoded_pages
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.project_store import ProjectStore
 from issuemill.storage.scratch import scratch_folder
 
 
-def _filled_store(tracker: Tracker) -> ProjectStore:
-    store = ProjectStore(tracker.spark, scratch_folder(tracker.spark, "store"))
-    store_jobs.append_issues(store, tracker.issues)
-    return store
+def _store_and_pages(spark: SparkSession, data_dir: str) -> tuple[ProjectStore, DataFrame]:
+    """A new store of the tracker's issues, and its decoded search answers."""
+    tracker, store = Tracker(spark, data_dir), ProjectStore(spark, scratch_folder(spark, "store"))
+    _, parsed = run_together(
+        spark,
+        lambda: store_jobs.append_issues(store, tracker.issues),
+        lambda: decoded_pages(tracker.pages),
+    )
+    return store, parsed
 
 
 def append_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all standing pages after the stored issues, keeping duplicates and order."""
-    tracker = Tracker(spark, data_dir)
-    store = _filled_store(tracker)
-    store_jobs.append_pages(store, tracker.pages)
+    store, parsed = _store_and_pages(spark, data_dir)
+    store_jobs.append_pages(store, parsed)
     return store.read().select("project", "row_no", "input_no", "issue_key", *fields("summary"))
 
 
 def replace_project_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each project's stored issues by its newest complete fetch, if it has one."""
-    tracker = Tracker(spark, data_dir)
-    store = _filled_store(tracker)
-    store_jobs.replace_with_newest_fetches(store, tracker.pages)
+    store, parsed = _store_and_pages(spark, data_dir)
+    store_jobs.replace_with_newest_fetches(store, parsed)
     return store.read().select("project", "row_no", "fetch_id", "issue_key", *fields("summary"))
 
 

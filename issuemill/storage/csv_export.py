@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.functions.columns import or_blank, quoted
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cell_columns
 from issuemill.schemas import LONG, TEXT, record
 
 # Quotes are doubled, not backslashed. A fixed record end keeps line breaks in values as they are.
@@ -13,15 +13,13 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "l
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_listing_csv(
-    listing: DataFrame, path: str, mapping: FieldMapping = REPORT_MAPPING
-) -> None:
+def write_listing_csv(listing: DataFrame, path: str) -> None:
     """Write a listing to a new folder, with a subfolder per project and the headings as header.
 
     The first column, `row_no`, counts a project's rows across any sections and orders each file.
     """
     row_no = quoted("table_row_no" if "table_row_no" in listing.columns else "row_no")
-    cells = [quoted(entry.column).alias(entry.heading) for entry in mapping]
+    cells = [quoted(name).alias(heading) for heading, name in cell_columns(listing).items()]
     rows = listing.select("project", row_no.alias("row_no"), *cells)
     writer = rows.sortWithinPartitions("project", "row_no").write.partitionBy("project")
     writer.csv(path, quoteAll=True, **_DIALECT, **_KEEP_SPACES)

@@ -12,7 +12,7 @@ from issuemill.functions.fields import field
 from issuemill.operators.groups import Groups, latest_per_group, max_before
 from issuemill.operators.versions import updated_versions
 from issuemill.storage.tables import union_all
-from issuemill.streaming.job import StreamJob, first_deliveries, time_span
+from issuemill.streaming.job import StreamJob, cached, first_deliveries, time_span
 
 _HOUR = ["project", "hour_start"]
 _HOURLY_COUNTS = ["n_updates", "n_deletions", "n_issues", "n_late"]
@@ -111,10 +111,10 @@ class EditBursts(StreamJob):
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         in_reach = self._stored_in_reach(batch)
         groups = Groups.of(union_all([in_reach, batch]), ["issue_key"], _BURST_ORDER)
-        nearby = _standing(self._bursts.fold(groups.matching(in_reach, batch)))
-        joined = _join_bursts(nearby.unionByName(batch), groups, self._gap)
-        changes = joined.unionByName(nearby.withColumn("n_updates", F.lit(0)))
-        self._bursts.add(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        with cached(_standing(self._bursts.fold(groups.matching(in_reach, batch)))) as nearby:
+            joined = _join_bursts(nearby.unionByName(batch), groups, self._gap)
+            changes = joined.unionByName(nearby.withColumn("n_updates", F.lit(0)))
+            self._bursts.add(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def _stored_in_reach(self, batch: DataFrame) -> DataFrame:
         if not self._bursts.exists():

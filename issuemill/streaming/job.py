@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any
 
@@ -57,14 +58,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Caching the whole batch commits the stream's state exactly once, and measures the batch
-        # so that Spark can tell whether it may be broadcast.
-        batch.persist()
-        try:
-            batch.count()
+        # Reading the whole batch once also commits the stream's state, even if nothing is written.
+        with cached(batch):
             self.on_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, join_path(self.folder, name))
@@ -73,6 +69,17 @@ class StreamJob(ABC):
         return MergeTable(self.spark, join_path(self.folder, name), keys, fold)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses repeatedly. Their lineage stays, and their size becomes known."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first holds it. Needs update mode.
 

@@ -1,26 +1,26 @@
 import pytest
 
+from issuemill.operators import listings
 from issuemill.operators.cell_rules import CellRule, custom_rule_hits, hit_counts, python_test
-from issuemill.operators.mapping import FieldMapping
+from issuemill.operators.mapping import FieldMapping, cells_of
 from issuemill.plans.listing_jobs import flag_saved_listing
 from issuemill.storage.runs import Run
-from tests.builders import RUN_TIME, frame
+from tests.builders import RUN_TIME, frame, issue
 from tests.support import files_in, rows_of, settings
 
-MAPPING = FieldMapping([("ID", "key", "key", "issue_key"), ("Size", "size", "fields.size")])
+MAPPING = FieldMapping([("ID", "key", "key", "issue_key"), ("Size", "summary", "fields.summary")])
 
 
 @pytest.fixture(scope="module")
 def listing(spark):
-    rows = [("A", 1, "5"), ("A", 2, "x"), ("A", 3, "7"), ("A", 4, "0"), ("B", 1, "9")]
-    return spark.createDataFrame(
-        [(project, n, n * 10, f"{project}-{n}", size) for project, n, size in rows],
-        "project string, row_no long, seq long, issue_key string, Size string",
-    )
+    sizes = {"A-1": "5", "A-2": "x", "A-3": "7", "A-4": "0", "B-1": "9"}
+    rows = [issue(n, key, summary=size) for n, (key, size) in enumerate(sizes.items())]
+    subjects = listings.subjects_at(frame(spark, "projects", [("A", "a"), ("B", "b")]), RUN_TIME)
+    return listings.listing(cells_of(frame(spark, "issues", rows), MAPPING), subjects)
 
 
 def flagged(listing, condition, **limits):
-    hits = custom_rule_hits(listing, [CellRule("rule", condition, ["Size"], **limits)], MAPPING)
+    hits = custom_rule_hits(listing, [CellRule("rule", condition, ["Size"], **limits)])
     return [key for (key,) in rows_of(hits, "issue_key")]
 
 
@@ -45,7 +45,7 @@ def test_neighbours_stay_within_their_project(listing):
 def test_a_rule_covers_its_rows_and_by_default_all_headings(listing):
     in_range = flagged(listing, lambda cell: cell.value != "", first_row=2, last_row=3)
     assert in_range == ["A-2", "A-3"]
-    hits = custom_rule_hits(listing, [CellRule("any", lambda cell: cell["ID"] == "B-1")], MAPPING)
+    hits = custom_rule_hits(listing, [CellRule("any", lambda cell: cell["ID"] == "B-1")])
     assert rows_of(hits, "heading") == [("ID",), ("Size",)]
 
 
@@ -62,6 +62,6 @@ def test_hits_are_saved_beside_an_unchanged_listing(spark, listing, tmp_path):
     run.finish()
     before = files_in(tmp_path)
     rules = frame(spark, "cell_rules", [(1, "number_above", "6.5")])
-    hits = flag_saved_listing(Run(spark, run.path), rules, mapping=MAPPING)
+    hits = flag_saved_listing(Run(spark, run.path), rules)
     assert rows_of(hits, "issue_key", "col_no") == [("A-3", 2), ("B-1", 2)]
     assert before.items() < files_in(tmp_path).items()

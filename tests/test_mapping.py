@@ -7,6 +7,7 @@ from issuemill.operators.mapping import (
     REPORT_MAPPING,
     FieldMapping,
     MappingError,
+    cells_of,
     flatten,
     select_source_fields,
 )
@@ -50,7 +51,7 @@ def test_headings_are_free_text(ten_issues):
             ("Kind", "status", "fields.status"),
         ]
     )
-    rows = listing(ten_issues.issues, subjects_at(ten_issues.admitted, RUN_TIME), "", mapping)
+    rows = listing(cells_of(ten_issues.issues, mapping), subjects_at(ten_issues.admitted, RUN_TIME))
     first = rows.where("project = 'OPS' and row_no = 1").first()
     assert first[-4:] == ("OPS-1", "P2 High", "Triage", "<ERROR WRITING VALUE>")
     assert first.title == " OPS - Operations Count:2 [01/02/2024 (09:30:00)]"

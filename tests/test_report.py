@@ -5,8 +5,7 @@ import pytest
 
 from issuemill.operators.counts import priority_matrix
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.listings import headings_of
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, MappingError
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, MappingError, cell_columns
 from issuemill.plans.listing_jobs import save_open_listing
 from issuemill.plans.report import LISTINGS, Report, run_report
 from issuemill.plans.saved_report import SavedReport
@@ -165,4 +164,4 @@ def test_publishing_listings_again_replaces_them(ten_issues, tmp_path):
     stored = fewer.publish_listings(str(tmp_path))
     assert rows_of(stored["all"], "row_no", "issue_key") == [(1, "OPS-1"), (2, "OPS-2")]
     for rows in stored.values():
-        assert list(headings_of(rows).values()) == REPORT_MAPPING.headings
+        assert list(cell_columns(rows)) == REPORT_MAPPING.headings

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 from issuemill.plans.report import run_report
 from issuemill.schemas import INT, record
 from issuemill.sources.catalog import CatalogExport
@@ -83,7 +84,8 @@ def test_an_absurd_total_fails_without_listing_its_offsets(spark):
 
 def test_a_report_can_be_fetched_from_a_source(ten_issues, tmp_path):
     source = PagedSource(search({"ALPHA": 5, "BETA": 0, "OPS": 1}, cap=2))
-    report = run_report(ten_issues, str(tmp_path), RUN_TIME, source=source)
+    mapping = FieldMapping([REPORT_MAPPING["ID"]])
+    report = run_report(ten_issues, str(tmp_path), RUN_TIME, mapping=mapping, source=source)
     expected = [(n + 1, f"ALPHA-{n}") for n in range(5)]
     assert rows_of(report.dataset("open"), "row_no", "issue_key") == expected
     assert report.dataset("all").count() == 6

@@ -73,7 +73,9 @@ def test_csv_keeps_every_value_for_spark_and_for_other_readers(spark, tmp_path):
     mapping = FieldMapping([("Sev., `x`", "key", "key", "a"), ("Note", "key", "key", "b")])
     rows = [("007", n, text, text[::-1]) for n, text in enumerate(texts, 1)]
     listing = spark.createDataFrame(rows[::-1], "project string, row_no long, a string, b string")
-    write_listing_csv(listing.repartition("project"), str(tmp_path / "out"), mapping)
+    for entry in mapping:
+        listing = listing.withMetadata(entry.column, {"heading": entry.heading})
+    write_listing_csv(listing.repartition("project"), str(tmp_path / "out"))
 
     assert rows_of(read_listing_csv(spark, str(tmp_path / "out"), mapping)) == rows
     (file,) = tmp_path.glob("out/project=007/*.csv")

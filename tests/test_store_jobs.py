@@ -2,8 +2,9 @@ from itertools import permutations
 
 import pytest
 
-from issuemill.operators.lookups import Lookups
+from issuemill.operators.lookups import Lookups, issue_by_key
 from issuemill.plans import store_jobs
+from issuemill.plans.page_jobs import decoded_pages
 from issuemill.storage.project_store import ProjectStore
 from issuemill.storage.tables import Table, read_published
 from tests.builders import MARCH, comment, frame, issue, page, page_body, update
@@ -26,7 +27,7 @@ def pages(spark):
         page(2, page_body([{"key": "ALPHA-10"}], 5), fetch_id=2),
         page(3, page_body([], 0), project="BETA"),
     ]
-    return frame(spark, "search_pages", rows)
+    return decoded_pages(frame(spark, "search_pages", rows))
 
 
 def stop(*arguments):
@@ -95,6 +96,11 @@ def test_merging_threads_changes_only_comments_and_only_once(spark, tmp_path):
         assert rows_of(issues) == rows_of(expected)
 
 
+@pytest.mark.parametrize(("key", "found"), [("OPS-1", [(7,)]), ("ops-1", []), ("HIDDEN-1", [])])
+def test_one_issue_is_found_by_its_exact_key(ten_issues, key, found):
+    assert rows_of(issue_by_key(ten_issues.issues, ten_issues.catalog, key), "seq") == found
+
+
 def test_lookups_without_an_issue_or_without_a_read_are_listed(spark, ten_issues):
     asked = [
         ("OPS-1", True),
