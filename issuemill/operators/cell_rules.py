@@ -100,6 +100,7 @@ def hit_counts(
         .groupBy("project", "rule_no")
         .agg(F.sum("n_cells").alias("n_cells"), F.count("*").alias("n_rows"))
     )
+    # Every project is owed a row per rule, so the rules' numbers are spread over the projects.
     rule_numbers = rules.agg(F.collect_list("rule_no")).scalar()
     grid = projects.select("project", rule_numbers.alias("rule_numbers")).select(
         "project", F.explode("rule_numbers").alias("rule_no")

@@ -1,7 +1,7 @@
 """Graph algorithms on edge tables with the columns `source` and `target`.
 
-Each needs a number of passes that grows with the logarithm of the longest chain, runs until it is
-done, and stores every pass in shared working space.
+Each crosses a long chain in a logarithmic number of passes, runs until it is done, and stores every
+pass in shared working space.
 """
 
 from __future__ import annotations
@@ -91,21 +91,27 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each `source` with every other `target` it reaches, and the fewest `n_steps` that takes.
 
-    When all paths up to some length are known, any path up to twice as long starts with a shortest
-    path of exactly that length. So only those are extended, and the search ends when there are
-    none. Both sides of the join are stored tables, which lets Spark split a hub's partition.
+    When all paths up to some length are known, any longer one starts with a shortest path of
+    exactly that length, so only those are extended. While they are no more numerous than the edges,
+    as along chains, a pass doubles the length. Where they fan out it takes shorter strides, since
+    long ones would find the same pairs many times over. Both sides of the join are stored tables,
+    which lets Spark split a hub's partition.
     """
-    direct = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+    n_steps, is_loop = F.col("n_steps"), F.col("source") == F.col("target")
+    direct = edges.where(~is_loop).select("source", "target").distinct()
     paths = materialize(direct.withColumn("n_steps", F.lit(1).cast("long")), "paths")
     known_length = 1
-    while not (longest := paths.where(F.col("n_steps") == known_length)).isEmpty():
+    n_longest = n_edges = paths.count()
+    while n_longest:
+        stride = max(known_length * min(n_edges, n_longest) // n_longest, 1)
+        longest = paths.where(n_steps == known_length).selectExpr("source", "target as via")
         extended = (
-            longest.select("source", F.col("target").alias("via"))
-            .join(paths.withColumnRenamed("source", "via"), "via")
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target", (F.col("n_steps") + known_length).alias("n_steps"))
+            longest.join(paths.where(n_steps <= stride).withColumnRenamed("source", "via"), "via")
+            .where(~is_loop)
+            .select("source", "target", (n_steps + known_length).alias("n_steps"))
         )
         shortest = paths.unionByName(extended).groupBy("source", "target")
-        paths = materialize(shortest.agg(F.min("n_steps").alias("n_steps")), "paths")
-        known_length *= 2
+        paths = materialize(shortest.agg(F.min(n_steps).alias("n_steps")), "paths")
+        known_length += stride
+        n_longest = paths.where(n_steps == known_length).count()
     return paths

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON member that comes twice keeps its last value; otherwise its page is quarantined.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One row can be a page of a thousand issues, so the usual 4,096 rows per batch are too many.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording a Python call site for every expression dominates the planning of wide mappings.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports and stream batches repeat the same generated code, which is then compiled only once.

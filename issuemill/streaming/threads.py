@@ -18,17 +18,10 @@ _COMMENT = ["issue_key", "author", "updated", "body"]
 
 
 def _identified(rows: DataFrame, comments: Column, *keep: str) -> DataFrame:
-    """Each row's distinct comments, with a SHA-256 `comment_id` of what identifies them."""
-    entries = F.transform(
-        comments,
-        lambda comment: F.struct(
-            comment["author"]["displayName"].alias("author"),
-            comment["updated"].alias("updated"),
-            comment["body"].alias("body"),
-        ),
-    )
+    """Each row's comments, with a SHA-256 `comment_id` of what identifies them."""
+    entries = rows.select("issue_key", *keep, F.inline(comments))
     return (
-        rows.select("issue_key", *keep, F.inline(F.array_distinct(entries)))
+        entries.withColumn("author", F.col("author.displayName"))
         .dropna(how="all", subset=_COMMENT[1:])
         .withColumn("comment_id", F.unhex(F.sha2(F.to_json(F.struct(*_COMMENT)), 256)))
     )
@@ -56,12 +49,15 @@ class NewComments(StreamJob):
             self._embedded.replace(digests.distinct())
 
     def prepare(self, threads: DataFrame) -> DataFrame:
-        sightings = _identified(threads, F.col("comments"), "fetched_at")
-        return sightings.withColumns({"first_seen_at": F.col("fetched_at"), "n_reads": F.lit(1)})
+        return _identified(threads, F.col("comments"), "thread_id", "fetched_at")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = _pool_sightings(batch)
-        known = self._embedded.read().join(seen, "comment_id", "left_semi")
+        seen = batch.groupBy("comment_id", *_COMMENT).agg(
+            F.min("fetched_at").alias("first_seen_at"),
+            F.count_distinct("thread_id").alias("n_reads"),
+        )
+        digests = batch.select("comment_id").distinct()
+        known = self._embedded.read().join(digests, "comment_id", "left_semi")
         self._feed.add(seen.join(known, "comment_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

@@ -11,10 +11,12 @@ from issuemill.sources.tracker import Tracker
 from tests.awkward import Awkward
 from tests.builders import issue, write_tracker
 
+SMALL_JOB_SETTINGS = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(8, {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4"})
+    session = build_session(8, SMALL_JOB_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -62,6 +62,13 @@ def test_chains_end_unless_they_lead_into_a_loop(spark):
     assert rows_of(graph.chain_ends(edge_table(spark, list(pointers.items())))) == expected
 
 
+def test_shortest_paths_are_exact_where_they_fan_out(spark):
+    pick = Random(5).randrange
+    edges = [(pick(80), pick(80)) for _ in range(130)]
+    expected = [(a, b, n) for a in range(80) for b, n in distances(edges, a).items() if n]
+    assert rows_of(graph.shortest_paths(edge_table(spark, edges))) == sorted(expected)
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_blockers_reach_what_a_search_from_each_finds(spark, seed):
     edges = tangle(seed)
