@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_false, quoted
 from issuemill.functions.fields import field
+from issuemill.operators.groups import as_lookup
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 
 # The statuses that count as open in a project without a list of its own.
@@ -32,7 +33,7 @@ class OpenStatuses:
         if self.overrides is None:
             return rows.withColumn("open_statuses", default)
         own = self.overrides.groupBy("project").agg(F.collect_set("status").alias("open_statuses"))
-        return rows.join(own, "project", "left").withColumn(
+        return rows.join(as_lookup(own), "project", "left").withColumn(
             "open_statuses", F.coalesce("open_statuses", default)
         )
 

@@ -276,6 +276,16 @@ class Groups:
         return summaries.select(*self._slice_keys, F.struct(*carried).alias(_CARRIED))
 
 
+def as_lookup(per_project: DataFrame) -> DataFrame:
+    """Prepare a table that was aggregated by project for a join to the issues.
+
+    Spark broadcasts it if it is small. If not, Spark can split a large project's partition, but
+    only when both sides reach the join by a shuffle of their own. Recomputing the key hides the
+    aggregate's partitioning and so brings that shuffle about, at no cost to a broadcast.
+    """
+    return per_project.withColumn("project", F.concat("project", F.lit("")))
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:

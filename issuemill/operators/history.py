@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_blank, or_false
-from issuemill.functions.dates import MICROS_PER_HOUR, micros_between
+from issuemill.functions.dates import MICROS_PER_HOUR, micros_between, time_literal
 from issuemill.functions.fields import PRIORITIES, field, fields
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import following, group_size, previous, row_number, sum_before
@@ -27,6 +27,23 @@ def _live_versions(issues: DataFrame, updates: DataFrame) -> DataFrame:
     return version_rows(issues, updates.where(~F.col("is_deleted")))
 
 
+def open_issues_at(
+    issues: DataFrame,
+    updates: DataFrame,
+    open_statuses: OpenStatuses,
+    moment: datetime,
+    mapping: FieldMapping = REPORT_MAPPING,
+) -> DataFrame:
+    """The issues that were open at the moment, flat and as they were then.
+
+    A version that is not open takes part in the choice of the last one, but without its texts.
+    """
+    rows = version_rows(issues, updates.where(F.col("changed_at") <= time_literal(moment)))
+    flat = F.when(F.col("is_open"), F.struct(*mapping.values(rows.schema)))
+    last = last_versions(open_statuses.mark(rows).withColumn("flat", flat))
+    return last.where("is_open").select("project", "update_id", "flat.*")
+
+
 def open_listing_changes(
     issues: DataFrame, updates: DataFrame, open_statuses: OpenStatuses
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.operators.groups import Groups, sum_before
+from issuemill.operators.groups import Groups, as_lookup, sum_before
 
 
 def requests_for(spark: SparkSession, projects: Sequence[str]) -> DataFrame:
@@ -38,7 +38,7 @@ def _requested_projects(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def admitted_projects(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each requested project that is in the catalog, with its name and first request."""
     admitted = _requested_projects(requests, catalog).where("is_admitted")
-    return admitted.select("project", "project_name", "first_request_no")
+    return as_lookup(admitted.select("project", "project_name", "first_request_no"))
 
 
 def denied_projects(requests: DataFrame, catalog: DataFrame) -> DataFrame:

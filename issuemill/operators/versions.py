@@ -7,12 +7,10 @@ updates by `changed_at` and `update_id`. The stored row has null for both, so it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.dates import time_literal
 from issuemill.operators.groups import Groups, latest_per_group
 from issuemill.operators.mapping import select_source_fields
 
@@ -92,12 +90,6 @@ def last_versions(rows: DataFrame, per: Sequence[str] = ("issue_key",)) -> DataF
     return latest_per_group(rows, per, [*VERSION_ORDER, "seq"])
 
 
-def issues_as_of(issues: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
-    """Every issue that existed at the moment, as it was then."""
-    known = updates.where(F.col("changed_at") <= time_literal(moment))
-    return last_versions(version_rows(issues, known)).where(~F.col("is_deleted"))
-
-
 def timelines(rows: DataFrame) -> Groups:
     """Versions arranged by key, oldest first."""
     return Groups.of(rows, ["issue_key"], VERSION_ORDER)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.display import UNWRITABLE
 from issuemill.operators.cell_rules import rule_hits
-from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cell_values, flatten
-from issuemill.operators.versions import issues_as_of
+from issuemill.operators.history import open_issues_at
+from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cell_values
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.runs import DEFAULT_PREFIX, Run
@@ -27,8 +27,7 @@ def save_open_listing(
     mapping: FieldMapping = REPORT_MAPPING,
 ) -> Run:
     """Save the issues that were open at the run time, as the flat dataset `open` of a new run."""
-    issues = tracker.open_statuses.keep(issues_as_of(tracker.issues, tracker.updates, run_time))
-    flat = flatten(issues, mapping, ["project", "update_id"])
+    flat = open_issues_at(tracker.issues, tracker.updates, tracker.open_statuses, run_time, mapping)
     run = Run.start(tracker.spark, folder, run_time, prefix, name)
     run.save("open", gathered_by_project(flat), BY_PROJECT)
     run.finish()

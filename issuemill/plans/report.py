@@ -202,7 +202,9 @@ def run_report(
     requests = tracker.requests if projects is None else requests_for(spark, projects)
     admitted = admitted_projects(requests, catalog)
     if source is None:
-        issues = tracker.issues
+        # A literal list of projects lets every scan skip the others' files.
+        is_asked = F.lit(True) if projects is None else F.col("project").isin(list(projects))
+        issues = tracker.issues.where(is_asked)
     else:
         fields = ",".join(split_field_list(f"{mapping.source_fields},{_ALWAYS_NEEDED}"))
         search = replace(source, projects=projects, fields=fields, field_types=tracker.field_types)

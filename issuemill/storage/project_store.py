@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_zero
+from issuemill.operators.groups import as_lookup
 from issuemill.storage.datasets import BY_PROJECT
 from issuemill.storage.tables import Table, union_all
 
@@ -34,7 +35,7 @@ class ProjectStore:
         """Add rows after each project's present ones. Nothing is merged."""
         holdings = self.holdings()
         sizes = holdings.groupBy("project").agg(F.sum("n_rows").alias("n_stored"))
-        renumbered = issues.join(sizes, "project", "left").withColumn(
+        renumbered = issues.join(as_lookup(sizes), "project", "left").withColumn(
             "row_no", F.col("row_no") + or_zero("n_stored")
         )
         self._write(renumbered.drop("n_stored"), holdings)

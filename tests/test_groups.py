@@ -95,3 +95,26 @@ def test_the_number_of_cuts_is_bounded(spark, skewed, monkeypatch):
 def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
     plan = plan_of(groups.latest_per_group(skewed, ["key"], ["seq"]))
     assert "WindowGroupLimit" in plan and "1, Partial" in plan
+
+
+@pytest.mark.parametrize("table", ["status_overrides", "admitted"])
+def test_a_large_project_is_split_if_a_project_table_cannot_be_broadcast(
+    spark, skewed, ten_issues, table
+):
+    issues = skewed.selectExpr(
+        "if(key < 0, 'OPS', string(key)) as project",
+        "named_struct('status', named_struct('name', string(seq))) as fields",
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, as_if_large):
+        if table == "admitted":
+            joined = issues.join(ten_issues.admitted, "project", "left")
+        else:
+            joined = ten_issues.open_statuses.mark(issues)
+        assert largest_task_share(joined) < 0.1
