@@ -49,3 +49,8 @@ def build_session(
     placement = _local_settings(local_cores) if local_cores else CLUSTER_SETTINGS
     merged = {**SETTINGS, **placement, **(settings or {})}
     return SparkSession.builder.appName("issuemill").config(map=merged).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

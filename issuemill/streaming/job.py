@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from issuemill.functions.dates import time_literal
+from issuemill.session import is_local
 from issuemill.storage.files import join_path
 from issuemill.storage.tables import Fold, MergeTable, Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables all lie in one folder.
@@ -50,7 +53,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", join_path(self.folder, "checkpoint"))
             .foreachBatch(self._run_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _suitable_partitions(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and give the result."""
@@ -69,6 +73,22 @@ class StreamJob(ABC):
         return MergeTable(self.spark, join_path(self.folder, name), keys, fold)
 
 
+@contextmanager
+def _suitable_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a stream on one machine with a partition per core, unless the user chose a number.
+
+    A stream keeps a state store for each partition, and Spark's default of 200 is never coalesced.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a batch uses repeatedly. Their lineage stays, and their size becomes known."""

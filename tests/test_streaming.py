@@ -1,5 +1,6 @@
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -109,6 +110,19 @@ def test_bad_pages_and_keyless_elements_are_quarantined_once(spark, deliver, fol
     assert rows_of(job.keyless.read(), "page_id", "item_index") == [(1, 1)]
 
 
+def test_an_untuned_local_session_gets_a_state_store_per_core(spark, deliver, folder):
+    setting = "spark.sql.shuffle.partitions"
+    untuned = spark.newSession()
+    untuned.conf.unset(setting)
+    deliver("issue_updates", [update(1, "A-1", 0)])
+    updates = arriving(untuned, f"{Path(folder).parent}/issue_updates", TABLES["issue_updates"])
+    assert HourlyActivity(untuned, folder).catch_up(updates).count() == 1
+
+    stores = list(Path(folder).glob("checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert untuned.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize("n_files", [1, 2, 7])
 def test_a_replay_comes_in_several_batches(spark, awkward_dir, tmp_path, folder, n_files):
     updates = Tracker(spark, awkward_dir).updates
