@@ -52,6 +52,8 @@ _INSERTED = 2.0
 _SIGN_BETWEEN_WORDS = 2.5
 _DOUBLED = 6.0
 _STRETCHED = 1.0
+# A path that costs this much more than the best one so far is not followed further.
+_BEAM = 12.0
 
 # The model counts 5-grams. They are hashed into a table of fixed size, and none is left out.
 ORDER = 5
@@ -158,10 +160,12 @@ class Restorer:
         return after, cost
 
     def words(self, span: str) -> list[str]:
-        """The words that most likely lie behind a span."""
+        """The words that most likely lie behind a span. Signs alone hide none."""
         span = unicodedata.normalize("NFKC", span).lower()
         if span.isalpha() and not _REPEAT.search(span):
             return [span]
+        if not any(map(str.isalnum, span)):
+            return []
         slots = (_arcs(character, sum(1 for _ in run)) for character, run in groupby(span))
         best: dict[str, tuple] = {_WORD_START: (0.0, None, "")}
         for arcs in slots:
@@ -172,7 +176,8 @@ class Restorer:
                     cost += path[0] + channel_cost
                     if after not in reached or cost < reached[after][0]:
                         reached[after] = (cost, path, written)
-            best = reached
+            in_reach = min(path[0] for path in reached.values()) + _BEAM
+            best = {state: path for state, path in reached.items() if path[0] <= in_reach}
         path = best[min(best, key=lambda state: best[state][0] + self._step(state, " ")[1])]
         backwards = []
         while path:

@@ -19,16 +19,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_blank
-from issuemill.llm.batches import PieceMemo, list_array, list_parts, offsets_of, row_slices, small_batches
+from issuemill.llm.batches import (
+    PieceMemo,
+    list_array,
+    list_parts,
+    offsets_of,
+    row_slices,
+    small_batches,
+)
 from issuemill.llm.deobfuscation import Restorer, count_grams, spans_of
 from issuemill.llm.frames import ids_and_texts, stored
 
 _FEATURE_BITS = 31
-_STEM_LENGTHS = (4, 5, 6, 7)
-# A feature enters the fit if it leans to toxic texts with this G statistic (p = 0.001) or more.
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
+# Every word has this feature. It lets the model ask more evidence of a longer text.
+_ANY_WORD = 0
+_TYPICAL_WORDS = 250
+
+# A feature enters the fit if it leans to toxic texts with this G statistic (p = 0.001) and this
+# log ratio of rates. One text counts for at most `_BURST` of its occurrences.
 _SIGNIFICANT = 10.83
-_PENALTY = 0.5
-_TOLERANCE = 1e-4
+_LEAST_LIFT = 1.5
+_BURST = 8
+_TOLERANCE = 1e-3
 
 
 def _span_features(restorer: Restorer, spans: list[str]) -> pa.ListArray:
@@ -36,10 +49,11 @@ def _span_features(restorer: Restorer, spans: list[str]) -> pa.ListArray:
     hashes, offsets = [], [0]
     for span in spans:
         for word in restorer.words(span):
-            hashes.append(zlib.crc32(word.encode(), 1))
+            hashes += [_ANY_WORD, zlib.crc32(word.encode(), 1)]
             hashes += [zlib.crc32(word[:n].encode()) for n in _STEM_LENGTHS if n <= len(word)]
         offsets.append(len(hashes))
-    return list_array(offsets, (np.array(hashes, np.uint32) >> (32 - _FEATURE_BITS)).astype(np.int32))
+    features = np.array(hashes, np.uint32) >> (32 - _FEATURE_BITS)
+    return list_array(offsets, features.astype(np.int32))
 
 
 def _count_features(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,8 +64,12 @@ def _count_features(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.
     return cells >> _FEATURE_BITS, cells & ((1 << _FEATURE_BITS) - 1), counts
 
 
-def _examples(gram_counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memo = PieceMemo(partial(_span_features, Restorer(gram_counts)))
+def _evidence(features: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    return np.where(features == _ANY_WORD, -np.log1p(counts / _TYPICAL_WORDS), np.log2(1 + counts))
+
+
+def _examples(grams: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    memo = PieceMemo(partial(_span_features, Restorer(grams)))
     for batch in small_batches(batches, "text"):
         rows, features, counts = _count_features(memo.expand(spans_of(batch["text"])))
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
@@ -66,7 +84,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 def _fit_weights(
     labels: np.ndarray, columns: list[tuple[np.ndarray, np.ndarray]], penalties: np.ndarray
 ) -> tuple[float, np.ndarray, int]:
-    """Logistic regression with weights of 0 or more and a penalty on their size.
+    """Logistic regression with weights of 0 or more and a penalty on their squares.
 
     Each column is the rows that have a feature and its values there. Coordinate descent runs until
     a sweep no longer lowers the loss. Gives the bias, the weights and the number of sweeps.
@@ -78,18 +96,18 @@ def _fit_weights(
         n_sweeps += 1
         for number, (rows, values) in enumerate(columns):
             chances = _sigmoid(logits[rows])
-            slope = (chances - labels[rows]) @ values + penalties[number]
-            curvature = (chances * (1 - chances)) @ values**2
+            slope = (chances - labels[rows]) @ values + penalties[number] * weights[number]
+            curvature = (chances * (1 - chances)) @ values**2 + penalties[number]
             # Where the loss is nearly flat, a full Newton step would overshoot.
-            step = max(-slope / max(curvature, abs(slope), 1e-9), -weights[number])
+            step = max(-slope / max(curvature, abs(slope)), -weights[number])
             weights[number] += step
             logits[rows] += step * values
         chances = _sigmoid(logits)
         slope = (chances - labels).sum()
         step = -slope / max(chances @ (1 - chances), abs(slope), 1e-9)
         bias, logits = bias + step, logits + step
-        loss = np.logaddexp(0, logits).sum() - labels @ logits + penalties @ weights
-        if loss_before - loss < _TOLERANCE * loss:
+        loss = np.logaddexp(0, logits).sum() - labels @ logits + penalties @ weights**2 / 2
+        if loss_before - loss < _TOLERANCE * max(loss, labels.sum()):
             break
         loss_before = loss
     return float(bias), weights, n_sweeps
@@ -97,7 +115,7 @@ def _fit_weights(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language model, and the sorted hashes of the telling features with their weights."""
+    """The language model, the hashes of the telling features, and their weights."""
 
     gram_counts: np.ndarray
     features: np.ndarray
@@ -119,23 +137,34 @@ class ToxicityModel:
             logits = np.full(len(texts), self.bias)
             for some in row_slices(pc.binary_length(texts).to_numpy()):
                 rows, places, counts = _count_features(memo.expand(spans_of(texts[some])))
-                np.add.at(logits, some.start + rows, self.weights[places] * np.log2(1 + counts))
+                terms = self.weights[places] * _evidence(self.features[places], counts)
+                np.add.at(logits, some.start + rows, terms)
             yield pa.array(_sigmoid(logits))
 
 
-def _leaning_to_toxic(cells: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """The features that toxic examples have significantly more often, with their log `lift`."""
-    counts = cells.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-    toxic, clean, share = F.col("toxic"), F.col("all") - F.col("toxic"), F.col("all") / (n_toxic + n_clean)
-    table = [
-        (toxic, n_toxic * share),
-        (clean, n_clean * share),
-        (n_toxic - toxic, n_toxic * (1 - share)),
-        (n_clean - clean, n_clean * (1 - share)),
-    ]
-    g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in table)
-    lift = F.log(toxic / n_toxic * (n_clean + 1) / (clean + 1))
-    return counts.select("feature", g.alias("g"), lift.alias("lift")).where(f"g >= {_SIGNIFICANT} and lift > 0")
+def _telling_features(cells: DataFrame, toxic_share: float) -> DataFrame:
+    """The features that lean to toxic texts. The clearer that is, the less is their `penalty`."""
+    n = F.least("n", F.lit(_BURST))
+    toxic, clean = F.sum(n * F.col("toxic")), F.sum(n * (1 - F.col("toxic")))
+    g = 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / (share * (toxic + clean)))).otherwise(0)
+        for seen, share in [(toxic, toxic_share), (clean, 1 - toxic_share)]
+    )
+    lift = F.log(toxic / (clean + 1) * (1 - toxic_share) / toxic_share)
+    is_telling = (F.sum("toxic") > 1) & (g >= _SIGNIFICANT) & (lift > _LEAST_LIFT)
+    penalty = F.when(F.col("feature") == _ANY_WORD, 1.0).when(
+        is_telling, 0.5 * (4 / lift) ** 4 * (20 / g) ** 2
+    )
+    return cells.groupBy("feature").agg(penalty.alias("penalty")).dropna()
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    toxic = F.col("toxic").cast("int")
+    known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
@@ -144,44 +173,41 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     `labels` has `doc_id` and `toxic`. Rows with a null in either are ignored, and an id with both
     labels is toxic. Of rows that share a labelled id, that with the greatest text is its example.
     The classifier is fitted on at most `max_examples` labelled ids, chosen by a hash of the id.
-    Without examples of both kinds it has no features, and every text scores their share, or 0.1.
+    Without examples of both kinds it has no features, and every text scores near their share, or
+    0.1 if there are none.
     """
-    gram_counts = count_grams(docs)
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    grams = count_grams(docs)
     schema = "doc_id long, toxic int, found array<struct<feature: int, n: long>>"
-    examples = stored(texts.mapInArrow(partial(_examples, gram_counts), schema), "toxicity-examples")
+    texts = _labelled_texts(docs, labels, max_examples)
+    examples = stored(texts.mapInArrow(partial(_examples, grams), schema), "toxicity-examples")
+    marks = examples.drop("found").toArrow().sort_by("doc_id")
+    ids, toxic = marks["doc_id"].to_numpy(), marks["toxic"].to_numpy().astype(float)
 
-    ids, toxic = (one.to_numpy() for one in examples.drop("found").toArrow().sort_by("doc_id").columns)
-    features, columns, lifts = np.zeros(0, np.int32), [], np.zeros(0)
+    features, columns, penalties = np.zeros(0, np.int32), [], np.zeros(0)
     if 0 < toxic.sum() < len(toxic):
         cells = examples.select("doc_id", "toxic", F.inline("found"))
-        leaning = stored(_leaning_to_toxic(cells, int(toxic.sum()), int((1 - toxic).sum())), "telling")
         # A feature has at most one cell for each of the `max_examples`.
         table = (
-            cells.join(leaning, "feature")
-            .groupBy("feature", "g", "lift")
+            cells.join(stored(_telling_features(cells, float(toxic.mean())), "telling"), "feature")
+            .groupBy("feature", "penalty")
             .agg(F.sort_array(F.collect_list(F.struct("doc_id", "n"))).alias("cells"))
             .toArrow()
-            .sort_by([("g", "descending"), ("feature", "ascending")])
+            .sort_by([("penalty", "ascending"), ("feature", "ascending")])
         )
-        features, lifts = table["feature"].to_numpy(), table["lift"].to_numpy()
-        for found in table["cells"]:
-            rows, counts = (field.to_numpy() for field in found.values.flatten())
-            columns.append((np.searchsorted(ids, rows), np.log2(1 + counts)))
+        features, penalties = table["feature"].to_numpy(), table["penalty"].to_numpy()
+        for feature, found in zip(features, table["cells"]):
+            having, counts = (field.to_numpy() for field in found.values.flatten())
+            columns.append((np.searchsorted(ids, having), _evidence(feature, counts)))
 
-    bias, weights, n_sweeps = _fit_weights(toxic.astype(float), columns, _PENALTY * (4 / lifts) ** 2)
-    return ToxicityModel(gram_counts, features[weights > 0], weights[weights > 0], bias, len(ids), n_sweeps)
+    bias, weights, n_sweeps = _fit_weights(toxic, columns, penalties)
+    used = weights > 0
+    return ToxicityModel(grams, features[used], weights[used], bias, len(ids), n_sweeps)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that a text is toxic. It depends on nothing but the whole text.
 
-    A null or empty text has no telling word and gets the lowest score. Equal texts get equal
+    A null or empty text has no words and gets the score of the model's bias. Equal texts get equal
     scores. As a column it fits any table, also an empty one, and no other column is touched.
     """
 
@@ -201,6 +227,7 @@ def restored_text(text: Column | str, gram_counts: np.ndarray) -> Column:
         memo = PieceMemo(lambda spans: pa.array(map(words_of, spans), pa.list_(pa.string())))
         for texts in batches:
             slices = row_slices(pc.binary_length(texts).to_numpy())
-            yield pa.concat_arrays([pc.binary_join(memo.expand(spans_of(texts[some])), " ") for some in slices])
+            words = (memo.expand(spans_of(texts[some])) for some in slices)
+            yield pa.concat_arrays([pc.binary_join(some, " ") for some in words])
 
     return restore(or_blank(text))

@@ -59,7 +59,7 @@ def test_odd_texts_are_clean_and_long_texts_are_read_to_the_end(spark, model):
     long_text = prose(random.Random(1), 400_000)
     texts = [*ODD_TEXTS, "1|*$" * 500, long_text, f"{long_text} 5tupid idiot"]
     *clean, toxic = applied(spark, texts, toxicity_score("text", model))
-    assert 0 < min(clean) == clean[0] and max(clean) < 0.3 < toxic <= 1
+    assert 0 < min(clean) and clean[0] == clean[1] and max(clean) < 0.3 < toxic <= 1
     assert applied(spark, [], toxicity_score("text", model)) == []
 
 
