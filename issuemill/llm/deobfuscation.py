@@ -12,6 +12,7 @@ import math
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -65,8 +66,10 @@ _WORD_START = " " * (ORDER - 1)
 
 _PUNCTUATION = ".,;:?\"'"
 _SPACED_OUT_FROM = 3
-_REPEAT = re.compile(r"(.)\1")
-_MAX_REMEMBERED = 1 << 18
+_REPEAT = re.compile(r"(.)\1+")
+# A double letter is the corpus's own spelling if it is seen this often between the same neighbours.
+_USUAL_FROM = 3
+_MAX_REMEMBERED = 1 << 17
 
 
 def spans_of(texts: pa.Array) -> pa.ListArray:
@@ -95,7 +98,8 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64)
         # Each letter is predicted, and so is the space that ends the word.
         n_predicted = pc.utf8_length(words).to_numpy() + 1
-        places = np.arange(n_predicted.sum()) + (ORDER - 1) * np.repeat(np.arange(len(words)) + 1, n_predicted)
+        padding_before = (ORDER - 1) * np.arange(1, len(words) + 1)
+        places = np.arange(n_predicted.sum()) + np.repeat(padding_before, n_predicted)
         weights, letters = np.repeat(weights, n_predicted), codes[places]
         context = np.full(len(places), _MULTIPLIER, np.uint64)
         for back in range(1, ORDER + 1):
@@ -107,7 +111,7 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_grams(docs: DataFrame) -> np.ndarray:
-    """The character language model of all texts: a table of 2 ** 21 counts, whatever their number."""
+    """The character language model of all texts: 2 ** 21 counts, whatever their number."""
     found = ids_and_texts(docs).select("text").mapInArrow(_gram_counts, "cell long, n long")
     cells, totals = found.groupBy("cell").sum("n").toArrow().columns
     counts = np.zeros(1 << _TABLE_BITS, np.float32)
@@ -135,44 +139,60 @@ class Restorer:
 
     def __init__(self, gram_counts: np.ndarray) -> None:
         self._counts = memoryview(gram_counts)
-        self._steps: dict[tuple[str, str], tuple[str, float]] = {}
+        self._step = lru_cache(_MAX_REMEMBERED)(self._take_arc)
+        self._is_usual = lru_cache(_MAX_REMEMBERED)(self._is_usual_repeat)
+        self._arcs = lru_cache(_MAX_REMEMBERED)(_arcs)
+
+    def _counts_of(self, before: str, character: str) -> Iterator[tuple[float, float]]:
+        """For ever longer contexts: how often the character follows, and how often they come."""
+        context, shift = _MULTIPLIER, 64 - _TABLE_BITS
+        for earlier in reversed(f" {before}"):
+            gram = (context ^ ~ord(character)) * _MULTIPLIER % 2**64
+            yield self._counts[gram >> shift], self._counts[context >> shift]
+            context = (context ^ ord(earlier)) * _MULTIPLIER % 2**64
+
+    def _is_usual_repeat(self, window: str) -> bool:
+        """Whether a double letter between two neighbours is too common to be a disguise."""
+        if len(window) > 4:
+            return False
+        *_, (n_double, _) = self._counts_of(window[:3], window[3])
+        *_, (n_single, _) = self._counts_of(window[:2], window[3])
+        return n_double >= max(_USUAL_FROM, n_single * math.exp(-_DOUBLED))
 
     def _surprise(self, state: str, character: str) -> float:
         """Minus the log probability, each context smoothed towards the next shorter one."""
-        chance, context, shift = 1 / _ALPHABET_SIZE, _MULTIPLIER, 64 - _TABLE_BITS
-        for earlier in reversed(f" {state}"):
-            n_context = self._counts[context >> shift]
-            n_gram = self._counts[(context ^ ~ord(character)) * _MULTIPLIER % 2**64 >> shift]
-            chance = (min(n_gram, n_context) + _PRIOR_STRENGTH * chance) / (n_context + _PRIOR_STRENGTH)
-            context = (context ^ ord(earlier)) * _MULTIPLIER % 2**64
+        chance = 1 / _ALPHABET_SIZE
+        for n_gram, n_context in self._counts_of(state, character):
+            smoothed = min(n_gram, n_context) + _PRIOR_STRENGTH * chance
+            chance = smoothed / (n_context + _PRIOR_STRENGTH)
         return -math.log(chance)
 
-    def _step(self, state: str, written: str) -> tuple[str, float]:
+    def _take_arc(self, state: str, written: str) -> tuple[str, float]:
         """The state after an arc, which is the word's last few letters, and the arc's surprise."""
         after, cost = state, 0.0
         for character in written:
             if character != " " or after != _WORD_START:
                 cost += self._surprise(after, character)
                 after = _WORD_START if character == " " else after[1:] + character
-        if len(self._steps) >= _MAX_REMEMBERED:
-            self._steps.clear()
-        self._steps[state, written] = after, cost
         return after, cost
 
     def words(self, span: str) -> list[str]:
         """The words that most likely lie behind a span. Signs alone hide none."""
         span = unicodedata.normalize("NFKC", span).lower()
-        if span.isalpha() and not _REPEAT.search(span):
-            return [span]
-        if not any(map(str.isalnum, span)):
+        if span.isalpha():
+            padded = f" {span} "
+            windows = [padded[run.start() : run.end() + 2] for run in _REPEAT.finditer(span)]
+            if all(map(self._is_usual, windows)):
+                return [span]
+        elif not any(map(str.isalnum, span)):
             return []
-        slots = (_arcs(character, sum(1 for _ in run)) for character, run in groupby(span))
+        slots = (self._arcs(character, len(list(run))) for character, run in groupby(span))
         best: dict[str, tuple] = {_WORD_START: (0.0, None, "")}
         for arcs in slots:
             reached: dict[str, tuple] = {}
             for state, path in best.items():
                 for written, channel_cost in arcs:
-                    after, cost = self._steps.get((state, written)) or self._step(state, written)
+                    after, cost = self._step(state, written)
                     cost += path[0] + channel_cost
                     if after not in reached or cost < reached[after][0]:
                         reached[after] = (cost, path, written)

@@ -7,7 +7,6 @@ whatever languages those have.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -44,16 +43,32 @@ _BURST = 8
 _TOLERANCE = 1e-3
 
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, which spreads every bit of a number over all 64."""
+    numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> 27)) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> 31)
+
+
 def _span_features(restorer: Restorer, spans: list[str]) -> pa.ListArray:
     """The hashes of each span's restored words and of their stems."""
-    hashes, offsets = [], [0]
-    for span in spans:
-        for word in restorer.words(span):
-            hashes += [_ANY_WORD, zlib.crc32(word.encode(), 1)]
-            hashes += [zlib.crc32(word[:n].encode()) for n in _STEM_LENGTHS if n <= len(word)]
-        offsets.append(len(hashes))
-    features = np.array(hashes, np.uint32) >> (32 - _FEATURE_BITS)
-    return list_array(offsets, features.astype(np.int32))
+    restored = list(map(restorer.words, spans))
+    words = [word for some in restored for word in some]
+    lengths = np.fromiter(map(len, words), np.int64)
+    starts = offsets_of(lengths)[:-1]
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    places = np.arange(len(codes)) - np.repeat(starts, lengths)
+    # A stem's hash is the sum over its letters and their places, so running sums give them all.
+    sums = np.append(np.uint64(0), np.cumsum(_mixed((places << 21 | codes).astype(np.uint64))))
+
+    features = [np.full(len(words), _ANY_WORD)]
+    for kind, n_letters in enumerate([lengths, *_STEM_LENGTHS]):
+        hashes = _mixed(sums[starts + np.minimum(n_letters, lengths)] - sums[starts] + kind)
+        feature = (hashes >> (64 - _FEATURE_BITS)).astype(np.int64)
+        features.append(np.where(n_letters <= lengths, feature, -1))
+    table = np.column_stack(features).astype(np.int32)
+    first_words = offsets_of(np.fromiter(map(len, restored), np.int64))
+    return list_array(offsets_of((table >= 0).sum(axis=1))[first_words], table[table >= 0])
 
 
 def _count_features(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
