@@ -82,7 +82,8 @@ class MergeTable:
         ranks = self._ranks_at(origins, parts, words)
         while len(parts):
             starts = np.flatnonzero(np.diff(words, prepend=-1))
-            least = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(parts)))
+            n_parts = np.diff(starts, append=len(parts))
+            least = np.repeat(np.minimum.reduceat(ranks, starts), n_parts)
             stays = least != _NO_MERGE
             tokens[origins[~stays]] = parts[~stays]
 
@@ -144,9 +145,10 @@ class BpeCodec:
         self._is_byte_level = bool(spec["decoder"])
         byte_of = _byte_values() if self._is_byte_level else {}
         spellings = {
-            number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-            for token, number in (ids | self._special_ids).items()
+            number: bytes(map(byte_of.get, text)) if byte_of.keys() >= set(text) else text.encode()
+            for text, number in (ids | self._special_ids).items()
         }
+        # The last entry is null, and stands for every id beyond the vocabulary.
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
     def _words_of(self, piece: str) -> Iterator[list[int]]:
@@ -186,7 +188,8 @@ class BpeCodec:
             offsets, data = string_parts(batch["ids"])
             ids = np.minimum(data.view("<u4"), len(self._spellings) - 1)
             is_known = is_token[ids]
-            tokens = list_array(offsets_of(is_known)[offsets // 4], self._spellings.take(ids[is_known]))
+            spellings = self._spellings.take(ids[is_known])
+            tokens = list_array(offsets_of(is_known)[offsets // 4], spellings)
             joined = pc.binary_join(tokens, b"" if self._is_byte_level else b" ")
             texts = [text.decode(errors="replace") for text in joined.to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
@@ -210,7 +213,8 @@ def decode(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
     gives the tokens with a space between them. Unknown ids are skipped, and null is no ids.
     """
     ids = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return ids.mapInArrow(codec.decode_batches, "doc_id long, ids binary, decoded string").drop("ids")
+    decoded = ids.mapInArrow(codec.decode_batches, "doc_id long, ids binary, decoded string")
+    return decoded.drop("ids")
 
 
 def round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:

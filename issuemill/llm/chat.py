@@ -107,15 +107,17 @@ def _assemble(template: ChatTemplate, parts: pa.ListArray) -> dict[str, pa.Array
     trained_roles = pa.array(template.trained_roles, roles.type)
     is_trained = pc.is_in(roles, trained_roles).to_numpy(zero_copy_only=False)
     part_starts = np.repeat(char_starts[per_turn * first_turns[:-1]], np.diff(first_turns))
-    edges = [(char_starts[edge::per_turn] - part_starts)[is_trained] for edge in (content, content + 1)]
-    spans = pa.StructArray.from_arrays(edges, ["start", "end"])
+    edges = [char_starts[edge::per_turn] - part_starts for edge in (content, content + 1)]
+    spans = pa.StructArray.from_arrays([edge[is_trained] for edge in edges], ["start", "end"])
     return {
         "text": string_array(starts[per_turn * first_turns], buffer, pa.string()),
         "loss_spans": list_array(offsets_of(is_trained)[first_turns], spans),
     }
 
 
-def _format_parts(template: ChatTemplate, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _format_parts(
+    template: ChatTemplate, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in row_slices(batch["n_bytes"].to_numpy()):
             keys = {name: batch[name][rows] for name in ("conv_id", "part")}
@@ -128,7 +130,7 @@ def format_conversations(
     part_turns: int = 4096,
     part_bytes: int = 1 << 22,
 ) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text`, `loss_spans`.
+    """Turn `conv_id`, `turn`, `role` and `text` into `conv_id`, `part`, `text` and `loss_spans`.
 
     The spans are code-point ranges of `text`, end excluded, one for the content of each turn of a
     trained role. A conversation is normally one row. So that none has to fit one task, a new part
@@ -140,10 +142,11 @@ def format_conversations(
     Other columns are ignored, and an empty table gives no rows. The texts are shuffled once.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    said = [or_blank(name).alias(name) for name in ("role", "text")]
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.floor(turn / part_turns).alias("stretch"),
-        F.struct(turn.alias("turn"), or_blank("role").alias("role"), or_blank("text").alias("text")).alias("entry"),
+        F.struct(turn.alias("turn"), *said).alias("entry"),
     )
     markup = len("".join(template.markers))
     n_bytes = (F.octet_length("entry.role") + F.octet_length("entry.text") + markup).cast("long")
@@ -176,7 +179,9 @@ def _digest(template: ChatTemplate, conv_id: int | None, parts: Iterable[dict])
     return {"conv_id": conv_id} | sizes | digests
 
 
-def _digest_parts(template: ChatTemplate, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_parts(
+    template: ChatTemplate, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in small_batches(batches, "text") for part in batch.to_pylist())
     digests = (_digest(template, *one) for one in groupby(parts, lambda part: part["conv_id"]))
     while some := list(islice(digests, 4096)):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 MAX_EDITS = 30
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Work a value out once, however often it is used."""
     return F.transform(F.array(value), use)[0]
 
@@ -54,8 +54,11 @@ def _band_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     last_diagonal = F.size(rows) - F.size(columns)
 
     def state(up: Column, down: Column, distance: Column) -> Column:
-        masked = [bits.cast("long").bitwiseAND(band) for bits in (up, down)]
-        return F.struct(masked[0].alias("up"), masked[1].alias("down"), distance.cast("int").alias("distance"))
+        return F.struct(
+            up.cast("long").bitwiseAND(band).alias("up"),
+            down.cast("long").bitwiseAND(band).alias("down"),
+            distance.cast("int").alias("distance"),
+        )
 
     def next_column(before: Column, place: Column) -> Column:
         up, down, distance = before["up"], before["down"], before["distance"]
@@ -73,8 +76,11 @@ def _band_distance(rows: Column, columns: Column, max_edits: int) -> Column:
                 distance + 1 - F.bit_get(free, last_diagonal + max_edits),
             )
 
-        free = _let(equal, lambda bits: _either((bits.bitwiseAND(up) + up).bitwiseXOR(up), bits, down))
-        return F.when(distance > max_edits, before).otherwise(_let(free.bitwiseAND(band), advance))
+        def free_rows(matches: Column) -> Column:
+            carried = (matches.bitwiseAND(up) + up).bitwiseXOR(up)
+            return _either(carried, matches, down).bitwiseAND(band)
+
+        return F.when(distance > max_edits, before).otherwise(let(let(equal, free_rows), advance))
 
     first = state(F.lit(band - above_table), F.lit(above_table), F.abs(last_diagonal))
     return F.aggregate(F.sequence(F.lit(0), F.size(columns) - 1), first, next_column)["distance"]
@@ -87,10 +93,10 @@ def edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
-    pair = _let(F.array(left, right), lambda both: _without_shared(both, F.left, F.right))
-    pair = _let(pair, lambda both: _without_shared(both, F.right, F.left))
+    pair = let(F.array(left, right), lambda both: _without_shared(both, F.left, F.right))
+    pair = let(pair, lambda both: _without_shared(both, F.right, F.left))
     # One more character on both sides changes no distance, and leaves neither of them empty.
     characters = F.transform(pair, lambda text: F.split(F.concat(text, F.lit(".")), ""))
-    distance = _let(characters, lambda both: _band_distance(both[0], both[1], max_edits))
-    in_reach = _let(distance, lambda edits: F.when(edits <= max_edits, edits))
+    distance = let(characters, lambda both: _band_distance(both[0], both[1], max_edits))
+    in_reach = let(distance, lambda edits: F.when(edits <= max_edits, edits))
     return F.when(left.isNotNull() & right.isNotNull(), in_reach)

@@ -14,6 +14,9 @@ from issuemill.storage.scratch import scratch_folder
 # A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# One row can be a megabyte, so row groups are kept small and their size is checked early.
+ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 8}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,7 +40,7 @@ def write_compact(frame: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+        frame.write.options(**ROW_GROUPS).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)

@@ -115,12 +115,15 @@ def scan_licenses(
         "doc_id", F.transform(F.array_distinct(passages), _digest).alias("digests")
     )
     lookups = digests.select(
-        "doc_id", F.col("digests")[0].alias("canonical_sha256"), F.explode_outer("digests").alias("digest")
+        "doc_id",
+        F.col("digests")[0].alias("canonical_sha256"),
+        F.explode_outer("digests").alias("digest"),
     )
     if known.count() <= max_broadcast:
         matched = lookups.join(F.broadcast(known), "digest", "left")
     else:
-        matched = sliced_join(stored(lookups, "passage-digests"), known, ["digest"], "doc_id", "left")
+        lookups = stored(lookups, "passage-digests")
+        matched = sliced_join(lookups, known, ["digest"], "doc_id", "left")
 
     license_id, is_whole = F.col("license_id"), F.col("digest") == F.col("canonical_sha256")
     return (

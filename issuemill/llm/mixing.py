@@ -110,8 +110,8 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     sources = stored(docs.select("source").distinct(), "sources")
     sources = sources.withColumns({"all": F.lit(0), "key": _source_key(F.col("source"))})
     numbered = Groups.of(sources, ["all"], ["key"]).scan(sources, {"place": row_number(0)})
-    weight = F.get(F.lit([float(one) for one in pattern]), (F.col("place") % len(pattern)).cast("int"))
-    return numbered.select("source", weight.alias("weight"))
+    turn = (F.col("place") % len(pattern)).cast("int")
+    return numbered.select("source", F.get(F.lit(list(map(float, pattern))), turn).alias("weight"))
 
 
 def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -165,32 +165,37 @@ class SourceMix:
         units = stored(units.agg(F.count("*").alias("n_rows")), "sizes")
 
         weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0)).alias("weight")
-        sources = (
-            units.groupBy("key")
-            .agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"))
-            .join(weights.groupBy(_source_key(F.col("source")).alias("key")).agg(weight), "key", "left")
-        )
+        weights = weights.groupBy(_source_key(F.col("source")).alias("key")).agg(weight)
+        source_size = F.sum(F.col("size") * F.col("n_rows")).alias("source_size")
+        sources = units.groupBy("key").agg(source_size).join(weights, "key", "left")
         targets = _targets(stored(sources.fillna(0.0, "weight"), "targets"), share, max_epochs)
 
         epochs = or_zero(F.try_divide("target", "source_size"))
         units = sliced_join(units, targets.drop("weight"), ["key"], "ticket").select(
-            *units.columns, "source_size", "target", F.floor(epochs).alias("sure"), (epochs % 1).alias("chance")
+            *units.columns,
+            "source_size",
+            "target",
+            F.floor(epochs).alias("sure"),
+            (epochs % 1).alias("chance"),
         )
         sample = _balanced_sample(stored(units, "chances"), block_units)
         self._units = sample.withColumn("copies", F.col("sure") + F.col("chance").cast("long"))
 
     def decisions(self) -> DataFrame:
-        """One row per document: `doc_id`, `size`, `source_size`, `target`, `taken`, `copies`, `source`.
+        """Each document's `doc_id`, `size`, `source_size`, `target` and the words `taken` of it.
 
-        `taken` is `copies` times `size`. `n_rows` follows, which is 1 unless the row is repeated.
+        Those are `copies` times `size`. `source` follows, and `n_rows`, which is 1 unless the row
+        is repeated.
         """
         taken = (F.col("copies") * F.col("size")).alias("taken")
         source = F.when(F.col("key") != "null", F.substr("key", F.lit(2))).alias("source")
-        return self._units.select("doc_id", "size", "source_size", "target", taken, "copies", source, "n_rows")
+        return self._units.select(
+            "doc_id", "size", "source_size", "target", taken, "copies", source, "n_rows"
+        )
 
     def rows(self) -> DataFrame:
         """The mix itself: every row as often as it is taken, with all its columns."""
-        keys = ["ticket", "key", "id"]
+        keys, any_id = ["ticket", "key", "id"], or_zero("row.doc_id")
         taken = self._units.where("copies > 0").withColumn("id", or_zero("doc_id"))
-        joined = self._rows.withColumn("id", or_zero("row.doc_id")).join(taken.select(*keys, "copies"), keys)
+        joined = self._rows.withColumn("id", any_id).join(taken.select(*keys, "copies"), keys)
         return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -60,7 +60,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is or carries, separated by commas."""
     found = scan_licenses(read_table(spark, data_dir, "documents"))
-    return found.withColumns({"licenses": F.array_join("licenses", ","), "n_licenses": F.size("licenses")})
+    return found.withColumns(
+        {"licenses": F.array_join("licenses", ","), "n_licenses": F.size("licenses")}
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

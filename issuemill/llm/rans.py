@@ -55,7 +55,7 @@ class RansCoder:
         return states.tobytes(), b"".join(reversed(words))
 
     def decode(self, lane_states: bytes, stream: bytes, n_symbols: int) -> np.ndarray:
-        """The block's symbols as little-endian 32-bit integers. Raises ValueError if it is damaged."""
+        """The block's symbols as little-endian 32-bit integers. Damage raises ValueError."""
         states, words = np.frombuffer(lane_states, "<u8").copy(), np.frombuffer(stream, "<u4")
         symbols, n_read = np.empty(n_symbols, "<u4"), 0
         for start in range(0, n_symbols, len(states)):

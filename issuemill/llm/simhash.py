@@ -48,7 +48,9 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > 0, bitorder="little"), "little", signed=True)
 
 
-def _fingerprints(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprints(
+    shingle_words: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         texts = batch["text"].cast(pa.binary()).to_pylist()
         found = pa.array([fingerprint_of(text, shingle_words) for text in texts], pa.int64())
@@ -90,7 +92,8 @@ def close_pairs(
         too_far |= carry
         is_open = too_far != _ALL_ONES
         if not is_open.all():
-            query, block, too_far, *counters = (x[is_open] for x in (query, block, too_far, *counters))
+            query, block, too_far = query[is_open], block[is_open], too_far[is_open]
+            counters = [counter[is_open] for counter in counters]
         if not len(query):
             break
 
@@ -122,7 +125,8 @@ def _tile_links(radius: int, tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
                 one, other = close_pairs(some, right, radius, mask.as_py())
                 roots = _unite(roots, nodes[first + one], nodes[len(left) + other])
             linked = np.flatnonzero(roots != np.arange(len(members)))
-            yield pa.RecordBatch.from_pydict({"source": members[linked], "target": members[roots[linked]]})
+            links = {"source": members[linked], "target": members[roots[linked]]}
+            yield pa.RecordBatch.from_pydict(links)
 
 
 def agreement_masks(radius: int, n_fingerprints: int) -> list[int]:
@@ -146,9 +150,11 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = 2048) -
         raise ValueError("the distance must be from 0 to 63 bits")
     n_fingerprints = distinct.count()
     masks = F.array(*[F.lit(mask).cast("long") for mask in agreement_masks(radius, n_fingerprints)])
-    cell = F.pmod(F.xxhash64(F.col("bits").bitwiseAND(F.col("mask"))), 1 + n_fingerprints // _CELL_ROWS)
+    shared = F.xxhash64(F.col("bits").bitwiseAND(F.col("mask")))
+    cell = F.pmod(shared, 1 + n_fingerprints // _CELL_ROWS)
     dealt = distinct.select("bits", F.explode(masks).alias("mask")).withColumn("cell", cell)
-    sizes = dealt.groupBy("mask", "cell").agg(blocks_needed(F.count("*"), tile_rows).alias("n_chunks"))
+    n_chunks = blocks_needed(F.count("*"), tile_rows).alias("n_chunks")
+    sizes = dealt.groupBy("mask", "cell").agg(n_chunks)
     chunks = sliced_join(dealt, sizes, ["mask", "cell"], "bits").select(
         "*",
         F.pmod(F.xxhash64("bits"), "n_chunks").alias("own"),
@@ -181,22 +187,26 @@ class SimHashGroups:
 
     def __init__(self, docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> None:
         self._docs = docs
-        texts = ids_and_texts(docs).withColumn("identity", _identity(F.col("doc_id"), F.col("text")))
+        identity = _identity(F.col("doc_id"), F.col("text"))
+        texts = ids_and_texts(docs).withColumn("identity", identity)
         schema = "doc_id long, identity struct<place: long, text_hash: long>, bits long"
-        self._prints = stored(texts.mapInArrow(partial(_fingerprints, shingle_words), schema), "fingerprints")
+        prints = texts.mapInArrow(partial(_fingerprints, shingle_words), schema)
+        self._prints = stored(prints, "fingerprints")
 
         firsts = [F.min("doc_id").alias("first_id"), F.min("identity").alias("first")]
         distinct = stored(self._prints.groupBy("bits").agg(*firsts), "distinct-fingerprints")
         linked = connected_components(fingerprint_links(distinct, max_distance))
         members = distinct.join(linked.withColumnRenamed("node", "bits"), "bits", "left")
-        self._members = stored(members.withColumn("component", F.coalesce("component", "bits")), "groups")
+        component = F.coalesce("component", "bits")
+        self._members = stored(members.withColumn("component", component), "groups")
 
     def assignments(self) -> DataFrame:
-        """Every row's `doc_id`, `fingerprint` in hex, and its group's least id as `component_id`."""
+        """Every row's `doc_id`, `fingerprint` in hex, and its group's least id, `component_id`."""
         names = self._members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = sliced_join(self._members, names, ["component"], "bits").select("bits", "component_id")
+        named = sliced_join(self._members, names, ["component"], "bits")
+        rows = sliced_join(self._prints, named.select("bits", "component_id"), ["bits"], "identity")
         fingerprint = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
-        return sliced_join(self._prints, named, ["bits"], "identity").select("doc_id", fingerprint, "component_id")
+        return rows.select("doc_id", fingerprint, "component_id")
 
     def kept_rows(self) -> DataFrame:
         """Exactly one row of each group, that with the least id, with all its columns."""

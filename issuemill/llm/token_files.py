@@ -35,7 +35,7 @@ from issuemill.llm.batches import (
     small_batches,
     string_array,
 )
-from issuemill.llm.frames import ids_and_texts, stored
+from issuemill.llm.frames import ROW_GROUPS, ids_and_texts, stored
 from issuemill.llm.rans import RansCoder, scaled_frequencies
 from issuemill.llm.vocabulary import cut_texts, splits_at_words
 from issuemill.storage.files import Folder, join_path
@@ -159,7 +159,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     n_ids = 1 + max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
-    in_order = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    shards = ids_and_texts(docs).repartitionByRange("doc_id")
+    in_order = shards.sortWithinPartitions("doc_id", "text")
     tokenize = partial(_plain_blocks, tokenizer_json, end_id, n_ids, block_tokens)
     plain = stored(in_order.mapInArrow(tokenize, _PLAIN_BLOCK), "token-blocks")
 
@@ -172,7 +173,7 @@ def write_token_files(
     encode = partial(_coded_blocks, frequencies, shard_starts)
     blocks = plain.drop("symbols", "counts").mapInArrow(encode, _CODED_BLOCK)
     writer = blocks.sortWithinPartitions("shard", "start").write.partitionBy("shard")
-    writer.option("parquet.block.size", 16 << 20).parquet(join_path(path, "blocks"), compression="none")
+    writer.options(**ROW_GROUPS).parquet(join_path(path, "blocks"), compression="none")
     manifest = {"format": FORMAT, "end_id": end_id, "n_tokens": int(shard_starts[-1])}
     Folder(spark, path).add_marker(_MANIFEST, manifest)
     return TokenFiles(spark, path)

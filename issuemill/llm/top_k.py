@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.llm.batches import list_parts
-from issuemill.llm.frames import stored
+from issuemill.llm.frames import blocks_needed, stored
 from issuemill.operators.groups import first_per_group
 
 _BIN_BITS = 8
@@ -28,6 +28,8 @@ _BINS = 1 << _BIN_BITS
 _MAX_SQUARED_LENGTH = 2.0**60
 _OWN_SCORE = -(1 << 62)
 _SCORES_AT_ONCE = 1 << 21
+# Blocks of wide vectors get fewer rows, so that they hold about this many components at most.
+_BLOCK_COMPONENTS = 1 << 20
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -40,15 +42,19 @@ def quantize(vector: Column, scale: int) -> Column:
     return F.transform(vector, scaled)
 
 
-def _usable(vectors: DataFrame, label: str) -> tuple[DataFrame, int, float]:
-    """The rows that take part, each with a unique `slot`; their number and greatest length."""
+def _usable(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int, float]:
+    """The rows that take part, each with a unique `slot`; their blocks and greatest length."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), squared.alias("squared")
     ).where(F.col("vec_id").isNotNull() & (F.col("squared") < _MAX_SQUARED_LENGTH))
-    rows = stored(rows.withColumn("slot", F.monotonically_increasing_id()), label)
-    n_rows, most = rows.agg(F.count("*"), F.max("squared")).first()
-    return rows.drop("squared"), n_rows, math.sqrt(most or 0)
+    rows = stored(rows.withColumn("slot", F.monotonically_increasing_id()), "vectors")
+    n_blocks = F.greatest(
+        blocks_needed(F.count("*"), block_rows),
+        blocks_needed(F.sum(F.size("vector")), _BLOCK_COMPONENTS),
+    )
+    n_blocks, most = rows.agg(n_blocks, F.max("squared")).first()
+    return rows.drop("squared"), n_blocks, math.sqrt(most or 0)
 
 
 def _blocks(rows: DataFrame, n_blocks: int, name: str) -> DataFrame:
@@ -77,7 +83,8 @@ def _scored(
             # Doubles are much quicker to multiply, and exact while every partial sum is small.
             kind = np.float64 if largest < 1 << 53 else np.int64
             left, right = left[:, :width].astype(kind), right[:, :width].T.astype(kind)
-            ids, step = candidates.field("vec_id").to_numpy(), 1 + _SCORES_AT_ONCE // len(candidates)
+            ids = candidates.field("vec_id").to_numpy()
+            step = 1 + _SCORES_AT_ONCE // len(ids)
             for first in range(0, len(queries), step):
                 some = queries[first : first + step]
                 query = {n: some.field(n).to_numpy() for n in ("slot", "vec_id", "low", "wanted")}
@@ -151,13 +158,12 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    queries, n_queries, query_length = _usable(queries.select("vec_id", "vector").distinct(), "queries")
-    candidates, n_candidates, candidate_length = _usable(candidates, "candidates")
-    n_query_blocks = 1 + n_queries // query_block_rows
-    n_candidate_blocks = 1 + n_candidates // candidate_block_rows
+    n_partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    queries = queries.select("vec_id", "vector").distinct()
+    queries, n_query_blocks, query_length = _usable(queries, query_block_rows)
+    candidates, n_candidate_blocks, candidate_length = _usable(candidates, candidate_block_rows)
     # A tile is little data and much work, so the number of tasks must not follow the bytes.
-    n_tasks = min(n_query_blocks * n_candidate_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_query_blocks * n_candidate_blocks, n_partitions)
     tile = ["query_block", "candidate_block"]
 
     def for_every(blocks: DataFrame, other_block: str, n_others: int) -> DataFrame:
@@ -171,9 +177,11 @@ def top_k(
         return asking.join(for_every(packed, tile[0], n_query_blocks), tile)
 
     bound = math.ceil(query_length * candidate_length * (1 + 1e-9))
-    windows = queries.withColumns({"low": F.lit(-bound).cast("long"), "wanted": F.lit(k).cast("long")})
+    low, wanted = F.lit(-bound).cast("long"), F.lit(k).cast("long")
+    windows = queries.withColumns({"low": low, "wanted": wanted})
     for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
-        counts = tiles(windows).mapInArrow(partial(_histograms, shift), "slot long, bin long, n long")
+        count_bins = partial(_histograms, shift)
+        counts = tiles(windows).mapInArrow(count_bins, "slot long, bin long, n long")
         windows = stored(_narrow_windows(windows, counts, shift), "score-windows")
 
     finalists = tiles(windows).mapInArrow(_finalists, "query_id long, vec_id long, score long")

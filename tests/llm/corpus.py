@@ -6,9 +6,12 @@ import random
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import plan_of, rows_of
 
@@ -35,7 +38,9 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], more: str = "") -> DataFrame:
     """Rows of id, text and `more`, beside columns named like the operators' working columns."""
-    frame = spark.createDataFrame(list(rows), f"doc_id long, text string{more}").coalesce(3)
+    schema = to_arrow_schema(StructType.fromDDL(f"doc_id long, text string{more}"))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    frame = spark.createDataFrame(table).coalesce(3)
     return frame.withColumns({name: F.lit("clash") for name in CLASHING_NAMES})
 
 

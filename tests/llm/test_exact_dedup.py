@@ -52,7 +52,8 @@ def test_split_buckets_and_chained_collisions_agree_with_brute_force(
 def test_null_ids_and_repeated_rows_leave_one_row(spark, tmp_path):
     docs = documents(spark, [(None, "a"), (-4, "A"), (None, "b"), (7, "c"), (7, "c"), (7, "d")])
     index = TextIndex(docs, str(tmp_path))
-    assert rows_of(index.kept_rows(), "doc_id", "text") == [(None, "b"), (-4, "A"), (7, "c"), (7, "d")]
+    kept = rows_of(index.kept_rows(), "doc_id", "text")
+    assert kept == [(None, "b"), (-4, "A"), (7, "c"), (7, "d")]
     assert rows_of(index.groups().where("not kept"), "doc_id", "keep_id") == [(None, -4), (7, 7)]
 
 

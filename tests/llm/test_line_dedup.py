@@ -1,12 +1,13 @@
 import random
 from functools import cache
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from issuemill.llm import queries
 from issuemill.llm.edit_distance import edit_distance
-from issuemill.llm.line_dedup import dedup_lines
+from issuemill.llm.line_dedup import dedup_lines, similar_lines
 from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, documents, prose, runs_python, sample_texts
 from tests.support import rows_of, settings
 
@@ -51,7 +52,7 @@ def brute_force(rows, max_edits, min_chars):
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5])
 def test_the_banded_distance_is_the_edit_distance(spark, max_edits):
     chance = random.Random(max_edits)
-    texts = ["".join(chance.choices("aab é😀", k=chance.choice([0, 1, 3, 9, 90]))) for _ in range(1500)]
+    texts = ["".join(chance.choices("aab é😀", k=length)) for length in [0, 1, 3, 9, 90] * 300]
     pairs = [(text, edited(chance, text, chance.randrange(8))) for text in texts] + [(None, "a")]
     banded = edit_distance(F.col("a"), F.col("b"), max_edits)
     plain = F.when(F.levenshtein("a", "b") <= max_edits, F.levenshtein("a", "b"))
@@ -73,6 +74,16 @@ def test_edited_and_templated_lines_agree_with_brute_force(spark, max_edits, min
     assert cleaned == list(brute_force(rows, max_edits, min_chars))
 
 
+def test_dividing_every_key_loses_no_pair(spark):
+    chance = random.Random(7)
+    originals = ["aba", "abab", "aaaaaaaaaaaa", prose(chance, 6)]
+    texts = sorted({edited(chance, text, chance.randrange(5)) for text in originals * 60})
+    rows = [(n, text, len(text)) for n, text in enumerate(texts) if len(text) > 2]
+    lines = spark.createDataFrame(rows, "line_id long, line string, length int").cache()
+    expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if is_within(a[1], b[1], 2)]
+    assert rows_of(similar_lines(lines, 2, crowded_above=0), "line_id", "other_id") == expected
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     rows = [(None, "a shared line\nof its own"), (5, "a shared line!"), (5, "a shared line!")]
     cleaned = dedup_lines(documents(spark, rows))

@@ -41,13 +41,13 @@ def test_the_flight_keeps_both_totals_and_every_chance(n_sizes):
 
 
 def test_targets_by_hand(spark):
-    sizes = {"B": 10, "a": 90, "é": 300, None: 600}
-    rows = [(100 * n + k, size // 10, name) for n, (name, size) in enumerate(sizes.items()) for k in range(10)]
+    rows = [(n, *one) for n, one in enumerate([(1, "B"), (9, "a"), (30, "é"), (60, None)] * 10)]
     totals = per_source(mix_of(sourced(spark, rows)).decisions())
     # B stops at 30, and the other 970 words go 2 : 1 : 5.
     targets = {name: row.target for name, row in totals.items()}
     assert targets == {"B": 30, "a": 242.5, "é": 121.25, None: 606.25}
-    assert {name: row.taken for name, row in totals.items()} == {"B": 30, "a": 243, "é": 120, None: 600}
+    taken = {name: row.taken for name, row in totals.items()}
+    assert taken == {"B": 30, "a": 243, "é": 120, None: 600}
 
 
 def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(spark):
@@ -59,14 +59,16 @@ def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(spark):
         assert abs(source.taken - source.target) <= 0.002 * source.target
         assert source.copies == pytest.approx(source.target / source.source_size, abs=0.03)
     with settings(spark, AS_IF_LARGE):
-        assert rows_of(mix_of(docs.repartition(5), block_units=48).decisions()) == rows_of(decisions)
+        again = mix_of(docs.repartition(5), block_units=48).decisions()
+        assert rows_of(again) == rows_of(decisions)
 
 
 def test_odd_rows_count_and_the_mix_follows_the_decisions(spark):
     rows = [(None, 5, "a"), (1, 5, "a"), (1, 5, "a"), (2, 0, "b"), (3, 100_000, None), (4, 0, None)]
     docs = sourced(spark, rows)
     mix = mix_of(docs)
-    assert {name: row.taken for name, row in per_source(mix.decisions()).items()} == {"a": 45, "b": 0, None: 100_000}
+    taken = {name: row.taken for name, row in per_source(mix.decisions()).items()}
+    assert taken == {"a": 45, "b": 0, None: 100_000}
     assert mix.rows().columns == docs.columns
     assert Counter(row.doc_id for row in mix.rows().collect()) == {None: 3, 1: 6, 3: 1, 4: 1}
 
@@ -87,5 +89,5 @@ def test_the_query_comes_near_every_target(spark, sample_dir):
     sources = per_source(decisions).values()
     assert decisions.count() == queries.read_table(spark, sample_dir, "documents").count()
     assert decisions.where("taken > 3 * size").isEmpty()
-    assert sum(row.target for row in sources) == pytest.approx(sum(row.source_size for row in sources))
+    assert sum(row.target - row.source_size for row in sources) == pytest.approx(0, abs=1e-6)
     assert max(abs(row.taken / row.target - 1) for row in sources) < 0.01

@@ -16,11 +16,12 @@ TOXIC = set(range(0, 200, 5))
 def planted(spark, tmp_path_factory):
     chance, folder = random.Random(11), tmp_path_factory.mktemp("planted")
     texts = [prose(chance, 50) + " stupid idiot" * (n in TOXIC) for n in range(200)]
-    texts += [f"{prose(chance, 50)} 5tup1d i d i o t", texts[1].title(), texts[2].replace(" ", "\n")]
+    disguised = f"{prose(chance, 50)} 5tup1d i d i o t"
+    texts += [disguised, texts[1].title(), texts[2].replace(" ", "\n")]
     rows = [(n, text, "abc"[n % 3]) for n, text in enumerate(texts)]
     documents(spark, rows, ", source string").write.parquet(f"{folder}/documents.parquet")
-    labels = spark.createDataFrame([(n, int(n in TOXIC)) for n in range(200)], "doc_id long, toxic int")
-    labels.write.parquet(f"{folder}/labels.parquet")
+    labels = [(n, int(n in TOXIC)) for n in range(200)]
+    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -31,7 +31,8 @@ def least_reachable(nodes, links):
 def brute_force(rows):
     bits = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     links = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 3]
-    return sorted((n, f"{bits[n]:016x}", least) for n, least in least_reachable(bits, links).items())
+    least = least_reachable(bits, links)
+    return sorted((doc_id, f"{bits[doc_id]:016x}", least[doc_id]) for doc_id in bits)
 
 
 def wandering_fingerprints(n):
