@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, under their own id, until the sources have their shares."""
+    """Leave documents out or repeat them, under their own id, until each source has its share."""
     return SourceMix(docs, repeating_weights(docs, SOURCE_WEIGHTS), max_epochs=3).rows()
 
 
