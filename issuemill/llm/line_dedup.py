@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from issuemill.functions.columns import or_blank
 from issuemill.llm.edit_distance import edit_distance
 from issuemill.llm.frames import sliced_join, stored
-from issuemill.operators.groups import Groups
+from issuemill.operators.groups import Groups, group_min, group_sum
 
 _LAST_ID = 2**63 - 1
 _DOCUMENT = ["place", "text_hash"]
+# The ids of the lines that have candidates are hashed to at most this many numbers to broadcast.
+_SIEVE_SLOTS = 1 << 20
 
 
 def _is_blank(line: Column) -> Column:
@@ -41,13 +43,14 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
     for shorter in range(max_edits + 1):
         for segment in range(max_edits + 1):
             n_after = max_edits - segment
-            for shift in range(max(-segment, shorter - n_after), min(segment, shorter + n_after) + 1):
+            least, most = max(-segment, shorter - n_after), min(segment, shorter + n_after)
+            for shift in range(least, most + 1):
                 yield shorter, segment, shift
 
 
 def _segment_key(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
-    length = F.col("length") - shorter
-    start, end = (F.floor(length.cast("long") * n / (max_edits + 1)) for n in (segment, segment + 1))
+    length = F.col("length").cast("long") - shorter
+    start, end = (F.floor(length * n / (max_edits + 1)) for n in (segment, segment + 1))
     text = F.substring("line", (start + shift + 1).cast("int"), (end - start).cast("int"))
     return F.xxhash64(length, F.lit(segment), text)
 
@@ -65,11 +68,10 @@ def _class_hashes(line: Column, max_edits: int) -> Column:
     return F.transform(F.array(F.transform(F.split(line, ""), F.ascii)), hashes)[0]
 
 
-def similar_lines(lines: DataFrame, max_edits: int, crowded_above: int = 16) -> DataFrame:
-    """All pairs of stored distinct lines within `max_edits`: `line_id`, `other_id` and `n_edits`.
+def _segment_hits(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The index entries and probes that meet another line under their `key`, with its `n_indexed`.
 
-    `lines` has a unique `line_id`, the `line` and its `length`. Keys with more index entries than
-    `crowded_above` are divided by character classes; the pairs are the same for any value.
+    A line's own segments serve as both, so they are shuffled only once.
     """
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
     ways = own + [probe for probe in _probes(max_edits) if probe not in own]
@@ -77,19 +79,33 @@ def similar_lines(lines: DataFrame, max_edits: int, crowded_above: int = 16) ->
     postings = lines.select("line_id", keys.alias("way", "key")).select(
         "key", "line_id", (F.col("way") < len(own)).alias("is_indexed")
     )
-    shared_keys = (
-        postings.groupBy("key")
-        .agg(
-            F.count_if("is_indexed").alias("n_indexed"),
-            (F.min("line_id") < F.max("line_id")).alias("is_shared"),
-        )
-        .where("is_shared and n_indexed > 0")
-        .select("key", (F.col("n_indexed") > crowded_above).alias("is_crowded"))
-    )
+    per_key = {
+        "n_indexed": group_sum(F.col("is_indexed").cast("int")),
+        "least_id": group_min(F.col("line_id")),
+        "minus_greatest_id": group_min(-F.col("line_id")),
+    }
     by_key = Groups.of(postings, ["key"], ["line_id"], len(ways) * lines.count())
-    hits = stored(by_key.join(postings, stored(shared_keys, "segment-keys")), "segment-hits")
+    hits = by_key.scan(postings, per_key).where("n_indexed > 0 and least_id < -minus_greatest_id")
+    return hits.select(*postings.columns, "n_indexed")
+
 
-    involved = lines.join(hits.select("line_id").distinct(), "line_id")
+def _lines_with_hits(lines: DataFrame, hits: DataFrame) -> DataFrame:
+    """Most lines have no hit, and a sieve of bounded size keeps their texts out of the shuffle."""
+    slot = F.pmod(F.hash("line_id"), _SIEVE_SLOTS).alias("slot")
+    sieve = F.broadcast(hits.select(slot).distinct())
+    sifted = lines.select("line_id", "line", slot).join(sieve, "slot", "left_semi").drop("slot")
+    return sifted.join(hits.select("line_id").distinct(), "line_id", "left_semi")
+
+
+def similar_lines(lines: DataFrame, max_edits: int, crowded_above: int = 16) -> DataFrame:
+    """All pairs of stored distinct lines within `max_edits`: `line_id`, `other_id` and `n_edits`.
+
+    `lines` has a unique `line_id`, the `line` and its `length`. Keys with more index entries than
+    `crowded_above` are divided further; the pairs are the same for any value.
+    """
+    hits = stored(_segment_hits(lines, max_edits), "segment-hits")
+    hits = hits.withColumn("is_crowded", F.col("n_indexed") > crowded_above)
+    involved = _lines_with_hits(lines, hits)
     classes = _class_hashes(F.col("line"), max_edits).alias("classes")
     involved = stored(involved.select("line_id", "line", classes), "candidate-lines")
 
@@ -151,8 +167,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 10) -> Dat
     lines = stored(lines, "distinct-lines")
 
     links = similar_lines(lines.where(F.col("length") >= max(min_chars, max_edits + 1)), max_edits)
-    ends = F.stack(F.lit(2), "first", "other_first", "other_first", "first").alias("first", "partner")
-    link_ends = _with_both(links, lines, "first").select(ends)
+    ends = F.stack(F.lit(2), "first", "other_first", "other_first", "first")
+    link_ends = _with_both(links, lines, "first").select(ends.alias("first", "partner"))
     linked = link_ends.groupBy("first").agg(
         F.count("*").alias("n_links"), F.bool_or(F.col("partner") < F.col("first")).alias("is_copy")
     )
@@ -175,9 +191,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 10) -> Dat
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
     blanks = F.array_compact(F.transform("lines", lambda line, n: F.when(_is_blank(line), n)))
-    judged = judged.withColumn("kept", F.sort_array(F.concat(blanks, F.array_except("firsts", "copies"))))
+    kept = F.sort_array(F.concat(blanks, F.array_except("firsts", "copies")))
     n_lines, n_kept, n_copies = (F.size(name).cast("long") for name in ("lines", "kept", "copies"))
-    return judged.select(
+    return judged.withColumn("kept", kept).select(
         "doc_id",
         F.array_join(F.transform("kept", lambda n: F.col("lines")[n]), "\n").alias("text"),
         n_lines.alias("n_lines"),
