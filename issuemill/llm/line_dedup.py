@@ -5,9 +5,10 @@ Every distinct line is cut into k + 1 segments and indexed under its length. At
 one segment whole, and move it by only so much, so a line finds all its partners by probing a few
 of its own substrings for each length. Candidates are verified by banded bit-parallel edit distance.
 
-Templates make many different lines share a segment. Such a crowded key is divided by a second
-exact filter: characters fall into 2k + 1 classes, an edit touches at most two, and so close lines
-have the same sequence of characters in at least one class.
+Templates and near copies make many different lines share a segment. Such a crowded key is divided
+by a second exact filter, the prefix filter of Chaudhuri et al. (2006): an edit destroys at most two
+of a line's character pairs, so in any fixed order of pairs close lines share one of their first
+2k + 1. With the pairs of the key's template last, lines meet only if they depart from it alike.
 
 Only DataFrame functions are used.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_blank
-from issuemill.llm.edit_distance import edit_distance
+from issuemill.llm.edit_distance import edit_distance, let
 from issuemill.llm.frames import sliced_join, stored
 from issuemill.operators.groups import Groups, group_min, group_sum
 
@@ -28,6 +29,8 @@ _LAST_ID = 2**63 - 1
 _DOCUMENT = ["place", "text_hash"]
 # The ids of the lines that have candidates are hashed to at most this many numbers to broadcast.
 _SIEVE_SLOTS = 1 << 20
+# So many of a crowded key's lines stand for its template. Any choice gives the same pairs.
+_TEMPLATE_LINES = 4
 
 
 def _is_blank(line: Column) -> Column:
@@ -55,17 +58,49 @@ def _segment_key(max_edits: int, shorter: int, segment: int, shift: int) -> Colu
     return F.xxhash64(length, F.lit(segment), text)
 
 
-def _class_hashes(line: Column, max_edits: int) -> Column:
-    """For each class of characters, the hash of the line's characters in that class."""
-    n_classes = 2 * max_edits + 1
+def _character_pairs(line: Column) -> Column:
+    """The sorted hashes of a line's pairs of neighbours; a repeated pair gets a new hash."""
+
+    def sorted_pairs(characters: Column) -> Column:
+        pairs = F.transform(characters, lambda one, n: F.xxhash64(one, F.get(characters, n + 1)))
+        return F.sort_array(pairs)
+
+    def numbered(pairs: Column) -> Column:
+        def hashes(edges: Column) -> Column:
+            def run(start: Column, n: Column) -> Column:
+                repeats = F.sequence(F.lit(1), edges[n + 1] - start)
+                return F.transform(repeats, lambda repeat: F.xxhash64(pairs[start], repeat))
+
+            return F.flatten(F.transform(F.slice(edges, 1, F.size(edges) - 1), run))
+
+        places = F.sequence(F.lit(0), F.size(pairs))
+        run_edges = F.filter(places, lambda n: ~F.get(pairs, n).eqNullSafe(F.get(pairs, n - 1)))
+        return let(run_edges, hashes)
+
+    return F.sort_array(let(let(F.split(line, ""), sorted_pairs), numbered))
 
-    def hashes(codes: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(n_classes - 1)),
-            lambda kind: F.xxhash64(kind, F.filter(codes, lambda code: code % n_classes == kind)),
-        )
 
-    return F.transform(F.array(F.transform(F.split(line, ""), F.ascii)), hashes)[0]
+def _divided(crowded: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each hit of a crowded key under new keys, one for each of its first character pairs."""
+    hits = crowded.join(lines, "line_id")
+    samples = [F.min_by("line", F.xxhash64("line_id", F.lit(n))) for n in range(_TEMPLATE_LINES)]
+    templates = hits.groupBy("key").agg(F.array(*samples).alias("template"))
+    common = F.array_distinct(F.flatten(F.transform("template", _character_pairs)))
+    templates = stored(templates.withColumn("template", common), "templates")
+
+    def in_order(pairs: Column) -> Column:
+        # Lines so short that edits can destroy all their pairs meet under the closing 0.
+        rare, usual = F.array_except(pairs, "template"), F.array_intersect(pairs, "template")
+        return F.concat(rare, usual, F.array(F.lit(0)))
+
+    firsts = F.slice(let(_character_pairs(F.col("line")), in_order), 1, 2 * max_edits + 1)
+    return (
+        Groups.of(crowded, ["key"], ["line_id"])
+        .join(hits, templates)
+        .withColumn("pair", F.explode(firsts))
+        .withColumn("key", F.xxhash64("key", "pair"))
+        .select(crowded.columns)
+    )
 
 
 def _segment_hits(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -104,23 +139,17 @@ def similar_lines(lines: DataFrame, max_edits: int, crowded_above: int = 16) ->
     `crowded_above` are divided further; the pairs are the same for any value.
     """
     hits = stored(_segment_hits(lines, max_edits), "segment-hits")
-    hits = hits.withColumn("is_crowded", F.col("n_indexed") > crowded_above)
-    involved = _lines_with_hits(lines, hits)
-    classes = _class_hashes(F.col("line"), max_edits).alias("classes")
-    involved = stored(involved.select("line_id", "line", classes), "candidate-lines")
-
-    divisions = F.when(F.col("is_crowded"), F.col("classes")).otherwise(F.array(F.lit(0)))
-    probes = (
-        hits.join(involved.drop("line"), "line_id")
-        .withColumn("division", F.explode(divisions))
-        .select(F.xxhash64("key", "division").alias("key"), "line_id", "is_indexed", "classes")
-    )
-    probes = stored(probes, "segment-probes")
-    index = probes.where("is_indexed").selectExpr("key", "line_id as other_id", "classes as others")
+    involved = stored(_lines_with_hits(lines, hits), "candidate-lines")
+    is_crowded = F.col("n_indexed") > crowded_above
+    divided = _divided(hits.where(is_crowded), involved, max_edits)
+    probes = stored(hits.where(~is_crowded).union(divided), "segment-probes")
+
+    index = probes.where("is_indexed").selectExpr("key", "line_id as other_id")
     one, other = F.col("line_id"), F.col("other_id")
     candidates = (
         sliced_join(probes, index, ["key"], "line_id")
-        .where((one != other) & F.arrays_overlap("classes", "others"))
+        # Two index entries find each other, so one direction is enough for them.
+        .where((one < other) | ((one > other) & ~F.col("is_indexed")))
         .select(F.least(one, other).alias("line_id"), F.greatest(one, other).alias("other_id"))
     )
     pairs = _with_both(stored(candidates.distinct(), "candidate-pairs"), involved, "line")
