@@ -16,6 +16,8 @@ from issuemill.functions.text import words
 from issuemill.learning.examples import (
     IS_TEST,
     IS_TRAIN,
+    UNTIL_CONVERGED,
+    convergence,
     examples,
     facts,
     new_model_folder,
@@ -26,19 +28,25 @@ from issuemill.storage.files import Folder, join_path
 from issuemill.storage.tables import publish
 
 _LABELS = "labels.json"
+_TOLERANCE = 1e-3
 
 
 def _train(training: DataFrame, folder: Folder) -> None:
     """Save the labels seen, commonest first, and a logistic regression if there are several."""
     counts = dict(training.groupBy("actual").count().collect())
     labels = sorted(counts, key=lambda label: (-counts[label], label))
+    n_iterations = 0
     if len(labels) > 1:
         indexed = training.withColumn("label", F.array_position(F.lit(labels), F.col("actual")) - 1)
         # A lasso penalty of this size drops the tokens whose effect is within sampling noise.
         penalty = 1 / math.sqrt(sum(counts.values()))
-        learner = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=12)
-        learner.fit(with_features(indexed)).save(join_path(folder.path, "model"))
-    folder.add_marker(_LABELS, {"labels": labels})
+        learner = LogisticRegression(
+            regParam=penalty, elasticNetParam=1.0, maxIter=UNTIL_CONVERGED, tol=_TOLERANCE
+        )
+        model = learner.fit(with_features(indexed))
+        model.save(join_path(folder.path, "model"))
+        n_iterations = model.summary.totalIterations
+    folder.add_marker(_LABELS, {"labels": labels, "n_iterations": n_iterations})
 
 
 def _score(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -80,6 +88,7 @@ def predict_priorities(
         F.count("*").alias("n_test"),
         F.avg((F.col("predicted") == F.col("actual")).cast("int")).alias("accuracy"),
         F.avg((F.col("baseline") == F.col("actual")).cast("int")).alias("baseline_accuracy"),
+        *convergence(home.read_marker(_LABELS)["n_iterations"]),
     )
     publish(evaluation, folder, "evaluation")
     return scored.select(columns)

@@ -15,6 +15,8 @@ from issuemill.functions.text import words
 from issuemill.learning.examples import (
     IS_TEST,
     IS_TRAIN,
+    UNTIL_CONVERGED,
+    convergence,
     examples,
     facts,
     new_model_folder,
@@ -25,6 +27,7 @@ from issuemill.storage.files import Folder, join_path
 from issuemill.storage.tables import publish
 
 _DAYS_SEEN = "days_seen.json"
+_TOLERANCE = 1e-3
 
 
 def _days_to_resolve() -> Column:
@@ -41,12 +44,17 @@ def _train(training: DataFrame, folder: Folder) -> None:
     n_rows, least, median, most = training.agg(
         F.count("*"), F.min("actual"), F.percentile_approx("actual", 0.5), F.max("actual")
     ).first()
+    seen = {"least": least, "median": median, "most": most, "n_iterations": 0}
     if least != most:
         # A lasso penalty of this size drops the tokens whose effect is within sampling noise.
-        learner = LinearRegression(regParam=2 / math.sqrt(n_rows), elasticNetParam=1.0, maxIter=15)
-        logged = with_features(training.withColumn("label", F.log1p("actual")))
-        learner.fit(logged).save(join_path(folder.path, "model"))
-    folder.add_marker(_DAYS_SEEN, {"least": least, "median": median, "most": most})
+        penalty = 2 / math.sqrt(n_rows)
+        learner = LinearRegression(
+            regParam=penalty, elasticNetParam=1.0, maxIter=UNTIL_CONVERGED, tol=_TOLERANCE
+        )
+        model = learner.fit(with_features(training.withColumn("label", F.log1p("actual"))))
+        model.save(join_path(folder.path, "model"))
+        seen["n_iterations"] = model.summary.totalIterations
+    folder.add_marker(_DAYS_SEEN, seen)
 
 
 def _score(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -80,6 +88,7 @@ def predict_resolution_days(issues: DataFrame, folder: str, cutoff: datetime) ->
         F.count("*").alias("n_test"),
         F.avg(F.abs(F.col("predicted_days") - F.col("actual_days"))).alias("mean_error_days"),
         F.avg(F.abs(F.col("baseline") - F.col("actual_days"))).alias("baseline_error_days"),
+        *convergence(home.read_marker(_DAYS_SEEN)["n_iterations"]),
     )
     publish(evaluation, folder, "evaluation")
     return scored.select(columns)

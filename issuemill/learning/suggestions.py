@@ -32,7 +32,7 @@ def _text_inputs() -> dict[str, Column]:
 
 def _guess_components(training: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     """Each row's likeliest component, and its share of the three best scores as `confidence`."""
-    model = VoteModel.train(training, join_path(folder, "component_model"), min_examples=2)
+    model = VoteModel.train(training, join_path(folder, "component_model"))
     share = F.try_divide(F.max("score"), F.sum("score")).cast("double")
     return (
         model.best(rows, 3)

@@ -3,60 +3,63 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.functions.fields import field
 from issuemill.functions.text import all_words
-from issuemill.storage.scratch import materialize
-from issuemill.storage.tables import union_all
+from issuemill.learning.examples import HASHED_FEATURES, UNTIL_CONVERGED, convergence
+from issuemill.operators.groups import Groups, first_per_group
+from issuemill.schemas import TEXT, record
+from issuemill.storage.scratch import materialize, scratch_folder
+from issuemill.storage.tables import publish
 
 NO_TOPIC = 0
 
-# The most words that a model knows, which bounds its size.
-VOCABULARY_SIZE = 1 << 14
-
 # K-means easily settles with two themes in one cluster, so it gets this many per topic to merge.
 _SPARE_CLUSTERS = 3
+# It stops when no centre moves by more than this cosine distance.
+_TOLERANCE = 1e-3
 
 
-def _word_weights(texts: DataFrame) -> dict[str, float]:
-    """The words that best tell themes apart, each with its weight.
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    """Every `word` of every text with its `value`; a text's values make a vector of length 1.
 
     A word that names a subject is rare overall, and tends to come again once a text has used it.
     Stock phrases are common or come once. So the weight is the squared inverse document frequency
-    times the chance of a repeat (Church, "Empirical Estimates of Adaptation", 2000).
+    times the chance of a repeat (Church, "Empirical Estimates of Adaptation", 2000). A word of very
+    few texts can link few of them, and weighs less.
     """
-    n_texts, n_repeating = F.col("n_texts"), F.col("n_repeating")
-    rarity = F.log((texts.count() + 1) / n_texts)
-    weight = (rarity * rarity * (n_repeating + 0.1) / (n_texts + 5)).alias("weight")
-    vocabulary = (
-        texts.select("issue_key", F.explode("words").alias("word"))
-        .groupBy("issue_key", "word")
-        .count()
-        .groupBy("word")
-        .agg(F.count("*").alias("n_texts"), F.count_if(F.col("count") > 1).alias("n_repeating"))
-        .where(n_texts > 1)
-        .select("word", "n_texts", weight)
-        .orderBy(F.desc(n_texts * F.col("weight")), "word")
-        .limit(VOCABULARY_SIZE)
-    )
-    return {row.word: row.weight for row in vocabulary.collect()}
-
-
-def _vectorizer(weights: dict[str, float]) -> PipelineModel:
-    scale = Vectors.dense(list(weights.values()))
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(weights), "words", "counts"),
-            ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
+    uses = texts.select("issue_key", F.explode("words").alias("word")).groupBy("issue_key", "word")
+    uses = materialize(uses.count(), "word-uses")
+    n_texts, n_repeating = F.count("*"), F.count_if(F.col("count") > 1)
+    rarity = F.log((texts.count() + 1) / n_texts) * n_texts / (n_texts + 2)
+    weight = rarity * rarity * (n_repeating + 0.1) / (n_texts + 5)
+    weights = uses.groupBy("word").agg(weight.alias("weight"))
+
+    value = F.col("count") * F.col("weight")
+    length = F.sqrt(F.sum(value * value).over(Window.partitionBy("issue_key")))
+    weighted = Groups.of(uses, ["word"], ["issue_key"]).join(uses, weights)
+    return weighted.select("issue_key", "word", (value / length).alias("value"))
+
+
+def _hashed_vectors(words: DataFrame) -> DataFrame:
+    """Each text's `features`, a sparse vector into which all its words are hashed."""
+    cells = words.groupBy("issue_key", F.pmod(F.hash("word"), HASHED_FEATURES).alias("index"))
+    entries = F.sort_array(F.collect_list(F.struct("index", "value")))
+    # This is how Parquet holds a sparse vector, so reading it back as one needs no Python.
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(HASHED_FEATURES).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
     )
+    vectors = cells.agg(F.sum("value").alias("value")).groupBy("issue_key")
+    spark, path = words.sparkSession, scratch_folder(words.sparkSession, "vectors")
+    vectors.agg(sparse.alias("features")).write.parquet(path)
+    return spark.read.schema(record(issue_key=TEXT, features=VectorUDT())).parquet(path)
 
 
 def _merge_closest(sums: np.ndarray, n_topics: int) -> list[list[int]]:
@@ -76,55 +79,70 @@ def _merge_closest(sums: np.ndarray, n_topics: int) -> list[list[int]]:
     return members
 
 
-def _telling_words(sums: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
-    """For each topic, the words in which its centre most exceeds the average of the others."""
-    centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    others = (centres.sum(axis=0) - centres) / max(len(centres) - 1, 1)
-    return [
-        ", ".join(vocabulary[i] for i in np.argsort(-lead, kind="stable")[:count] if lead[i] > 0)
-        for lead in centres - others
-    ]
-
-
-def _assign_topics(
-    texts: DataFrame, n_topics: int, n_words: int, seed: int
-) -> tuple[DataFrame, list[str]]:
-    """The texts with their `topic_no`, and the telling words of the topics from 1 on."""
-    weights = _word_weights(texts)
-    if not weights:
-        return texts.withColumn("topic_no", F.lit(NO_TOPIC)), []
-    vectors = _vectorizer(weights).transform(texts).select("issue_key", "project", "features")
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-
-    learner = KMeans(k=_SPARE_CLUSTERS * n_topics, distanceMeasure="cosine", maxIter=8, seed=seed)
-    model = learner.fit(vectors.where(has_words))
+def _assign_topics(vectors: DataFrame, n_topics: int, seed: int) -> tuple[DataFrame, int]:
+    """Each vector's `topic_no`, and the iterations that finding the topics took."""
+    if vectors.isEmpty():
+        return vectors.select("issue_key", F.lit(NO_TOPIC).alias("topic_no")), 0
+    learner = KMeans(
+        k=_SPARE_CLUSTERS * n_topics,
+        distanceMeasure="cosine",
+        maxIter=UNTIL_CONVERGED,
+        tol=_TOLERANCE,
+        seed=seed,
+    )
+    model = learner.fit(vectors)
     centres = np.array(model.clusterCenters())
     sums = centres * np.maximum(model.summary.clusterSizes[: len(centres)], 1)[:, None]
     members = _merge_closest(sums, n_topics)
 
     topic_of = {cluster: number for number, group in enumerate(members, 1) for cluster in group}
     topic_no = F.get(F.lit([topic_of[cluster] for cluster in sorted(topic_of)]), "prediction")
-    placed = model.transform(vectors.where(has_words)).withColumn("topic_no", topic_no)
-    wordless = vectors.where(~has_words).withColumn("topic_no", F.lit(NO_TOPIC))
-    topic_sums = np.array([sums[group].sum(axis=0) for group in members])
-    return union_all([placed, wordless]), _telling_words(topic_sums, list(weights), n_words)
+    placed = model.transform(vectors).select("issue_key", topic_no.alias("topic_no"))
+    return placed, model.summary.numIter
+
+
+def _telling_words(words: DataFrame, topics: DataFrame, count: int) -> DataFrame:
+    """Each topic's `topic_words`: those in which its centre most exceeds the others' average."""
+    placed = words.join(topics, "issue_key").groupBy("topic_no", "word")
+    sums = materialize(placed.agg(F.sum("value").alias("value")), "topic-words")
+    lengths = sums.groupBy("topic_no").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    centre = F.col("value") / F.col("length")
+    others = (F.sum(centre).over(Window.partitionBy("word")) - centre) / max(lengths.count() - 1, 1)
+    # One row per topic is broadcast, and a word has at most one row per topic.
+    leads = sums.join(F.broadcast(lengths), "topic_no").withColumn("lead", centre - others)
+    best = first_per_group(
+        leads.where("lead > 0"), ["topic_no"], [F.desc("lead"), "word"], count, "place"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic_no").agg(F.array_join(in_order, ", ").alias("topic_words"))
 
 
 def issue_topics(
-    issues: DataFrame, n_topics: int = 24, n_words: int = 8, seed: int = 0
+    issues: DataFrame,
+    n_topics: int = 24,
+    n_words: int = 8,
+    seed: int = 0,
+    folder: str | None = None,
 ) -> DataFrame:
     """Each issue with its `topic_no` from 1, and that topic's size and telling words.
 
-    Topics come from spherical k-means on the weighted words of summary and description. Issues
-    without any word that the model knows get topic 0. There must be one row per key.
+    Topics come from spherical k-means on all the weighted words of summary and description. Only
+    issues without any word get topic 0. There must be one row per key. With a `folder`, the table
+    `evaluation` there says how the fit ended.
     """
-    words = all_words(F.concat_ws("\n", field("summary"), field("description"))).alias("words")
-    texts = materialize(issues.select("issue_key", "project", words), "texts")
-    assigned, labels = _assign_topics(texts, n_topics, n_words, seed)
-    topics = materialize(assigned.select("issue_key", "project", "topic_no"), "topics")
+    said = all_words(F.concat_ws("\n", field("summary"), field("description"))).alias("words")
+    texts = materialize(issues.select("issue_key", "project", said), "texts")
+    words = materialize(_weighted_words(texts), "weighted-words")
+    placed, n_iterations = _assign_topics(_hashed_vectors(words), n_topics, seed)
+    assigned = texts.drop("words").join(placed, "issue_key", "left").fillna(NO_TOPIC, "topic_no")
+    topics = materialize(assigned, "topics")
+    if folder:
+        found = F.count_distinct(F.nullif("topic_no", F.lit(NO_TOPIC))).alias("n_topics")
+        publish(topics.agg(found, *convergence(n_iterations)), folder, "evaluation")
 
     # One row per topic, so at most `n_topics` + 1 are broadcast.
     sizes = topics.groupBy("topic_no").agg(F.count("*").alias("topic_size"))
-    return topics.join(F.broadcast(sizes), "topic_no").select(
-        *topics.columns, "topic_size", F.get(F.lit(["", *labels]), "topic_no").alias("topic_words")
+    named = sizes.join(_telling_words(words, topics, n_words), "topic_no", "left").fillna("")
+    return topics.join(F.broadcast(named), "topic_no").select(
+        *topics.columns, "topic_size", "topic_words"
     )

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.concurrency import run_together
-from issuemill.operators.groups import first_per_group
+from issuemill.operators.groups import Groups, first_per_group
 from issuemill.storage.scratch import materialize
 from issuemill.storage.tables import publish, read_published
 
-# A token's votes add up to less than 1, so with this least weight it has fewer than 20 of them.
-_LEAST_WEIGHT = 0.05
 _SMOOTHING_ROWS = 2
 
 
@@ -22,44 +20,48 @@ def _fixed(share: Column) -> Column:
     return share.cast("decimal(8,7)")
 
 
+def _stored_counts(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("n")), "votes")
+
+
+def _with_total(counts: DataFrame, keys: list[str]) -> DataFrame:
+    totals = counts.groupBy(keys).agg(F.sum("n").alias("n_all"))
+    return Groups.of(counts, keys, ["label"]).join(counts, totals)
+
+
 @dataclass(frozen=True)
 class VoteModel:
     """Scores a label by its share of a scope's examples plus the votes of an issue's tokens.
 
-    A token votes for a label by how much commoner the label is where the token occurs. Tokens that
-    say nothing have no vote, which keeps the model sparse. Each scope is learned by itself, and the
-    model is two stored tables, so neither scopes nor labels have to fit on one machine.
+    A token votes for a label by how much commoner the label is where the token occurs, smoothed
+    towards no difference. Every count that was seen is kept, however many labels share a token.
+    Each scope is learned by itself, and the model is two stored tables, so neither scopes nor
+    labels have to fit on one machine. Large scopes and common tokens are joined in slices.
     """
 
     priors: DataFrame
     votes: DataFrame
 
     @classmethod
-    def train(cls, training: DataFrame, folder: str, min_examples: int = 1) -> VoteModel:
+    def train(cls, training: DataFrame, folder: str) -> VoteModel:
         """Learn from rows of `scope`, `label` and distinct `tokens`; save and reload the model."""
         n, n_all = F.col("n"), F.col("n_all")
-        per_label = training.groupBy("scope", "label").agg(F.count("*").alias("n"))
-        per_scope = per_label.groupBy("scope").agg(F.sum(n).alias("n_all"))
-        shares = per_label.join(per_scope, "scope").select(
-            "scope", "label", _fixed(n / n_all).alias("prior")
-        )
         pairs = training.select("scope", "label", F.explode("tokens").alias("token"))
-        priors, together = run_together(
+        per_label, together = run_together(
             training.sparkSession,
-            lambda: publish(shares, folder, "priors"),
-            lambda: materialize(pairs.groupBy(pairs.columns).agg(F.count("*").alias("n")), "votes"),
+            lambda: _stored_counts(training.select("scope", "label")),
+            lambda: _stored_counts(pairs),
         )
+        shares = _with_total(per_label, ["scope"]).withColumn("prior", _fixed(n / n_all))
+        priors = publish(shares.select("scope", "label", "prior"), folder, "priors")
 
-        per_token = together.groupBy("scope", "token").agg(F.sum(n).alias("n_all"))
         weight = (n - n_all * F.col("prior").cast("double")) / (n_all + _SMOOTHING_ROWS)
         votes = (
-            together.where(n >= min_examples)
-            .join(per_token, ["scope", "token"])
-            .join(priors, ["scope", "label"])
-            .where(weight >= _LEAST_WEIGHT)
-            .select("scope", "token", "label", "prior", _fixed(weight).alias("weight"))
+            Groups.of(together, ["scope", "label"], ["token"])
+            .join(_with_total(together, ["scope", "token"]), priors)
+            .withColumn("weight", _fixed(F.greatest(weight, F.lit(0))))
         )
-        publish(votes, folder, "votes")
+        publish(votes.select("scope", "token", "label", "n", "prior", "weight"), folder, "votes")
         return cls.load(training.sparkSession, folder)
 
     @classmethod
@@ -74,10 +76,11 @@ class VoteModel:
         commonest can be among the best, and the result is as if every label had been scored.
         """
         commonest = first_per_group(self.priors, ["scope"], [F.desc("prior"), "label"], count, "_")
-        unvoted = rows.select("issue_key", "scope").join(commonest.drop("_"), "scope")
-        voted = rows.select("issue_key", "scope", F.explode("tokens").alias("token")).join(
-            self.votes, ["scope", "token"]
-        )
+        scoped = rows.select("issue_key", "scope")
+        unvoted = Groups.of(scoped, ["scope"], ["issue_key"]).join(scoped, commonest.drop("_"))
+        tokens = rows.select("issue_key", "scope", F.explode("tokens").alias("token"))
+        by_token = Groups.of(tokens, ["scope", "token"], ["issue_key"])
+        voted = by_token.join(tokens, self.votes.where("weight > 0").drop("n"))
         scores = (
             voted.drop("token")
             .unionByName(unvoted.withColumn("weight", _fixed(F.lit(0))))

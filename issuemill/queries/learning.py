@@ -42,4 +42,5 @@ def predict_resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_issue_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open issues grouped into themes with telling words, instead of by component."""
     tracker = Tracker(spark, data_dir)
-    return topics.issue_topics(tracker.open_statuses.keep(current_issues(tracker.issues)))
+    open_issues = tracker.open_statuses.keep(current_issues(tracker.issues))
+    return topics.issue_topics(open_issues, folder=scratch_folder(spark, "topics"))

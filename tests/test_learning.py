@@ -3,12 +3,14 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from issuemill.functions.fields import PRIORITIES
 from issuemill.learning.priority import predict_priorities
 from issuemill.learning.resolution import predict_resolution_days
 from issuemill.learning.suggestions import suggest_assignees, suggest_components
 from issuemill.learning.topics import NO_TOPIC, issue_topics
+from issuemill.learning.votes import VoteModel
 from issuemill.queries.learning import TRAINING_CUTOFF, cluster_issue_topics
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.tables import read_published
@@ -70,6 +72,7 @@ def test_resolution_days_beat_the_median_by_a_tenth(learn):
     rows, train, test, evaluation = learn(predict_resolution_days)
     error = (test.predicted_days - test.actual_days).abs().mean()
     assert evaluation.mean_error_days == pytest.approx(error)
+    assert evaluation.converged and evaluation.n_iterations > 0
     assert error <= 0.9 * (train.actual_days.median() - test.actual_days).abs().mean()
     assert rows.predicted_days.between(0, train.actual_days.max()).all()
 
@@ -129,3 +132,24 @@ def test_every_open_issue_gets_one_topic(spark, request, tables):
 def test_issues_that_all_say_the_same_form_one_topic(spark):
     issues = frame(spark, "issues", [issue(n, f"A-{n}", summary="slow page") for n in range(5)])
     assert set(rows_of(issue_topics(issues), "topic_no", "topic_words")) == {(1, "page, slow")}
+
+
+def test_every_text_with_a_word_gets_a_topic_however_many_words_there_are(spark, tmp_path):
+    word = F.translate(F.format_string("word%s", F.col("id") % 20_000), "0123456789", "bcdfghjklm")
+    fields = F.struct(word.alias("summary"), F.lit("").alias("description")).alias("fields")
+    key = F.col("id").cast("string").alias("issue_key")
+    issues = spark.range(39_000).select(key, F.lit("A").alias("project"), fields)
+    topics = issue_topics(issues, n_topics=2, folder=str(tmp_path))
+    assert topics.where(F.col("topic_no") != NO_TOPIC).count() == 39_000
+    assert read_published(spark, str(tmp_path), "evaluation").first().converged
+
+
+def test_a_token_that_many_labels_share_still_votes_for_them(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr(
+        "string(id) as issue_key",
+        "'A' as scope",
+        "format_string('team %s, person %s', id % 4, id div 4 % 30) as label",
+        "array(format_string('component %s', id % 4)) as tokens",
+    )
+    best = VoteModel.train(rows, str(tmp_path)).best(rows.where("issue_key = '3'"), 3)
+    assert [label[:6] for (label,) in rows_of(best, "label")] == ["team 3"] * 3
