@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,4 +67,5 @@ def equal_to(
 def matching_each(flat: DataFrame, conditions: Sequence[Column]) -> DataFrame:
     """Apply several filters in one pass: a row per match, with `filter_no` counting from 1."""
     matches = [F.when(holds, number).otherwise(0) for number, holds in enumerate(conditions, 1)]
-    return flat.withColumn("filter_no", F.explode(F.array_remove(F.array(*matches), 0)))
+    matching = flat.where(reduce(or_, conditions, F.lit(False)))
+    return matching.withColumn("filter_no", F.explode(F.array_remove(F.array(*matches), 0)))

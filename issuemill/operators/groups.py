@@ -28,10 +28,17 @@ DEFAULT_SLICE_ROWS = 25_000
 # Slices grow once there would be more cuts than this, which bounds the sample and the plan.
 MAX_CUTS = 16_384
 _SAMPLES_PER_SLICE = 16
+# Up to this many cut groups, running through their hashes is quicker than searching by halves.
+_FEW_GROUPS = 64
+
+# Hand-kept tables of up to this size, as JSON, are broadcast.
+BROADCAST_BYTES_SETTING = "spark.issuemill.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 << 20
 
 _GROUP = "_group"
 _SLICE = "_slice"
 _CARRIED = "_carried"
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -145,12 +152,24 @@ def _position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
+def _count_below(ordered: Column, longest: int, value: Column) -> Column:
+    """Binary search for how many entries of a sorted array are less than the value."""
+    strides = [1 << bit for bit in reversed(range(longest.bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_less = F.get(ordered, passed + stride - 1) < value
+        return F.when(is_less, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class _Cuts:
-    """Two constant arrays: the hashes of the large groups, and where each of them is cut."""
+    """Two constant arrays: the sorted hashes of the large groups, and where each of them is cut."""
 
     hashes: Column
     positions: Column
+    n_groups: int
     most_per_group: int
 
     @classmethod
@@ -168,23 +187,25 @@ class _Cuts:
         )
         if not groups:
             return None
-        hashes, counts, positions = zip(*groups)
+        hashes, counts, positions = zip(*sorted(groups))
         position_lists = ArrayType(ArrayType(rows.schema["position"].dataType))
         return cls(
             F.from_json(F.lit(json.dumps(hashes)), "array<long>"),
             F.from_json(F.lit(f"[{','.join(positions)}]"), position_lists),
+            len(hashes),
             max(counts),
         )
 
-    def count_before(self, group: Column, position: Column) -> Column:
-        """Binary search for how many cuts of the group, given by its index, precede a position."""
-        strides = [1 << bit for bit in reversed(range(self.most_per_group.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            cut = F.get(F.get(self.positions, group), passed + stride - 1)
-            return F.when(cut < position, passed + stride).otherwise(passed)
+    def index_of(self, group_hash: Column) -> Column:
+        """The index of a group among those that are cut, or -1."""
+        if self.n_groups <= _FEW_GROUPS:
+            return F.array_position(self.hashes, group_hash).cast("int") - 1
+        index = _count_below(self.hashes, self.n_groups, group_hash)
+        return F.when(F.get(self.hashes, index) == group_hash, index).otherwise(-1)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def count_before(self, group: Column, position: Column) -> Column:
+        """How many cuts of the group, given by its index, precede a position."""
+        return _count_below(F.get(self.positions, group), self.most_per_group, position)
 
 
 @dataclass(frozen=True)
@@ -247,8 +268,7 @@ class Groups:
         return [*self.keys, _SLICE] if self.cuts else list(self.keys)
 
     def _group_index(self) -> Column:
-        """The index of the row's group among those that are cut, or -1."""
-        return F.array_position(self.cuts.hashes, _group_hash(self.keys)).cast("int") - 1
+        return self.cuts.index_of(_group_hash(self.keys))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if not self.cuts:
@@ -286,6 +306,23 @@ def as_lookup(per_project: DataFrame) -> DataFrame:
     return per_project.withColumn("project", F.concat("project", F.lit("")))
 
 
+def join_hand_kept(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str]
+) -> DataFrame:
+    """Inner-join rows to a table of rules or mappings, on keys with only a few values, or on none.
+
+    The table is measured, and broadcast if it is small. Otherwise the rows are dealt evenly over
+    the shuffle partitions by their `row_id`, and the table is repeated for each of those.
+    """
+    settings = rows.sparkSession.conf
+    n_bytes = table.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    is_small = n_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    n_salts = 1 if is_small else int(settings.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*row_id), n_salts))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(F.broadcast(repeated) if is_small else repeated, [*keys, _SALT]).drop(_SALT)
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:

@@ -23,6 +23,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

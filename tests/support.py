@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.schemas import TABLES
@@ -64,6 +65,19 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run the frame, which must need no shuffle, and count the rows that its file scans give."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_stored(folder: Path) -> int:
+    """The rows in all Parquet files below the folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
