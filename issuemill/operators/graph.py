@@ -6,12 +6,18 @@ pass in shared working space.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.columns import or_zero
+from issuemill.functions.columns import or_false, or_zero
 from issuemill.operators.groups import Groups, group_min
-from issuemill.storage.scratch import materialize
+from issuemill.storage.scratch import materialize, scratch_folder
+from issuemill.storage.tables import Table, union_all
+
+# (value of a stretch, value of the stretch after it or null, steps in the first) -> value of both
+Carry = Callable[[Column, Column, Column], Column]
 
 
 def _contract_stars(edges: DataFrame, n_edges: int) -> DataFrame:
@@ -59,20 +65,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = materialize(_contract_stars(stars, n_edges), "components")
 
 
-def chain_ends(pointers: DataFrame) -> DataFrame:
+def chain_ends(pointers: DataFrame, carried: Mapping[str, Carry] | None = None) -> DataFrame:
     """Follow edges of which each node has at most one. Add the `end` and the `n_steps` to it.
 
     Both are null for a node that is on a loop or leads into one. Every pass doubles the distance
     covered. Finite chains come in every length up to the longest, so once a pass finishes none,
-    only loops are left.
+    only loops are left. The columns in `carried` are combined over the edges on the way.
     """
+    carried = carried or {}
     start = {"end": F.col("target"), "n_steps": F.lit(1).cast("long"), "is_done": F.lit(False)}
-    chains = materialize(pointers.select("source", "target").withColumns(start), "chains")
+    chains = materialize(pointers.select("source", "target", *carried).withColumns(start), "chains")
     n_before, n_open = None, chains.count()
     while n_open not in (0, n_before):
         unfinished = chains.where(~F.col("is_done"))
         ahead = chains.select(
-            F.col("source").alias("end"), F.struct("end", "n_steps", "is_done").alias("ahead")
+            F.col("source").alias("end"),
+            F.struct("end", "n_steps", "is_done", *carried).alias("ahead"),
         )
         joined = Groups.of(unfinished, ["end"], ["source"], n_open).join(unfinished, ahead, "left")
         extended = joined.select(
@@ -81,11 +89,32 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             F.coalesce("ahead.end", "end").alias("end"),
             (F.col("n_steps") + or_zero("ahead.n_steps")).alias("n_steps"),
             F.coalesce("ahead.is_done", F.lit(True)).alias("is_done"),
+            *[
+                carry(F.col(name), F.col("ahead")[name], F.col("n_steps")).alias(name)
+                for name, carry in carried.items()
+            ],
         )
         chains = materialize(extended.unionByName(chains.where("is_done")), "chains")
         n_before, n_open = n_open, chains.where(~F.col("is_done")).count()
     ended = [F.when(F.col("is_done"), F.col(name)).alias(name) for name in ("end", "n_steps")]
-    return chains.select("source", "target", *ended)
+    return chains.select("source", "target", *ended, *carried)
+
+
+def visited(pointers: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every `node` on the way from some start, along edges of which each node has at most one.
+
+    Every pass doubles both the number of steps taken and the length of the jumps.
+    """
+    jumps, seen = materialize(pointers, "jumps"), materialize(starts.distinct(), "visited")
+    while True:
+        ahead = jumps.join(seen.withColumnRenamed("node", "source"), "source")
+        found = ahead.selectExpr("target as node").distinct().join(seen, "node", "left_anti")
+        if (found := materialize(found, "visited")).isEmpty():
+            return seen
+        seen = seen.union(found)
+        onward = jumps.selectExpr("source as target", "target as beyond")
+        doubled = Groups.of(jumps, ["target"], ["source"]).join(jumps, onward)
+        jumps = materialize(doubled.selectExpr("source", "beyond as target"), "jumps")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -94,24 +123,116 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     When all paths up to some length are known, any longer one starts with a shortest path of
     exactly that length, so only those are extended. While they are no more numerous than the edges,
     as along chains, a pass doubles the length. Where they fan out it takes shorter strides, since
-    long ones would find the same pairs many times over. Both sides of the join are stored tables,
-    which lets Spark split a hub's partition.
+    long ones would find the same pairs many times over. A pass stores only the pairs that are new.
     """
     n_steps, is_loop = F.col("n_steps"), F.col("source") == F.col("target")
     direct = edges.where(~is_loop).select("source", "target").distinct()
-    paths = materialize(direct.withColumn("n_steps", F.lit(1).cast("long")), "paths")
-    known_length = 1
+    found = Table(edges.sparkSession, scratch_folder(edges.sparkSession, "paths"))
+    found.add(direct.withColumn("n_steps", F.lit(1).cast("long")))
+    paths, known_length = found.read(), 1
     n_longest = n_edges = paths.count()
     while n_longest:
         stride = max(known_length * min(n_edges, n_longest) // n_longest, 1)
         longest = paths.where(n_steps == known_length).selectExpr("source", "target as via")
+        onward = paths.where(n_steps <= stride).withColumnRenamed("source", "via")
         extended = (
-            longest.join(paths.where(n_steps <= stride).withColumnRenamed("source", "via"), "via")
+            Groups.of(longest, ["via"], ["source"], n_longest)
+            .join(longest, onward)
             .where(~is_loop)
-            .select("source", "target", (n_steps + known_length).alias("n_steps"))
+            .groupBy("source", "target")
+            .agg((F.min(n_steps) + known_length).alias("n_steps"))
         )
-        shortest = paths.unionByName(extended).groupBy("source", "target")
-        paths = materialize(shortest.agg(F.min(n_steps).alias("n_steps")), "paths")
-        known_length += stride
+        found.add(extended.join(paths, ["source", "target"], "left_anti"))
+        paths, known_length = found.read(), known_length + stride
         n_longest = paths.where(n_steps == known_length).count()
     return paths
+
+
+def _totals(weights: Sequence[str], n_steps: Column | int) -> list[Column]:
+    """Aggregates: the weights of some nodes, and the farthest they reach from `n_steps` away."""
+    farthest = F.max(F.col("max_steps") + n_steps).alias("max_steps")
+    return [*[F.sum(name).alias(name) for name in weights], farthest]
+
+
+def _hanging_trees(edges: DataFrame, nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """The nodes that have one edge in, from their `parent`, and below which lies only a tree.
+
+    Their weights and `max_steps` are those of their whole tree. In each pass every node hands what
+    it has gathered to its ancestor at a distance that doubles. Trees come in every height up to the
+    greatest, so once a pass leaves as many nodes receiving as the last, those are on loops.
+    """
+    entered = edges.groupBy("target").agg(F.min("source").alias("parent"), F.count("*").alias("n"))
+    shared = entered.where("n > 1").select("target")
+    leaking = Groups.of(edges, ["target"], ["source"]).join(edges, shared, "left_semi")
+    trees = (
+        entered.where("n = 1")
+        .selectExpr("target as node", "parent", "parent as ancestor", "true as receives")
+        .join(nodes.select("node", *weights, "max_steps"), "node")
+        .join(leaking.selectExpr("source as node", "true as leaks").distinct(), "node", "left")
+    )
+    trees, stride, n_before = materialize(trees, "trees"), 1, None
+    n_nodes = n_receiving = trees.count()
+    while n_receiving not in (0, n_before):
+        above = trees.selectExpr("node as ancestor", "ancestor as next")
+        climbing = trees.dropna(subset="ancestor")
+        jumped = Groups.of(climbing, ["ancestor"], ["node"], n_nodes).join(climbing, above)
+        handed = jumped.selectExpr(
+            "ancestor as node", *weights, f"max_steps + {stride} as max_steps", "leaks"
+        )
+        parts = [
+            trees.drop("ancestor", "receives"),
+            jumped.selectExpr("node", "next as ancestor"),
+            handed.withColumn("receives", F.lit(True)),
+        ]
+        flags = [F.max(name).alias(name) for name in ("parent", "ancestor", "receives", "leaks")]
+        gathered = union_all(parts).groupBy("node").agg(*flags, *_totals(weights, 0))
+        trees = materialize(gathered, "trees")
+        n_before, n_receiving = n_receiving, trees.where("receives").count()
+        stride *= 2
+    is_tree = ~or_false("receives") & ~or_false("leaks")
+    return trees.where(is_tree).select("node", "parent", *weights, "max_steps")
+
+
+def _without(edges: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
+    """The edges but those whose `end` is one of the nodes."""
+    by_end = Groups.of(edges, [end], ["source", "target"])
+    kept = by_end.join(edges, nodes.selectExpr(f"node as {end}"), "left_anti")
+    return materialize(kept.select("source", "target"), "edges")
+
+
+def reach(edges: DataFrame, nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """For each `node`, the sums of the weights of all that it reaches, itself included.
+
+    `max_steps` is the distance to the farthest of those. Both tables must be stored, and the edges
+    distinct and between different nodes.
+
+    Chains and trees need no pairs. Those that hang from the graph are folded into the node they
+    hang from, and those that feed into it take their figures from the node they lead to. Only the
+    core that remains, where paths part and meet again or form loops, is searched.
+    """
+    figures = ["node", *weights, "max_steps"]
+    nodes = nodes.withColumn("max_steps", F.lit(0).cast("long")).select(figures)
+    hanging = _hanging_trees(edges, nodes, weights)
+    roots = hanging.groupBy(F.col("parent").alias("node")).agg(*_totals(weights, 1))
+    folded = nodes.union(roots).groupBy("node").agg(*_totals(weights, 0))
+    nodes = materialize(folded.join(hanging, "node", "left_anti"), "nodes")
+    edges = _without(edges, "target", hanging)
+
+    backwards = edges.selectExpr("target as source", "source as target")
+    feeding = _hanging_trees(backwards, nodes, []).select("node", "parent")
+    paths = shortest_paths(_without(edges, "source", feeding))
+    reached = Groups.of(paths, ["target"], ["source"]).join(
+        paths, nodes.withColumnRenamed("node", "target")
+    )
+    itself = nodes.join(feeding, "node", "left_anti").withColumn("n_steps", F.lit(0))
+    core = union_all([itself, reached.withColumnRenamed("source", "node")]).groupBy("node")
+    core = materialize(core.agg(*_totals(weights, F.col("n_steps"))), "core")
+
+    carried: dict[str, Carry] = dict.fromkeys(weights, lambda own, ahead, _: own + or_zero(ahead))
+    carried["max_steps"] = lambda own, ahead, n_steps: F.greatest(own, n_steps + ahead)
+    as_edge = {"node": "source", "parent": "target"}
+    chains = chain_ends(feeding.join(nodes, "node").withColumnsRenamed(as_edge), carried)
+    ends = core.select(F.col("node").alias("end"), F.struct(*carried).alias("ahead"))
+    fed = Groups.of(chains, ["end"], ["source"]).join(chains, ends)
+    both = [carry(F.col(n), F.col("ahead")[n], F.col("n_steps")) for n, carry in carried.items()]
+    return core.union(fed.select("source", *both)).union(hanging.select(figures))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.columns import or_false
 from issuemill.functions.fields import field
 from issuemill.functions.text import (
     KEY_FORM,
@@ -22,7 +21,7 @@ from issuemill.functions.text import (
 )
 from issuemill.functions.transforms import last_entry
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.graph import chain_ends, connected_components, shortest_paths
+from issuemill.operators.graph import chain_ends, connected_components, reach
 from issuemill.operators.groups import Groups
 from issuemill.operators.versions import current_values
 from issuemill.storage.scratch import materialize
@@ -96,48 +95,39 @@ def duplicate_roots(issues: DataFrame) -> DataFrame:
 def blocker_reach(issues: DataFrame, open_statuses: OpenStatuses) -> DataFrame:
     """How many issues each blocker holds up, directly or through chains of 'Blocked by' notes.
 
-    Issues that name the same blockers are reached by the same issues in the same number of steps.
-    They are counted into one *cohort* and paths are found between cohorts, so that a blocker of a
-    million issues adds one edge and not a million.
+    Issues that block nothing and name the same blockers are counted into one node, so that a
+    blocker of a million issues adds one edge and not a million.
     """
     named = F.array_distinct(_other_names(names_after(discussion_text(), "Blocked by ")))
-    cohort = F.when(F.size("blockers") > 0, F.unhex(F.sha2(F.array_join("blockers", " "), 256)))
-    nodes = materialize(
-        current_values(
-            open_statuses.mark(issues), is_open=F.col("is_open"), blockers=F.sort_array(named)
-        ).withColumn("cohort", cohort),
-        "blockers",
+    current = current_values(
+        open_statuses.mark(issues), is_open=F.col("is_open"), blockers=F.sort_array(named)
     )
-    blocked = nodes.dropna(subset="cohort")
-    cohorts = blocked.groupBy(F.col("cohort").alias("target")).agg(
-        F.count("*").alias("n_members"), F.count_if("is_open").alias("n_open_members")
+    current = materialize(current, "blockers")
+    direct = current.select(F.explode("blockers").alias("issue_key")).groupBy("issue_key").count()
+    counted = current.join(direct.withColumnRenamed("count", "n_direct"), "issue_key", "left")
+
+    # A name holds no space, so a shared node is never taken for a blocker.
+    shared = F.concat(F.lit("blocked by "), F.sha2(F.array_join("blockers", " "), 256))
+    node = F.when(F.isnull("n_direct"), shared).otherwise(F.col("issue_key")).alias("node")
+    nodes = (
+        counted.where("n_direct is not null or size(blockers) > 0")
+        .groupBy(node, "blockers", "n_direct")
+        .agg(F.count("*").alias("n"), F.count_if("is_open").alias("n_open"), F.min("project"))
     )
-    naming = blocked.select(F.explode("blockers"), "cohort").toDF("issue_key", "target")
-    by_blocker = Groups.of(naming, ["issue_key"], ["target"])
-    direct = materialize(by_blocker.join(naming.distinct(), nodes.drop("blockers")), "blocks")
-
-    paths = shortest_paths(direct.select(F.col("cohort").alias("source"), "target"))
-    indirect = direct.withColumnRenamed("target", "source").join(paths, "source").drop("source")
-    blocker = ["issue_key", "project", "is_open", "cohort"]
-    reached = (
-        direct.withColumn("n_steps", F.lit(0))
-        .unionByName(indirect)
-        .groupBy(*blocker, "target")
-        .agg((F.min("n_steps") + 1).alias("n_steps"))
+    nodes = materialize(nodes.withColumnRenamed("min(project)", "project"), "blocked")
+    blockers = nodes.dropna(subset="n_direct").selectExpr(
+        "node", "project", "n_direct", "n_open as own_open"
     )
-
-    # In a loop a blocker reaches its own cohort, where it must not count itself.
-    is_own = or_false(F.col("cohort") == F.col("target"))
-    n_others = F.col("n_members") - is_own.cast("int")
-    n_open_others = F.col("n_open_members") - (is_own & F.col("is_open")).cast("int")
-    return (
-        reached.join(materialize(cohorts, "cohorts"), "target")
-        .where(n_others > 0)
-        .groupBy("issue_key", "project")
-        .agg(
-            F.sum(F.when(F.col("n_steps") == 1, n_others)).alias("n_direct"),
-            F.sum(n_others).alias("n_reached"),
-            F.sum(n_open_others).alias("n_open_reached"),
-            F.max("n_steps").alias("max_steps"),
-        )
+    naming = nodes.select(F.explode("blockers").alias("source"), F.col("node").alias("target"))
+    edges = Groups.of(naming, ["source"], ["target"]).join(
+        naming, blockers.selectExpr("node as source"), "left_semi"
+    )
+    totals = reach(materialize(edges, "blocks"), nodes, ["n", "n_open"])
+    return blockers.join(totals, "node").selectExpr(
+        "node as issue_key",
+        "project",
+        "n_direct",
+        "n - 1 as n_reached",
+        "n_open - own_open as n_open_reached",
+        "max_steps",
     )

@@ -4,12 +4,13 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from issuemill.operators import graph, links
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import SLICE_ROWS_SETTING
 from tests.builders import frame, issue
-from tests.support import rows_of, settings
+from tests.support import rows_of, rows_stored, settings
 
 
 def tangle(seed):
@@ -19,7 +20,10 @@ def tangle(seed):
     hub = [(120, n) for n in range(121, 170)] + [(118, 120), (119, 120), (130, 131)]
     tree = [(pick(200, n), n) for n in range(201, 260)] + [(pick(230, 260), 200), (199, 200)]
     scattered = [(pick(300, 360), pick(300, 360)) for _ in range(75)]
-    return chain + loop + hub + tree + scattered + [(400, 400), (401, 402), (402, 401)]
+    diamond = [(500, 501), (500, 502), (501, 503), (502, 504), (504, 503), (503, 505)]
+    funnel = [(n, pick(510, n)) for n in range(511, 540)] + [(510, 500), (520, 540), (540, 541)]
+    shapes = chain + loop + hub + tree + scattered + diamond + funnel
+    return shapes + [(400, 400), (401, 402), (402, 401)]
 
 
 def distances(edges, start):
@@ -89,3 +93,30 @@ def test_blockers_reach_what_a_search_from_each_finds(spark, seed):
             expected.append((f"A-{node}", "A", n_direct, len(steps), n_open, max(steps.values())))
     reach = links.blocker_reach(frame(spark, "issues", rows), OpenStatuses())
     assert rows_of(reach) == sorted(expected)
+
+
+def test_a_long_chain_of_blockers_stores_no_pairs(spark, tmp_path):
+    length = 100_000
+    blank = frame(spark, "issues", [issue(0, "A-0", status="Failed")])
+    note = F.format_string("Blocked by A-%s", F.col("seq") - 1)
+    issues = blank.withColumn("seq", F.explode(F.sequence(F.lit(0), F.lit(length)))).withColumns(
+        {
+            "issue_key": F.format_string("A-%s", "seq"),
+            "fields": F.col("fields").withField("description", note),
+        }
+    )
+    with settings(spark, {SLICE_ROWS_SETTING: "50000"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("issuemill.storage.scratch._shared_root", lambda _: str(tmp_path))
+        reach = links.blocker_reach(issues, OpenStatuses()).toArrow().sort_by("max_steps")
+    assert reach["issue_key"].to_pylist() == [f"A-{n}" for n in reversed(range(length))]
+    for name in ("n_reached", "n_open_reached", "max_steps"):
+        assert reach[name].to_pylist() == list(range(1, length + 1))
+    assert rows_stored(tmp_path) < 25 * length
+
+
+def test_the_nodes_on_the_way_from_some_starts_are_visited(spark):
+    pointers = {target: source for source, target in tangle(2)}
+    starts = spark.createDataFrame([(11,), (111,), (999,)], "node long")
+    expected = {node for start in (11, 111, 999) for node in distances(pointers.items(), start)}
+    found = graph.visited(edge_table(spark, list(pointers.items())), starts)
+    assert rows_of(found) == sorted(zip(expected))
