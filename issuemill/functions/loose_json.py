@@ -7,6 +7,11 @@ while a member that holds null is a VARIANT null, so the two can be told apart.
 
 from __future__ import annotations
 
+import json
+import re
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -18,6 +23,55 @@ Step = str | int
 # Enough places to write any double without an exponent.
 _PLAIN_NUMBER = "0." + "#" * 340
 
+# A number that VARIANT cannot hold exactly is kept as text, in an object with only this member.
+_LONG_NUMBER = "issuemill:long-number"
+_DECIMAL_DIGITS = 38
+# A number with a longer exponent is not written out plainly, but kept as it came.
+_EXPONENT_DIGITS = 5
+# Every number that needs this has many digits or a long exponent.
+MAY_HOLD_LONG_NUMBER = r"[0-9](?:[0-9.]{15}|[eE][-+]?[0-9]{3})"
+
+
+def rewritten(text: Column, keep_long_numbers: bool = False) -> Column:
+    """Well-formed JSON in a form that `parse_large` takes under any session's settings; else null.
+
+    A member that comes twice keeps its last value. This runs in Python, so pass null for the texts
+    that Spark's own parser has already read.
+    """
+
+    def number(source: str) -> dict[str, str]:
+        digits, _, exponent = source.lower().partition("e")
+        is_decimal = not exponent and sum(map(str.isdigit, digits)) <= _DECIMAL_DIGITS
+        if is_decimal or not keep_long_numbers:
+            return {f"{_LONG_NUMBER}?": source}
+        if len(exponent.lstrip("+-0")) > _EXPONENT_DIGITS:
+            return {_LONG_NUMBER: source}
+        if Decimal(repr(float(source))) == Decimal(source):
+            return {f"{_LONG_NUMBER}?": source}
+        plain = f"{Decimal(source):f}"
+        return {_LONG_NUMBER: plain.rstrip("0").rstrip(".") if "." in plain else plain}
+
+    def rewrite(source: str) -> str | None:
+        try:
+            value = json.loads(source, parse_int=number, parse_float=number)
+            written = json.dumps(value, allow_nan=False, separators=(",", ":"))
+        except (ValueError, RecursionError):
+            return None
+        return re.sub(rf'\{{"{_LONG_NUMBER}\?":"([^"]*)"\}}', r"\1", written)
+
+    @F.arrow_udf(TEXT)
+    def rewrite_all(sources: pa.Array) -> pa.Array:
+        texts = [rewrite(source) if source else None for source in sources.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    return rewrite_all(text)
+
+
+def parse_large(text: Column) -> Column:
+    """JSON as VARIANT, without the usual limits on the length of its strings and numbers."""
+    limits = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", limits)["v"]
+
 
 def _read(value: Column, path: tuple[Step, ...], kind: str) -> Column:
     steps = "".join(f"[{step}]" if isinstance(step, int) else f'["{step}"]' for step in path)
@@ -69,7 +123,8 @@ def length_at(value: Column, *path: Step) -> Column:
 
 def is_object_at(value: Column, *path: Step) -> Column:
     """Whether there is an object at the path."""
-    return _read(value, path, "struct<>").isNotNull()
+    is_number = text_at(value, *path, _LONG_NUMBER).isNotNull()
+    return _read(value, path, "struct<>").isNotNull() & ~is_number
 
 
 def is_plain(value: Column) -> Column:
@@ -93,7 +148,14 @@ def plain_text(value: Column) -> Column:
     """A string's content, or a number or boolean without exponent or trailing zeros; else null."""
     double = F.call_function("format_number", value.cast("double") + 0.0, F.lit(_PLAIN_NUMBER))
     written = F.when(F.schema_of_variant(value) == "DOUBLE", double).otherwise(F.to_json(value))
-    return F.coalesce(text_at(value), F.when(~F.is_variant_null(value) & is_plain(value), written))
+    other = F.when(~F.is_variant_null(value) & is_plain(value), written)
+    return F.coalesce(text_at(value), text_at(value, _LONG_NUMBER), other)
+
+
+def json_text(value: Column) -> Column:
+    """The value as JSON."""
+    text = F.to_json(value)
+    return F.regexp_replace(text, rf'\{{"{_LONG_NUMBER}":"([^"]*)"\}}', "$1")
 
 
 def walk(start: Column, segments: Column) -> Column:

@@ -15,10 +15,13 @@ from pyspark.sql.types import StructField, StructType
 
 from issuemill.functions.columns import or_false
 from issuemill.functions.loose_json import (
+    MAY_HOLD_LONG_NUMBER,
     decode_at,
     entries_at,
     integer_at,
     length_at,
+    parse_large,
+    rewritten,
     text_at,
 )
 from issuemill.operators.groups import Groups, following, latest_per_group
@@ -30,24 +33,45 @@ SLOT = (*FETCH, "start_at")
 ElementReader = Callable[[Column], Column]
 
 
-def parse_pages(pages: DataFrame, read_element: ElementReader | None = None) -> DataFrame:
+def _with_answer(pages: DataFrame, seal: Column, keep_long_numbers: bool) -> DataFrame:
+    """Add `_answer`, an array of each body with status 200 and, if it is JSON, its seal.
+
+    Spark's parser stops after one value and ignores what follows it. Finding the body's own hash
+    after it shows that it was JSON up to its last character. That parser also refuses repeated
+    members and very long strings, so what it refuses gets a second, slower reading.
+    """
+
+    def sealed(body: Column) -> Column:
+        return F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))
+
+    def once(value: Column) -> Column:
+        """Filters cannot be pushed through a generator, so they do not repeat the work."""
+        return F.explode(F.array(value))
+
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    is_read = integer_at(F.col("_first"), 1).eqNullSafe(seal)
+    if keep_long_numbers:
+        is_read &= ~body.rlike(MAY_HOLD_LONG_NUMBER)
+    second = parse_large(sealed(rewritten(F.when(~is_read, body), keep_long_numbers)))
+    return (
+        pages.withColumn("_first", once(F.try_parse_json(sealed(body))))
+        .withColumn("_answer", once(F.coalesce(second, "_first")))
+        .drop("_first")
+    )
+
+
+def parse_pages(
+    pages: DataFrame, read_element: ElementReader | None = None, keep_long_numbers: bool = False
+) -> DataFrame:
     """Add each page's `fault`, which is null if it is good, and what a good page holds.
 
     Faults are 'no_response', 'http_error', 'not_json' and 'not_a_page'. A good page has a `total`,
     the `served_size` it states, `n_issues` and its `elements`. Those are VARIANT, or whatever
     `read_element` makes of each, which lets a caller drop what it does not need before a shuffle.
+    `keep_long_numbers` looks for numbers that VARIANT would round, and keeps all their digits.
     """
-    # Spark's parser stops after one value and ignores what follows it. Wrapping the body in an
-    # array that ends with the body's own hash shows whether it was JSON up to its last character.
-    seal = F.xxhash64("body")
-    wrapped = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
-    status = F.col("http_status")
-    # Filters cannot be pushed through a generator, so each body is parsed just once.
-    parsed = pages.withColumn(
-        "_answer", F.explode(F.array(F.when(status == 200, F.try_parse_json(wrapped))))
-    )
-
-    answer = F.col("_answer")
+    seal, status, answer = F.xxhash64("body"), F.col("http_status"), F.col("_answer")
+    parsed = _with_answer(pages, seal, keep_long_numbers)
     total, n_issues = integer_at(answer, 0, "total"), length_at(answer, 0, "issues")
     fault = (
         F.when(status.isNull(), "no_response")
@@ -96,7 +120,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
 
 def standing_elements(pages: DataFrame) -> DataFrame:
     """Every element of the standing ones among raw pages, as VARIANT."""
-    return page_elements(standing_pages(parse_pages(pages)))
+    return page_elements(standing_pages(parse_pages(pages, keep_long_numbers=True)))
 
 
 def decode_issue(element: Column, fields: StructType = FIELDS) -> Column:

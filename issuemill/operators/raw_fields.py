@@ -18,6 +18,7 @@ from issuemill.functions.loose_json import (
     decode_at,
     is_object_at,
     is_plain,
+    json_text,
     json_type,
     length_at,
     members_at,
@@ -27,6 +28,7 @@ from issuemill.functions.loose_json import (
 )
 from issuemill.functions.text import has_form
 from issuemill.functions.transforms import BUILT_IN_TRANSFORMS
+from issuemill.operators.groups import join_hand_kept
 from issuemill.operators.mapping import PATH_FORM, RESERVED_HEADINGS
 from issuemill.schemas import COMMENTS, COMPONENTS, SPRINTS, TEXT
 from issuemill.storage.scratch import materialize
@@ -51,6 +53,11 @@ def _with_segments(rows: DataFrame) -> DataFrame:
     return rows.withColumn("segments", F.split("field_path", r"\."))
 
 
+def _with_paths_of_project(elements: DataFrame, paths: DataFrame) -> DataFrame:
+    rows, table = _with_field_map(elements), _with_segments(paths)
+    return join_hand_kept(rows, table, ["project"], ["page_id", "item_index"])
+
+
 def _followed(rows: DataFrame) -> DataFrame:
     """Follow each row's path `segments`, adding `is_found` and the `value` reached.
 
@@ -111,9 +118,9 @@ def mapped_cells(elements: DataFrame, mappings: DataFrame) -> DataFrame:
         applies = or_false(F.col("transform_name") == name) & (size > 0)
         text = text.when(applies, BUILT_IN_TRANSFORMS[name](decode_at(kind, value)))
 
-    usable = _with_segments(mappings.where(~_has_unknown_transform()))
+    usable = mappings.where(~_has_unknown_transform())
     return (
-        _followed(_with_field_map(elements).join(usable, "project"))
+        _followed(_with_paths_of_project(elements, usable))
         .withColumn("cell", text.otherwise(plain_text(value)))
         .withColumn("cell", display_text(F.col("cell")))
         .select("page_id", "item_index", "mapping_id", "project", "heading", "cell")
@@ -125,7 +132,7 @@ def mapping_problems(mappings: DataFrame, elements: DataFrame) -> DataFrame:
     heading, is_good_path = F.col("heading"), has_form(F.col("field_path"), PATH_FORM)
     paths = mappings.where(is_good_path).select("project", "field_path").distinct()
     sightings = (
-        _followed(_with_field_map(elements).join(_with_segments(paths), "project"))
+        _followed(_with_paths_of_project(elements, paths))
         .groupBy("project", "field_path")
         .agg(F.bool_or("is_found").alias("was_found"))
     )
@@ -173,7 +180,7 @@ def field_values(elements: DataFrame) -> DataFrame:
         "issue_key",
         json_type(value).alias("json_type"),
         text_at(value).alias("string_value"),
-        F.to_json(value).alias("json_value"),
+        json_text(value).alias("json_value"),
     )
 
 

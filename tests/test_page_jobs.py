@@ -1,17 +1,19 @@
 """The search answers in here, including the damaged ones, are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from issuemill.operators.raw_fields import skipped_mappings
+from issuemill.operators.pages import page_issues, page_verdicts, standing_elements
+from issuemill.operators.raw_fields import extract_paths, field_values, skipped_mappings
 from issuemill.plans import page_jobs
 from issuemill.queries.pages import profile_fields
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.tables import read_published
 from tests.builders import RUN_TIME, frame, page, page_body, write_tracker
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 OPEN = {"key": "ALPHA-1", "fields": {"status": "Failed", "priority": {"name": "P2 High"}}}
 CUT_OFF = page_body([OPEN], 2)[:-3]
@@ -126,3 +128,31 @@ def test_the_field_profile_equals_one_made_by_hand(spark, request, tables):
     ]
     profile = [(*row[:-1], json.loads(row[-1])) for row in rows_of(profile_fields(spark, data_dir))]
     assert profile == sorted(expected, key=lambda row: row[:3])
+
+
+def test_no_well_formed_page_is_lost_to_a_parser_limit_or_setting(spark, tmp_path):
+    long_text = {"key": "A-1", "fields": {"description": "x" * 21_000_000}}
+    repeated = '{"total":2,"issues":[{"key":"A-2","fields":{"description":"","description":"é"}}]}'
+    bodies = [page_body([long_text], 2), repeated, f"{repeated} x", repeated.replace("2", "NaN", 1)]
+    rows = [page(n, body, start_at=n) for n, body in enumerate(bodies)]
+    pages = Tracker(spark, write_tracker(tmp_path, {"search_pages": rows})).pages
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        parsed = page_jobs.decoded_pages(pages)
+    verdicts = [verdict for _, verdict in rows_of(page_verdicts(parsed), "page_id", "verdict")]
+    assert verdicts == ["standing", "standing", "not_json", "not_json"]
+    lengths = page_issues(parsed).selectExpr("issue_key", "length(fields.description)")
+    assert rows_of(lengths) == [("A-1", 21_000_000), ("A-2", 1)]
+
+
+def test_numbers_keep_all_their_digits(spark):
+    long_integer = "123456789" * 5
+    fields = f'{{"huge":1e400,"long":{long_integer},"list":[-1E-400,2],"plain":1.50}}'
+    body = f'{{"total":1,"issues":[{{"fields":{fields}}}]}}'
+    elements = standing_elements(frame(spark, "search_pages", [page(1, body)]))
+    profile = rows_of(field_values(elements), "field_name", "json_type", "json_value")
+    assert [kind for _, kind, _ in profile] == ["number", "array", "number", "number"]
+    values = {name: json.loads(text, parse_float=Decimal) for name, _, text in profile}
+    assert values == json.loads(fields, parse_float=Decimal)
+    paths = ["fields.huge", "fields.long.digits", "fields.plain"]
+    texts = rows_of(extract_paths(elements, paths, {"text": None}), "field_path", "text")
+    assert texts == list(zip(paths, ["1" + "0" * 400, long_integer, "1.5"]))
