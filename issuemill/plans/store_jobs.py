@@ -42,10 +42,12 @@ def append_pages(store: ProjectStore, parsed: DataFrame) -> None:
 
 
 def replace_with_newest_fetches(store: ProjectStore, parsed: DataFrame) -> None:
-    """Replace each project by its newest complete fetch, unless the store has that one already."""
+    """Replace each project by its newest complete fetch, unless the store has one as new."""
     complete = fetch_verdicts(parsed).where(IS_COMPLETE)
     newest = complete.groupBy("project").agg(F.max("fetch_id").alias("fetch_id"))
-    pending = materialize(newest.join(store.holdings(), list(FETCH), "left_anti"), "replacing")
+    held = store.holdings().groupBy("project").agg(F.max("fetch_id").alias("held"))
+    newer = newest.join(held, "project", "left").where("held is null or fetch_id > held")
+    pending = materialize(newer.drop("held"), "replacing")
     if pending.isEmpty():
         return
     issues = issues_of_fetches(parsed, pending).withColumn("row_no", F.col("seq") + 1).drop("seq")

@@ -31,6 +31,10 @@ class Dataset:
         frame.write.partitionBy(*partition_by).parquet(join_path(parent.path, name))
         return cls(name, frame.schema.jsonValue(), list(partition_by))
 
+    def metadata(self, column: str) -> dict[str, Any]:
+        """What the writer noted about a column."""
+        return StructType.fromJson(self.schema)[column].metadata
+
     def read(self, parent: Folder) -> DataFrame:
         """The rows as they were written, also if there are none."""
         schema = StructType.fromJson(self.schema)

@@ -16,7 +16,9 @@ class ProjectStore:
 
     Each write is a numbered *input*. A small dataset of *holdings* says which inputs hold the
     current rows of each project. Both become visible together, so no project is ever half
-    replaced. Rows that are given to the store must have a `row_no` from 1 within their project.
+    replaced. An input that holds no current rows any more is retired, so reads do not grow with the
+    store's history. Rows that are given to the store must have a `row_no` from 1 within their
+    project.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,22 +49,21 @@ class ProjectStore:
     def read(self) -> DataFrame:
         """The current rows. A column that only some inputs have is null in the others."""
         holdings, *inputs = [d.read(self._table.folder) for d in self._table.datasets()]
-        return union_all(
-            [
-                rows.join(holdings.where(F.col("input_no") == number), "project", "left_semi")
-                for number, rows in enumerate(inputs, 1)
-            ]
-        )
+        rows, keys = union_all(inputs), ["project", "input_no"]
+        return rows.join(holdings.select(keys), keys).select(rows.columns)
 
     def _write(self, issues: DataFrame, kept: DataFrame, fetches: DataFrame | None = None) -> None:
         base = self._table.current()
-        inputs = base.datasets[1:]
-        input_no = F.lit(len(inputs) + 1)
-        written = self._table.stage(issues.withColumn("input_no", input_no))
+        input_no = F.lit(base.number + 1)
+        numbered = issues.withColumn("input_no", input_no)
+        written = self._table.stage(numbered.withMetadata("input_no", {"value": base.number + 1}))
 
         rows = written.read(self._table.folder)
         sizes = rows.groupBy("project").agg(F.count("*").alias("n_rows"))
         if fetches is not None:
             sizes = fetches.select("project", "fetch_id").join(sizes, "project", "left")
         holdings = union_all([kept, sizes.fillna(0, "n_rows").withColumn("input_no", input_no)])
-        self._table.commit(base, [self._table.stage(holdings, partition_by=()), *inputs, written])
+        staged = self._table.stage(holdings, partition_by=())
+        in_use = staged.read(self._table.folder).agg(F.collect_set("input_no")).first()[0]
+        inputs = [d for d in base.datasets[1:] if d.metadata("input_no")["value"] in in_use]
+        self._table.commit(base, [staged, *inputs, written])

@@ -8,7 +8,7 @@ from issuemill.plans.page_jobs import decoded_pages
 from issuemill.storage.project_store import ProjectStore
 from issuemill.storage.tables import Table, read_published
 from tests.builders import MARCH, comment, frame, issue, page, page_body, update
-from tests.support import files_in, rows_of
+from tests.support import files_in, plan_of, rows_of
 
 
 @pytest.fixture
@@ -116,3 +116,15 @@ def test_lookups_without_an_issue_or_without_a_read_are_listed(spark, ten_issues
     assert rows_of(lookups.missed(), "lookup_id") == [(3,), (4,), (5,)]
     threads = frame(spark, "current_threads", [(1, "OPS-1", MARCH, None)])
     assert rows_of(lookups.unread(threads), "lookup_id") == [(1,)]
+
+
+def test_an_older_fetch_changes_nothing_and_replaced_inputs_are_retired(spark, store):
+    def offer(fetch_id):
+        answer = page(1, page_body([{"key": f"ALPHA-{fetch_id}"}], 1), fetch_id=fetch_id)
+        parsed = decoded_pages(frame(spark, "search_pages", [answer]))
+        store_jobs.replace_with_newest_fetches(store, parsed)
+        held = rows_of(store.read().where("project = 'ALPHA'"), "issue_key")
+        return held, plan_of(store.read()).count("Location:")
+
+    assert offer(7) == ([("ALPHA-7",)], 3)
+    assert offer(9) == offer(5) == ([("ALPHA-9",)], 3)
