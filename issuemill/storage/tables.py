@@ -8,13 +8,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from issuemill.storage.datasets import Dataset
 from issuemill.storage.files import Folder, join_path
 
 Fold = Callable[[DataFrame], DataFrame]
 
+BUCKET_ROWS_SETTING = "spark.issuemill.bucketRows"
+DEFAULT_BUCKET_ROWS = 100_000
+# Buckets grow once there would be more than this, which bounds the list of those to read.
+_MAX_BUCKETS = 1 << 16
+_BUCKET = "bucket_no"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -167,6 +174,37 @@ class MergeTable(Table):
         return super().read()
 
 
+class KeyedTable(MergeTable):
+    """A merged table from which a batch reads only the part that holds its own keys.
+
+    Each dataset has a folder per bucket of key hashes. Their number is a power of two that follows
+    the dataset's size, so looking a key up costs about the same however large the table grows.
+    """
+
+    def stage(self, frame: DataFrame, partition_by: Sequence[str] | None = None) -> Dataset:
+        wanted = int(frame.sparkSession.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        n_buckets = min(1 << (frame.count() // wanted).bit_length(), _MAX_BUCKETS)
+        bucket = self._bucket(n_buckets).alias(_BUCKET, metadata={"n_buckets": n_buckets})
+        return super().stage(frame.select("*", bucket).hint("rebalance", _BUCKET), [_BUCKET])
+
+    def buckets_of(self, batch: DataFrame) -> DataFrame:
+        """The stored rows, still unmerged, that share a bucket with some key of the batch."""
+        sized = [(dataset, dataset.metadata(_BUCKET)["n_buckets"]) for dataset in self.datasets()]
+        finest = self._bucket(max(n_buckets for _, n_buckets in sized))
+        touched = batch.agg(F.collect_set(finest)).first()[0]
+        parts = []
+        for dataset, n_buckets in sized:
+            wanted = ", ".join({str(bucket % n_buckets) for bucket in touched}) or "null"
+            parts.append(dataset.read(self.folder).where(f"{_BUCKET} in ({wanted})"))
+        return union_all(parts).drop(_BUCKET)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), n_buckets)
+
+    def _union(self, datasets: Sequence[Dataset]) -> DataFrame:
+        return super()._union(datasets).drop(_BUCKET)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames. A column or nested member that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

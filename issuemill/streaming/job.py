@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from issuemill.functions.dates import time_literal
 from issuemill.session import is_local
 from issuemill.storage.files import join_path
-from issuemill.storage.tables import Fold, MergeTable, Table
+from issuemill.storage.tables import Fold, KeyedTable, MergeTable, Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -72,6 +72,9 @@ class StreamJob(ABC):
     def _merge_table(self, name: str, keys: Sequence[str], fold: Fold) -> MergeTable:
         return MergeTable(self.spark, join_path(self.folder, name), keys, fold)
 
+    def _keyed_table(self, name: str, keys: Sequence[str], fold: Fold) -> KeyedTable:
+        return KeyedTable(self.spark, join_path(self.folder, name), keys, fold)
+
 
 @contextmanager
 def _suitable_partitions(spark: SparkSession) -> Iterator[None]:

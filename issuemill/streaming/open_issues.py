@@ -87,7 +87,7 @@ class PriorityCounts(StreamJob):
         self._projects = projects
         self._open_statuses = open_statuses
         self._priorities = priorities
-        self._states = self._merge_table("states", ["issue_key"], last_versions)
+        self._states = self._keyed_table("states", ["issue_key"], last_versions)
         self._counts = self._table("counts")
         if not self._states.exists():
             self._states.add(self._states_of(stored_versions(issues, self._FIELDS)))
@@ -106,8 +106,8 @@ class PriorityCounts(StreamJob):
         return self._states_of(updated_versions(updates, self._FIELDS))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("issue_key").distinct()
-        before = last_versions(self._states.unmerged().join(touched, "issue_key", "left_semi"))
+        stored, touched = self._states.buckets_of(batch), batch.select("issue_key").distinct()
+        before = last_versions(stored.join(touched, "issue_key", "left_semi"))
         after = last_versions(before.unionByName(batch))
         terms = [before.withColumn("n", F.lit(-1)), after.withColumn("n", F.lit(1))]
         # The counts go first: they need the states from before the batch, also when it is repeated.
@@ -137,7 +137,7 @@ class EscalationAlerts(StreamJob):
         super().__init__(issues.sparkSession, folder)
         self._open_statuses = open_statuses
         self._urgent_priority = urgent_priority
-        self._versions = self._merge_table("versions", ["issue_key"], distinct_versions)
+        self._versions = self._keyed_table("versions", ["issue_key"], distinct_versions)
         self._alerts = self._merge_table(
             "alerts",
             ["update_id"],
@@ -157,7 +157,7 @@ class EscalationAlerts(StreamJob):
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._versions.add(batch, batch_id)
-        stored = self._versions.unmerged()
+        stored = self._versions.buckets_of(batch)
         groups = timelines(stored)
         versions = distinct_versions(groups.matching(stored, batch))
         state = F.struct("is_deleted", "is_open", "is_urgent")

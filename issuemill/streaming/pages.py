@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.concurrency import run_together
+from issuemill.functions.loose_json import json_text, text_at
 from issuemill.operators.groups import latest_per_group
 from issuemill.operators.pages import (
     bad_pages,
@@ -23,11 +24,16 @@ def _newest(issues: DataFrame) -> DataFrame:
     return latest_per_group(issues, ["issue_key"], ["fetched_at", "page_id", "item_index"])
 
 
+def _decode_with_evidence(element: Column) -> Column:
+    raw = F.when(text_at(element, "key").isNull(), json_text(element))
+    return decode_issue(element).withField("raw_json", raw)
+
+
 class PageIngest(StreamJob):
     """Merges every good page into a table of nested issues; retries and partial fetches count.
 
-    Bad pages go to `quarantine`, and elements without a key to `keyless`. A page that is delivered
-    twice gives the same rows twice, which every one of the tables folds into one.
+    Bad pages go to `quarantine`, and elements without a key to `keyless`, with their JSON. A page
+    that is delivered twice gives the same rows twice, which every one of the tables folds into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,17 +44,18 @@ class PageIngest(StreamJob):
         self._sightings = self._table("sightings")
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        return without_good_bodies(parse_pages(pages, decode_issue))
+        return without_good_bodies(parse_pages(pages, _decode_with_evidence))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        elements = page_issues(batch).select(*_SIGHTING, "project", "fetched_at", "fields")
-        keyed = elements.dropna(subset="issue_key")
+        elements, origin = page_issues(batch), [*_SIGHTING, "project", "fetched_at"]
+        keyed = elements.dropna(subset="issue_key").select(*origin, "fields")
+        keyless = elements.where(F.isnull("issue_key")).select(*origin, "raw_json")
         run_together(
             self.spark,
             lambda: self.issues.add(keyed, batch_id),
             lambda: self._sightings.add(keyed.select(_SIGHTING), batch_id),
             lambda: self.quarantine.add(bad_pages(batch), batch_id),
-            lambda: self.keyless.add(elements.where(F.isnull("issue_key")), batch_id),
+            lambda: self.keyless.add(keyless, batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -11,6 +11,7 @@ from issuemill.functions.columns import or_zero
 from issuemill.functions.dates import interval_literal, micros_between
 from issuemill.functions.fields import field
 from issuemill.operators.groups import Groups, following
+from issuemill.storage.scratch import materialize
 from issuemill.storage.tables import union_all
 from issuemill.streaming.job import StreamJob, time_span
 
@@ -43,10 +44,10 @@ class NewComments(StreamJob):
     def __init__(self, folder: str, issues: DataFrame) -> None:
         super().__init__(issues.sparkSession, folder)
         self._feed = self._merge_table("feed", ["comment_id"], _pool_sightings)
-        self._embedded = self._table("embedded")
+        self._embedded = self._keyed_table("embedded", ["issue_key"], lambda r: r.distinct())
         if not self._embedded.exists():
-            digests = _identified(issues, field("comments")).select("comment_id")
-            self._embedded.replace(digests.distinct())
+            digests = _identified(issues, field("comments")).select("issue_key", "comment_id")
+            self._embedded.add(materialize(digests, "comment-digests"))
 
     def prepare(self, threads: DataFrame) -> DataFrame:
         return _identified(threads, F.col("comments"), "thread_id", "fetched_at")
@@ -56,8 +57,8 @@ class NewComments(StreamJob):
             F.min("fetched_at").alias("first_seen_at"),
             F.count_distinct("thread_id").alias("n_reads"),
         )
-        digests = batch.select("comment_id").distinct()
-        known = self._embedded.read().join(digests, "comment_id", "left_semi")
+        stored = self._embedded.buckets_of(batch).select("comment_id")
+        known = stored.join(batch.select("comment_id").distinct(), "comment_id", "left_semi")
         self._feed.add(seen.join(known, "comment_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

@@ -12,12 +12,13 @@ from issuemill.queries.sql import duckdb_sql, stated_queries
 from issuemill.schemas import TABLES
 from issuemill.sources.arrivals import arriving, replayed
 from issuemill.sources.tracker import Tracker
-from issuemill.storage.tables import Table
+from issuemill.storage.tables import BUCKET_ROWS_SETTING, KeyedTable, Table
 from issuemill.streaming.activity import EditBursts, HourlyActivity
-from issuemill.streaming.open_issues import EscalationAlerts, OpenListing
+from issuemill.streaming.open_issues import EscalationAlerts, OpenListing, PriorityCounts
 from issuemill.streaming.pages import PageIngest
-from tests.builders import arrow_table, page, page_body, update
-from tests.support import assert_matches_sql, rows_of
+from issuemill.streaming.threads import NewComments
+from tests.builders import MARCH, arrow_table, comment, frame, issue, page, page_body, update
+from tests.support import assert_matches_sql, rows_of, rows_scanned, settings
 
 URGENT = {"status": "Failed", "priority": "P1 V. High"}
 
@@ -68,6 +69,33 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     assert_matches_sql(query(spark, awkward_dir), duckdb_sql(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["counts", "alerts", "comments"])
+def test_a_batch_of_one_key_reads_a_small_part_of_the_state(
+    spark, ten_issues, deliver, folder, monkeypatch, name
+):
+    rows = [issue(n, f"ALPHA-{n}", comments=[comment("Kim", "old")]) for n in range(1000)]
+    issues, statuses = frame(spark, "issues", rows), ten_issues.open_statuses
+    n_read, buckets_of = [], KeyedTable.buckets_of
+
+    def watched(table, batch):
+        n_read.append(rows_scanned(buckets_of(table, batch)))
+        return buckets_of(table, batch)
+
+    monkeypatch.setattr(KeyedTable, "buckets_of", watched)
+    updates = deliver("issue_updates", [update(1, "ALPHA-7", 0, **URGENT)])
+    thread = [comment("Kim", "old"), comment("Kim", "new")]
+    reads = deliver("current_threads", [(1, "ALPHA-7", MARCH, thread)])
+    with settings(spark, {BUCKET_ROWS_SETTING: "100"}):
+        if name == "counts":
+            job = PriorityCounts(folder, issues, ten_issues.admitted, statuses)
+            news = job.catch_up(updates).where("n > 0")
+        elif name == "alerts":
+            news = EscalationAlerts(folder, issues, statuses).catch_up(updates)
+        else:
+            news = NewComments(folder, issues).catch_up(reads)
+    assert news.count() == 1 and 0 < sum(n_read) < 100
+
+
 def test_a_late_update_joins_two_bursts(spark, deliver, folder):
     def bursts(*updates):
         job = EditBursts(spark, folder, gap=timedelta(minutes=10))
@@ -107,7 +135,7 @@ def test_bad_pages_and_keyless_elements_are_quarantined_once(spark, deliver, fol
     issues = job.catch_up(deliver("search_pages", pages))
     assert rows_of(issues, "issue_key", "n_seen") == [("A-1", 1)]
     assert rows_of(job.quarantine.read(), "body", "verdict") == [("<html>", "http_error")]
-    assert rows_of(job.keyless.read(), "page_id", "item_index") == [(1, 1)]
+    assert rows_of(job.keyless.read(), "item_index", "raw_json") == [(1, '{"key":7}')]
 
 
 def test_an_untuned_local_session_gets_a_state_store_per_core(spark, deliver, folder):
