@@ -1,21 +1,22 @@
 """Highlight rules, tested on the cells of a listing.
 
 Rules come in two forms: rows of a hand-kept table, and conditions written as code that may look at
-other columns and at neighbouring rows. In both, a test that fails on a cell is no match.
+other columns and at neighbouring rows. In both, a test that fails on a cell is no match, and such
+failures can be listed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from issuemill.functions.columns import quoted
 from issuemill.functions.text import has_form
-from issuemill.operators.groups import Groups, Scan, following, previous, row_number
+from issuemill.operators.groups import Groups, Scan, following, join_hand_kept, previous, row_number
 from issuemill.operators.mapping import (
     REPORT_MAPPING,
     FieldMapping,
@@ -27,6 +28,11 @@ from issuemill.operators.projects import in_projects
 
 _NUMBER_FORM = r"-?[0-9]{1,18}(\.[0-9]{1,18})?"
 _LONGEST_NUMBER = 38
+_TEXT_TESTS = ("equals", "contains")
+_NUMBER_TESTS = ("longer_than", "number_above")
+
+# While a coded condition is being built, the Python tests in it leave their error texts here.
+_ERROR_TEXTS: ContextVar[list[Column]] = ContextVar("error_texts")
 
 
 def _number(text: Column) -> Column:
@@ -39,29 +45,26 @@ def _within(position: str, first: Column, last: Column) -> Column:
     return F.col(position).between(F.coalesce(first, position), F.coalesce(last, position))
 
 
-def _matches(rows: DataFrame, rules: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-    """Each cell and rule that covers its column and matches it, whatever the cell's row.
-
-    Each rule is spread over the columns it covers, so a cell meets only the rules for its column.
-    """
+def _covered(rows: DataFrame, rules: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+    """Each cell with each rule that covers its column, whatever the cell's row."""
     values = cell_values(rows)
     column_numbers = F.explode(F.sequence(F.lit(1), F.lit(len(values))))
-    per_column = (
-        rules.withColumns({"threshold": _number(F.col("operand")), "col_no": column_numbers})
-        .where(_within("col_no", F.col("first_col"), F.col("last_col")))
-        .dropna(subset="operand")
-    )
+    per_column = rules.withColumns(
+        {"threshold": _number(F.col("operand")), "col_no": column_numbers}
+    ).where(_within("col_no", F.col("first_col"), F.col("last_col")))
     each_cell = F.posexplode(F.array(*values)).alias("index", "cell")
-    cells = rows.select(*keep, each_cell).withColumn("col_no", F.col("index") + 1)
+    cells = rows.select("seq", *keep, each_cell).withColumn("col_no", F.col("index") + 1)
+    return join_hand_kept(cells, per_column, ["col_no"], ["seq"])
 
+
+def _passes() -> Column:
     test, cell, operand, threshold = map(F.col, ("test_name", "cell", "operand", "threshold"))
-    passes = (
+    return (
         F.when(test == "equals", cell == operand)
         .when(test == "contains", cell.contains(operand))
         .when(test == "longer_than", F.length(cell) > threshold)
         .when(test == "number_above", _number(cell) > threshold)
     )
-    return cells.join(per_column, "col_no").where(passes)
 
 
 def _in_rows_of_rule() -> Column:
@@ -74,10 +77,29 @@ def rule_hits(listing: DataFrame, rules: DataFrame) -> DataFrame:
     Columns and rows count from 1. The tests are equals, contains, longer_than and number_above.
     """
     keep = ["project", "row_no", cell_values(listing)[0].alias("issue_key")]
-    hits = _matches(listing, rules, keep).where(_in_rows_of_rule())
+    hits = _covered(listing, rules, keep).where(_in_rows_of_rule() & _passes())
     return hits.select("project", "row_no", "col_no", "rule_no", "issue_key")
 
 
+def rule_failures(listing: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per cell and row of the rule table that covers it and cannot be tested on it.
+
+    The `reason` is 'unknown_test', else 'bad_operand', else 'not_a_number' for a cell that
+    number_above cannot read. A rule that is merely false is no failure.
+    """
+    test, operand = F.col("test_name"), F.col("operand")
+    is_bad = operand.isNull() | (test.isin(*_NUMBER_TESTS) & _number(operand).isNull())
+    is_known = test.isin(*_TEXT_TESTS, *_NUMBER_TESTS)
+    fault = F.when(~is_known, "unknown_test").when(is_bad, "bad_operand")
+    fallible = rules.withColumn("fault", fault).where(fault.isNotNull() | (test == "number_above"))
+    reason = F.coalesce("fault", F.when(_number(F.col("cell")).isNull(), "not_a_number"))
+    return (
+        _covered(listing, fallible, ["project", "row_no"])
+        .where(_in_rows_of_rule() & reason.isNotNull())
+        .select("project", "row_no", "col_no", "rule_no", reason.alias("reason"))
+    )
+
+
 def hit_counts(
     issues: DataFrame, rules: DataFrame, projects: DataFrame, mapping: FieldMapping = REPORT_MAPPING
 ) -> DataFrame:
@@ -87,7 +109,8 @@ def hit_counts(
     """
     listed = in_projects(issues, projects)
     per_row = (
-        _matches(cells_of(listed, mapping), rules, ["seq"])
+        _covered(cells_of(listed, mapping), rules, [])
+        .where(_passes())
         .groupBy("seq", "rule_no", "first_row", "last_row")
         .agg(F.count("*").alias("n_cells"))
     )
@@ -100,11 +123,7 @@ def hit_counts(
         .groupBy("project", "rule_no")
         .agg(F.sum("n_cells").alias("n_cells"), F.count("*").alias("n_rows"))
     )
-    # Every project is owed a row per rule, so the rules' numbers are spread over the projects.
-    rule_numbers = rules.agg(F.collect_list("rule_no")).scalar()
-    grid = projects.select("project", rule_numbers.alias("rule_numbers")).select(
-        "project", F.explode("rule_numbers").alias("rule_no")
-    )
+    grid = join_hand_kept(projects.select("project"), rules.select("rule_no"), [], ["project"])
     return grid.join(counts, ["project", "rule_no"], "left").fillna(0)
 
 
@@ -150,41 +169,75 @@ class CellRule:
     last_row: int | None = None
 
 
+def _attempt(condition: Column, covered: Column) -> Column:
+    """'true' or 'false', which a null condition is too; null if it raises on a covered row."""
+    # Spark has no general try/catch, but `try_to_binary` gives null if its argument raises. The
+    # branch keeps Spark from working out a shared part of the condition ahead of that guard.
+    outcome = F.coalesce(F.when(covered, condition).cast("string"), F.lit("false"))
+    return F.try_to_binary(outcome, F.lit("utf-8")).cast("string")
+
+
 def python_test(function: Callable[..., object]) -> Callable[..., Column]:
-    """Let a condition call a plain Python function of cell texts. An exception is no match."""
+    """Let a condition call a plain Python function of cells, or of expressions on them.
 
-    def passes(*texts: str | None) -> bool:
-        try:
-            return bool(function(*texts))
-        except Exception:
-            return False
+    If the function or one of its arguments raises, the condition fails on that cell.
+    """
 
-    return lambda *cells: F.udf(passes, BooleanType(), useArrow=True)(*cells)
+    def outcome(has_arguments: bool, *values: object) -> str:
+        if not has_arguments:
+            return "an argument of the test could not be evaluated"
+        try:
+            return "true" if function(*values) else "false"
+        except Exception as error:
+            return repr(error)
 
+    def test(*arguments: Column) -> Column:
+        any_row = F.col("row_no") >= 1
+        attempts = [_attempt(F.hash(argument) == 0, any_row) for argument in arguments]
+        has_arguments = F.concat(*attempts).isNotNull()
+        guarded = [F.when(has_arguments, argument) for argument in arguments]
+        result = F.udf(outcome, useArrow=True)(has_arguments, *guarded)
+        has_failed = ~result.isin("true", "false")
+        _ERROR_TEXTS.get([]).append(F.when(has_failed, result))
+        return F.when(has_failed, F.raise_error(result)).otherwise(result == "true")
 
-def _holds_without_error(condition: Column) -> Column:
-    # Spark has no general try/catch, but `try_to_binary` gives null if its argument raises.
-    outcome = F.try_to_binary(condition.cast("string"), F.lit("utf-8"))
-    return outcome.cast("string") == "true"
+    return test
 
 
-def custom_rule_hits(listing: DataFrame, rules: Sequence[CellRule]) -> DataFrame:
-    """One row per cell of a listing and coded rule that holds for it."""
+def _coded_outcomes(listing: DataFrame, rules: Sequence[CellRule], failures: bool) -> DataFrame:
+    """The cells on which a coded rule holds or, with `failures`, those on which it raises."""
     columns = cell_columns(listing)
     neighbours: dict[str, Scan] = {}
-    hits = []
+    entries = []
     for rule in rules:
         covered = _within("row_no", F.lit(rule.first_row or 1), F.lit(rule.last_row))
         for heading in rule.headings or columns:
-            condition = F.when(covered, rule.condition(Cell(columns, heading, neighbours)))
-            hit = F.struct(F.lit(rule.name).alias("rule_name"), F.lit(heading).alias("heading"))
-            hits.append(F.when(_holds_without_error(condition), hit))
+            _ERROR_TEXTS.set(errors := [])
+            condition = rule.condition(Cell(columns, heading, neighbours))
+            outcome = _attempt(condition, covered)
+            error = F.coalesce(*errors, F.lit(f"cannot evaluate {condition}")) if failures else None
+            entry = F.struct(F.lit(rule.name), F.lit(heading), F.lit(error))
+            entries.append(F.when(outcome.isNull() if failures else outcome == "true", entry))
     if neighbours:
         listing = Groups.of(listing, ["project"], ["seq"]).scan(listing, neighbours)
-    found = F.array(*hits).cast("array<struct<rule_name:string,heading:string>>")
+    found = F.array(*entries).cast("array<struct<rule_name:string,heading:string,error:string>>")
     return listing.select(
         "project",
         "row_no",
         F.inline(F.array_compact(found)),
         cell_values(listing)[0].alias("issue_key"),
     )
+
+
+def custom_rule_hits(listing: DataFrame, rules: Sequence[CellRule]) -> DataFrame:
+    """One row per cell of a listing and coded rule that holds for it."""
+    return _coded_outcomes(listing, rules, failures=False).drop("error")
+
+
+def custom_rule_failures(listing: DataFrame, rules: Sequence[CellRule]) -> DataFrame:
+    """One row per cell and coded rule that raises on it, with the `error`.
+
+    That is a Python test's exception. Spark does not hand over its own, so for those it names the
+    condition.
+    """
+    return _coded_outcomes(listing, rules, failures=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.display import UNWRITABLE
-from issuemill.operators.cell_rules import rule_hits
+from issuemill.operators.cell_rules import rule_failures, rule_hits
 from issuemill.operators.history import open_issues_at
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cell_values
 from issuemill.sources.tracker import Tracker
@@ -34,8 +34,15 @@ def save_open_listing(
     return run
 
 
-def flag_saved_listing(run: Run, rules: DataFrame, kind: str = "all") -> DataFrame:
-    """Test the rules on a saved listing, and keep the hits beside it as the table `<kind>_hits`."""
+def flag_saved_listing(
+    run: Run, rules: DataFrame, kind: str = "all", list_failures: bool = False
+) -> DataFrame:
+    """Test the rules on a saved listing, and keep the hits beside it as the table `<kind>_hits`.
+
+    With `list_failures`, the cells on which a rule cannot be tested go to `<kind>_failures`.
+    """
+    if list_failures:
+        publish(rule_failures(run.read(kind), rules), run.path, f"{kind}_failures")
     return publish(rule_hits(run.read(kind), rules), run.path, f"{kind}_hits")
 
 

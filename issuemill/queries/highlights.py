@@ -14,15 +14,28 @@ from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT
 from issuemill.storage.runs import Run
 from issuemill.storage.scratch import scratch_folder
+from issuemill.storage.tables import read_published
+
+
+def _saved_listing(tracker: Tracker) -> Run:
+    run = Run.start(tracker.spark, scratch_folder(tracker.spark, "report"), RUN_TIME)
+    run.save("all", Report.of(tracker, RUN_TIME).listing_by_project("all"), BY_PROJECT)
+    run.finish()
+    return run
 
 
 def flag_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the full listing, test every rule on its cells, and keep the hits beside it."""
     tracker = Tracker(spark, data_dir)
-    run = Run.start(spark, scratch_folder(spark, "report"), RUN_TIME)
-    run.save("all", Report.of(tracker, RUN_TIME).listing_by_project("all"), BY_PROJECT)
-    run.finish()
-    return flag_saved_listing(run, tracker.cell_rules)
+    return flag_saved_listing(_saved_listing(tracker), tracker.cell_rules)
+
+
+def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells on which a rule cannot be tested, which tell a broken rule from an idle one."""
+    tracker = Tracker(spark, data_dir)
+    run = _saved_listing(tracker)
+    flag_saved_listing(run, tracker.cell_rules, list_failures=True)
+    return read_published(spark, run.path, "all_failures")
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

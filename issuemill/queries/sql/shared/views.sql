@@ -67,8 +67,8 @@ contents AS (
   GROUP BY first_request_no, kind_no, project, kind, opening, closing
   HAVING kind <> 'by_item' OR count(seq) > 0
 ),
-rule_hits AS (
-  SELECT project, row_no, col_no::INTEGER AS col_no, rule_no, issue_key
+covered_cells AS (
+  SELECT * REPLACE (col_no::INTEGER AS col_no)
   FROM (
     SELECT project, row_no, issue_key, unnest([{{report_columns}}]) AS cell,
       unnest(generate_series(1, 17)) AS col_no
@@ -78,7 +78,12 @@ rule_hits AS (
       THEN try_cast(operand AS DECIMAL(36, 18)) END AS number
     FROM cell_rules)
   ON col_no >= coalesce(first_col, 1) AND col_no <= coalesce(last_col, 17)
-  WHERE row_no >= coalesce(first_row, 1) AND row_no <= coalesce(last_row, row_no) AND CASE test_name
+  WHERE row_no >= coalesce(first_row, 1) AND row_no <= coalesce(last_row, row_no)
+),
+rule_hits AS (
+  SELECT project, row_no, col_no, rule_no, issue_key
+  FROM covered_cells
+  WHERE CASE test_name
     WHEN 'equals' THEN cell = operand
     WHEN 'contains' THEN contains(cell, operand)
     WHEN 'longer_than' THEN length(cell) > number

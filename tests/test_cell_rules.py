@@ -1,12 +1,23 @@
+import re
+
 import pytest
 
 from issuemill.operators import listings
-from issuemill.operators.cell_rules import CellRule, custom_rule_hits, hit_counts, python_test
+from issuemill.operators.cell_rules import (
+    CellRule,
+    custom_rule_failures,
+    custom_rule_hits,
+    hit_counts,
+    python_test,
+    rule_failures,
+    rule_hits,
+)
+from issuemill.operators.groups import BROADCAST_BYTES_SETTING
 from issuemill.operators.mapping import FieldMapping, cells_of
 from issuemill.plans.listing_jobs import flag_saved_listing
 from issuemill.storage.runs import Run
 from tests.builders import RUN_TIME, frame, issue
-from tests.support import files_in, rows_of, settings
+from tests.support import files_in, plan_of, rows_of, settings
 
 MAPPING = FieldMapping([("ID", "key", "key", "issue_key"), ("Size", "summary", "fields.summary")])
 
@@ -38,6 +49,53 @@ def test_a_failing_python_function_is_no_match(listing):
     assert flagged(listing, lambda cell: exceeds(cell.value, cell.below())) == ["A-3"]
 
 
+def test_a_failing_argument_of_a_python_function_is_no_match(listing):
+    is_many = python_test(lambda size: size > 1)
+    assert flagged(listing, lambda cell: is_many(cell.value.cast("int"))) == ["A-1", "A-3", "B-1"]
+    assert flagged(listing, lambda cell: ~is_many(cell.value.cast("int"))) == ["A-4"]
+
+
+def test_failing_conditions_are_listed_with_their_error(listing):
+    divides = python_test(lambda text: 35 % int(text) == 0)
+    rules = [
+        CellRule("python", lambda cell: divides(cell.value), ["Size"]),
+        CellRule("spark", lambda cell: cell.value.cast("int") > 1, ["Size"]),
+        CellRule("uncovered", lambda cell: cell.value.cast("int") > 1, ["Size"], first_row=3),
+    ]
+    failures = rows_of(custom_rule_failures(listing, rules), "rule_name", "row_no", "error")
+    assert [(name, row_no, error[:15]) for name, row_no, error in failures] == [
+        ("python", 2, 'ValueError("inv'),
+        ("python", 4, "ZeroDivisionErr"),
+        ("spark", 2, "cannot evaluate"),
+    ]
+
+
+def test_a_broken_rule_is_told_from_one_that_never_matches(spark, listing):
+    last_cell = {"first_col": 2, "first_row": 4}
+    rules = [
+        {"rule_no": 1, "test_name": "Equals", "operand": None, **last_cell},
+        {"rule_no": 2, "test_name": "longer_than", "operand": " 3", **last_cell},
+        {"rule_no": 3, "test_name": "number_above", "operand": "100", "first_col": 2},
+        {"rule_no": 4, "test_name": "equals", "operand": "never"},
+    ]
+    assert rows_of(rule_failures(listing, frame(spark, "cell_rules", rules))) == [
+        ("A", 2, 2, 3, "not_a_number"),
+        ("A", 4, 2, 1, "unknown_test"),
+        ("A", 4, 2, 2, "bad_operand"),
+    ]
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_cells_are_never_shuffled_by_their_column_alone(spark, listing, limit):
+    rules = frame(spark, "cell_rules", [(1, "equals", "x")])
+    limits = {BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        hits = rule_hits(listing, rules)
+        assert ("BroadcastExchange" in plan_of(hits)) == (limit != "0")
+        assert not re.search(r"hashpartitioning\(col_no#\d+, \d+\)", plan_of(hits))
+        assert rows_of(hits, "issue_key") == [("A-2",)]
+
+
 def test_neighbours_stay_within_their_project(listing):
     assert flagged(listing, lambda cell: cell.above("ID").isNull()) == ["A-1", "B-1"]
 

@@ -4,14 +4,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from issuemill.operators.groups import SLICE_ROWS_SETTING
+from issuemill.operators.groups import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from issuemill.queries import available
 from issuemill.queries.sql import duckdb_sql, stated_queries
+from issuemill.storage.tables import BUCKET_ROWS_SETTING
 from tests.support import assert_matches_sql, settings
 
 # Small tables then take the paths that large ones do: groups are cut and nothing is broadcast.
 AS_IF_LARGE = {
     SLICE_ROWS_SETTING: "4",
+    BROADCAST_BYTES_SETTING: "0",
+    BUCKET_ROWS_SETTING: "30",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
