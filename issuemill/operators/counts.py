@@ -36,17 +36,6 @@ def with_every_priority(
     return filled.select(*keys, "priority_rank", "priority", or_zero("n").alias("n"))
 
 
-def priority_counts(
-    issues: DataFrame,
-    subjects: DataFrame,
-    priorities: Sequence[str] = PRIORITIES,
-    keys: Sequence[str] = ("project",),
-) -> DataFrame:
-    """Each subject's issues at each listed priority, zeros included. Others count nowhere."""
-    counts = issues.groupBy(*keys, *fields("priority")).agg(F.count("*").alias("n"))
-    return with_every_priority(counts, subjects, priorities, keys)
-
-
 def priority_matrix(
     issues: DataFrame,
     projects: DataFrame,

@@ -70,10 +70,16 @@ def listing(
     return numbered.select(*groups.keys, "row_no", "seq", title, *cell_values(cells))
 
 
+def _with_section(issues: DataFrame) -> DataFrame:
+    return issues if "section" in issues.columns else issues.withColumn("section", section_name())
+
+
 def section_sizes(issues: DataFrame, keys: Sequence[str] = PROJECT) -> DataFrame:
-    """Each distinct components text of a subject's issues, as `section`, with its `n_issues`."""
-    sectioned = issues.select(*keys, section_name().alias("section"))
-    return sectioned.groupBy(*keys, "section").agg(F.count("*").alias("n_issues"))
+    """Each distinct components text of a subject's issues, as `section`, with its `n_issues`.
+
+    The issues are nested, or else flat rows that already have their `section`.
+    """
+    return _with_section(issues).groupBy(*keys, "section").agg(F.count("*").alias("n_issues"))
 
 
 def sections(
@@ -88,7 +94,7 @@ def sections(
     `n_before` counts the issues in earlier sections. `groups` arranges sections by subject and
     `section`.
     """
-    groups = groups or Groups.of(issues.withColumn("section", section_name()), PROJECT, ["section"])
+    groups = groups or Groups.of(_with_section(issues), PROJECT, ["section"])
     placed = groups.scan(
         section_sizes(issues, groups.keys),
         {"section_no": row_number(), "n_before": sum_before(F.col("n_issues"))},

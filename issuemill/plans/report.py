@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from issuemill.concurrency import run_together
 from issuemill.functions.display import table_name, table_title
-from issuemill.functions.fields import PRIORITIES, section_name
-from issuemill.operators import counts, listings
+from issuemill.functions.fields import PRIORITIES, field, section_name
+from issuemill.operators import counts, listings, sheets
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.groups import Groups, sum_before
+from issuemill.operators.groups import Groups, row_number, sum_before
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cells_of, split_field_list
 from issuemill.operators.projects import admitted_projects, denied_projects, requests_for
 from issuemill.plans.saved_report import CONTENTS, SavedReport, contents_entry
@@ -24,10 +24,12 @@ from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.files import join_path
 from issuemill.storage.runs import DEFAULT_PREFIX, Run
+from issuemill.storage.scratch import materialize
 from issuemill.storage.tables import publish, union_all
 
 RESULTS_FOLDER = "Results"
 TITLE_ROW = 3
+INFO_SHEET = "Info"
 
 # The kinds of listing in the order they are made, and what a project's table of each is called.
 LISTINGS = {
@@ -38,6 +40,7 @@ LISTINGS = {
 
 # What is open, its section and its priority come from these fields, whatever the mapping shows.
 _ALWAYS_NEEDED = "status,components,priority"
+_PRIORITY = "_priority"
 
 
 @dataclass
@@ -45,7 +48,7 @@ class Report:
     """The report's tables as DataFrames, each covering all subjects at once.
 
     Subjects (see `operators.listings`) are projects unless `keys` says otherwise, and come in
-    the order of their `order` columns.
+    the order of their `order` columns. `flat` is set by `flattened`, and then replaces `issues`.
     """
 
     issues: DataFrame
@@ -55,6 +58,7 @@ class Report:
     priorities: Sequence[str] = PRIORITIES
     keys: Sequence[str] = listings.PROJECT
     order: Sequence[str] = ("first_request_no",)
+    flat: DataFrame | None = None
 
     @classmethod
     def of(cls, tracker: Tracker, run_time: datetime) -> Report:
@@ -66,29 +70,43 @@ class Report:
     def open_issues(self) -> DataFrame:
         return self.open_statuses.keep(self.issues)
 
+    def flattened(self) -> Report:
+        """The same report on stored flat rows, so that its tables share one scan of the issues."""
+        if self.flat is not None:
+            return self
+        rows = self._cells.join(self.subjects, list(self.keys), "left_semi")
+        return replace(self, flat=materialize(rows, "flat-issues"))
+
+    @cached_property
+    def _marked(self) -> DataFrame:
+        """Each issue with the facts that place and count it."""
+        if self.flat is not None:
+            return self.flat
+        facts = {"section": section_name(), _PRIORITY: field("priority")}
+        return self.open_statuses.mark(self.issues).withColumns(facts)
+
     @cached_property
     def _cells(self) -> DataFrame:
-        marked = self.open_statuses.mark(self.issues).withColumn("section", section_name())
-        return cells_of(marked, self.mapping, [*self.keys, "seq", "is_open", "section"])
+        if self.flat is not None:
+            return self.flat
+        facts = [*self.keys, "seq", "is_open", "section", _PRIORITY]
+        return cells_of(self._marked, self.mapping, facts)
 
     @cached_property
     def _n_issues(self) -> int:
-        return self.issues.count()
+        return (self.issues if self.flat is None else self.flat).count()
 
     @cached_property
     def _by_seq(self) -> Groups:
         return self._groups(self.keys, ["seq"])
 
     def _groups(self, keys: Sequence[str], order: Sequence[str]) -> Groups:
-        sectioned = self.issues.withColumn("section", section_name())
-        return Groups.of(sectioned, keys, order, self._n_issues)
+        return Groups.of(self._marked, keys, order, self._n_issues)
 
     def sections(self) -> DataFrame:
         """The by-item listing's sections, with their sizes, start rows and titles."""
-        groups = self._groups(self.keys, ["section"])
-        return listings.sections(
-            self.open_issues, self.subjects, LISTINGS["by_item"], TITLE_ROW, groups
-        )
+        groups, rows = self._groups(self.keys, ["section"]), self._marked.where("is_open")
+        return listings.sections(rows, self.subjects, LISTINGS["by_item"], TITLE_ROW, groups)
 
     def listing(self, kind: str) -> DataFrame:
         """The rows of one of the `LISTINGS`."""
@@ -106,19 +124,18 @@ class Report:
 
     def listing_by_project(self, kind: str) -> DataFrame:
         """A listing, spread over tasks so that it can be written with a folder per project."""
-        is_gathered = kind != "by_item" and tuple(self.keys) == listings.PROJECT
-        return self.listing(kind) if is_gathered else gathered_by_project(self.listing(kind))
+        return gathered_by_project(self.listing(kind)) if kind == "by_item" else self.listing(kind)
 
     def priority_counts(self) -> DataFrame:
         """Each subject's open issues at each priority."""
-        return counts.priority_counts(self.open_issues, self.subjects, self.priorities, self.keys)
+        rows = self._marked.where("is_open").groupBy(*self.keys, F.col(_PRIORITY).alias("priority"))
+        found = rows.agg(F.count("*").alias("n"))
+        return counts.with_every_priority(found, self.subjects, self.priorities, self.keys)
 
     def contents(self) -> DataFrame:
         """The tables in order, with sizes and titles. Only by-item tables are left out if empty."""
-        totals = (
-            self.open_statuses.mark(self.issues)
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("n_all"), F.count_if("is_open").alias("n_open"))
+        totals = self._marked.groupBy(*self.keys).agg(
+            F.count("*").alias("n_all"), F.count_if("is_open").alias("n_open")
         )
         n_tables = F.when(F.col("n_open") > 0, len(LISTINGS)).otherwise(len(LISTINGS) - 1)
         placed = Groups.of(self.subjects, [], self.order).scan(
@@ -138,8 +155,26 @@ class Report:
             table_title(caption, n_rows).alias("title"),
         )
 
+    def info_sheet(self) -> DataFrame:
+        """The cells of the front sheet: the contents, and beside them each subject's priorities."""
+        places = Groups.of(self.subjects, [], self.order).scan(self.subjects, {"n": row_number(0)})
+        places = places.select(*self.keys, (4 + 3 * F.col("n")).alias("left_col"))
+        left_col, keys = F.col("left_col"), list(self.keys)
+        priorities = self.priority_counts().join(places, keys)
+        parts = [
+            sheets.single_cell(self.subjects.sparkSession, "Contents", 1, 1),
+            sheets.table_cells(self.contents(), ["table_name"], 3, 1, row_no="table_no"),
+            sheets.line_cells(places, ["project"], 2, left_col),
+            sheets.table_cells(
+                priorities, ["priority", "n"], 3, left_col, ["Priority", "Count"], "priority_rank"
+            ),
+        ]
+        return union_all(parts)
+
     def save(self, run: Run, extras: Mapping[str, DataFrame] | None = None) -> SavedReport:
         """Write whichever datasets the run has not finished, and then finish it."""
+        if self.flat is None:
+            return self.flattened().save(run, extras)
         spark, finished = self.issues.sparkSession, run.dataset_names()
 
         def save_listings() -> None:
@@ -148,7 +183,7 @@ class Report:
 
         def save_summaries() -> None:
             info_rows = self.subjects.select(F.explode(F.lit(list(self.priorities))))
-            info = contents_entry(0, "Info", "priority_counts", info_rows)
+            info = contents_entry(0, INFO_SHEET, "priority_counts", info_rows)
             summaries = {
                 "priority_counts": self.priority_counts(),
                 CONTENTS: union_all([self.contents(), info]),
@@ -163,8 +198,9 @@ class Report:
 
     def publish_listings(self, folder: str) -> dict[str, DataFrame]:
         """Replace the folder's table of each kind of listing, and read them back."""
+        report = self.flattened()
         steps = [
-            partial(publish, self.listing_by_project(kind), folder, kind, BY_PROJECT)
+            partial(publish, report.listing_by_project(kind), folder, kind, BY_PROJECT)
             for kind in LISTINGS
         ]
         return dict(zip(LISTINGS, run_together(self.issues.sparkSession, *steps)))

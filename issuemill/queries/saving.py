@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from issuemill.concurrency import run_together
 from issuemill.plans.listing_jobs import listing_checksums, save_open_listing
-from issuemill.plans.report import LISTINGS, RESULTS_FOLDER, Report, run_report
+from issuemill.plans.report import INFO_SHEET, LISTINGS, RESULTS_FOLDER, Report, run_report
 from issuemill.plans.saved_report import SavedReport
 from issuemill.queries import RUN_TIME
 from issuemill.sources.tracker import Tracker
@@ -19,7 +19,7 @@ from issuemill.storage.datasets import BY_PROJECT
 from issuemill.storage.files import join_path
 from issuemill.storage.runs import Run
 from issuemill.storage.scratch import scratch_folder
-from issuemill.storage.tables import union_all
+from issuemill.storage.tables import publish, union_all
 
 
 def _labelled(frames: dict[str, DataFrame], label: str) -> DataFrame:
@@ -41,6 +41,12 @@ def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def info_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the report's front sheet as cells: the contents, and each project's priority table."""
+    cells = Report.of(Tracker(spark, data_dir), RUN_TIME).info_sheet()
+    return publish(cells, scratch_folder(spark, "sheets"), INFO_SHEET)
+
+
 def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three listings by project, and show from the stored rows that they are whole."""
     report = Report.of(Tracker(spark, data_dir), RUN_TIME)

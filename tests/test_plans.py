@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from issuemill.operators.groups import SLICE_ROWS_SETTING
 from issuemill.queries import available
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 # Queries that need neither descriptions nor comment bodies, which are most of an issue's bytes.
 NARROW = [
@@ -37,6 +39,31 @@ def plan(spark, sample_dir):
     return lambda name: plan_of(available()[name](spark, sample_dir))
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The plan and the schema of everything that is written as Parquet."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        seen.append((plan_of(writer._df), writer._df.schema.simpleString()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+def test_a_sliced_report_reads_descriptions_and_comments_once(spark, awkward_dir, writes):
+    with settings(spark, {SLICE_ROWS_SETTING: "4"}):
+        available()["full_report"](spark, awkward_dir)
+    wide_scan = r"ReadSchema: .*fields:struct<.*(?:description|body):"
+    assert sum(len(re.findall(wide_scan, plan)) for plan, _ in writes) == 1
+
+
+def test_a_report_from_pages_stores_nested_issues_once(spark, awkward_dir, writes):
+    available()["report_from_pages"](spark, awkward_dir)
+    assert sum("fields:struct" in schema for _, schema in writes) == 1
+
+
 @pytest.mark.parametrize("name", NARROW)
 def test_long_texts_are_not_read_where_they_are_not_needed(plan, name):
     text = plan(name)

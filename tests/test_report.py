@@ -6,6 +6,7 @@ import pytest
 from issuemill.operators.counts import priority_matrix
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, MappingError, cell_columns
+from issuemill.operators.sheets import single_cell, table_cells
 from issuemill.plans.listing_jobs import save_open_listing
 from issuemill.plans.report import LISTINGS, Report, run_report
 from issuemill.plans.saved_report import SavedReport
@@ -165,3 +166,19 @@ def test_publishing_listings_again_replaces_them(ten_issues, tmp_path):
     assert rows_of(stored["all"], "row_no", "issue_key") == [(1, "OPS-1"), (2, "OPS-2")]
     for rows in stored.values():
         assert list(cell_columns(rows)) == REPORT_MAPPING.headings
+
+
+def test_flat_tables_and_single_cells_share_a_sheet(spark):
+    rows = spark.sql("VALUES (2, NULL, 5), (1, 'a', 7) AS t(row_no, `x.y`, n)")
+    sheet = (
+        single_cell(spark, "Title", 1, 1)
+        .union(table_cells(rows, ["x.y", "n"], top_row=2, left_col=3, headings=["X", "N"]))
+        .union(table_cells(rows, ["n"], top_row=9))
+        .union(table_cells(rows.limit(0), ["n"], top_row=12, headings=["None"]))
+    )
+    assert rows_of(sheet) == [
+        (1, 1, "Title"),
+        *[(2, 3, "X"), (2, 4, "N"), (3, 3, "a"), (3, 4, "7"), (4, 3, ""), (4, 4, "5")],
+        *[(9, 1, "7"), (10, 1, "5")],
+        (12, 1, "None"),
+    ]
