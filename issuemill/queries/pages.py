@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from issuemill.functions.fields import field, fields
 from issuemill.operators import raw_fields
 from issuemill.operators.pages import FETCH, standing_elements
+from issuemill.operators.reconcile import reconcile
 from issuemill.plans import page_jobs
+from issuemill.plans.refetch import refetch_missing
 from issuemill.queries import RUN_TIME
 from issuemill.sources.paged import PagedSource, RecordedPages
 from issuemill.sources.tracker import Tracker
@@ -67,6 +69,20 @@ def plan_fetch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_jobs.plan_restart(Tracker(spark, data_dir).pages, scratch_folder(spark, "restart"))
 
 
+def refetch_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask again for the offsets that broken fetches lack, and say which fetches become complete."""
+    tracker = Tracker(spark, data_dir)
+    source = PagedSource(RecordedPages(tracker.retry_pages))
+    parsed = page_jobs.decoded_pages(tracker.pages)
+    return refetch_missing(parsed, source, scratch_folder(spark, "refetch"))
+
+
+def reconcile_fetched_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched issue beside the stored version of that time, to find missed changes."""
+    tracker = Tracker(spark, data_dir)
+    return reconcile(tracker.pages, tracker.issues, tracker.updates)
+
+
 def extract_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow five paths through every raw issue, without a default and with two."""
     paths = [

@@ -22,8 +22,12 @@ def stated_queries() -> list[str]:
     return sorted(f.name.removesuffix(".sql") for f in _FOLDER.iterdir() if f.name.endswith(".sql"))
 
 
-def duckdb_sql(query: str) -> str:
-    """One statement over the tracker's tables that gives the query's result."""
-    body = (_FOLDER / f"{query}.sql").read_text(encoding="utf-8")
+def over_views(body: str) -> str:
+    """One statement over the tracker's tables, from a query over the shared views and fragments."""
     statement = f"{_fragment('views')}SELECT * FROM (\n{body})"
     return re.sub(r"\{\{(\w+)\}\}", lambda match: _fragment(match[1]), statement)
+
+
+def duckdb_sql(query: str) -> str:
+    """The statement that gives a ready-made query's result."""
+    return over_views((_FOLDER / f"{query}.sql").read_text(encoding="utf-8"))

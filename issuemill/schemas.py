@@ -52,6 +52,17 @@ FIELDS = record(
     comment=record(comments=COMMENTS),
 )
 
+_PAGES = record(
+    page_id=LONG,
+    fetch_id=LONG,
+    project=TEXT,
+    start_at=LONG,
+    max_results=INT,
+    fetched_at=UTC_TIME,
+    http_status=INT,
+    body=TEXT,
+)
+
 TABLES = {
     "issues": record(seq=LONG, project=TEXT, issue_key=TEXT, fields=FIELDS),
     "issue_updates": record(
@@ -63,16 +74,8 @@ TABLES = {
         is_deleted=FLAG,
         fields=FIELDS,
     ),
-    "search_pages": record(
-        page_id=LONG,
-        fetch_id=LONG,
-        project=TEXT,
-        start_at=LONG,
-        max_results=INT,
-        fetched_at=UTC_TIME,
-        http_status=INT,
-        body=TEXT,
-    ),
+    "search_pages": _PAGES,
+    "retry_pages": _PAGES,
     "current_threads": record(
         thread_id=LONG, issue_key=TEXT, fetched_at=UTC_TIME, comments=COMMENTS
     ),

@@ -31,6 +31,7 @@ class Tracker:
     issues = _table("issues")
     updates = _table("issue_updates")
     pages = _table("search_pages")
+    retry_pages = _table("retry_pages")
     threads = _table("current_threads")
     lookups = _table("issue_lookups")
     catalog = _table("projects")

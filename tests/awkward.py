@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 from datetime import datetime, timedelta
 from itertools import count
 from random import Random
@@ -185,6 +186,21 @@ class Awkward:
                     rows.append(page(next(page_ids), **columns))
         return self.with_copies(rows)
 
+    def retries(self, pages: list[Row]) -> list[Row]:
+        """Answers at every offset of every fetch, most with the total that it last stated."""
+        totals = {(row["fetch_id"], row["project"]): 3 for row in pages}
+        for row in sorted(pages, key=lambda row: row["page_id"]):
+            if stated := re.search(r'"total": (\d+),', row["body"] or ""):
+                totals[row["fetch_id"], row["project"]] = int(stated[1])
+        rows, page_ids = [], count(1)
+        for (fetch_id, project), total in totals.items():
+            for start in [*range(total + 1), 0]:
+                good = self.answer(self.pick([0, 1, 1, 1, 2, 3]), total + self.pick([0] * 9 + [1]))
+                answer = self.pick([good] * 8 + [self.failure(good["body"])])
+                request = {"fetch_id": fetch_id, "project": project, "start_at": start}
+                rows.append(page(next(page_ids), **request, **answer))
+        return self.with_copies(rows)
+
     def with_copies(self, rows: list) -> list:
         rows = [*rows, *self.random.sample(rows, len(rows) // 10), *[rows[0]] * 12]
         return self.random.sample(rows, len(rows))
@@ -229,7 +245,7 @@ class Awkward:
         return {
             "issues": self.issues(),
             "issue_updates": self.updates(),
-            "search_pages": self.pages(),
+            "search_pages": (pages := self.pages()),
             "current_threads": [
                 (n, self.pick([*[self.key()] * 9, "NEW-1"]), self.time(), self.some(self.comment))
                 for n in range(90)
@@ -243,4 +259,5 @@ class Awkward:
             "status_overrides": [("OPS", "Triage"), ("OPS", "Triage"), ("OPS", ""), ("GONE", "x")],
             "field_mappings": self.mappings(),
             "cell_rules": self.cell_rules(),
+            "retry_pages": self.retries(pages),
         }

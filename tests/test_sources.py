@@ -5,11 +5,16 @@ import json
 import pytest
 
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
+from issuemill.plans.page_jobs import decoded_pages
+from issuemill.plans.refetch import refetch_missing
 from issuemill.plans.report import run_report
-from issuemill.schemas import INT, record
+from issuemill.schemas import INT, TABLES, record
+from issuemill.sources.by_key import LiveIssues, fetch_issues, fetch_threads
 from issuemill.sources.catalog import CatalogExport
 from issuemill.sources.paged import FetchError, LivePages, PagedSource, RecordedPages
-from tests.builders import RUN_TIME, frame, page, page_body
+from issuemill.sources.requests import with_retries
+from issuemill.storage.tables import read_published
+from tests.builders import RUN_TIME, comment, frame, page, page_body
 from tests.support import rows_of
 
 
@@ -26,7 +31,7 @@ def search(sizes, cap=1000, broken=()):
         ]
         return 200, json.dumps({"total": sizes[project], "issues": issues})
 
-    return LivePages(get_page, connections=2)
+    return LivePages(get_page, connections=2, pause_seconds=0)
 
 
 def fetches(spark, projects):
@@ -99,3 +104,83 @@ def test_the_catalog_ignores_and_counts_unreadable_lines(spark, tmp_path):
     export = CatalogExport(spark, str(tmp_path))
     assert rows_of(export.projects()) == [("A", ' Café "x" '), ("a", "Other")]
     assert export.count_unreadable() == 3
+
+
+def test_a_damaged_answer_with_status_200_is_asked_for_again(spark, tmp_path):
+    good = page_body([{"key": "A-0"}], 1)
+
+    def damaged_twice(*request):
+        with (tmp_path / "calls").open("a") as calls:
+            calls.write("x")
+            return 200, ["<html>", good[:-2], good][calls.tell() - 1]
+
+    source = PagedSource(LivePages(damaged_twice, connections=1, pause_seconds=0))
+    assert rows_of(source.read(spark, "A"), "issue_key") == [("A-0",)]
+
+
+def test_the_pause_doubles_and_a_final_status_is_not_tried_again(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("time.sleep", pauses.append)
+    ask = with_retries(lambda status: (status, "{}"), bool, 4, 0.5, final_statuses=(404,))
+    assert (ask(404), ask(503), pauses) == ((404, "{}", None), (503, "{}", None), [0.5, 1, 2])
+
+
+def test_only_the_missing_ranges_are_fetched_again(spark, tmp_path):
+    def earlier(project, start_at, total):
+        body = page_body([{"key": f"old-{start_at + n}"} for n in range(2)], total)
+        return page(start_at, body, start_at, project=project)
+
+    rows = [earlier("A", 0, 9), earlier("A", 1, 9), earlier("A", 6, 9), earlier("B", 0, 7)]
+    rows += [earlier("C", 0, 3), page(1, "<html>", project="D"), earlier("WHOLE", 0, 2)]
+    source = PagedSource(search({"A": 9, "B": 7, "C": 4, "D": 3}, cap=2, broken=[("B", 4)]))
+    parsed, folder = decoded_pages(frame(spark, "search_pages", rows)), str(tmp_path)
+    assert rows_of(refetch_missing(parsed, source, folder).drop("fetch_id")) == [
+        ("A", 9, 3, 4, 0, "complete"),
+        ("B", 7, 2, 2, 3, "incomplete"),
+        ("C", 3, 1, 0, 1, "total_changed"),
+        ("D", 3, 2, 3, 0, "complete"),
+    ]
+    issues = rows_of(read_published(spark, folder, "issues").drop("fields"))
+    keys = "old-0 old-1 old-2 A-3 A-4 A-5 old-6 old-7 A-8 D-0 D-1 D-2"
+    assert [key for *_, key in issues] == keys.split()
+    still_missing = rows_of(read_published(spark, folder, "work_list"))
+    assert still_missing == [(1, "B", 4, 7, 7), (1, "C", 2, 3, 3)]
+
+
+@pytest.fixture
+def by_key():
+    thread = {"comments": [comment("Kim", "hello"), None]}
+
+    def get_issue(key, fields):
+        found = json.dumps({"key": key, "fields": {"summary": "found", "comment": thread}})
+        answers = {"MY-APP-1": (200, found), "": (404, ""), "X-1": (403, "no"), "X-2": (200, "<")}
+        return answers["MY-APP-1" if (key, fields) == ("X-3", "comment") else key]
+
+    return LiveIssues(get_issue, connections=2, pause_seconds=0)
+
+
+def lookups(spark, *keys):
+    return frame(spark, "issue_lookups", enumerate(keys))
+
+
+def test_issues_are_fetched_by_key_and_no_failure_stops_the_rest(spark, by_key, tmp_path):
+    keys = lookups(spark, "MY-APP-1", "MY-APP-1", None, "", "X-1", "X-2", "X-3")
+    fetch = fetch_issues(by_key, keys, str(tmp_path))
+    assert rows_of(fetch.found, "project", "fields.summary") == [("MY-APP", "found")]
+    assert rows_of(fetch.failed) == [
+        ("", "not_found", "404 "),
+        ("X-1", "denied", "403 no"),
+        ("X-2", "error", "200 <"),
+        ("X-3", "error", "KeyError('X-3')"),
+    ]
+
+
+def test_threads_are_fetched_alone_and_stored_as_fresh_reads(spark, by_key, tmp_path):
+    keys = lookups(spark, "X-3", "MY-APP-1", "X-1")
+    fetch = fetch_threads(by_key, keys, str(tmp_path), RUN_TIME, first_id=10)
+    assert fetch.found.schema == TABLES["current_threads"]
+    assert rows_of(fetch.found, "thread_id", "issue_key", "fetched_at", "comments.body") == [
+        (10, "MY-APP-1", RUN_TIME, ["hello", None]),
+        (11, "X-3", RUN_TIME, ["hello", None]),
+    ]
+    assert rows_of(fetch.failed, "issue_key") == [("X-1",)]
