@@ -20,9 +20,17 @@ ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min":
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def valid_text(text: Column | str) -> Column:
+    """The text as well-formed UTF-8, with '' for null."""
+    return F.make_valid_utf8(or_blank(text))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, a null text being empty, so that no other column can clash."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_blank("text").alias("text"))
+    """Only `doc_id` and `text`, so that no other column can clash, in a form that Arrow takes.
+
+    A null text is empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    return docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
 
 
 def whole_row(frame: DataFrame) -> Column:

@@ -114,10 +114,8 @@ def scan_licenses(
     digests = _with_canonical_lines(docs.select("doc_id", "text")).select(
         "doc_id", F.transform(F.array_distinct(passages), _digest).alias("digests")
     )
-    lookups = digests.select(
-        "doc_id",
-        F.col("digests")[0].alias("canonical_sha256"),
-        F.explode_outer("digests").alias("digest"),
+    lookups = digests.withColumn("canonical_sha256", F.col("digests")[0]).select(
+        "doc_id", "canonical_sha256", F.explode_outer("digests").alias("digest")
     )
     if known.count() <= max_broadcast:
         matched = lookups.join(F.broadcast(known), "digest", "left")

@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.columns import or_blank
 from issuemill.llm.batches import (
     PieceMemo,
     list_array,
@@ -27,7 +26,7 @@ from issuemill.llm.batches import (
     small_batches,
 )
 from issuemill.llm.deobfuscation import Restorer, count_grams, spans_of
-from issuemill.llm.frames import ids_and_texts, stored
+from issuemill.llm.frames import ids_and_texts, stored, valid_text
 
 _FEATURE_BITS = 31
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -230,7 +229,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return model.scores(batches)
 
-    return score(or_blank(text))
+    return score(valid_text(text))
 
 
 def restored_text(text: Column | str, gram_counts: np.ndarray) -> Column:
@@ -245,4 +244,4 @@ def restored_text(text: Column | str, gram_counts: np.ndarray) -> Column:
             words = (memo.expand(spans_of(texts[some])) for some in slices)
             yield pa.concat_arrays([pc.binary_join(some, " ") for some in words])
 
-    return restore(or_blank(text))
+    return restore(valid_text(text))

@@ -47,6 +47,13 @@ def test_odd_rows_pass_through(spark, codecs):
     assert bpe.round_trip(documents(spark, []), codec).isEmpty()
 
 
+def test_bytes_that_are_not_text_are_encoded_as_replacement_characters(spark, codecs):
+    codec, tokenizer = codecs
+    # The broken byte is put in for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert rows_of(bpe.round_trip(docs, codec)) == [by_library(tokenizer, 1, "a\ufffdb")]
+
+
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark, codecs):
     codec, tokenizer = codecs
     ids = [300, 4_000_000, 127, 65]
