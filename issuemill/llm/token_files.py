@@ -14,7 +14,6 @@ container, which lets Spark commit the files safely on any file system.
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -24,7 +23,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from issuemill.llm.batches import (
     PieceMemo,
@@ -37,7 +35,7 @@ from issuemill.llm.batches import (
 )
 from issuemill.llm.frames import ROW_GROUPS, ids_and_texts, stored
 from issuemill.llm.rans import RansCoder, scaled_frequencies
-from issuemill.llm.vocabulary import cut_texts, splits_at_words
+from issuemill.llm.vocabulary import PieceEncoder, cut_texts
 from issuemill.storage.files import Folder, join_path
 
 FORMAT = "interleaved-rans-1"
@@ -45,7 +43,6 @@ _MANIFEST = "manifest.json"
 _HEAD = "shard int, start long, n_tokens long, doc_ids array<long>, doc_lengths array<long>"
 _PLAIN_BLOCK = f"{_HEAD}, ids binary, symbols array<long>, counts array<long>"
 _CODED_BLOCK = f"{_HEAD}, lane_states binary, stream binary, checksum long"
-_PIECES_PER_CALL = 4096
 
 
 def _id_type(n_ids: int) -> str:
@@ -57,27 +54,13 @@ def _checksum(start: int, doc_lengths: np.ndarray, ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4", copy=False), zlib.crc32(layout))
 
 
-def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
-    ids, lengths = [], np.zeros(len(pieces), np.int64)
-    for first in range(0, len(pieces), _PIECES_PER_CALL):
-        some = pieces[first : first + _PIECES_PER_CALL]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoded.ids
-        np.add.at(lengths, first + np.array(encoded.word_ids, np.int64), 1)
-    return list_array(offsets_of(lengths), np.array(ids, np.uint32))
-
-
 def _plain_blocks(
-    tokenizer_json: str, end_id: int, n_ids: int, block_tokens: int, docs: Iterable[pa.RecordBatch]
+    encoder: PieceEncoder, end_id: int, block_tokens: int, docs: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize one shard of sorted documents. Here `start` counts from the shard's beginning."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    at_words = splits_at_words(json.loads(tokenizer_json))
-    memo, start = PieceMemo(partial(_encode_pieces, tokenizer)), 0
+    memo, start = PieceMemo(encoder.encode), 0
     for batch in small_batches(docs, "text"):
-        offsets, values = list_parts(memo.expand(cut_texts(batch["text"], at_words)))
+        offsets, values = list_parts(memo.expand(cut_texts(batch["text"], encoder.at_words)))
         all_ids = np.insert(values.to_numpy(), offsets[1:], end_id)
         offsets += np.arange(len(offsets))
         all_lengths = np.diff(offsets)
@@ -90,7 +73,7 @@ def _plain_blocks(
                 "n_tokens": [len(ids)],
                 "doc_ids": list_array([0, len(lengths)], batch["doc_id"][rows]),
                 "doc_lengths": [lengths],
-                "ids": [ids.astype(_id_type(n_ids)).tobytes()],
+                "ids": [ids.astype(_id_type(max(encoder.n_ids, end_id + 1))).tobytes()],
                 "symbols": [np.flatnonzero(counts)],
                 "counts": [counts[counts > 0]],
             }
@@ -157,11 +140,11 @@ def write_token_files(
     The texts are shuffled and tokenized once. Only one number for each token id and for each shard
     is gathered centrally. There are as many shards as shuffle partitions.
     """
-    spark = docs.sparkSession
-    n_ids = 1 + max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
+    spark, encoder = docs.sparkSession, PieceEncoder(tokenizer_json)
+    n_ids = max(encoder.n_ids, end_id + 1)
     shards = ids_and_texts(docs).repartitionByRange("doc_id")
     in_order = shards.sortWithinPartitions("doc_id", "text")
-    tokenize = partial(_plain_blocks, tokenizer_json, end_id, n_ids, block_tokens)
+    tokenize = partial(_plain_blocks, encoder, end_id, block_tokens)
     plain = stored(in_order.mapInArrow(tokenize, _PLAIN_BLOCK), "token-blocks")
 
     counts = plain.select(F.inline(F.arrays_zip("symbols", "counts"))).groupBy("symbols")

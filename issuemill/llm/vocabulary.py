@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import string
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from issuemill.llm.batches import list_array, string_array, string_parts
 
@@ -83,3 +86,39 @@ def cut_texts(texts: pa.Array, at_words: bool) -> pa.ListArray:
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return list_array(np.searchsorted(cuts, text_offsets), string_array(cuts, data, pa.string()))
+
+
+class PieceEncoder:
+    """Encodes pieces of text with the tokenizers library, without truncation or padding.
+
+    Most of the library's time goes into splitting a text. A plain byte-level tokenizer never splits
+    a word of Latin letters with the space before it, so those go straight to its model.
+    """
+
+    def __init__(self, tokenizer_json: str) -> None:
+        spec = json.loads(tokenizer_json)
+        self.at_words = splits_at_words(spec)
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.n_ids = 1 + max(self._tokenizer.get_vocab().values())
+
+        self._one_word, self._spelling = re.compile("(?!)"), {}
+        is_plain = self.at_words and not spec["normalizer"]
+        has_added_words = any(token["content"].isalpha() for token in spec["added_tokens"])
+        if is_plain and spec["pre_tokenizer"]["type"] == "ByteLevel" and not has_added_words:
+            letters = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(192, 384))))
+            split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = {ord(one): split(one)[0][0] for one in f" {letters}"}
+            self._one_word = re.compile(f" ?[{letters}]+")
+
+    def encode(self, pieces: list[str]) -> pa.ListArray:
+        """The ids of each piece."""
+        ids, offsets, merge = [], [0], self._tokenizer.model.tokenize
+        for piece in pieces:
+            if self._one_word.fullmatch(piece):
+                ids += [token.id for token in merge(piece.translate(self._spelling))]
+            else:
+                ids += self._tokenizer.encode(piece, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return list_array(offsets, np.array(ids, np.uint32))
