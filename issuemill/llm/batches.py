@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 # Working arrays are many times the size of their text, so tasks take this much text at a time.
 SLICE_BYTES = 1 << 21
+_PIECES_AT_ONCE = 1 << 13
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -44,6 +45,11 @@ def string_array(offsets: np.ndarray, data: np.ndarray | pa.Buffer, kind: pa.Dat
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def python_strings(strings: pa.Array) -> list[str]:
+    """The strings as a list, by way of numpy, which is several times quicker than `to_pylist`."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def row_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to no more than the limit plus one row."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1)).tolist()
@@ -81,7 +87,10 @@ class PieceMemo:
         n_known = len(self._known)
         coded = pa.concat_arrays([self._known, strings]).dictionary_encode()
         self._known = coded.dictionary
-        fresh = self._expand(self._known[n_known:].to_pylist())
-        self._lists = pa.concat_arrays([self._lists, fresh])
+        fresh = [
+            self._expand(python_strings(self._known[first : first + _PIECES_AT_ONCE]))
+            for first in range(n_known, len(self._known), _PIECES_AT_ONCE)
+        ]
+        self._lists = pa.concat_arrays([self._lists, *fresh])
         offsets, values = list_parts(self._lists.take(coded.indices[n_known:]))
         return list_array(offsets[first_pieces], values)

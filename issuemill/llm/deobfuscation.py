@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from issuemill.llm.batches import list_array, list_parts, offsets_of, small_batches
+from issuemill.llm.batches import list_array, list_parts, offsets_of, python_strings, small_batches
 from issuemill.llm.frames import ids_and_texts
 
 # The letters that each sign commonly stands for. An asterisk hides a vowel.
@@ -46,9 +47,10 @@ LEETSPEAK = {
     "€": "e",
 }
 
-# What the channel's events cost, in nats: a sign for a letter, a sign or space put inside a word,
-# a sign between two words, a letter written twice for once, and a letter stretched further.
+# What the channel's events cost, in nats: a sign for a letter, such a sign for none, a sign or
+# space put inside a word, one between words, a letter written twice for once, and one stretched.
 _SIGN_FOR_LETTER = 1.0
+_SIGN_NOT_FOR_LETTER = 2.0
 _INSERTED = 2.0
 _SIGN_BETWEEN_WORDS = 2.5
 _DOUBLED = 6.0
@@ -64,12 +66,14 @@ _PRIOR_STRENGTH = 2.0
 _ALPHABET_SIZE = 64
 _WORD_START = " " * (ORDER - 1)
 
-_PUNCTUATION = ".,;:?\"'"
+# These stand for no letter, so at the ends of a word they can only be punctuation.
+_PUNCTUATION = "".join(sign for sign in string.punctuation if sign not in LEETSPEAK)
 _SPACED_OUT_FROM = 3
 _REPEAT = re.compile(r"(.)\1+")
+_CERTAIN_START = re.compile(r"(?:([^\W\d_])(?!\1))*")
 # A double letter is the corpus's own spelling if it is seen this often between the same neighbours.
 _USUAL_FROM = 3
-_MAX_REMEMBERED = 1 << 17
+_MAX_REMEMBERED = 1 << 16
 
 
 def spans_of(texts: pa.Array) -> pa.ListArray:
@@ -87,20 +91,35 @@ def spans_of(texts: pa.Array) -> pa.ListArray:
     return list_array(offsets_of(starts_run)[offsets], spans)
 
 
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The plainly written words as code points, where each distinct 5-gram ends, and its count."""
+    seen = spans_of(texts).flatten().value_counts()
+    seen = seen.filter(pc.utf8_is_alpha(seen.field("values")))
+    words, weights = seen.field("values"), seen.field("counts").to_numpy()
+    padded = _WORD_START + f" {_WORD_START}".join(python_strings(words)) + " "
+    codes = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64)
+    # Each letter is predicted, and so is the space that ends the word.
+    n_predicted = pc.utf8_length(words).to_numpy() + 1
+    padding_before = (ORDER - 1) * np.arange(1, len(words) + 1)
+    places = np.arange(n_predicted.sum()) + np.repeat(padding_before, n_predicted)
+
+    hashes = np.zeros(len(places), np.uint64)
+    for back in range(ORDER):
+        hashes += codes[places - back]
+        hashes *= np.uint64(_MULTIPLIER)
+    kinds = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(kinds, np.repeat(weights, n_predicted)).astype(np.int64)
+    ends = np.zeros(len(totals), np.int64)
+    ends[kinds] = places
+    return codes, ends, totals
+
+
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's counts of the n-grams in plainly written words, and of their contexts."""
+    """One task's counts of the n-grams of every order, and of their contexts."""
     counts = np.zeros(1 << _TABLE_BITS, np.int64)
     for batch in small_batches(batches, "text"):
-        seen = spans_of(batch["text"]).flatten().value_counts()
-        seen = seen.filter(pc.utf8_is_alpha(seen.field("values")))
-        words, weights = seen.field("values"), seen.field("counts").to_numpy()
-        padded = _WORD_START + f" {_WORD_START}".join(words.to_pylist()) + " "
-        codes = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64)
-        # Each letter is predicted, and so is the space that ends the word.
-        n_predicted = pc.utf8_length(words).to_numpy() + 1
-        padding_before = (ORDER - 1) * np.arange(1, len(words) + 1)
-        places = np.arange(n_predicted.sum()) + np.repeat(padding_before, n_predicted)
-        weights, letters = np.repeat(weights, n_predicted), codes[places]
+        codes, places, weights = _distinct_grams(batch["text"])
+        letters = codes[places]
         context = np.full(len(places), _MULTIPLIER, np.uint64)
         for back in range(1, ORDER + 1):
             for hashed in (context, (context ^ ~letters) * np.uint64(_MULTIPLIER)):
@@ -125,8 +144,11 @@ def _arcs(character: str, length: int) -> list[tuple[str, float]]:
         letters, cost = character, 0.0
         arcs = [(character * 3, _STRETCHED)] if length == 3 else []
     else:
-        letters, cost = LEETSPEAK.get(character, ""), _SIGN_FOR_LETTER
-        arcs = [("", _INSERTED + 2 * bool(letters)), (" ", _SIGN_BETWEEN_WORDS + 2 * bool(letters))]
+        # Digits get stretched like letters, but a longer row of other signs is an ornament.
+        is_ornament = length > 2 and not character.isdigit()
+        letters, cost = "" if is_ornament else LEETSPEAK.get(character, ""), _SIGN_FOR_LETTER
+        doubt = _SIGN_NOT_FOR_LETTER * bool(letters)
+        arcs = [("", _INSERTED + doubt), (" ", _SIGN_BETWEEN_WORDS + doubt)]
     once = cost + {1: 0.0, 2: _DOUBLED}.get(length, _STRETCHED)
     arcs += [(letter, once) for letter in letters]
     if length > 1:
@@ -142,6 +164,7 @@ class Restorer:
         self._step = lru_cache(_MAX_REMEMBERED)(self._take_arc)
         self._is_usual = lru_cache(_MAX_REMEMBERED)(self._is_usual_repeat)
         self._arcs = lru_cache(_MAX_REMEMBERED)(_arcs)
+        self._reading = lru_cache(_MAX_REMEMBERED)(self._likeliest_reading)
 
     def _counts_of(self, before: str, character: str) -> Iterator[tuple[float, float]]:
         """For ever longer contexts: how often the character follows, and how often they come."""
@@ -179,15 +202,24 @@ class Restorer:
     def words(self, span: str) -> list[str]:
         """The words that most likely lie behind a span. Signs alone hide none."""
         span = unicodedata.normalize("NFKC", span).lower()
-        if span.isalpha():
-            padded = f" {span} "
-            windows = [padded[run.start() : run.end() + 2] for run in _REPEAT.finditer(span)]
-            if all(map(self._is_usual, windows)):
-                return [span]
-        elif not any(map(str.isalnum, span)):
+        if span.isalpha() and (not _REPEAT.search(span) or self._has_usual_repeats(span)):
+            return [span]
+        if not any(map(str.isalnum, span)):
             return []
-        slots = (self._arcs(character, len(list(run))) for character, run in groupby(span))
-        best: dict[str, tuple] = {_WORD_START: (0.0, None, "")}
+        # Every path reads the letters before the first choice alike, so they need no scoring.
+        certain = _CERTAIN_START.match(span)[0]
+        state = (_WORD_START + certain)[1 - ORDER :]
+        return (certain + self._reading(state, span[len(certain) :])).split()
+
+    def _has_usual_repeats(self, word: str) -> bool:
+        padded = f" {word} "
+        windows = [padded[run.start() : run.end() + 2] for run in _REPEAT.finditer(word)]
+        return all(map(self._is_usual, windows))
+
+    def _likeliest_reading(self, first_state: str, rest: str) -> str:
+        """Viterbi decoding. A path is its cost, the path before it, and what its last arc wrote."""
+        slots = (self._arcs(character, len(list(run))) for character, run in groupby(rest))
+        best: dict[str, tuple] = {first_state: (0.0, None, "")}
         for arcs in slots:
             reached: dict[str, tuple] = {}
             for state, path in best.items():
@@ -203,4 +235,4 @@ class Restorer:
         while path:
             _, path, written = path
             backwards.append(written)
-        return "".join(reversed(backwards)).split()
+        return "".join(reversed(backwards))
