@@ -28,8 +28,8 @@ _LONG_NUMBER = "issuemill:long-number"
 _DECIMAL_DIGITS = 38
 # A number with a longer exponent is not written out plainly, but kept as it came.
 _EXPONENT_DIGITS = 5
-# Every number that needs this has many digits or a long exponent.
-MAY_HOLD_LONG_NUMBER = r"[0-9](?:[0-9.]{15}|[eE][-+]?[0-9]{3})"
+# Every number that needs this stands where a value may, and has many digits or a long exponent.
+MAY_HOLD_LONG_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{17}|[0-9.]{16}[eE]|[0-9.]++[eE][-+]?[0-9]{3})"
 
 
 def rewritten(text: Column, keep_long_numbers: bool = False) -> Column:

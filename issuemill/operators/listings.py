@@ -31,8 +31,6 @@ PROJECT = ("project",)
 HEAD_ROWS = 2
 _ROWS_AROUND_SECTION = HEAD_ROWS + 1
 
-_HEADING = "heading"
-
 
 def subjects_at(projects: DataFrame, run_time: datetime) -> DataFrame:
     """Projects, with their names, as the subjects of a run."""

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON member that comes twice keeps its last value; otherwise its page is quarantined.
+    # A page that repeats a JSON member then needs no second, slower reading.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One row can be a page of a thousand issues, so the usual 4,096 rows per batch are too many.
     "spark.sql.parquet.columnarReaderBatchSize": "256",

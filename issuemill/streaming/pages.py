@@ -33,7 +33,7 @@ class PageIngest(StreamJob):
     """Merges every good page into a table of nested issues; retries and partial fetches count.
 
     Bad pages go to `quarantine`, and elements without a key to `keyless`, with their JSON. A page
-    that is delivered twice gives the same rows twice, which every one of the tables folds into one.
+    that is delivered twice gives the same rows twice, which each of the tables folds into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
