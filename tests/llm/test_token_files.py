@@ -3,15 +3,17 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from issuemill.llm import queries
+from issuemill.llm.batches import PieceMemo
 from issuemill.llm.rans import RansCoder, scaled_frequencies
 from issuemill.llm.token_files import TokenFiles, write_token_files
-from issuemill.llm.vocabulary import read_tokenizer, splits_at_words
+from issuemill.llm.vocabulary import PieceEncoder, cut_texts, read_tokenizer, splits_at_words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import rows_of
 
@@ -57,6 +59,15 @@ def test_a_block_is_little_larger_than_its_entropy():
     assert sum(map(len, coded)) < 1.04 * entropy_bytes
 
 
+def test_the_pieces_of_random_texts_have_the_ids_of_the_whole(vocabulary):
+    chance, encoder = random.Random(2), PieceEncoder(vocabulary)
+    atoms = [*"aetT   \n\n,.'s1" * 40, *map(chr, range(0x400)), "\u2003", "😀", "<|endoftext|>"]
+    texts = ["".join(chance.choices(atoms, k=chance.randrange(30))) for _ in range(10_000)]
+    found = PieceMemo(encoder.encode).expand(cut_texts(pa.array(texts), encoder.at_words))
+    tokenizer = Tokenizer.from_str(vocabulary)
+    assert found.to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_odd_rows_are_stored_in_id_order(odd_files, odd_rows, vocabulary):
     assert rows_of(odd_files.documents()) == list(stream_of(vocabulary, odd_rows, 70_000))
     starts = [start for _, start in rows_of(odd_files.blocks(), "shard", "start")]
