@@ -56,10 +56,12 @@ def row_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `SLICE_BYTES` in the column. No row is cut."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `limit` bytes in the column. No row is cut."""
     for batch in batches:
-        for rows in row_slices(pc.binary_length(batch[column]).to_numpy()):
+        for rows in row_slices(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[rows]
 
 
@@ -87,6 +89,8 @@ class PieceMemo:
         n_known = len(self._known)
         coded = pa.concat_arrays([self._known, strings]).dictionary_encode()
         self._known = coded.dictionary
+        # Arrow would keep the pages of the hash table for itself, and Python needs them next.
+        pa.default_memory_pool().release_unused()
         fresh = [
             self._expand(python_strings(self._known[first : first + _PIECES_AT_ONCE]))
             for first in range(n_known, len(self._known), _PIECES_AT_ONCE)

@@ -61,6 +61,7 @@ _BEAM = 12.0
 # The model counts 5-grams. They are hashed into a table of fixed size, and none is left out.
 ORDER = 5
 _TABLE_BITS = 21
+_COUNTED_AT_ONCE = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _PRIOR_STRENGTH = 2.0
 _ALPHABET_SIZE = 64
@@ -117,7 +118,7 @@ def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's counts of the n-grams of every order, and of their contexts."""
     counts = np.zeros(1 << _TABLE_BITS, np.int64)
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", _COUNTED_AT_ONCE):
         codes, places, weights = _distinct_grams(batch["text"])
         letters = codes[places]
         context = np.full(len(places), _MULTIPLIER, np.uint64)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm.batches import (
+    SLICE_BYTES,
     PieceMemo,
     list_array,
     list_parts,
@@ -82,13 +83,13 @@ def _evidence(features: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.where(features == _ANY_WORD, -np.log1p(counts / _TYPICAL_WORDS), np.log2(1 + counts))
 
 
-def _examples(grams: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells(grams: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each example and each `feature` that it has `n` times."""
     memo = PieceMemo(partial(_span_features, Restorer(grams)))
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", SLICE_BYTES // 4):
         rows, features, counts = _count_features(memo.expand(spans_of(batch["text"])))
-        offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-        found = pa.StructArray.from_arrays([features.astype(np.int32), counts], ["feature", "n"])
-        yield batch.drop_columns("text").append_column("found", list_array(offsets, found))
+        example = {name: batch[name].take(rows) for name in ("doc_id", "toxic")}
+        yield pa.RecordBatch.from_pydict(example | {"feature": np.int32(features), "n": counts})
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -172,13 +173,11 @@ def _telling_features(cells: DataFrame, toxic_share: float) -> DataFrame:
     return cells.groupBy("feature").agg(penalty.alias("penalty")).dropna()
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _chosen_labels(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table:
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return present.orderBy(F.xxhash64("doc_id")).limit(max_examples).toArrow().sort_by("doc_id")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
@@ -191,15 +190,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     0.1 if there are none.
     """
     grams = count_grams(docs)
-    schema = "doc_id long, toxic int, found array<struct<feature: int, n: long>>"
-    texts = _labelled_texts(docs, labels, max_examples)
-    examples = stored(texts.mapInArrow(partial(_examples, grams), schema), "toxicity-examples")
-    marks = examples.drop("found").toArrow().sort_by("doc_id")
+    marks = _chosen_labels(docs, labels, max_examples)
     ids, toxic = marks["doc_id"].to_numpy(), marks["toxic"].to_numpy().astype(float)
 
     features, columns, penalties = np.zeros(0, np.int32), [], np.zeros(0)
     if 0 < toxic.sum() < len(toxic):
-        cells = examples.select("doc_id", "toxic", F.inline("found"))
+        cells = stored(
+            ids_and_texts(docs)
+            .join(F.broadcast(docs.sparkSession.createDataFrame(marks)), "doc_id")
+            .groupBy("doc_id", "toxic")
+            .agg(F.max("text").alias("text"))
+            .mapInArrow(partial(_cells, grams), "doc_id long, toxic int, feature int, n long"),
+            "toxicity-examples",
+        )
         # A feature has at most one cell for each of the `max_examples`.
         table = (
             cells.join(stored(_telling_features(cells, float(toxic.mean())), "telling"), "feature")
