@@ -55,8 +55,10 @@ _INSERTED = 2.0
 _SIGN_BETWEEN_WORDS = 2.5
 _DOUBLED = 6.0
 _STRETCHED = 1.0
-# A path that costs this much more than the best one so far is not followed further.
-_BEAM = 12.0
+# Hashes and other noise have countless readings, so only so many paths, within so many nats of the
+# best one, are followed further.
+_BEAM_PATHS = 8
+_BEAM_NATS = 12.0
 
 # The model counts 5-grams. They are hashed into a table of fixed size, and none is left out.
 ORDER = 5
@@ -75,6 +77,7 @@ _CERTAIN_START = re.compile(r"(?:([^\W\d_])(?!\1))*")
 # A double letter is the corpus's own spelling if it is seen this often between the same neighbours.
 _USUAL_FROM = 3
 _MAX_REMEMBERED = 1 << 16
+_LONGEST_REMEMBERED = 32
 
 
 def spans_of(texts: pa.Array) -> pa.ListArray:
@@ -209,8 +212,9 @@ class Restorer:
             return []
         # Every path reads the letters before the first choice alike, so they need no scoring.
         certain = _CERTAIN_START.match(span)[0]
-        state = (_WORD_START + certain)[1 - ORDER :]
-        return (certain + self._reading(state, span[len(certain) :])).split()
+        state, rest = (_WORD_START + certain)[1 - ORDER :], span[len(certain) :]
+        read = self._reading if len(rest) <= _LONGEST_REMEMBERED else self._likeliest_reading
+        return (certain + read(state, rest)).split()
 
     def _has_usual_repeats(self, word: str) -> bool:
         padded = f" {word} "
@@ -229,8 +233,9 @@ class Restorer:
                     cost += path[0] + channel_cost
                     if after not in reached or cost < reached[after][0]:
                         reached[after] = (cost, path, written)
-            in_reach = min(path[0] for path in reached.values()) + _BEAM
-            best = {state: path for state, path in reached.items() if path[0] <= in_reach}
+            likeliest = sorted(reached.items(), key=lambda entry: entry[1][0])[:_BEAM_PATHS]
+            in_reach = likeliest[0][1][0] + _BEAM_NATS
+            best = {state: path for state, path in likeliest if path[0] <= in_reach}
         path = best[min(best, key=lambda state: best[state][0] + self._step(state, " ")[1])]
         backwards = []
         while path:
