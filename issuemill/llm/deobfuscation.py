@@ -3,7 +3,8 @@
 A writer who wants to get past a filter puts signs for letters (`1d10t`), spaces a word out
 (`i d i o t`, `i.d.i.o.t`) or stretches it (`idiooot`). Each run of one character is a slot of a
 lattice, with an arc for every way it may have come about. Viterbi decoding finds the path that is
-likeliest under the channel and a language model of the corpus itself, in whatever languages.
+likeliest under the channel and a language model of the corpus itself, in whatever languages. No
+path is pruned, so the reading is exact, and its cost is linear in the length of the word.
 """
 
 from __future__ import annotations
@@ -55,10 +56,6 @@ _INSERTED = 2.0
 _SIGN_BETWEEN_WORDS = 2.5
 _DOUBLED = 6.0
 _STRETCHED = 1.0
-# Hashes and other noise have countless readings, so only so many paths, within so many nats of the
-# best one, are followed further.
-_BEAM_PATHS = 8
-_BEAM_NATS = 12.0
 
 # The model counts 5-grams. They are hashed into a table of fixed size, and none is left out.
 ORDER = 5
@@ -142,8 +139,13 @@ def count_grams(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _arcs(character: str, length: int) -> list[tuple[str, float]]:
-    """What a run of one character may stand for, each with its cost in the channel."""
+@lru_cache(_MAX_REMEMBERED)
+def _arcs(character: str, length: int, stands_out: bool, recurs: bool) -> list[tuple[str, float]]:
+    """What a run of one character may stand for, each with its cost in the channel.
+
+    A sign that `recurs` at every other place, as in `i*d*i*o*t`, is as likely to be spacing as a
+    sign that looks like no letter.
+    """
     if character.isalpha():
         letters, cost = character, 0.0
         arcs = [(character * 3, _STRETCHED)] if length == 3 else []
@@ -151,8 +153,9 @@ def _arcs(character: str, length: int) -> list[tuple[str, float]]:
         # Digits get stretched like letters, but a longer row of other signs is an ornament.
         is_ornament = length > 2 and not character.isdigit()
         letters, cost = "" if is_ornament else LEETSPEAK.get(character, ""), _SIGN_FOR_LETTER
-        doubt = _SIGN_NOT_FOR_LETTER * bool(letters)
-        arcs = [("", _INSERTED + doubt), (" ", _SIGN_BETWEEN_WORDS + doubt)]
+        doubt = _SIGN_NOT_FOR_LETTER if letters and not recurs else 0.0
+        arcs = [("", _INSERTED + doubt)] if stands_out or not letters else []
+        arcs.append((" ", _SIGN_BETWEEN_WORDS + doubt))
     once = cost + {1: 0.0, 2: _DOUBLED}.get(length, _STRETCHED)
     arcs += [(letter, once) for letter in letters]
     if length > 1:
@@ -160,6 +163,20 @@ def _arcs(character: str, length: int) -> list[tuple[str, float]]:
     return arcs
 
 
+def lattice(span: str, before: str = " ") -> Iterator[list[tuple[str, float]]]:
+    """The arcs of each slot of a span that follows the character `before`.
+
+    A sign that looks like a letter passes for filler only where it stands out: a digit after a
+    letter, and any other after a letter or digit. So a word's last few letters come from its last
+    few slots, which keeps the states of a slot few even in hashes and long numbers.
+    """
+    characters = f" {before}{''.join(character for character, _ in groupby(span))}  "
+    for place, (character, run) in enumerate(groupby(span)):
+        earlier, before, _, _, later = characters[place : place + 5]
+        stands_out = before.isalpha() or (before.isdigit() and not character.isdigit())
+        yield _arcs(character, len(list(run)), stands_out, character in (earlier, later))
+
+
 class Restorer:
     """Decodes spans under the counts of `count_grams`."""
 
@@ -167,7 +184,6 @@ class Restorer:
         self._counts = memoryview(gram_counts)
         self._step = lru_cache(_MAX_REMEMBERED)(self._take_arc)
         self._is_usual = lru_cache(_MAX_REMEMBERED)(self._is_usual_repeat)
-        self._arcs = lru_cache(_MAX_REMEMBERED)(_arcs)
         self._reading = lru_cache(_MAX_REMEMBERED)(self._likeliest_reading)
 
     def _counts_of(self, before: str, character: str) -> Iterator[tuple[float, float]]:
@@ -203,6 +219,10 @@ class Restorer:
                 after = _WORD_START if character == " " else after[1:] + character
         return after, cost
 
+    def surprise_of(self, words: str) -> float:
+        """Minus the log probability of plainly written words under the language model."""
+        return self._take_arc(_WORD_START, f"{words} ")[1]
+
     def words(self, span: str) -> list[str]:
         """The words that most likely lie behind a span. Signs alone hide none."""
         span = unicodedata.normalize("NFKC", span).lower()
@@ -223,9 +243,8 @@ class Restorer:
 
     def _likeliest_reading(self, first_state: str, rest: str) -> str:
         """Viterbi decoding. A path is its cost, the path before it, and what its last arc wrote."""
-        slots = (self._arcs(character, len(list(run))) for character, run in groupby(rest))
         best: dict[str, tuple] = {first_state: (0.0, None, "")}
-        for arcs in slots:
+        for arcs in lattice(rest, first_state[-1]):
             reached: dict[str, tuple] = {}
             for state, path in best.items():
                 for written, channel_cost in arcs:
@@ -233,9 +252,7 @@ class Restorer:
                     cost += path[0] + channel_cost
                     if after not in reached or cost < reached[after][0]:
                         reached[after] = (cost, path, written)
-            likeliest = sorted(reached.items(), key=lambda entry: entry[1][0])[:_BEAM_PATHS]
-            in_reach = likeliest[0][1][0] + _BEAM_NATS
-            best = {state: path for state, path in likeliest if path[0] <= in_reach}
+            best = reached
         path = best[min(best, key=lambda state: best[state][0] + self._step(state, " ")[1])]
         backwards = []
         while path:

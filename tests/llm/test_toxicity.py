@@ -1,11 +1,13 @@
 """The insults and their disguises are put into made-up prose for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from issuemill.llm import queries
+from issuemill.llm.deobfuscation import Restorer, lattice
 from issuemill.llm.toxicity import restored_text, toxicity_score, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -22,6 +24,7 @@ DISGUISES = {
     "id-iot st*pid": "idiot stupid",
     "ｉｄｉｏｔ stu​pid": "idiot stupid",
     "stupid/idiot###": "stupid idiot",
+    "stu7pid 1*d*1*0*t": "stupid idiot",
 }
 
 
@@ -49,6 +52,24 @@ def test_disguised_words_are_restored(spark, model):
     assert restored == [*DISGUISES.values(), ""]
 
 
+def test_decoding_finds_the_cheapest_of_all_paths(model):
+    chance, restorer = random.Random(4), Restorer(model.gram_counts)
+    for _ in range(60):
+        span = "".join(chance.choices("diots011356*$|.", k=6)) + "7"
+        costs = {}
+        for path in product(*lattice(span)):
+            written, channel_costs = zip(*path)
+            reading = " ".join("".join(written).split())
+            costs[reading] = min(costs.get(reading, float("inf")), sum(channel_costs))
+        totals = {reading: cost + restorer.surprise_of(reading) for reading, cost in costs.items()}
+        assert totals[" ".join(restorer.words(span))] == pytest.approx(min(totals.values()))
+
+
+def test_an_insult_is_found_at_the_end_of_a_very_long_number(model):
+    digits = "".join(random.Random(2).choices("0123456789", k=20_000))
+    assert Restorer(model.gram_counts).words(f"{digits}/w0rthl3ss")[-1] == "worthless"
+
+
 def test_a_disguise_does_not_change_the_score(spark, model):
     hidden = applied(spark, DISGUISES, toxicity_score("text", model))
     assert hidden == applied(spark, DISGUISES.values(), toxicity_score("text", model))
