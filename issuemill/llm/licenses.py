@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_blank
 from issuemill.llm.frames import sliced_join, stored
-from issuemill.llm.license_texts import known_texts
+from issuemill.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 
 # Words that licence matching treats as the same, each with the spelling that stands for it.
 SPELLINGS = {
@@ -82,9 +82,24 @@ def _digest(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalog, as `license_id` and `text`. Add rows to it to know more licences."""
-    identifiers, texts = zip(*known_texts())
-    return spark.createDataFrame(pa.table({"license_id": identifiers, "text": texts}))
+    """The built-in catalog: each `license_id` with a `text` or, if that is long, its `digest`."""
+    entries = [(identifier, text, None) for identifier, text in known_texts()]
+    entries += [(identifier, None, digest) for identifier, digest in LONG_TEXT_DIGESTS]
+    return spark.createDataFrame(pa.table(list(zip(*entries)), ["license_id", "text", "digest"]))
+
+
+def read_license_files(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog from a folder with one file for each licence, named as in `Apache-2.0.txt`."""
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id")
+    return spark.read.text(path, wholetext=True).select(license_id, F.col("value").alias("text"))
+
+
+def catalog_digests(catalog: DataFrame) -> DataFrame:
+    """Each `license_id` of a catalog with the `digest` that it states, or else that of its text."""
+    stated = F.col("digest") if "digest" in catalog.columns else F.lit(None).cast("string")
+    entries = _with_canonical_lines(catalog.select("license_id", "text", stated.alias("digest")))
+    digest = F.coalesce("digest", _digest(F.col("text")))
+    return entries.select("license_id", digest.alias("digest"))
 
 
 def scan_licenses(
@@ -102,11 +117,7 @@ def scan_licenses(
     digests is joined by a shuffle, with common lines cut into slices.
     """
     catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    known = (
-        _with_canonical_lines(catalog.select("license_id", "text"))
-        .groupBy(_digest(F.col("text")).alias("digest"))
-        .agg(F.collect_set("license_id").alias("found"))
-    )
+    known = catalog_digests(catalog).groupBy("digest").agg(F.collect_set("license_id").alias("ids"))
     known = stored(known, "license-digests").where(F.col("digest") != _digest(F.lit("")))
 
     text = F.col("text")
@@ -125,7 +136,7 @@ def scan_licenses(
 
     license_id, is_whole = F.col("license_id"), F.col("digest") == F.col("canonical_sha256")
     return (
-        matched.withColumn("license_id", F.explode_outer("found"))
+        matched.withColumn("license_id", F.explode_outer("ids"))
         .groupBy("doc_id", "canonical_sha256")
         .agg(
             F.min(F.when(is_whole, license_id)).alias("whole_text_license"),

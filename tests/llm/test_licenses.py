@@ -2,12 +2,13 @@
 
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
 from issuemill.llm import queries
 from issuemill.llm.license_texts import FULL_TEXTS
-from issuemill.llm.licenses import scan_licenses
+from issuemill.llm.licenses import read_license_files, scan_licenses
 from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, documents, runs_python, sample_texts
 from tests.support import rows_of, settings
 
@@ -50,6 +51,30 @@ def test_a_catalog_of_ones_own_with_null_ids_and_repeats(spark):
     assert scan_licenses(documents(spark, []), catalog).isEmpty()
 
 
+def test_a_catalog_is_read_from_a_folder_of_licence_files(spark, tmp_path):
+    (tmp_path / "House-1.0.txt").write_text("Share,\n\nwith care.\n")
+    docs = documents(spark, [(1, "SHARE with care"), (2, "with care")])
+    found = scan_licenses(docs, read_license_files(spark, str(tmp_path)))
+    assert rows_of(found, "doc_id", "whole_text_license") == [(1, "House-1.0"), (2, None)]
+
+
+def test_long_licences_are_known_by_their_digests(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("this system ships no licence texts")
+    apache, gpl, mozilla = ((folder / n).read_text() for n in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2020 A. Nobody"), "Apache-2.0"),
+        (apache.split("APPENDIX")[0], "Apache-2.0"),
+        (textwrap.indent(gpl.replace("https:", "http:"), "# "), "GPL-3.0-only"),
+        (mozilla.replace("License ", "Licence ").upper(), "MPL-2.0"),
+        (apache.replace("irrevocable", "revocable"), None),
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    expected = [(n, license_id) for n, (_, license_id) in enumerate(cases)]
+    assert rows_of(found, "doc_id", "whole_text_license") == expected
+
+
 def test_the_query_finds_every_notice_without_python(spark, sample_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
