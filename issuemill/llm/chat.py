@@ -18,8 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from issuemill.functions.columns import or_blank
 from issuemill.llm.batches import (
     list_array,
     list_parts,
@@ -29,6 +29,12 @@ from issuemill.llm.batches import (
     string_array,
     string_parts,
 )
+from issuemill.llm.frames import stored, valid_text
+
+PART_TURNS = 4096
+PART_BYTES = 1 << 22
+# The ids of conversations with several parts are hashed to at most this many numbers to broadcast.
+_SIEVE_SLOTS = 1 << 20
 
 _DIGESTS = pa.schema(
     {
@@ -124,11 +130,36 @@ def _format_parts(
             yield pa.RecordBatch.from_pydict(keys | _assemble(template, batch["turns"][rows]))
 
 
+def _entries(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Each turn as an `entry` that sorts in order, with its `stretch` of turns and `n_bytes`."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    said = [valid_text(name).alias(name) for name in ("role", "text")]
+    markup = len("".join(template.markers))
+    n_bytes = F.octet_length("entry.role").cast("long") + F.octet_length("entry.text") + markup
+    return turns.select(
+        F.col("conv_id").cast("long"),
+        F.floor(turn / part_turns).alias("stretch"),
+        F.struct(turn.alias("turn"), *said).alias("entry"),
+    ).withColumn("n_bytes", n_bytes)
+
+
+def _parts(entries: DataFrame, part_bytes: int) -> DataFrame:
+    """The sorted `turns` of each `part`: a stretch, or a piece of one that has too many bytes."""
+    n_bytes, in_order = F.col("n_bytes"), Window.partitionBy("conv_id", "stretch").orderBy("entry")
+    bytes_before = F.sum(n_bytes).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - n_bytes
+    return (
+        entries.withColumn("piece", F.floor(bytes_before / part_bytes))
+        .groupBy("conv_id", "stretch", "piece")
+        .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.sum(n_bytes).alias("n_bytes"))
+        .select("conv_id", F.struct("stretch", "piece").alias("part"), "turns", "n_bytes")
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = 4096,
-    part_bytes: int = 1 << 22,
+    part_turns: int = PART_TURNS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Turn `conv_id`, `turn`, `role` and `text` into `conv_id`, `part`, `text` and `loss_spans`.
 
@@ -137,27 +168,12 @@ def format_conversations(
     begins at every multiple of `part_turns` turn numbers and after about `part_bytes`; the parts in
     order of `part` add up to the whole. A turn is never cut, however long.
 
-    A null role or text is empty. Turns without a number come last, turns of one number go by role
-    and then text, and repeated rows are all written. Rows with a null id form one conversation.
-    Other columns are ignored, and an empty table gives no rows. The texts are shuffled once.
+    A null role or text is empty, and bytes that are not UTF-8 become U+FFFD. Turns without a number
+    come last, turns of one number go by role and then text, and repeated rows are all written. Rows
+    with a null id form one conversation. Other columns are ignored, and an empty table gives no
+    rows. The texts are shuffled once.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    said = [or_blank(name).alias(name) for name in ("role", "text")]
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.floor(turn / part_turns).alias("stretch"),
-        F.struct(turn.alias("turn"), *said).alias("entry"),
-    )
-    markup = len("".join(template.markers))
-    n_bytes = (F.octet_length("entry.role") + F.octet_length("entry.text") + markup).cast("long")
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("entry")
-    bytes_before = F.sum(n_bytes).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - n_bytes
-    parts = (
-        rows.withColumn("piece", F.floor(bytes_before / part_bytes))
-        .groupBy("conv_id", "stretch", "piece")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.sum(n_bytes).alias("n_bytes"))
-        .select("conv_id", F.struct("stretch", "piece").alias("part"), "turns", "n_bytes")
-    )
+    parts = _parts(_entries(turns, template, part_turns), part_bytes)
     schema = """conv_id long, part struct<stretch: long, piece: long>, text string,
         loss_spans array<struct<start: long, end: long>>"""
     return parts.mapInArrow(partial(_format_parts, template), schema)
@@ -195,7 +211,37 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
     `loss_chars` and `loss_sha256` of the unescaped text under the mask; and `formatted_chars`.
     SHA-256 cannot be split, so a conversation's parts stream through it one at a time.
     """
-    schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
-        loss_sha256 string, formatted_chars long"""
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(partial(_digest_parts, template), schema)
+    return in_order.mapInArrow(partial(_digest_parts, template), from_arrow_schema(_DIGESTS))
+
+
+def format_and_audit(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = PART_TURNS,
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """What `audit_formatted` gives for `format_conversations`, with about half the shuffle.
+
+    A conversation of one part is read back in the task that formatted it. Only those that may have
+    several parts are shuffled again.
+    """
+
+    def audit_whole(entries: DataFrame) -> DataFrame:
+        return _parts(entries, part_bytes).mapInArrow(
+            lambda batches: _digest_parts(template, _format_parts(template, batches)),
+            from_arrow_schema(_DIGESTS),
+        )
+
+    entries = _entries(turns, template, part_turns)
+    several_parts = (F.min("stretch") < F.max("stretch")) | (F.sum("n_bytes") > part_bytes)
+    cut = entries.groupBy("conv_id").agg(several_parts.alias("is_cut")).where("is_cut")
+    slot = F.pmod(F.hash(F.col("conv_id").cast("long")), _SIEVE_SLOTS).alias("slot")
+    sieve = stored(cut.select(slot).distinct(), "long-conversations")
+    if sieve.isEmpty():
+        return audit_whole(entries)
+
+    whole = entries.select("*", slot).join(F.broadcast(sieve), "slot", "left_anti")
+    others = turns.select("conv_id", "turn", "role", "text", slot).join(F.broadcast(sieve), "slot")
+    formatted = format_conversations(others, template, part_turns, part_bytes)
+    return audit_whole(whole).union(audit_formatted(formatted, template))

@@ -6,14 +6,15 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from issuemill.llm.chat import ChatTemplate, audit_formatted, format_conversations
+from issuemill.llm.chat import ChatTemplate, audit_formatted, format_and_audit, format_conversations
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import plan_of, rows_of
 
 
 def turns(spark, rows):
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    return frame.withColumns({name: F.lit("clash") for name in ("part", "entry", "turns", "piece")})
+    clashing = ("part", "entry", "turns", "piece", "slot", "n_bytes")
+    return frame.withColumns(dict.fromkeys(clashing, F.lit("clash")))
 
 
 def digests(conv_id, said):
@@ -53,6 +54,21 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert [row[:5] for row in rows_of(audit)] == [digests(None, said), digests(2, [("user", "")])]
 
 
+def test_short_and_long_conversations_are_audited_alike(spark):
+    many, wide = [("assistant", "a"), ("user", None)] * 20, [("assistant", "w" * 150)] * 3
+    said = {None: many[:2], 1: many, 2: wide, 3: many[:3], 4: [(None, None)]}
+    rows = [(conv_id, n, *turn) for conv_id, some in said.items() for n, turn in enumerate(some)]
+    audit = format_and_audit(turns(spark, rows[::-1]), part_turns=4, part_bytes=200)
+    assert [row[:5] for row in rows_of(audit)] == [digests(*one) for one in said.items()]
+    assert rows_of(audit) == rows_of(audit_formatted(format_conversations(turns(spark, rows))))
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    broken = F.unhex(F.lit("61FF62")).cast("string")
+    audit = format_and_audit(turns(spark, [(1, 0, "assistant", "")]).withColumn("text", broken))
+    assert audit.first()[:5] == digests(1, [("assistant", "a\ufffdb")])
+
+
 def test_a_template_of_ones_own(spark):
     template = ChatTemplate("<|a|>", "<|b|>", "<|c|>", trained_roles=("tool",))
     [row] = format_conversations(turns(spark, [(1, 0, "tool", "<|c|>")]), template).collect()
@@ -63,3 +79,4 @@ def test_a_template_of_ones_own(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert audit_formatted(format_conversations(turns(spark, []))).isEmpty()
+    assert format_and_audit(turns(spark, [])).isEmpty()
