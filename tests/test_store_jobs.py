@@ -128,3 +128,17 @@ def test_an_older_fetch_changes_nothing_and_replaced_inputs_are_retired(spark, s
 
     assert offer(7) == ([("ALPHA-7",)], 3)
     assert offer(9) == offer(5) == ([("ALPHA-9",)], 3)
+
+
+def test_a_read_has_the_same_plan_after_fifty_replacements(spark, store):
+    def replace(fetch_id):
+        fetch = spark.sql(f"SELECT 'ALPHA' AS project, {fetch_id}L AS fetch_id")
+        store.replace(fetch, fetch.selectExpr("*", "1L AS row_no", "'ALPHA-1' AS issue_key"))
+
+    replace(1)
+    n_lines = len(plan_of(store.read()).splitlines())
+    for fetch_id in range(2, 51):
+        replace(fetch_id)
+    assert len(plan_of(store.read()).splitlines()) == n_lines
+    held = rows_of(store.read(), "issue_key", "fetch_id")
+    assert held == [("ALPHA-1", 50), ("BETA-1", None), ("OPS-1", None)]
