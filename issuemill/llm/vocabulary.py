@@ -32,12 +32,17 @@ _LOCAL_STEPS = (
 )
 
 
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON of a tokenizer file in the folder, by default the one that TOKENIZER_DIR names."""
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A file in the folder, by default in the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"give the folder that holds {name}, or set TOKENIZER_DIR")
-    return Path(folder, name).read_text(encoding="utf-8")
+    return Path(folder, name)
+
+
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    """The text of a `tokenizer_file`."""
+    return tokenizer_file(name, folder).read_text(encoding="utf-8")
 
 
 def _steps(stage: dict[str, Any] | None) -> list[dict[str, Any]]:
