@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
 Nothing else in the library depends on this subpackage. Its task code travels with each job, so
-executors need only numpy, pyarrow, tokenizers and xxhash.
+executors need only numpy, pyarrow, sentencepiece, tokenizers and xxhash.
 """
 
 import sys

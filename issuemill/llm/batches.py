@@ -65,6 +65,29 @@ def small_batches(
             yield batch[rows]
 
 
+def summed_by_key(
+    counts: Iterable[tuple[np.ndarray, np.ndarray]], max_rows: int = 1 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Add up arrays of keys and counts within a task, as rows of `key` and `n`.
+
+    Memory stays near `max_rows` rows. Beyond that, a key may be given more than once.
+    """
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("n", "sum")])
+        return pa.table({"key": sums["key"], "n": sums["n_sum"]})
+
+    held: list[pa.Table] = []
+    for keys, numbers in counts:
+        held.append(pa.table({"key": keys, "n": numbers}))
+        if sum(map(len, held)) > max_rows:
+            held = [summed(held)]
+            if len(held[0]) > max_rows // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from summed(held).to_batches()
+
+
 class PieceMemo:
     """Expands strings to lists, working out each distinct string only once.
 

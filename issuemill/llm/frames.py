@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,3 +70,15 @@ def sliced_join(
 def blocks_needed(n_rows: Column, block_rows: int) -> Column:
     """How many blocks hold that many rows; at least one."""
     return F.greatest(F.ceil(n_rows / block_rows), F.lit(1))
+
+
+def commonest_rows(counts: DataFrame, column: str, max_rows: int) -> pa.Table:
+    """The rows of a stored table with the highest counts: all of them, or at most `max_rows`.
+
+    The threshold comes from a histogram with four bins to each doubling, so nothing is sorted.
+    """
+    level = F.floor(4 * F.log2(column))
+    for highest, n_rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (max_rows := max_rows - n_rows) < 0:
+            return counts.where(level > highest).toArrow()
+    return counts.toArrow()
