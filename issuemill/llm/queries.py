@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.llm import bpe
+from issuemill.llm import bpe, byte_bpe, lossless, merkle
+from issuemill.llm.alignment import Alignment
 from issuemill.llm.exact_dedup import TextIndex
 from issuemill.llm.licenses import scan_licenses
 from issuemill.llm.line_dedup import dedup_lines
@@ -17,12 +18,15 @@ from issuemill.llm.simhash import SimHashGroups
 from issuemill.llm.token_files import write_token_files
 from issuemill.llm.top_k import quantize, top_k
 from issuemill.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
-from issuemill.llm.vocabulary import read_tokenizer
+from issuemill.llm.vocabulary import read_tokenizer, tokenizer_file
 from issuemill.storage.files import join_path
 from issuemill.storage.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+MANIFEST_LAYOUT = merkle.Layout(("doc_id", "source", "lang", "n_chars", "text"), "doc_id", "lang")
 TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -106,3 +110,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix in which the sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
     return SourceMix(docs, repeating_weights(docs, SOURCE_WEIGHTS), max_epochs=3).decisions()
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-level tokens, with digests of its ids and their bytes."""
+    codec = byte_bpe.ByteCodec(byte_bpe.read_ranks(MULTILINGUAL_RANKS))
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), codec, with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    a = lossless.byte_level(read_tokenizer(BYTE_TOKENIZER))
+    b = lossless.sentence_piece(tokenizer_file(PIECE_MODEL).read_bytes())
+    return Alignment(read_table(spark, data_dir, "documents"), a, b).documents()
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the documents' manifest, and check every row of a copy against it by its proof."""
+    path = scratch_folder(docs.sparkSession, "manifest")
+    checked = merkle.write_manifest(docs, path, MANIFEST_LAYOUT).verify(copy)
+    proof = F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256")
+    listed = [F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof]
+    return checked.select(*listed, "folded_root", "verified")
