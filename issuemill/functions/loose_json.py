@@ -7,11 +7,6 @@ while a member that holds null is a VARIANT null, so the two can be told apart.
 
 from __future__ import annotations
 
-import json
-import re
-from decimal import Decimal
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -20,51 +15,8 @@ from issuemill.schemas import TEXT
 
 Step = str | int
 
-# Enough places to write any double without an exponent.
-_PLAIN_NUMBER = "0." + "#" * 340
-
-# A number that VARIANT cannot hold exactly is kept as text, in an object with only this member.
-_LONG_NUMBER = "issuemill:long-number"
-_DECIMAL_DIGITS = 38
-# A number with a longer exponent is not written out plainly, but kept as it came.
-_EXPONENT_DIGITS = 5
-# Every number that needs this stands where a value may, and has many digits or a long exponent.
-MAY_HOLD_LONG_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{17}|[0-9.]{16}[eE]|[0-9.]++[eE][-+]?[0-9]{3})"
-
-
-def rewritten(text: Column, keep_long_numbers: bool = False) -> Column:
-    """Well-formed JSON in a form that `parse_large` takes under any session's settings; else null.
-
-    A member that comes twice keeps its last value. This runs in Python, so pass null for the texts
-    that Spark's own parser has already read.
-    """
-
-    def number(source: str) -> dict[str, str]:
-        digits, _, exponent = source.lower().partition("e")
-        is_decimal = not exponent and sum(map(str.isdigit, digits)) <= _DECIMAL_DIGITS
-        if is_decimal or not keep_long_numbers:
-            return {f"{_LONG_NUMBER}?": source}
-        if len(exponent.lstrip("+-0")) > _EXPONENT_DIGITS:
-            return {_LONG_NUMBER: source}
-        if Decimal(repr(float(source))) == Decimal(source):
-            return {f"{_LONG_NUMBER}?": source}
-        plain = f"{Decimal(source):f}"
-        return {_LONG_NUMBER: plain.rstrip("0").rstrip(".") if "." in plain else plain}
-
-    def rewrite(source: str) -> str | None:
-        try:
-            value = json.loads(source, parse_int=number, parse_float=number)
-            written = json.dumps(value, allow_nan=False, separators=(",", ":"))
-        except (ValueError, RecursionError):
-            return None
-        return re.sub(rf'\{{"{_LONG_NUMBER}\?":"([^"]*)"\}}', r"\1", written)
-
-    @F.arrow_udf(TEXT)
-    def rewrite_all(sources: pa.Array) -> pa.Array:
-        texts = [rewrite(source) if source else None for source in sources.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    return rewrite_all(text)
+# A number whose plain form would be longer than a VARIANT may be keeps its exponent.
+_LONGEST_PLAIN = 128 << 20
 
 
 def parse_large(text: Column) -> Column:
@@ -123,8 +75,7 @@ def length_at(value: Column, *path: Step) -> Column:
 
 def is_object_at(value: Column, *path: Step) -> Column:
     """Whether there is an object at the path."""
-    is_number = text_at(value, *path, _LONG_NUMBER).isNotNull()
-    return _read(value, path, "struct<>").isNotNull() & ~is_number
+    return _read(value, path, "struct<>").isNotNull()
 
 
 def is_plain(value: Column) -> Column:
@@ -144,25 +95,50 @@ def json_type(value: Column) -> Column:
     )
 
 
-def plain_text(value: Column) -> Column:
-    """A string's content, or a number or boolean without exponent or trailing zeros; else null."""
-    double = F.call_function("format_number", value.cast("double") + 0.0, F.lit(_PLAIN_NUMBER))
-    written = F.when(F.schema_of_variant(value) == "DOUBLE", double).otherwise(F.to_json(value))
-    other = F.when(~F.is_variant_null(value) & is_plain(value), written)
-    return F.coalesce(text_at(value), text_at(value, _LONG_NUMBER), other)
+def _without_exponent(number: Column) -> Column:
+    mantissa, exponent = (F.substring_index(F.lower(number), "e", side) for side in (1, -1))
+    unsigned, zero = F.ltrim(mantissa, F.lit("-")), F.lit("0")
+    digits, shift = F.replace(unsigned, F.lit(".")), exponent.try_cast("int")
+    point = F.length(F.substring_index(unsigned, ".", 1)) + shift
+    padded = F.concat(F.repeat(zero, 1 - point), digits, F.repeat(zero, point - F.length(digits)))
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    moved = F.concat(sign, F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0))
+    return F.when(shift.between(-_LONGEST_PLAIN, _LONGEST_PLAIN), moved)
+
+
+def plain_number(number: Column) -> Column:
+    """A JSON number's text with all its digits, but no exponent and no zeros that say nothing."""
+    positional = F.when(F.lower(number).contains("e"), _without_exponent(number)).otherwise(number)
+    no_trailing = F.rtrim(F.rtrim(positional, F.lit("0")), F.lit("."))
+    trimmed = F.when(number.rlike("[.eE]"), no_trailing).otherwise(number)
+    return F.coalesce(F.regexp_replace(trimmed, r"\A-0*(?=0\z)|(?<=\A-?)0+(?=[0-9])", ""), number)
 
 
-def json_text(value: Column) -> Column:
-    """The value as JSON."""
-    text = F.to_json(value)
-    return F.regexp_replace(text, rf'\{{"{_LONG_NUMBER}":"([^"]*)"\}}', "$1")
+def number_text(value: Column, exact: Column | None = None) -> Column:
+    """A number as JSON, which is `exact` where that is not null; null for any other value."""
+    return F.when(json_type(value) == "number", json_text(value, exact))
+
+
+def plain_text(value: Column, number: Column | None = None) -> Column:
+    """A string's content, a boolean, or a `plain_number`; else null.
+
+    `number` is the value's `number_text`. It is used often, so it had best be a column of its own.
+    """
+    number = number_text(value) if number is None else number
+    other = F.when(is_plain(value), _read(value, (), "string"))
+    return F.when(number.isNotNull(), plain_number(number)).otherwise(other)
+
+
+def json_text(value: Column, exact: Column | None = None) -> Column:
+    """The value as JSON, which is `exact` where that is not null."""
+    return F.to_json(value) if exact is None else F.coalesce(exact, F.to_json(value))
 
 
 def walk(start: Column, segments: Column) -> Column:
     """Follow an array of member names, which may differ from row to row.
 
     Gives a struct: `reached` is the value at the end, or SQL null if the path is broken, in which
-    case `stopped_at` is the last value on the way.
+    case `stopped_at` is the last value on the way. `n_left` counts the names that led nowhere.
     """
 
     def step(state: Column, segment: Column) -> Column:
@@ -170,9 +146,12 @@ def walk(start: Column, segments: Column) -> Column:
         return F.struct(
             F.try_element_at(members_at(reached), segment).alias("reached"),
             F.coalesce(reached, state["stopped_at"]).alias("stopped_at"),
+            (state["n_left"] + reached.isNull().cast("int")).alias("n_left"),
         )
 
-    nothing = F.lit(None).cast("variant")
-    return F.aggregate(
-        segments, F.struct(start.alias("reached"), nothing.alias("stopped_at")), step
-    )
+    def finish(state: Column) -> Column:
+        return state.withField("n_left", state["n_left"] + state["reached"].isNull().cast("int"))
+
+    nothing = F.lit(None).cast("variant").alias("stopped_at")
+    first = F.struct(start.alias("reached"), nothing, F.lit(0).alias("n_left"))
+    return F.aggregate(segments, first, step, finish)

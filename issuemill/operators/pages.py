@@ -8,23 +8,17 @@ offset, the last one requested is *standing*.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from issuemill.functions.columns import or_false
-from issuemill.functions.loose_json import (
-    MAY_HOLD_LONG_NUMBER,
-    decode_at,
-    entries_at,
-    integer_at,
-    length_at,
-    parse_large,
-    rewritten,
-    text_at,
-)
+from issuemill.functions.loose_json import decode_at, integer_at, text_at
+from issuemill.operators.bodies import read_bodies
 from issuemill.operators.groups import Groups, following, latest_per_group
+from issuemill.operators.mapping import split_field_list
 from issuemill.schemas import FIELDS, NAMED, OPTION, PERSON, TEXT, record
 
 FETCH = ("fetch_id", "project")
@@ -33,65 +27,48 @@ SLOT = (*FETCH, "start_at")
 ElementReader = Callable[[Column], Column]
 
 
-def _with_answer(pages: DataFrame, seal: Column, keep_long_numbers: bool) -> DataFrame:
-    """Add `_answer`, an array of each body with status 200 and, if it is JSON, its seal.
-
-    Spark's parser stops after one value and ignores what follows it. Finding the body's own hash
-    after it shows that it was JSON up to its last character. That parser also refuses repeated
-    members and very long strings, so what it refuses gets a second, slower reading.
-    """
-
-    def sealed(body: Column) -> Column:
-        return F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))
-
-    def once(value: Column) -> Column:
-        """Filters cannot be pushed through a generator, so they do not repeat the work."""
-        return F.explode(F.array(value))
-
-    body = F.when(F.col("http_status") == 200, F.col("body"))
-    is_read = integer_at(F.col("_first"), 1).eqNullSafe(seal)
-    if keep_long_numbers:
-        is_read &= ~body.rlike(MAY_HOLD_LONG_NUMBER)
-    second = parse_large(sealed(rewritten(F.when(~is_read, body), keep_long_numbers)))
-    return (
-        pages.withColumn("_first", once(F.try_parse_json(sealed(body))))
-        .withColumn("_answer", once(F.coalesce(second, "_first")))
-        .drop("_first")
-    )
-
-
-def parse_pages(
-    pages: DataFrame, read_element: ElementReader | None = None, keep_long_numbers: bool = False
-) -> DataFrame:
-    """Add each page's `fault`, which is null if it is good, and what a good page holds.
-
-    Faults are 'no_response', 'http_error', 'not_json' and 'not_a_page'. A good page has a `total`,
-    the `served_size` it states, `n_issues` and its `elements`. Those are VARIANT, or whatever
-    `read_element` makes of each, which lets a caller drop what it does not need before a shuffle.
-    `keep_long_numbers` looks for numbers that VARIANT would round, and keeps all their digits.
-    """
-    seal, status, answer = F.xxhash64("body"), F.col("http_status"), F.col("_answer")
-    parsed = _with_answer(pages, seal, keep_long_numbers)
-    total, n_issues = integer_at(answer, 0, "total"), length_at(answer, 0, "issues")
+def _judged(pages: DataFrame, **wanted: Column) -> DataFrame:
+    status, total = F.col("http_status"), integer_at(F.col("answer"), 0, "total")
     fault = (
         F.when(status.isNull(), "no_response")
         .when(status != 200, "http_error")
-        .when(~integer_at(answer, 1).eqNullSafe(seal), "not_json")
-        .when(total.isNull() | n_issues.isNull(), "not_a_page")
+        .when(~F.col("is_json"), "not_json")
+        .when(total.isNull() | F.isnull("n_entries"), "not_a_page")
+        .when(F.col("is_too_large"), "issue_too_large")
     )
-    elements = entries_at(answer, 0, "issues")
     content = {
         "total": total,
-        "served_size": integer_at(answer, 0, "maxResults"),
-        "n_issues": n_issues.cast("long"),
-        "elements": F.transform(elements, lambda e: read_element(e)) if read_element else elements,
+        "served_size": integer_at(F.col("answer"), 0, "maxResults"),
+        "n_issues": F.col("n_entries").cast("long"),
+        **wanted,
     }
     is_good = F.col("fault").isNull()
-    return (
-        parsed.withColumn("fault", fault)
-        .withColumns({name: F.when(is_good, value) for name, value in content.items()})
-        .drop("_answer")
-    )
+    kept = {name: F.when(is_good, value) for name, value in content.items()}
+    judged = pages.withColumn("fault", fault)
+    return judged.withColumns({**kept, "body": F.when(~is_good, F.col("body"))})
+
+
+def page_headers(pages: DataFrame) -> DataFrame:
+    """Judge the pages once and store them, with each one's `fault`, which is null if it is good.
+
+    Faults are 'no_response', 'http_error', 'not_json' and 'not_a_page'. A good page has a `total`,
+    the `served_size` it states and `n_issues`; only a bad one keeps its `body`. A page may be of
+    any size and depth. If one issue in it is above 128 MiB, it is set aside as 'issue_too_large'.
+    """
+    return read_bodies(pages, _judged, "issues")
+
+
+def parse_pages(
+    pages: DataFrame, read_element: ElementReader | None = None, exact: bool = False
+) -> DataFrame:
+    """`page_headers` with the `elements` of the good pages.
+
+    Those are VARIANT, or whatever `read_element` makes of each, which lets a caller drop what it
+    does not need before anything is stored. `exact` keeps what VARIANT cannot hold beside them.
+    """
+    entries = F.col("entries")
+    elements = F.transform(entries, lambda raw: read_element(raw)) if read_element else entries
+    return read_bodies(pages, partial(_judged, elements=elements), "issues", exact)
 
 
 def standing_pages(parsed: DataFrame) -> DataFrame:
@@ -102,25 +79,24 @@ def standing_pages(parsed: DataFrame) -> DataFrame:
 
 def bad_pages(parsed: DataFrame) -> DataFrame:
     """Each parsed page that is not good, once, with its body unchanged and its `verdict`."""
-    bad = parsed.dropna(subset="fault").drop("total", "served_size", "n_issues", "elements")
+    content = ["total", "served_size", "n_issues", "elements", "exact"]
+    bad = parsed.dropna(subset="fault").drop(*content)
     return latest_per_group(bad, ["page_id"], ["fetched_at"]).withColumnRenamed("fault", "verdict")
 
 
-def without_good_bodies(parsed: DataFrame) -> DataFrame:
-    """Parsed pages that keep their raw body only if they are bound for the quarantine."""
-    return parsed.withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))
-
-
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per `element` of parsed pages, with its `item_index` and `issue_offset`."""
-    others = [name for name in pages.columns if name != "elements"]
-    elements = pages.select(*others, F.posexplode("elements").alias("item_index", "element"))
-    return elements.withColumn("issue_offset", F.col("start_at") + F.col("item_index"))
+    """One row per `element` of parsed pages, with its `item_index`, `issue_offset` and `exact`."""
+    lists = {"element": "elements", **({"exact": "exact"} if "exact" in pages.columns else {})}
+    others = [name for name in pages.columns if name not in lists.values()]
+    entries = F.arrays_zip(*[F.col(column).alias(name) for name, column in lists.items()])
+    elements = pages.select(*others, F.posexplode(entries).alias("item_index", "entry"))
+    offset = (F.col("start_at") + F.col("item_index")).alias("issue_offset")
+    return elements.select(*others, "item_index", "entry.*", offset)
 
 
 def standing_elements(pages: DataFrame) -> DataFrame:
-    """Every element of the standing ones among raw pages, as VARIANT."""
-    return page_elements(standing_pages(parse_pages(pages, keep_long_numbers=True)))
+    """Every element of the standing ones among raw pages, as VARIANT and with its `exact`."""
+    return page_elements(standing_pages(parse_pages(pages, exact=True)))
 
 
 def decode_issue(element: Column, fields: StructType = FIELDS) -> Column:
@@ -153,6 +129,13 @@ def decode_key(element: Column) -> Column:
     return F.struct(text_at(element, "key").alias("issue_key"))
 
 
+def element_reader(field_list: str, field_types: StructType = FIELDS) -> ElementReader:
+    """The decoder for the declared ones among some comma-separated fields."""
+    asked = split_field_list(field_list)
+    wanted = StructType([member for member in field_types if member.name in asked])
+    return partial(decode_issue, fields=wanted) if wanted else decode_key
+
+
 def page_issues(pages: DataFrame) -> DataFrame:
     """One nested issue per element of pages that were parsed with `decode_issue`."""
     return page_elements(pages).select("*", "element.*").drop("element")

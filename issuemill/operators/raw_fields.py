@@ -22,12 +22,14 @@ from issuemill.functions.loose_json import (
     json_type,
     length_at,
     members_at,
+    number_text,
     plain_text,
     text_at,
     walk,
 )
 from issuemill.functions.text import has_form
 from issuemill.functions.transforms import BUILT_IN_TRANSFORMS
+from issuemill.operators.bodies import exact_text, read_bodies
 from issuemill.operators.groups import join_hand_kept
 from issuemill.operators.mapping import PATH_FORM, RESERVED_HEADINGS
 from issuemill.schemas import COMMENTS, COMPONENTS, SPRINTS, TEXT
@@ -43,10 +45,15 @@ _TRANSFORM_INPUTS = {
 _VALUE_TYPES = ("array", "boolean", "number", "object", "string")
 
 
+def _field_map() -> Column:
+    """The members of an element's `fields` by name; null if that is no object."""
+    members = members_at(F.col("element"), "fields")
+    return F.when(F.isnull("exact"), members).otherwise(F.map_concat(members, "exact.long_named"))
+
+
 def _with_field_map(elements: DataFrame) -> DataFrame:
     """Take `fields` apart once per element, so that walking many paths does not repeat it."""
-    field_map = members_at(F.col("element"), "fields")
-    return elements.withColumn("_fields", F.explode(F.array(field_map)))
+    return elements.withColumn("_fields", F.explode(F.array(_field_map())))
 
 
 def _with_segments(rows: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def _with_paths_of_project(elements: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def _followed(rows: DataFrame) -> DataFrame:
-    """Follow each row's path `segments`, adding `is_found` and the `value` reached.
+    """Follow each row's path `segments`, adding `is_found`, the `value` reached and its `number`.
 
     A broken path gives the plain value at which it stopped, but never an object or array.
     """
@@ -70,12 +77,14 @@ def _followed(rows: DataFrame) -> DataFrame:
         F.when(is_in_fields, field).otherwise(F.col("element")).alias("start"),
         F.slice(segments, F.when(is_in_fields, 3).otherwise(1), F.size(segments)).alias("rest"),
     )
+    path_taken = F.slice(segments, 1, F.size(segments) - F.col("n_left"))
     # Each generator ends a step, so that the walk neither carries the element nor is repeated.
     return (
         rows.select("*", F.inline(F.array(start)))
         .select("*", F.inline(F.array(walk(F.col("start"), F.col("rest")))))
         .withColumn("is_found", F.col("reached").isNotNull())
         .withColumn("value", F.coalesce("reached", F.when(is_plain(stopped_at), stopped_at)))
+        .withColumn("number", number_text(F.col("value"), exact_text(path_taken)))
     )
 
 
@@ -95,7 +104,7 @@ def extract_paths(
         F.when(F.col("is_found"), text).otherwise(text if default is None else default).alias(name)
         for name, default in defaults.items()
     ]
-    return followed.withColumn("_text", plain_text(F.col("value"))).select(
+    return followed.withColumn("_text", plain_text(F.col("value"), F.col("number"))).select(
         "page_id", "item_index", "field_path", "is_found", *values
     )
 
@@ -121,7 +130,7 @@ def mapped_cells(elements: DataFrame, mappings: DataFrame) -> DataFrame:
     usable = mappings.where(~_has_unknown_transform())
     return (
         _followed(_with_paths_of_project(elements, usable))
-        .withColumn("cell", text.otherwise(plain_text(value)))
+        .withColumn("cell", text.otherwise(plain_text(value, F.col("number"))))
         .withColumn("cell", display_text(F.col("cell")))
         .select("page_id", "item_index", "mapping_id", "project", "heading", "cell")
     )
@@ -164,35 +173,50 @@ def _mapped_fields(mappings: DataFrame) -> DataFrame:
     return fetched.withColumn("is_mapped", F.lit(True))
 
 
-def field_values(elements: DataFrame) -> DataFrame:
-    """One row per member of each element's `fields`, with its JSON type and value."""
-    element, value = F.col("element"), F.col("value")
-    members = elements.withColumn("issue_key", text_at(element, "key")).select(
-        "page_id",
-        "item_index",
-        "issue_key",
-        F.explode(members_at(element, "fields")).alias("field_name", "value"),
-    )
-    return members.select(
-        "page_id",
-        "item_index",
-        "field_name",
-        "issue_key",
+def _described_value() -> list[Column]:
+    value, exact = F.col("value"), exact_text(F.array(F.lit("fields"), "field_name"))
+    return [
         json_type(value).alias("json_type"),
         text_at(value).alias("string_value"),
-        json_text(value).alias("json_value"),
+        json_text(value, exact).alias("json_value"),
+    ]
+
+
+def field_values(elements: DataFrame) -> DataFrame:
+    """One row per member of each element's `fields`, with its JSON type and value."""
+    member = F.explode(_field_map()).alias("field_name", "value")
+    keyed = elements.withColumn("issue_key", text_at(F.col("element"), "key"))
+    members = keyed.select("page_id", "item_index", "issue_key", "exact", member)
+    return members.select("page_id", "item_index", "field_name", "issue_key", *_described_value())
+
+
+def examine_fields(raw_issues: DataFrame) -> DataFrame:
+    """The same for issues that were stored with their `raw_json`, whatever their schema declares.
+
+    `field_no` counts an issue's fields from 1 in the code-point order of their names.
+    """
+
+    def by_name(one: Column, other: Column) -> Column:
+        return (one["key"] > other["key"]).cast("int") - (one["key"] < other["key"]).cast("int")
+
+    def with_members(rows: DataFrame) -> DataFrame:
+        single = rows.withColumns({"element": F.get("entries", 0), "exact": F.get("exact", 0)})
+        return single.withColumn("members", F.map_entries(_field_map())).drop("body", "element")
+
+    answers = raw_issues.selectExpr("issue_key", "200 as http_status", "raw_json as body")
+    issues = read_bodies(answers, with_members, exact=True)
+    member = F.posexplode(F.array_sort("members", by_name)).alias("index", "member")
+    members = issues.select("issue_key", "exact", member).selectExpr(
+        "*", "index + 1 as field_no", "member.key as field_name", "member.value"
     )
+    return members.select("issue_key", "field_no", "field_name", *_described_value())
 
 
 def field_usage(elements: DataFrame, mappings: DataFrame) -> DataFrame:
     """For each project and field: how often it occurs, in which shapes, and if it is mapped."""
     value, kind, n = F.col("value"), F.col("json_type"), F.col("n")
-    members = elements.select(
-        "project",
-        F.posexplode_outer(members_at(F.col("element"), "fields")).alias(
-            "index", "field_name", "value"
-        ),
-    )
+    member = F.posexplode_outer(_field_map()).alias("index", "field_name", "value")
+    members = elements.select("project", member)
     # Counting each element at its first member, or at its lack of one, saves a second parse.
     per_text = (
         members.withColumn("json_type", json_type(value))

@@ -7,25 +7,39 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from issuemill.concurrency import run_together
 from issuemill.functions.dates import time_literal
 from issuemill.functions.fields import field
-from issuemill.functions.loose_json import is_object_at, parse_large, rewritten
-from issuemill.operators.groups import Groups, row_number
+from issuemill.functions.loose_json import text_at
+from issuemill.operators.bodies import read_bodies
+from issuemill.operators.groups import Groups, latest_per_group, row_number
 from issuemill.operators.pages import decode_issue
-from issuemill.schemas import FIELDS
+from issuemill.schemas import FIELDS, INT, TEXT, record
 from issuemill.sources.requests import Answer, with_retries
 from issuemill.storage.scratch import materialize
 from issuemill.storage.tables import publish
 
 IS_FOUND = "outcome = 'found'"
+# The field list that asks for everything an issue has.
+ALL_FIELDS = "*all"
 
 _DENIED = (401, 403)
 _NOT_FOUND = 404
+_RESPONSE = record(issue_key=TEXT, http_status=INT, body=TEXT)
+_BATCH_CHARACTERS = 1 << 22
+
+
+class ResponseSupplier(Protocol):
+    """Answers each distinct `issue_key` with one row of the key, `http_status` and raw `body`."""
+
+    def responses(self, keys: DataFrame, field_list: str) -> DataFrame:
+        """What the tracker sends for each key, when asked for these comma-separated fields."""
 
 
 class KeySupplier(Protocol):
@@ -39,20 +53,57 @@ class KeySupplier(Protocol):
         """The answer to each of the keys."""
 
 
+def _judged(responses: DataFrame, fields: StructType, whole: bool) -> DataFrame:
+    """Responses as the stored answers of a `KeySupplier`, with each issue's `raw_json`.
+
+    A `whole` issue must be the one that was asked for, and must name its project. For a part of
+    one, the project is what comes before the last hyphen of its own key.
+    """
+    status, raw = F.col("http_status"), F.col("raw")
+    own_key, stated_project = text_at(raw, "key"), text_at(raw, "fields", "project", "key")
+    project = stated_project if whole else F.regexp_replace(own_key, "-[^-]*$", "")
+    is_usable = project.isNotNull() & ((own_key == F.col("issue_key")) if whole else F.lit(True))
+    outcome = (
+        F.when(is_usable, "found")
+        .when(status == _NOT_FOUND, "not_found")
+        .when(status.isin(*_DENIED), "denied")
+        .otherwise("error")
+    )
+
+    def if_found(value: Column) -> Column:
+        return F.when(F.expr(IS_FOUND), value)
+
+    def judge(rows: DataFrame) -> DataFrame:
+        results = {
+            "detail": F.when(~F.expr(IS_FOUND), F.concat_ws(" ", status, "body")),
+            "project": if_found(project),
+            "fields": if_found(decode_issue(raw, fields)["fields"]),
+            "raw_json": if_found(F.col("body")),
+        }
+        issues = rows.withColumn("raw", F.explode_outer("entries")).withColumn("outcome", outcome)
+        return issues.withColumns(results).drop("raw", "http_status", "body")
+
+    return read_bodies(responses, judge)
+
+
 @dataclass(frozen=True)
 class LiveIssues:
     """Answers from the caller's `get_issue(key, fields)`, which runs on the executors.
 
-    It returns the HTTP status and the issue as JSON. The project is the part of the answer's own
-    key before its last hyphen. Requests are limited and repeated as those of `LivePages` are.
+    It returns the HTTP status and the issue as JSON. Requests are limited and repeated as those of
+    `LivePages` are; `connections=None` sets no limit. `per_key` may have one row for each
+    `issue_key`, such as a cached answer. Its other columns are then passed as further arguments,
+    which are None for a key without a row.
     """
 
-    get_issue: Callable[[str, str], Answer]
-    connections: int = 32
+    get_issue: Callable[..., Answer]
+    connections: int | None = 32
     attempts: int = 3
     pause_seconds: float = 0.25
+    per_key: DataFrame | None = None
 
-    def answers(self, keys: DataFrame, fields: StructType) -> DataFrame:
+    def responses(self, keys: DataFrame, field_list: str) -> DataFrame:
+        schema = to_arrow_schema(_RESPONSE)
         answer = with_retries(
             self.get_issue,
             lambda issue: isinstance(issue.get("key"), str),
@@ -60,35 +111,39 @@ class LiveIssues:
             self.pause_seconds,
             (*_DENIED, _NOT_FOUND),
         )
-        field_list = ",".join(fields.names)
-
-        def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for key in (key for batch in batches for key in batch["issue_key"]):
-                status, body, issue = answer(key, field_list)
-                yield pd.DataFrame([(key, status, body, bool(issue))])
-
-        schema = "issue_key string, http_status int, body string, is_issue boolean"
-        status, raw = F.col("http_status"), F.col("raw")
-        parsed = parse_large(rewritten(F.when(F.col("is_issue"), F.col("body"))))
-        outcome = (
-            F.when(is_object_at(raw), "found")
-            .when(status == _NOT_FOUND, "not_found")
-            .when(status.isin(*_DENIED), "denied")
-            .otherwise("error")
-        )
-        return (
-            keys.repartition(self.connections)
-            .mapInPandas(ask, schema)
-            .withColumn("raw", F.explode(F.array(parsed)))
-            .withColumns({"outcome": outcome, "issue": decode_issue(raw, fields)})
-            .select(
-                "issue_key",
-                "outcome",
-                F.when(~F.expr(IS_FOUND), F.concat_ws(" ", status, "body")).alias("detail"),
-                F.regexp_replace("issue.issue_key", "-[^-]*$", "").alias("project"),
-                "issue.fields",
-            )
-        )
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, size = [], 0
+                for key, *known in zip(*[column.to_pylist() for column in batch.columns]):
+                    status, body, _ = answer(key, field_list, *known)
+                    rows.append({"issue_key": key, "http_status": status, "body": body})
+                    if (size := size + len(body or "")) > _BATCH_CHARACTERS:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+        requests = keys if self.per_key is None else keys.join(self.per_key, "issue_key", "left")
+        if self.connections:
+            requests = requests.repartition(self.connections)
+        return requests.mapInArrow(ask, _RESPONSE)
+
+    def answers(self, keys: DataFrame, fields: StructType) -> DataFrame:
+        responses = self.responses(keys, ",".join(fields.names))
+        return _judged(responses, fields, whole=False).drop("raw_json")
+
+
+def replayed(responses: DataFrame) -> LiveIssues:
+    """A supplier that gives each key the last of its logged responses, as for a dry run."""
+
+    def get_issue(key: str, fields: str, logged: dict | None) -> Answer:
+        if logged is None:
+            raise LookupError(f"no response to {key!r} is on record")
+        return logged["http_status"], logged["body"]
+
+    last = latest_per_group(responses, ["issue_key"], ["response_id"])
+    per_key = last.select("issue_key", F.struct("http_status", "body").alias("logged"))
+    return LiveIssues(get_issue, connections=None, attempts=1, per_key=per_key)
 
 
 @dataclass(frozen=True)
@@ -98,13 +153,46 @@ class KeyedFetch:
     found: DataFrame
     failed: DataFrame
 
+    def outcomes(self) -> DataFrame:
+        """Every key that was asked, as 'found', 'not_found' or, for any other reason, 'failed'."""
+        other = "if(outcome = 'not_found', outcome, 'failed')"
+        found = self.found.selectExpr("issue_key", "'found' as outcome")
+        return found.union(self.failed.selectExpr("issue_key", other))
 
-def _ask(supplier: KeySupplier, keys: DataFrame, fields: StructType, folder: str) -> KeyedFetch:
-    """Ask once for each distinct key as it was typed, and write the table `failed_keys`."""
-    distinct = keys.select("issue_key").dropna().distinct()
-    answers = materialize(supplier.answers(distinct, fields), "answers")
+
+def _distinct(keys: DataFrame) -> DataFrame:
+    """Each key once, as it was typed."""
+    return keys.select("issue_key").dropna().distinct()
+
+
+def _publish_failures(answers: DataFrame, folder: str) -> DataFrame:
     failed = answers.where(f"not {IS_FOUND}").select("issue_key", "outcome", "detail")
-    return KeyedFetch(answers.where(IS_FOUND), publish(failed, folder, "failed_keys"))
+    return publish(failed, folder, "failed_keys")
+
+
+def _ask(supplier: KeySupplier, keys: DataFrame, fields: StructType, folder: str) -> KeyedFetch:
+    """Ask once for each key, and write the table `failed_keys`."""
+    answers = materialize(supplier.answers(_distinct(keys), fields), "answers")
+    return KeyedFetch(answers.where(IS_FOUND), _publish_failures(answers, folder))
+
+
+def fetch_whole_issues(
+    supplier: ResponseSupplier, keys: DataFrame, folder: str, fields: StructType = FIELDS
+) -> KeyedFetch:
+    """Fetch all the fields of each `issue_key`; write the tables `raw_issues` and `failed_keys`.
+
+    An issue is stored nested as `fields` declares, and with the `raw_json` that came, so that
+    undeclared fields are not lost. An answer counts only if it has exactly the key that was asked,
+    and names its project.
+    """
+    answers = _judged(supplier.responses(_distinct(keys), ALL_FIELDS), fields, whole=True)
+    found = answers.where(IS_FOUND).select("project", "issue_key", "fields", "raw_json")
+    tables = run_together(
+        keys.sparkSession,
+        lambda: publish(found, folder, "raw_issues"),
+        lambda: _publish_failures(answers, folder),
+    )
+    return KeyedFetch(*tables)
 
 
 def fetch_issues(

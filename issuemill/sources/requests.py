@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable
 from typing import Any
 
+from issuemill.functions.json_scanner import load_fitted
+
 # The HTTP status and the body. Both are None, or the body tells why, if nothing came back.
 Answer = tuple[int | None, str | None]
 
@@ -31,8 +32,8 @@ def with_retries(
         except Exception as error:
             return None, repr(error), None
         try:
-            content = json.loads(body) if status == 200 else None
-        except (TypeError, ValueError, RecursionError):
+            content = load_fitted(body) if status == 200 else None
+        except (TypeError, ValueError):
             content = None
         return status, body, content if isinstance(content, dict) and is_usable(content) else None
 

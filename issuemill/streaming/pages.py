@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from issuemill.concurrency import run_together
 from issuemill.functions.loose_json import json_text, text_at
+from issuemill.operators.bodies import exact_text
 from issuemill.operators.groups import latest_per_group
-from issuemill.operators.pages import (
-    bad_pages,
-    decode_issue,
-    page_issues,
-    parse_pages,
-    without_good_bodies,
-)
+from issuemill.operators.pages import bad_pages, decode_issue, page_issues, parse_pages
 from issuemill.streaming.job import StreamJob
 
 _SIGHTING = ["issue_key", "page_id", "item_index"]
@@ -43,18 +38,17 @@ class PageIngest(StreamJob):
         self.keyless = self._merge_table("keyless", ["page_id"], lambda r: r.distinct())
         self._sightings = self._table("sightings")
 
-    def prepare(self, pages: DataFrame) -> DataFrame:
-        return without_good_bodies(parse_pages(pages, _decode_with_evidence))
-
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        elements, origin = page_issues(batch), [*_SIGHTING, "project", "fetched_at"]
+        parsed = parse_pages(batch, _decode_with_evidence, exact=True)
+        elements, origin = page_issues(parsed), [*_SIGHTING, "project", "fetched_at"]
+        raw_json = F.coalesce(exact_text(F.array()), "raw_json").alias("raw_json")
         keyed = elements.dropna(subset="issue_key").select(*origin, "fields")
-        keyless = elements.where(F.isnull("issue_key")).select(*origin, "raw_json")
+        keyless = elements.where(F.isnull("issue_key")).select(*origin, raw_json)
         run_together(
             self.spark,
             lambda: self.issues.add(keyed, batch_id),
             lambda: self._sightings.add(keyed.select(_SIGHTING), batch_id),
-            lambda: self.quarantine.add(bad_pages(batch), batch_id),
+            lambda: self.quarantine.add(bad_pages(parsed), batch_id),
             lambda: self.keyless.add(keyless, batch_id),
         )
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from issuemill.operators.pages import page_issues, page_verdicts, standing_elements
 from issuemill.operators.raw_fields import extract_paths, field_values, skipped_mappings
@@ -156,3 +157,37 @@ def test_numbers_keep_all_their_digits(spark):
     paths = ["fields.huge", "fields.long.digits", "fields.plain"]
     texts = rows_of(extract_paths(elements, paths, {"text": None}), "field_path", "text")
     assert texts == list(zip(paths, ["1" + "0" * 400, long_integer, "1.5"]))
+
+
+def test_no_value_can_pass_for_a_number(spark):
+    fields = {"a": {"issuemill:long-number": "abc"}, "b": {"path": [], "text": "1"}, "c": "1e999"}
+    rows = [page(n, page_body([{"fields": fields, "n": 10 ** (50 * n)}], 2), n) for n in range(2)]
+    profile = field_values(standing_elements(frame(spark, "search_pages", rows)))
+    found = [(kind, json.loads(text)) for *_, kind, _, text in rows_of(profile)]
+    assert found == list(zip(["object", "object", "string"], fields.values())) * 2
+
+
+def test_deep_and_long_named_pages_stand_and_give_all_they_hold(spark, tmp_path):
+    deep, long_name = '[{"a":' * 20_000 + "2e23" + "}]" * 20_000, "n" * 60_000
+    members = {"deep": deep, long_name: f'{{"value":"x","{long_name}":1}}', "summary": '"kept"'}
+    fields = ",".join(f'"{name}":{text}' for name, text in members.items())
+    body = f'{{"{long_name}":{deep},"issues":[7,{{"key":"A-1","fields":{{{fields}}}}}],"total":2}}'
+    bodies = [body, body.replace("}]", "]}", 1), f'{{"total":0,"issues":{{"a":{deep}}}}}', deep]
+    rows = [page(n, body, start_at=n) for n, body in enumerate(bodies)]
+    tracker, folder = Tracker(spark, write_tracker(tmp_path, {"search_pages": rows})), str(tmp_path)
+
+    issues = page_jobs.load_issue_pages(tracker, folder)
+    assert rows_of(issues, "item_index", "fields.summary") == [(0, None), (1, "kept")]
+    verdicts = rows_of(read_published(spark, folder, "quarantine"), "page_id", "verdict")
+    assert verdicts == [(1, "not_json"), (2, "not_a_page"), (3, "not_a_page")]
+    profile = rows_of(profile_fields(spark, folder), "field_name", "json_value", "json_type")
+    assert profile == list(zip(members, members.values(), ["array", "object", "string"]))
+
+
+def test_a_page_that_is_too_large_for_one_variant_gives_its_issues(spark):
+    element = """concat('{"fields":{"description":"', repeat('x', 1000000), '"}},')"""
+    body = f"""concat('{{"total":136,"issues":[', repeat({element}, 135), '0]}}')"""
+    pages = frame(spark, "search_pages", [page(1, None)]).repartition(1)
+    pages = pages.withColumn("body", F.expr(body.replace("135", "134 + page_id")))
+    issues = page_issues(page_jobs.decoded_pages(pages))
+    assert issues.selectExpr("count(*)", "sum(length(fields.description))").first() == (136, 135e6)
