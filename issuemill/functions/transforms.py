@@ -6,12 +6,16 @@ from collections.abc import Callable
 from types import MappingProxyType
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StringType
 
+from issuemill.functions.batches import OUTCOME, BatchFunction, by_halves, on_series, on_values
 from issuemill.functions.columns import or_blank
 from issuemill.functions.dates import recut_date
+from issuemill.functions.display import UNWRITABLE
 
 Transform = Callable[[Column], Column]
 
@@ -77,14 +81,49 @@ def transform_unless_empty(value: Column, kind: DataType, transform: Transform)
     return transformed
 
 
-def python_transform(function: Callable[[Any], Any]) -> Transform:
-    """A transform from a plain Python function, for logic that column expressions cannot state.
+def _arrow_transform(function: BatchFunction, on_error: Transform) -> Transform:
+    outcomes = by_halves(function, pa.string())
 
-    Spark feeds every row to a UDF, even under a condition, so empty values are skipped here too.
+    @F.arrow_udf(OUTCOME)
+    def unless_empty(values: pa.Array) -> pa.Array:
+        """Spark feeds every row to a UDF, even under a condition, so it is tested here too."""
+        if isinstance(values, pa.ListArray):
+            amounts = pc.subtract(values.offsets[1:], values.offsets[:-1])
+        elif isinstance(values, (pa.StringArray, pa.LargeStringArray)):
+            amounts = pc.binary_length(values)
+        elif isinstance(values, (pa.IntegerArray, pa.FloatingPointArray, pa.BooleanArray)):
+            amounts = values
+        else:
+            amounts = values.is_valid()
+        return outcomes(pc.and_(values.is_valid(), amounts.cast(pa.bool_())), values)
+
+    def transform(value: Column) -> Column:
+        outcome = unless_empty(value)
+        has_failed = outcome["error"].isNotNull()
+        return F.when(has_failed, on_error(outcome["error"])).otherwise(outcome["value"])
+
+    return transform
+
+
+def mark_failure(error: Column) -> Column:
+    """The marker of a cell that could not be written, whatever the error."""
+    return F.lit(UNWRITABLE)
+
+
+def batch_transform(function: Callable, on_error: Transform = mark_failure) -> Transform:
+    """A transform from a function of a pandas Series, for logic that expressions cannot state.
+
+    It never sees an empty value. A value on which it raises is singled out by halving the batch,
+    and gets what `on_error` makes of the error's text; pass `F.raise_error` to stop the job.
     """
+    return _arrow_transform(on_series(function), on_error)
+
+
+def python_transform(function: Callable, on_error: Transform = F.raise_error) -> Transform:
+    """The same from a function of one value; a record is a dict. By default an error stops the job."""
 
-    def unless_empty(value: Any) -> str | None:
-        result = function(value) if value else None
+    def as_text(value: Any) -> str | None:
+        result = function(value)
         return None if result is None else str(result)
 
-    return lambda value: F.udf(unless_empty, StringType(), useArrow=True)(value)
+    return _arrow_transform(on_values(as_text), on_error)

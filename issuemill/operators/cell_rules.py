@@ -11,9 +11,11 @@ from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.functions.batches import OUTCOME, BatchFunction, by_halves, on_series, on_values
 from issuemill.functions.columns import quoted
 from issuemill.functions.text import has_form
 from issuemill.operators.groups import Groups, Scan, following, join_hand_kept, previous, row_number
@@ -30,6 +32,7 @@ _NUMBER_FORM = r"-?[0-9]{1,18}(\.[0-9]{1,18})?"
 _LONGEST_NUMBER = 38
 _TEXT_TESTS = ("equals", "contains")
 _NUMBER_TESTS = ("longer_than", "number_above")
+_BAD_ARGUMENT = "an argument of the test could not be evaluated"
 
 # While a coded condition is being built, the Python tests in it leave their error texts here.
 _ERROR_TEXTS: ContextVar[list[Column]] = ContextVar("error_texts")
@@ -177,33 +180,37 @@ def _attempt(condition: Column, covered: Column) -> Column:
     return F.try_to_binary(outcome, F.lit("utf-8")).cast("string")
 
 
-def python_test(function: Callable[..., object]) -> Callable[..., Column]:
-    """Let a condition call a plain Python function of cells, or of expressions on them.
-
-    If the function or one of its arguments raises, the condition fails on that cell.
-    """
-
-    def outcome(has_arguments: bool, *values: object) -> str:
-        if not has_arguments:
-            return "an argument of the test could not be evaluated"
-        try:
-            return "true" if function(*values) else "false"
-        except Exception as error:
-            return repr(error)
+def _arrow_test(function: BatchFunction) -> Callable[..., Column]:
+    outcomes = by_halves(function, pa.bool_())
 
     def test(*arguments: Column) -> Column:
         any_row = F.col("row_no") >= 1
         attempts = [_attempt(F.hash(argument) == 0, any_row) for argument in arguments]
         has_arguments = F.concat(*attempts).isNotNull()
         guarded = [F.when(has_arguments, argument) for argument in arguments]
-        result = F.udf(outcome, useArrow=True)(has_arguments, *guarded)
-        has_failed = ~result.isin("true", "false")
-        _ERROR_TEXTS.get([]).append(F.when(has_failed, result))
-        return F.when(has_failed, F.raise_error(result)).otherwise(result == "true")
+        outcome = F.arrow_udf(lambda *columns: outcomes(*columns), OUTCOME)(has_arguments, *guarded)
+        error = F.when(has_arguments, outcome["error"]).otherwise(_BAD_ARGUMENT)
+        _ERROR_TEXTS.get([]).append(error)
+        holds = outcome["value"].eqNullSafe("true")
+        return F.when(error.isNotNull(), F.raise_error(error)).otherwise(holds)
 
     return test
 
 
+def batch_test(function: Callable[..., object]) -> Callable[..., Column]:
+    """Let a condition call a function of pandas Series of cells, or of expressions on them.
+
+    A cell on which the function raises is singled out by halving the batch. The condition fails on
+    that cell alone, as it does where one of the arguments raises.
+    """
+    return _arrow_test(on_series(function))
+
+
+def python_test(function: Callable[..., object]) -> Callable[..., Column]:
+    """The same for a function of one row's values."""
+    return _arrow_test(on_values(lambda *values: bool(function(*values))))
+
+
 def _coded_outcomes(listing: DataFrame, rules: Sequence[CellRule], failures: bool) -> DataFrame:
     """The cells on which a coded rule holds or, with `failures`, those on which it raises."""
     columns = cell_columns(listing)

@@ -5,6 +5,7 @@ import pytest
 from issuemill.operators import listings
 from issuemill.operators.cell_rules import (
     CellRule,
+    batch_test,
     custom_rule_failures,
     custom_rule_hits,
     hit_counts,
@@ -49,6 +50,13 @@ def test_a_failing_python_function_is_no_match(listing):
     assert flagged(listing, lambda cell: exceeds(cell.value, cell.below())) == ["A-3"]
 
 
+def test_a_batch_test_fails_only_on_the_cells_that_it_cannot_take(listing):
+    is_many = batch_test(lambda sizes: sizes.astype(int) > 1)
+    assert flagged(listing, lambda cell: is_many(cell.value)) == ["A-1", "A-3", "B-1"]
+    rule = CellRule("many", lambda cell: is_many(cell.value), ["Size"])
+    assert rows_of(custom_rule_failures(listing, [rule]), "issue_key") == [("A-2",)]
+
+
 def test_a_failing_argument_of_a_python_function_is_no_match(listing):
     is_many = python_test(lambda size: size > 1)
     assert flagged(listing, lambda cell: is_many(cell.value.cast("int"))) == ["A-1", "A-3", "B-1"]

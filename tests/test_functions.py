@@ -2,14 +2,17 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from issuemill.functions import dates, loose_json, text
+from issuemill.functions.batches import by_halves
 from issuemill.functions.display import UNWRITABLE, display_value
 from issuemill.functions.fields import follow_path
 from issuemill.functions.transforms import (
     BUILT_IN_TRANSFORMS,
+    batch_transform,
     python_transform,
     transform_unless_empty,
 )
@@ -101,6 +104,29 @@ def test_a_python_transform_never_sees_an_empty_value(check):
     check(lambda value: transform_unless_empty(value, SPRINTS, first), SPRINTS, cases)
 
 
+def test_a_batch_transform_fails_only_on_the_values_that_it_cannot_take(check):
+    doubled = batch_transform(lambda texts: texts.astype(int) * 2)
+    cases = [("4", "8"), ("", ""), ("four", UNWRITABLE), (None, None), ("-1", "-2")]
+    check(lambda value: transform_unless_empty(value, TEXT, doubled), TEXT, cases)
+    explained = batch_transform(lambda texts: texts.astype(int), lambda error: error.substr(1, 10))
+    check(explained, TEXT, [("4", "4"), ("four", "ValueError")])
+
+
+def test_halving_singles_out_failing_rows_with_few_calls():
+    sizes = []
+
+    def inverse(numbers):
+        sizes.append(len(numbers))
+        return [4096 // number for number in numbers.to_pylist()]
+
+    numbers = [0 if n in (5, 3000) else n for n in range(4097)]
+    all_but_first = pa.array([n > 0 for n in range(4097)])
+    outcomes = by_halves(inverse, pa.int64())(all_but_first, pa.array(numbers))
+    assert outcomes.field("value").to_pylist() == [str(4096 // n) if n else None for n in numbers]
+    assert [n for n, error in enumerate(outcomes.field("error")) if error.is_valid] == [5, 3000]
+    assert sizes[0] == 4096 and len(sizes) <= 1 + 2 * 2 * 12
+
+
 @pytest.mark.parametrize(
     ("kind", "cases"),
     [
@@ -183,6 +209,12 @@ def test_json_values_are_written_plainly(check):
     check(lambda value: loose_json.plain_text(F.parse_json(value)), TEXT, cases)
 
 
+def test_a_number_is_written_plainly_whatever_its_size(check):
+    cases = [("-0.0", "0"), ("0e5", "0"), ("-0.050e2", "-5"), ("1200E-2", "12"), ("10", "10")]
+    cases += [("0.25e+1", "2.5"), ("1e100000", "1" + "0" * 100_000), ("1e9999999999",) * 2]
+    check(loose_json.plain_number, TEXT, cases)
+
+
 def test_only_json_strings_are_decoded_as_text(check):
     cases = [('["a", "", 3, 1.5, true, null, {}, ["b"]]', ["a", "", *[None] * 6]), ('"[]"', None)]
     check(lambda value: loose_json.decode_at(SPRINTS, F.parse_json(value)), TEXT, cases)
