@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page that repeats a JSON member then needs no second, slower reading.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Filters on a `SearchTable` then limit its requests.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # One row can be a page of a thousand issues, so the usual 4,096 rows per batch are too many.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording a Python call site for every expression dominates the planning of wide mappings.
