@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_false, quoted
 from issuemill.functions.fields import field
-from issuemill.operators.groups import as_lookup
+from issuemill.operators.groups import as_lookup, few_rows
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 
 # The statuses that count as open in a project without a list of its own.
@@ -39,10 +39,40 @@ class OpenStatuses:
             "open_statuses", F.coalesce("open_statuses", default)
         )
 
+    @cached_property
+    def _few_overrides(self) -> list[Row] | None:
+        if self.overrides is None:
+            return []
+        return few_rows(self.overrides.select("project", "status"))
+
+    @cached_property
+    def _open_somewhere(self) -> list[str] | None:
+        """The statuses that are open in any project; None if they are too many for a plan."""
+        rows = self._few_overrides
+        if rows is None and (rows := few_rows(self.overrides.select("status").distinct())) is None:
+            return None
+        return sorted({*self.default, *[row.status for row in rows]} - {None})
+
     def mark(self, issues: DataFrame) -> DataFrame:
-        """Add `is_open`, never null, to nested issues."""
-        is_open = or_false(F.array_contains("open_statuses", field("status")))
-        return self.attach(issues).withColumn("is_open", is_open).drop("open_statuses")
+        """Add `is_open`, never null, to nested issues.
+
+        It starts with a plain list of statuses, which a filter on it pushes into the scan. Few
+        overrides become constants too, and many are joined.
+        """
+        status, project = field("status"), F.col("project")
+        is_open = status.isNotNull()
+        if self._open_somewhere is not None:
+            is_open &= status.isin(self._open_somewhere)
+        if self._few_overrides is None:
+            is_open &= or_false(F.array_contains("open_statuses", status))
+            return self.attach(issues).withColumn("is_open", is_open).drop("open_statuses")
+
+        own = [row for row in self._few_overrides if row.project is not None]
+        pairs = {f"{len(code)}:{code}{label}" for code, label in own if label is not None}
+        is_own = F.concat(F.length(project), F.lit(":"), project, status).isin(sorted(pairs))
+        has_own = project.isin(sorted({code for code, _ in own}))
+        is_open &= F.when(has_own, is_own).otherwise(status.isin(list(self.default)))
+        return issues.withColumn("is_open", is_open)
 
     def keep(self, issues: DataFrame) -> DataFrame:
         """The open ones among nested issues."""

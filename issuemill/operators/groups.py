@@ -16,7 +16,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -35,6 +35,10 @@ _FEW_GROUPS = 64
 BROADCAST_BYTES_SETTING = "spark.issuemill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 << 20
 
+# Up to this many rows of this size may stand in a plan, where scans can filter by them.
+FEW_ROWS = 512
+_SHORT_ROW_BYTES = 1024
+
 _GROUP = "_group"
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -296,6 +300,14 @@ class Groups:
         return summaries.select(*self._slice_keys, F.struct(*carried).alias(_CARRIED))
 
 
+def few_rows(table: DataFrame) -> list[Row] | None:
+    """The rows of a table if they are few and short enough to be constants of a plan; else None."""
+    row = F.struct("*")
+    short = table.select(F.when(F.octet_length(F.to_json(row)) <= _SHORT_ROW_BYTES, row))
+    rows = [found for (found,) in short.take(FEW_ROWS + 1)]
+    return None if len(rows) > FEW_ROWS or None in rows else rows
+
+
 def as_lookup(per_project: DataFrame) -> DataFrame:
     """Prepare a table that was aggregated by project for a join to the issues.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.columns import quoted
 from issuemill.functions.fields import field
 from issuemill.operators.comments import comment_rows, newest_reads
-from issuemill.operators.groups import Groups
+from issuemill.operators.groups import FEW_ROWS, Groups, few_rows
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 from issuemill.operators.projects import in_projects
 from issuemill.operators.versions import current_issues, rows_by_key
@@ -22,12 +22,16 @@ def issue_by_key(issues: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
 class Lookups:
     """Requests for issues by exact key, answered from every visible project.
 
-    One key may be asked for very often; its requests are spread over tasks.
+    One key may be asked for very often; its requests are spread over tasks. The keys of a few
+    requests go into the scan, where the Bloom filters of stored issues rule out most row groups.
     """
 
     def __init__(self, lookups: DataFrame, issues: DataFrame, catalog: DataFrame) -> None:
         self._lookups = lookups
-        self._groups = Groups.of(lookups, ["issue_key"], ["lookup_id"])
+        n_lookups = lookups.count()
+        self._groups = Groups.of(lookups, ["issue_key"], ["lookup_id"], n_lookups)
+        if n_lookups <= FEW_ROWS and (keys := few_rows(lookups.select("issue_key").dropna())):
+            issues = issues.where(F.col("issue_key").isin(sorted({key for (key,) in keys})))
         # Few issues are asked for as a rule, so the others are dropped before any grouping.
         self._asked_for = rows_by_key(issues).matching(in_projects(issues, catalog), lookups)
 

@@ -3,40 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from issuemill.functions.columns import quoted
+from issuemill.functions.columns import or_blank, or_zero, quoted
 from issuemill.storage.files import Folder, join_path
 
 BY_PROJECT = ("project",)
 
+# Nested issues are stored with a Bloom filter on their key, sized for each row group. Keys are in
+# no order, so without it a lookup would have to read every row group.
+_NESTED_ISSUE = {"issue_key", "fields"}
+_KEY_FILTER = {
+    "parquet.bloom.filter.enabled#issue_key": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#issue_key": "11",
+}
+
+
+class DamagedDataset(OSError):
+    """What is stored is not what was written."""
+
+
+def _figures(schema: StructType, partition_by: Sequence[str]) -> list[Column]:
+    """Aggregates: the number of rows, and a checksum of the columns that Spark can hash."""
+    values = [
+        or_blank(quoted(column.name)) if column.name in partition_by else quoted(column.name)
+        for column in schema
+        if not any(kind in column.dataType.simpleString() for kind in ("map<", "variant"))
+    ]
+    checksum = or_zero(F.bit_xor(F.xxhash64(F.lit(0), *values)))
+    return [F.count("*").alias("n_rows"), checksum.alias("checksum")]
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """The name of a folder within its parent, its schema and its partition columns."""
+    """The name of a folder within its parent, its schema and its partition columns.
+
+    An audited dataset has a `receipt`: the `n_rows` and `checksum` that were observed on their way
+    to the files, and the `n_bytes` that those took.
+    """
 
     name: str
     schema: dict[str, Any]
     partition_by: Sequence[str] = ()
+    receipt: dict[str, int] | None = None
 
     @classmethod
     def write(
-        cls, frame: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()
+        cls,
+        frame: DataFrame,
+        parent: Folder,
+        name: str,
+        partition_by: Sequence[str] = (),
+        audited: bool = False,
     ) -> Dataset:
-        """Write the rows to a folder that does not exist yet."""
-        frame.write.partitionBy(*partition_by).parquet(join_path(parent.path, name))
-        return cls(name, frame.schema.jsonValue(), list(partition_by))
+        """Write the rows to a folder that does not exist yet.
+
+        If `audited`, the files must then hold as many rows as went to them. That takes no second
+        pass: rows are counted as they are written, and the files' counts are in their footers.
+        """
+        dataset, seen = cls(name, frame.schema.jsonValue(), list(partition_by)), Observation()
+        rows = frame.observe(seen, *_figures(frame.schema, partition_by)) if audited else frame
+        writer = rows.write.options(**_KEY_FILTER if _NESTED_ISSUE <= set(rows.columns) else {})
+        writer.partitionBy(*partition_by).parquet(join_path(parent.path, name))
+        if audited:
+            dataset = replace(dataset, receipt={**seen.get, "n_bytes": parent.size_of(name)})
+            dataset._expect(parent, n_rows=dataset.read(parent).count())
+        return dataset
 
     def metadata(self, column: str) -> dict[str, Any]:
         """What the writer noted about a column."""
         return StructType.fromJson(self.schema)[column].metadata
 
     def read(self, parent: Folder) -> DataFrame:
-        """The rows as they were written, also if there are none."""
+        """The rows as they were written, also if there are none.
+
+        An audited dataset that has since lost or gained a file raises `DamagedDataset`.
+        """
+        if self.receipt:
+            self._expect(parent, n_bytes=parent.size_of(self.name) if parent.has(self.name) else 0)
         schema = StructType.fromJson(self.schema)
         rows = parent.spark.read.schema(schema).parquet(join_path(parent.path, self.name))
         if not self.partition_by:
@@ -44,6 +94,19 @@ class Dataset:
         # Spark files an empty partition value as null, and moves partition columns to the end.
         return rows.fillna("", list(self.partition_by)).select(*map(quoted, schema.names))
 
+    def verify(self, parent: Folder) -> None:
+        """Read an audited dataset in full, and raise `DamagedDataset` if any value has changed."""
+        if self.receipt:
+            rows = self.read(parent)
+            found = rows.agg(*_figures(rows.schema, self.partition_by)).first()
+            self._expect(parent, **found.asDict())
+
+    def _expect(self, parent: Folder, **found: int) -> None:
+        for figure, value in found.items():
+            if value != (written := self.receipt[figure]):
+                path = join_path(parent.path, self.name)
+                raise DamagedDataset(f"{path} has {figure} {value}, but {written} was written")
+
 
 def gathered_by_project(frame: DataFrame) -> DataFrame:
     """Shuffle rows so that each project gets few files, while a large one spans many tasks."""

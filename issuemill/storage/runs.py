@@ -33,7 +33,7 @@ def _checked(name: str) -> str:
 
 
 class Run:
-    """A folder of named datasets. Markers in `_progress` say which of them are finished."""
+    """A folder of named, audited datasets. Markers in `_progress` say which are finished."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
@@ -86,6 +86,15 @@ class Run:
     def is_finished(self) -> bool:
         return self._progress.has(_FINISHED)
 
+    @property
+    def draws_on(self) -> list[str]:
+        """The runs beside this one that hold some of its rows, and so must be kept with it."""
+        return self._progress.read_marker(_FINISHED).get("draws_on", []) if self.is_finished else []
+
+    def sibling(self, name: str) -> Run:
+        """The run of that name in the same folder."""
+        return Run(self.folder.spark, join_path(self.path.rstrip("/").rpartition("/")[0], name))
+
     def dataset_names(self) -> list[str]:
         """The names of the finished datasets."""
         markers = (name for name in self._progress.names() if name.endswith(".done"))
@@ -101,7 +110,7 @@ class Run:
         """Write a dataset without recording it, beside whatever earlier attempts left behind."""
         attempts = (_checked(name) if n == 1 else f"{name}.attempt{n}" for n in count(1))
         unused = next(attempt for attempt in attempts if not self.folder.has(attempt))
-        return Dataset.write(frame, self.folder, unused, partition_by)
+        return Dataset.write(frame, self.folder, unused, partition_by, audited=True)
 
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a dataset and record it as finished."""
@@ -109,10 +118,11 @@ class Run:
             raise FileExistsError(f"{self.path} is finished and cannot be changed")
         self._progress.add_marker(f"{name}.done", asdict(self.stage(name, frame, partition_by)))
 
-    def finish(self) -> None:
+    def finish(self, draws_on: Sequence[str] = ()) -> None:
         """Tell readers that the run is whole."""
         if not self.is_finished:
-            self._progress.add_marker(_FINISHED, {"datasets": self.dataset_names()})
+            marker = {"datasets": self.dataset_names(), "draws_on": list(draws_on)}
+            self._progress.add_marker(_FINISHED, marker)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a finished dataset."""

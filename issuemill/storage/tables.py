@@ -36,7 +36,8 @@ class Table:
     """Parquet datasets, of which the newest marker in `_versions` names the current ones.
 
     A write that carries a stream's `batch_id` is skipped if the table already includes that
-    batch, so a batch that Spark repeats after a failure takes effect once.
+    batch, so a batch that Spark repeats after a failure takes effect once. With `audited`, rows
+    are published only if the files are seen to hold them all (see `Dataset`).
     """
 
     def __init__(
@@ -45,8 +46,10 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         max_datasets: int = 12,
+        audited: bool = False,
     ) -> None:
         self.folder = Folder(spark, path)
+        self.audited = audited
         self.partition_by = partition_by
         self.max_datasets = max_datasets
         self._markers = Folder(spark, join_path(path, "_versions"))
@@ -78,7 +81,8 @@ class Table:
     def stage(self, frame: DataFrame, partition_by: Sequence[str] | None = None) -> Dataset:
         """Write rows that stay invisible until a commit names them."""
         partition_by = self.partition_by if partition_by is None else partition_by
-        return Dataset.write(frame, self.folder, f"data-{uuid.uuid4().hex}", partition_by)
+        name = f"data-{uuid.uuid4().hex}"
+        return Dataset.write(frame, self.folder, name, partition_by, self.audited)
 
     def commit(
         self, base: Version, datasets: Sequence[Dataset], batch_id: int | None = None
@@ -211,10 +215,14 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def publish(
-    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    audited: bool = False,
 ) -> DataFrame:
     """Replace the table `name` in the folder by these rows, and read it back."""
-    table = Table(frame.sparkSession, join_path(folder, name), partition_by)
+    table = Table(frame.sparkSession, join_path(folder, name), partition_by, audited=audited)
     table.replace(frame)
     return table.read()
 
