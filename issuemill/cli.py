@@ -11,6 +11,7 @@ from pathlib import Path
 from issuemill.operators.filters import DEFAULT_OPEN_STATUSES, OpenStatuses
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, MappingError
 from issuemill.plans.report import LISTINGS, run_report
+from issuemill.plans.saved_report import SavedReport
 from issuemill.queries import available
 from issuemill.session import build_session
 from issuemill.sources.tracker import Tracker
@@ -52,6 +53,7 @@ def _report(arguments: argparse.Namespace) -> None:
         prefix=arguments.prefix,
         name=arguments.name,
         resume=arguments.resume,
+        since=arguments.since,
     )
     if arguments.csv:
         for kind in LISTINGS:
@@ -59,6 +61,11 @@ def _report(arguments: argparse.Namespace) -> None:
     print(report.run.path)
 
 
+def _verify(arguments: argparse.Namespace) -> None:
+    SavedReport(build_session(arguments.local), arguments.run_folder).verify()
+    print(f"{arguments.run_folder} is as it was written")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="issuemill", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -82,7 +89,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--prefix", default=DEFAULT_PREFIX, help="start of the run's dated name")
     report.add_argument("--name", help="name of the run, in place of the dated one")
     report.add_argument("--resume", action="store_true", help="continue the latest or named run")
+    report.add_argument("--since", metavar="RUN", help="rebuild only what changed since that run")
     report.add_argument("--csv", metavar="FOLDER", help="also export the listings to a new folder")
+
+    verify = commands.add_parser("verify", help="check a saved report against its checksums")
+    verify.set_defaults(run=_verify)
+    verify.add_argument("run_folder", help="folder of the run")
     return parser
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from issuemill.functions.columns import or_blank
-from issuemill.functions.dates import title_time
+from issuemill.functions.dates import time_literal, title_time
 
 # Shown in place of a value that a spreadsheet cell cannot hold.
 UNWRITABLE = "<ERROR WRITING VALUE>"
@@ -53,3 +55,9 @@ def table_title(caption: Column | str, count: Column | str) -> Column:
         title_time(F.col("run_time")),
         F.lit("]"),
     )
+
+
+def retimed_title(title: Column | str, run_time: datetime) -> Column:
+    """A `table_title` with another run time."""
+    in_last_brackets = F.lit(r"(?<=\[)[^\[]*(?=\]\z)")
+    return F.regexp_replace(title, in_last_brackets, title_time(time_literal(run_time)))

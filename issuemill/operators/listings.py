@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.dates import time_literal
 from issuemill.functions.display import table_title
 from issuemill.functions.fields import section_name
-from issuemill.operators.groups import Groups, group_size, row_number, sum_before
+from issuemill.operators.groups import Groups, group_size, previous, row_number, sum_before
 from issuemill.operators.mapping import (
     REPORT_MAPPING,
     FieldMapping,
@@ -116,19 +116,28 @@ def sectioned_listing(
     """Rows of `cells_of` that have their `section`, placed in `sections` by their `sheet_row`.
 
     `row_no` counts within the section and `table_row_no` across a subject's sections. `groups`
-    arranges the rows by subject and `section`, and then by `seq`.
+    arranges the rows by subject, and then by `section` and `seq`.
+
+    A section is sorted in just before its rows and hands them its place. So the rows are shuffled
+    once, and come out gathered by subject, ready to be written.
     """
-    groups = groups or Groups.of(cells, [*PROJECT, "section"], ["seq"])
-    numbered = groups.scan(cells, {"row_no": row_number()}, per_group=placed_sections)
-    sheet_row = F.col("start_row") + F.col("row_no") + (HEAD_ROWS - 1)
-    return numbered.select(
-        *groups.keys[:-1],
-        "section_no",
-        "row_no",
-        (F.col("n_before") + F.col("row_no")).alias("table_row_no"),
-        sheet_row.alias("sheet_row"),
+    groups = groups or Groups.of(cells, PROJECT, ["section", "seq"])
+    place = F.struct("section_no", "n_before", "start_row", "title").alias("_section")
+    heads = placed_sections.select(*groups.keys, "section", place)
+    is_row = F.isnull("_section")
+    numbered = groups.scan(
+        cells.unionByName(heads, allowMissingColumns=True),
+        {"table_row_no": sum_before(is_row.cast("int"), 1), "_place": previous(F.col("_section"))},
+    )
+    row_no = F.col("table_row_no") - F.col("_place.n_before")
+    return numbered.where(is_row & F.isnotnull("_place")).select(
+        *groups.keys,
+        "_place.section_no",
+        row_no.alias("row_no"),
+        "table_row_no",
+        (F.col("_place.start_row") + row_no + (HEAD_ROWS - 1)).alias("sheet_row"),
         "seq",
-        "title",
+        "_place.title",
         *cell_values(cells),
     )
 

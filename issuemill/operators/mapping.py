@@ -26,7 +26,8 @@ PATH_FORM = r"key|fields(\.[^.]+)+"
 # Columns that listings put beside the mapped ones.
 _LAYOUT_COLUMNS = frozenset(
     "fetch_id project_name run_time title row_no table_row_no sheet_row "
-    "is_open section section_no start_row n_issues n_before _priority".split()
+    "is_open section section_no start_row n_issues n_before "
+    "_hashes _place _priority _section".split()
 )
 _HEADING = "heading"
 

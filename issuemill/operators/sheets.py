@@ -17,26 +17,27 @@ from issuemill.functions.display import display_value
 Position = int | Column
 
 
-def _side_by_side(rows: DataFrame, texts: Column, row: Position, left_col: Position) -> DataFrame:
+def side_by_side(
+    rows: DataFrame, texts: Column, row: Position, left_col: Position, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each row's array of texts as cells from a position on, with the row's columns in `keep`."""
     cells = rows.select(
+        *keep,
         F.lit(row).cast("long").alias("sheet_row"),
         F.lit(left_col).cast("int").alias("left_col"),
         F.posexplode(texts).alias("index", "cell"),
     )
-    return cells.selectExpr("sheet_row", "left_col + index as sheet_col", "cell")
+    return cells.selectExpr("sheet_row", "left_col + index as sheet_col", "cell", *keep)
 
 
-def single_cell(spark: SparkSession, text: str, row: int, col: int) -> DataFrame:
-    """One cell, such as a title."""
-    return _side_by_side(spark.range(1), F.lit([text]), row, col)
+def display_texts(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Some columns in display form, as one array."""
+    return F.array(*[display_value(quoted(name), rows.schema[name].dataType) for name in columns])
 
 
-def line_cells(
-    rows: DataFrame, columns: Sequence[str], row: Position, left_col: Position
-) -> DataFrame:
-    """Each row's columns in display form, side by side from a position."""
-    texts = [display_value(quoted(name), rows.schema[name].dataType) for name in columns]
-    return _side_by_side(rows, F.array(*texts), row, left_col)
+def single_cell(spark: SparkSession, text: str, row: int, col: int) -> DataFrame:
+    """One cell, such as a title."""
+    return side_by_side(spark.range(1), F.lit([text]), row, col)
 
 
 def table_cells(
@@ -48,9 +49,10 @@ def table_cells(
     row_no: str = "row_no",
 ) -> DataFrame:
     """A table from its top left corner, under headings if given. `row_no` counts from 1."""
-    body = line_cells(rows, columns, quoted(row_no) + top_row - (0 if headings else 1), left_col)
+    row = quoted(row_no) + top_row - (0 if headings else 1)
+    body = side_by_side(rows, display_texts(rows, columns), row, left_col)
     if not headings:
         return body
     is_fixed = isinstance(top_row, int) and isinstance(left_col, int)
     corners = rows.sparkSession.range(1) if is_fixed else rows.where(quoted(row_no) == 1)
-    return body.union(_side_by_side(corners, F.lit(list(headings)), top_row, left_col))
+    return body.union(side_by_side(corners, F.lit(list(headings)), top_row, left_col))

@@ -12,6 +12,7 @@ from issuemill.functions.display import UNWRITABLE
 from issuemill.operators.cell_rules import rule_failures, rule_hits
 from issuemill.operators.history import open_issues_at
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cell_values
+from issuemill.plans.carry_over import saved_listing
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.runs import DEFAULT_PREFIX, Run
@@ -41,9 +42,10 @@ def flag_saved_listing(
 
     With `list_failures`, the cells on which a rule cannot be tested go to `<kind>_failures`.
     """
+    listing = saved_listing(run, kind)
     if list_failures:
-        publish(rule_failures(run.read(kind), rules), run.path, f"{kind}_failures")
-    return publish(rule_hits(run.read(kind), rules), run.path, f"{kind}_hits")
+        publish(rule_failures(listing, rules), run.path, f"{kind}_failures")
+    return publish(rule_hits(listing, rules), run.path, f"{kind}_hits")
 
 
 def listing_checksums(listing: DataFrame, keys: Sequence[str] = BY_PROJECT) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -13,30 +13,30 @@ from pyspark.sql import functions as F
 from issuemill.concurrency import run_together
 from issuemill.functions.display import table_name, table_title
 from issuemill.functions.fields import PRIORITIES, field, section_name
-from issuemill.operators import counts, listings, sheets
+from issuemill.operators import counts, listings
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.groups import Groups, row_number, sum_before
+from issuemill.operators.groups import Groups, few_rows, row_number, sum_before
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cells_of, split_field_list
 from issuemill.operators.projects import admitted_projects, denied_projects, requests_for
-from issuemill.plans.saved_report import CONTENTS, SavedReport, contents_entry
+from issuemill.operators.workbook import INFO_SHEET, TITLE_ROW, front_sheet
+from issuemill.plans.carry_over import DIGESTS, content_digests, row_hashes, with_holders
+from issuemill.plans.saved_report import (
+    CONTENTS,
+    INFO_CELLS,
+    LISTINGS,
+    PRIORITY_COUNTS,
+    SavedReport,
+    contents_entry,
+)
 from issuemill.sources.paged import PagedSource
 from issuemill.sources.tracker import Tracker
-from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
+from issuemill.storage.datasets import BY_PROJECT
 from issuemill.storage.files import join_path
 from issuemill.storage.runs import DEFAULT_PREFIX, Run
 from issuemill.storage.scratch import materialize
 from issuemill.storage.tables import publish, union_all
 
 RESULTS_FOLDER = "Results"
-TITLE_ROW = 3
-INFO_SHEET = "Info"
-
-# The kinds of listing in the order they are made, and what a project's table of each is called.
-LISTINGS = {
-    "all": "All {project} Bugs",
-    "open": "Open {project} Bugs",
-    "by_item": "Open {project} Bugs by Item",
-}
 
 # What is open, its section and its priority come from these fields, whatever the mapping shows.
 _ALWAYS_NEEDED = "status,components,priority"
@@ -90,7 +90,8 @@ class Report:
         if self.flat is not None:
             return self.flat
         facts = [*self.keys, "seq", "is_open", "section", _PRIORITY]
-        return cells_of(self._marked, self.mapping, facts)
+        cells = cells_of(self._marked, self.mapping, facts)
+        return cells.withColumn("_hashes", row_hashes(cells))
 
     @cached_property
     def _n_issues(self) -> int:
@@ -109,11 +110,13 @@ class Report:
         return listings.sections(rows, self.subjects, LISTINGS["by_item"], TITLE_ROW, groups)
 
     def listing(self, kind: str) -> DataFrame:
-        """The rows of one of the `LISTINGS`."""
+        """The rows of one of the `LISTINGS`, gathered so that a subject's fill few files."""
         cells = self._cells if kind == "all" else self._cells.where("is_open")
         if kind == "by_item":
-            groups = self._groups([*self.keys, "section"], ["seq"])
-            return listings.sectioned_listing(cells, self.sections(), groups)
+            listed = cells.join(self.subjects, list(self.keys), "left_semi")
+            groups = self._groups(self.keys, ["section", "seq"])
+            rows = listed if self.flat is None else cells
+            return listings.sectioned_listing(rows, self.sections(), groups)
         rows = listings.listing(cells, self.subjects, LISTINGS[kind], self._by_seq)
         return listings.on_sheet(rows, TITLE_ROW)
 
@@ -122,10 +125,6 @@ class Report:
         issues = self.issues if kind == "all" else self.open_issues
         return listings.titles(issues, self.subjects, LISTINGS[kind], self.keys)
 
-    def listing_by_project(self, kind: str) -> DataFrame:
-        """A listing, spread over tasks so that it can be written with a folder per project."""
-        return gathered_by_project(self.listing(kind)) if kind == "by_item" else self.listing(kind)
-
     def priority_counts(self) -> DataFrame:
         """Each subject's open issues at each priority."""
         rows = self._marked.where("is_open").groupBy(*self.keys, F.col(_PRIORITY).alias("priority"))
@@ -133,14 +132,17 @@ class Report:
         return counts.with_every_priority(found, self.subjects, self.priorities, self.keys)
 
     def contents(self) -> DataFrame:
-        """The tables in order, with sizes and titles. Only by-item tables are left out if empty."""
+        """The tables in order, with sizes and titles. Only by-item tables are left out if empty.
+
+        `subject_no` counts the subjects from 0.
+        """
         totals = self._marked.groupBy(*self.keys).agg(
             F.count("*").alias("n_all"), F.count_if("is_open").alias("n_open")
         )
         n_tables = F.when(F.col("n_open") > 0, len(LISTINGS)).otherwise(len(LISTINGS) - 1)
         placed = Groups.of(self.subjects, [], self.order).scan(
             self.subjects.join(totals, list(self.keys), "left").fillna(0, ["n_all", "n_open"]),
-            {"first_no": sum_before(n_tables, start=1)},
+            {"first_no": sum_before(n_tables, start=1), "subject_no": row_number(0)},
         )
         kinds = F.posexplode(F.slice(F.lit(list(LISTINGS)), 1, n_tables)).alias("index", "kind")
         table_no = F.col("first_no") + F.col("index")
@@ -153,54 +155,73 @@ class Report:
             table_name(caption).alias("table_name"),
             n_rows.alias("n_rows"),
             table_title(caption, n_rows).alias("title"),
+            "subject_no",
         )
 
     def info_sheet(self) -> DataFrame:
         """The cells of the front sheet: the contents, and beside them each subject's priorities."""
-        places = Groups.of(self.subjects, [], self.order).scan(self.subjects, {"n": row_number(0)})
-        places = places.select(*self.keys, (4 + 3 * F.col("n")).alias("left_col"))
-        left_col, keys = F.col("left_col"), list(self.keys)
-        priorities = self.priority_counts().join(places, keys)
-        parts = [
-            sheets.single_cell(self.subjects.sparkSession, "Contents", 1, 1),
-            sheets.table_cells(self.contents(), ["table_name"], 3, 1, row_no="table_no"),
-            sheets.line_cells(places, ["project"], 2, left_col),
-            sheets.table_cells(
-                priorities, ["priority", "n"], 3, left_col, ["Priority", "Count"], "priority_rank"
-            ),
-        ]
-        return union_all(parts)
-
-    def save(self, run: Run, extras: Mapping[str, DataFrame] | None = None) -> SavedReport:
-        """Write whichever datasets the run has not finished, and then finish it."""
-        if self.flat is None:
-            return self.flattened().save(run, extras)
-        spark, finished = self.issues.sparkSession, run.dataset_names()
-
-        def save_listings() -> None:
-            pending = {k: self.listing_by_project(k) for k in LISTINGS if k not in finished}
-            run_together(spark, *[partial(run.save, *pair, BY_PROJECT) for pair in pending.items()])
-
-        def save_summaries() -> None:
+        contents = materialize(self.contents(), CONTENTS)
+        return front_sheet(contents, self.priority_counts(), self.keys)
+
+    def digests(self) -> DataFrame:
+        """For each subject, a digest that changes whenever one of its listings would."""
+        return content_digests(self._cells, self.subjects, self.keys)
+
+    def save(
+        self, run: Run, extras: Mapping[str, DataFrame] | None = None, since: Run | None = None
+    ) -> SavedReport:
+        """Write whichever datasets the run has not finished, and then finish it.
+
+        `since` is a finished run in the same folder. Only the subjects that have changed since then
+        get new listings; see `carry_over`.
+        """
+        spark, changed, holders = self.issues.sparkSession, self, []
+        if since and not run.dataset_names():
+            run.save(DIGESTS, with_holders(self.digests(), since))
+        finished = run.dataset_names()
+        if DIGESTS in finished:
+            held = run.read(DIGESTS).dropna(subset="held_in")
+            holders = held.agg(F.sort_array(F.collect_set("held_in"))).first()[0]
+            changed = self._only(self.subjects.join(held, list(self.keys), "left_anti"))
+        changed = changed.flattened()
+        whole = self if holders else changed
+
+        def save(name: str, rows: Callable[[], DataFrame], by: Sequence[str] = ()) -> Callable:
+            return lambda: name in finished or run.save(name, rows(), by)
+
+        def contents() -> DataFrame:
             info_rows = self.subjects.select(F.explode(F.lit(list(self.priorities))))
-            info = contents_entry(0, INFO_SHEET, "priority_counts", info_rows)
-            summaries = {
-                "priority_counts": self.priority_counts(),
-                CONTENTS: union_all([self.contents(), info]),
-                **(extras or {}),
-            }
-            pending = [pair for pair in summaries.items() if pair[0] not in finished]
-            run_together(spark, *[partial(run.save, *pair) for pair in pending])
-
-        run_together(spark, save_listings, save_summaries)
-        run.finish()
+            info = contents_entry(0, INFO_SHEET, PRIORITY_COUNTS, info_rows)
+            return union_all([whole.contents(), info])
+
+        def info_cells() -> DataFrame:
+            summaries = [save(CONTENTS, contents), save(PRIORITY_COUNTS, whole.priority_counts)]
+            run_together(spark, *summaries)
+            tables = run.read(CONTENTS).where("table_no > 0")
+            return front_sheet(tables, run.read(PRIORITY_COUNTS), self.keys)
+
+        run_together(
+            spark,
+            save(INFO_CELLS, info_cells),
+            save(DIGESTS, whole.digests),
+            *[save(kind, partial(changed.listing, kind), BY_PROJECT) for kind in LISTINGS],
+            *[save(name, partial(extras.get, name)) for name in extras or {}],
+        )
+        run.finish(draws_on=holders)
         return SavedReport(spark, run.path)
 
+    def _only(self, subjects: DataFrame) -> Report:
+        """The report on some of the subjects. If they are few, scans skip the others' files."""
+        subjects, issues = materialize(subjects, "subjects"), self.issues
+        if (codes := few_rows(subjects.select("project"))) is not None:
+            issues = issues.where(F.col("project").isin([code for (code,) in codes]))
+        return replace(self, issues=issues, subjects=subjects, flat=None)
+
     def publish_listings(self, folder: str) -> dict[str, DataFrame]:
-        """Replace the folder's table of each kind of listing, and read them back."""
+        """Replace the folder's audited table of each kind of listing, and read them back."""
         report = self.flattened()
         steps = [
-            partial(publish, report.listing_by_project(kind), folder, kind, BY_PROJECT)
+            partial(publish, report.listing(kind), folder, kind, BY_PROJECT, audited=True)
             for kind in LISTINGS
         ]
         return dict(zip(LISTINGS, run_together(self.issues.sparkSession, *steps)))
@@ -217,6 +238,7 @@ def run_report(
     name: str | None = None,
     resume: bool = False,
     source: PagedSource | None = None,
+    since: str | None = None,
 ) -> SavedReport:
     """Run the whole report and save it in `output`/Results, under its dated name or `name`.
 
@@ -227,12 +249,16 @@ def run_report(
 
     With `resume`, the run called `name`, or else the latest one with the prefix, is continued
     under its first name and run time. Datasets that it had finished are kept as they are.
+
+    `since` names an earlier run in the same folder. Projects that have not changed since then are
+    not built again, and the new report reads their listings from where they are.
     """
     spark, folder = tracker.spark, join_path(output, RESULTS_FOLDER)
     mapping.check_types(spark, tracker.schema("issues"))
     earlier = Run.latest(spark, folder, prefix, name) if resume else None
     if earlier and earlier.is_finished:
         return SavedReport(spark, earlier.path)
+    base = SavedReport(spark, join_path(folder, since)).run if since else None
 
     catalog = tracker.catalog
     requests = tracker.requests if projects is None else requests_for(spark, projects)
@@ -249,4 +275,4 @@ def run_report(
     run = earlier or Run.start(spark, folder, run_time, prefix, name)
     subjects = listings.subjects_at(admitted, run.run_time)
     report = Report(issues, subjects, open_statuses or tracker.open_statuses, mapping)
-    return report.save(run, {"denied_projects": denied_projects(requests, catalog)})
+    return report.save(run, {"denied_projects": denied_projects(requests, catalog)}, base)

@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.concurrency import run_together
 from issuemill.functions.columns import or_zero
+from issuemill.operators import workbook
 from issuemill.operators.pages import FETCH
+from issuemill.plans.carry_over import DIGESTS, saved_listing
 from issuemill.storage.runs import Run
 from issuemill.storage.tables import union_all
 
 CONTENTS = "contents"
+PRIORITY_COUNTS = "priority_counts"
+INFO_CELLS = "info_cells"
+
+# The kinds of listing in the order they are made, and what a project's table of each is called.
+LISTINGS = {
+    "all": "All {project} Bugs",
+    "open": "Open {project} Bugs",
+    "by_item": "Open {project} Bugs by Item",
+}
 
 
 def contents_entry(table_no: int | Column, name: str, kind: str, rows: DataFrame) -> DataFrame:
@@ -24,7 +36,7 @@ def contents_entry(table_no: int | Column, name: str, kind: str, rows: DataFrame
 
 
 class SavedReport:
-    """An ordered list of named tables.
+    """An ordered list of named tables, each of which is also a sheet of cells.
 
     `contents` has a row per table: its index from 0 as `table_no`, its `table_name`, and as `kind`
     the dataset that holds it. A table with a `project` is that project's part of its dataset.
@@ -40,19 +52,33 @@ class SavedReport:
 
     def dataset(self, kind: str) -> DataFrame:
         """A whole dataset, across projects."""
+        if kind in LISTINGS:
+            return saved_listing(self.run, kind)
         return self._added[kind] if kind in self._added else self.run.read(kind)
 
     def table(self, which: int | str) -> DataFrame | None:
         """The table with this index, or the first with exactly this name; None if there is none."""
-        column = "table_name" if isinstance(which, str) else "table_no"
-        entry = self.contents.where(F.col(column) == which).orderBy("table_no").first()
-        if entry is None:
+        entry = self._entry(which)
+        return None if entry is None else self._rows(entry)
+
+    def sheet(self, which: int | str) -> DataFrame | None:
+        """That table's sheet as `cells` gives it. Only the files of its own project are read."""
+        if (entry := self._entry(which)) is None:
             return None
-        rows = self.dataset(entry.kind)
-        for key in self._keys:
-            if entry[key] is not None:
-                rows = rows.where(F.col(key) == entry[key])
-        return rows
+        contents = self.contents.where(F.col("table_no") == entry.table_no)
+        return self._cells(contents, {entry.kind: self._rows(entry)})
+
+    def cells(self) -> DataFrame:
+        """The whole workbook: each `cell` with its sheet, row and column, and its `link` if any."""
+        kinds = self.contents.agg(F.collect_set("kind")).first()[0]
+        return self._cells(self.contents, {kind: self.dataset(kind) for kind in kinds})
+
+    def verify(self) -> None:
+        """Read every dataset in full, and raise `DamagedDataset` unless it is as it was written."""
+        stored = [(self.run, name) for name in self.run.dataset_names()]
+        stored += product(map(self.run.sibling, self.run.draws_on), LISTINGS)
+        checks = [partial(run.dataset(name).verify, run.folder) for run, name in stored]
+        run_together(self.run.folder.spark, *checks)
 
     def add_table(self, name: str, rows: DataFrame, last: bool = True) -> None:
         """Add a table at the end or the start. Nothing is written until `save_as`."""
@@ -72,6 +98,8 @@ class SavedReport:
 
         def write(kind: str) -> None:
             rows = self.contents if kind == CONTENTS else self.dataset(kind)
+            if kind == DIGESTS:
+                rows = rows.withColumn("held_in", F.lit(None).cast("string"))
             copy.save(kind, rows, self._partition_by(kind))
 
         run_together(spark, *[partial(write, kind) for kind in self._kinds()])
@@ -87,7 +115,7 @@ class SavedReport:
                 .count()
                 .withColumn("kind", F.lit(kind))
                 for kind in self._kinds()
-                if kind != CONTENTS
+                if kind not in (CONTENTS, DIGESTS, INFO_CELLS)
             ]
         )
         place = F.struct("kind", *self._keys).alias("place")
@@ -95,6 +123,31 @@ class SavedReport:
         joined = self.contents.select("*", place).join(counted, "place", "left")
         return joined.withColumn("n_rows", or_zero("count")).select(self.contents.columns)
 
+    def _entry(self, which: int | str) -> Row | None:
+        column = "table_name" if isinstance(which, str) else "table_no"
+        return self.contents.where(F.col(column) == which).orderBy("table_no").first()
+
+    def _rows(self, entry: Row) -> DataFrame:
+        rows = self.dataset(entry.kind)
+        for key in self._keys:
+            if entry[key] is not None:
+                rows = rows.where(F.col(key) == entry[key])
+        return rows
+
+    def _cells(self, contents: DataFrame, datasets: dict[str, DataFrame]) -> DataFrame:
+        parts = [workbook.links_to_contents(contents.where(F.col("kind") != PRIORITY_COUNTS))]
+        if listings := {kind: rows for kind, rows in datasets.items() if kind in LISTINGS}:
+            parts.append(workbook.listing_sheets(contents, listings, self._keys))
+        for kind in datasets.keys() - LISTINGS.keys():
+            entry = contents.where(F.col("kind") == kind).first()
+            if kind == PRIORITY_COUNTS:
+                cells = self.dataset(INFO_CELLS)
+            else:
+                cells = workbook.flat_sheet(datasets[kind], entry.table_name)
+            names = {"sheet_no": F.lit(entry.table_no), "sheet_name": F.lit(entry.table_name)}
+            parts.append(cells.withColumns(names))
+        return union_all(parts).select(workbook.CELL_COLUMNS)
+
     def _kinds(self) -> list[str]:
         return [*self.run.dataset_names(), *self._added]
 

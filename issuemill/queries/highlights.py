@@ -19,7 +19,7 @@ from issuemill.storage.tables import read_published
 
 def _saved_listing(tracker: Tracker) -> Run:
     run = Run.start(tracker.spark, scratch_folder(tracker.spark, "report"), RUN_TIME)
-    run.save("all", Report.of(tracker, RUN_TIME).listing_by_project("all"), BY_PROJECT)
+    run.save("all", Report.of(tracker, RUN_TIME).listing("all"), BY_PROJECT)
     run.finish()
     return run
 

@@ -44,7 +44,13 @@ def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def info_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the report's front sheet as cells: the contents, and each project's priority table."""
     cells = Report.of(Tracker(spark, data_dir), RUN_TIME).info_sheet()
-    return publish(cells, scratch_folder(spark, "sheets"), INFO_SHEET)
+    return publish(cells, scratch_folder(spark, "sheets"), INFO_SHEET).drop("link")
+
+
+def report_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the whole report, reopen it, and give every cell and link of its sheets."""
+    saved = run_report(Tracker(spark, data_dir), scratch_folder(spark, "report"), RUN_TIME)
+    return SavedReport(spark, saved.run.path).cells()
 
 
 def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +106,8 @@ def resume_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = Run.start(spark, join_path(output, RESULTS_FOLDER), RUN_TIME)
     run_together(
         spark,
-        lambda: stopped.save("all", report.listing_by_project("all"), BY_PROJECT),
-        lambda: stopped.stage("open", report.listing_by_project("open"), BY_PROJECT),
+        lambda: stopped.save("all", report.listing("all"), BY_PROJECT),
+        lambda: stopped.stage("open", report.listing("open"), BY_PROJECT),
     )
 
     resumed = run_report(tracker, output, RUN_TIME + timedelta(hours=1), resume=True)

@@ -81,5 +81,19 @@ def test_a_project_filter_reaches_the_scan(plan):
 
 
 @pytest.mark.parametrize("name", ["profile_fields", "extract_path", "apply_project_mappings"])
-def test_each_body_is_parsed_once(plan, name):
-    assert plan(name).count("parseJson") == 1
+def test_each_body_is_parsed_once_and_ordinary_ones_without_python(plan, writes, name):
+    plans = plan(name) + "".join(text for text, _ in writes)
+    assert plans.count("parseJson") == 1 and "EvalPython" not in plans
+
+
+@pytest.mark.parametrize("name", ["filter_open", "priority_counts", "open_issues_report"])
+def test_the_open_statuses_reach_the_scan(spark, plan, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        assert re.search(r"PushedFilters: .*In\(fields\.status\.name, \[.*New Bug", plan(name))
+
+
+def test_a_saved_listing_is_shuffled_once(spark, sample_dir, writes):
+    available()["write_report_tables"](spark, sample_dir)
+    wide_shuffle = r"Exchange\nInput .*description#"
+    listings = [plan for plan, schema in writes if "sheet_row" in schema]
+    assert [len(re.findall(wide_shuffle, plan)) for plan in listings] == [1, 1, 1]
