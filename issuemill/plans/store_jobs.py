@@ -5,11 +5,12 @@ Those that work on search answers take them `parsed`, as `page_jobs.decoded_page
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuemill.functions.dates import time_literal
 from issuemill.operators.comments import thread_changes, with_fresh_threads
 from issuemill.operators.fetches import IS_COMPLETE, fetch_verdicts, issues_of_fetches
 from issuemill.operators.groups import Groups, row_number, sum_before
@@ -23,7 +24,7 @@ from issuemill.operators.versions import (
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.project_store import ProjectStore
 from issuemill.storage.scratch import materialize
-from issuemill.storage.tables import MergeTable, publish
+from issuemill.storage.tables import MergeTable, publish, union_all
 
 
 def append_issues(store: ProjectStore, issues: DataFrame) -> None:
@@ -91,6 +92,28 @@ class CurrentIssues:
             end = (start + timedelta(days=31)).replace(day=1)
             self.merge(updates.where((received >= start) & (received < end)))
 
+    def merge_reads(self, found: DataFrame, gone: DataFrame, read_at: datetime) -> None:
+        """Take the tracker's word: store the issues `found`, and remove the keys that are `gone`.
+
+        A read replaces whatever is stored, even if that is dated later. Updates that arrive
+        afterwards count only if they were made after both. All is merged or nothing.
+        """
+        reads = [
+            found.selectExpr("issue_key", "project", "false as is_deleted", "fields"),
+            gone.selectExpr("issue_key", "true as is_deleted"),
+        ]
+        stored, now = self._table.read(), time_literal(read_at)
+        # The read takes the stored version's place in the order, or a later one, and wins the tie.
+        place = {
+            "changed_at": F.greatest("changed_at", now),
+            "update_id": F.when(F.col("changed_at") >= now, F.col("update_id")),
+            "seq": F.lit(self._table.current().number).cast("long"),
+        }
+        dates = stored.select("issue_key", "changed_at", "update_id")
+        versions = union_all(reads).join(dates, "issue_key", "left").withColumns(place)
+        self._table.add(versions.select(stored.columns))
+
     def read(self) -> DataFrame:
-        """One row per issue that exists now."""
-        return self._table.read().where(~F.col("is_deleted")).drop("is_deleted")
+        """One row per issue that exists now. Only those that are still as loaded have a `seq`."""
+        existing = self._table.read().where(~F.col("is_deleted")).drop("is_deleted")
+        return existing.withColumn("seq", F.when(F.isnull("changed_at"), F.col("seq")))

@@ -11,9 +11,11 @@ from issuemill.operators.filters import equal_to, matching_each
 from issuemill.operators.lookups import Lookups
 from issuemill.operators.mapping import flatten
 from issuemill.operators.projects import with_project_names
+from issuemill.operators.raw_fields import examine_fields
+from issuemill.sources.by_key import IS_FOUND, fetch_whole_issues, replayed
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.scratch import scratch_folder
-from issuemill.storage.tables import publish
+from issuemill.storage.tables import publish, union_all
 
 
 def filter_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +69,15 @@ def inspect_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.comments(tracker.threads)
 
 
+def examine_issues_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every key that was looked up whole, and list all its fields, declared or not."""
+    tracker, folder = Tracker(spark, data_dir), scratch_folder(spark, "by-key")
+    fetch = fetch_whole_issues(replayed(tracker.responses), tracker.lookups, folder)
+    others = fetch.outcomes().where(f"not {IS_FOUND}")
+    rows = [others.selectExpr("issue_key", "0 as field_no", "outcome"), examine_fields(fetch.found)]
+    return union_all(rows).fillna("found", "outcome")
+
+
 def explode_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per embedded comment, in posting order."""
     return embedded_comments(Tracker(spark, data_dir).issues)

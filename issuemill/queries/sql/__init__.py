@@ -13,8 +13,11 @@ from importlib.resources import files
 _FOLDER = files(__name__)
 
 
-def _fragment(name: str) -> str:
-    return (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+def _expanded(sql: str) -> str:
+    def fragment(match: re.Match[str]) -> str:
+        return _expanded((_FOLDER / "shared" / f"{match[1]}.sql").read_text(encoding="utf-8"))
+
+    return re.sub(r"\{\{(\w+)\}\}", fragment, sql)
 
 
 def stated_queries() -> list[str]:
@@ -24,8 +27,7 @@ def stated_queries() -> list[str]:
 
 def over_views(body: str) -> str:
     """One statement over the tracker's tables, from a query over the shared views and fragments."""
-    statement = f"{_fragment('views')}SELECT * FROM (\n{body})"
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: _fragment(match[1]), statement)
+    return _expanded("{{views}}" + f"SELECT * FROM (\n{body})")
 
 
 def duckdb_sql(query: str) -> str:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.concurrency import run_together
 from issuemill.functions.fields import fields
+from issuemill.operators.mapping import flatten
 from issuemill.operators.versions import repeat_counts
 from issuemill.plans import store_jobs
 from issuemill.plans.page_jobs import decoded_pages
+from issuemill.plans.sync import sync_changed
+from issuemill.sources.by_key import replayed
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.project_store import ProjectStore
 from issuemill.storage.scratch import scratch_folder
@@ -49,6 +54,18 @@ def upsert_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read().select("issue_key", "project", "update_id", "changed_at", *values)
 
 
+def sync_changed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the issues that searches show to differ or be missing, and merge them in."""
+    tracker, folder = Tracker(spark, data_dir), scratch_folder(spark, "sync")
+    current = store_jobs.CurrentIssues(spark, scratch_folder(spark, "current"))
+    current.load(tracker.issues)
+    current.merge(tracker.updates)
+    supplier, read_at = replayed(tracker.responses), datetime(2024, 4, 1)
+    outcomes = sync_changed(tracker, current, supplier, folder, read_at)
+    merged = flatten(current.read(), keep=["project"])
+    return outcomes.join(merged, "issue_key", "full").fillna("not_asked", "outcome")
+
+
 def latest_issue_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce appended fetches to one row per issue, and show which repeats really differed."""
     issues = Tracker(spark, data_dir).issues

@@ -82,6 +82,9 @@ TABLES = {
     "issue_lookups": record(
         lookup_id=LONG, issue_key=TEXT, requested_at=UTC_TIME, wants_fresh=FLAG
     ),
+    "issue_responses": record(
+        response_id=LONG, issue_key=TEXT, fetched_at=UTC_TIME, http_status=INT, body=TEXT
+    ),
     "projects": record(project=TEXT, project_name=TEXT),
     "report_requests": record(request_no=LONG, project=TEXT),
     "status_overrides": record(project=TEXT, status=TEXT),

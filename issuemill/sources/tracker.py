@@ -34,6 +34,7 @@ class Tracker:
     retry_pages = _table("retry_pages")
     threads = _table("current_threads")
     lookups = _table("issue_lookups")
+    responses = _table("issue_responses")
     catalog = _table("projects")
     requests = _table("report_requests")
     mappings = _table("field_mappings")

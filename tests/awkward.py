@@ -201,6 +201,19 @@ class Awkward:
                 rows.append(page(next(page_ids), **request, **answer))
         return self.with_copies(rows)
 
+    def responses(self) -> list[tuple]:
+        """Reads by key: usable, of another issue, without a project, damaged or refused."""
+        rows = []
+        for response_id in self.random.sample(range(1000), 160):
+            key = self.key()
+            extra = {"project": {"key": self.pick(PROJECTS)}, "a.b": 2**63, "A.b": self.pick(TEXTS)}
+            fields = {**(self.fields() or {}), **extra, **dict.fromkeys(SYMBOLS, 1e21)}
+            own_key = self.pick([key] * 9 + KEYS[:1])
+            body = json.dumps(self.loosened({"key": own_key, "fields": fields}))
+            failures = [(200, body[:-1]), (200, "<html>"), (404, "{}"), (403, body), (None, None)]
+            rows.append((response_id, key, self.time(), *self.pick([(200, body)] * 9 + failures)))
+        return self.with_copies(rows)
+
     def with_copies(self, rows: list) -> list:
         rows = [*rows, *self.random.sample(rows, len(rows) // 10), *[rows[0]] * 12]
         return self.random.sample(rows, len(rows))
@@ -260,4 +273,5 @@ class Awkward:
             "field_mappings": self.mappings(),
             "cell_rules": self.cell_rules(),
             "retry_pages": self.retries(pages),
+            "issue_responses": self.responses(),
         }
