@@ -120,7 +120,7 @@ def batch_transform(function: Callable, on_error: Transform = mark_failure) -> T
 
 
 def python_transform(function: Callable, on_error: Transform = F.raise_error) -> Transform:
-    """The same from a function of one value; a record is a dict. By default an error stops the job."""
+    """The same from a function of one Python value. By default an error stops the job."""
 
     def as_text(value: Any) -> str | None:
         result = function(value)

@@ -46,10 +46,11 @@ def _once(value: Column) -> Column:
 
 
 def _may_be_json(body: Column) -> Column:
-    """Whether the brackets outside strings balance, and nothing there is foreign to JSON."""
+    """Whether the brackets outside strings close at the end, and nothing there is foreign."""
     outline = F.regexp_replace(body, _STRING, "0")
     n_opened, n_closed = (F.regexp_count(outline, F.lit(signs)) for signs in (r"[\[{]", r"[\]}]"))
-    return outline.rlike(_ONLY_JSON_SIGNS) & (n_opened == n_closed)
+    ends_closed = (n_closed == 0) | outline.rlike(r"[\]}]\s*+\z")
+    return outline.rlike(_ONLY_JSON_SIGNS) & (n_opened == n_closed) & ends_closed
 
 
 def _first_reading(answers: DataFrame, listing: str | None, exact: bool) -> DataFrame:

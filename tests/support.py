@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.schemas import TABLES
 
+_STDOUT = Lock()
+
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -60,7 +63,7 @@ def files_in(folder: Path | str) -> dict[Path, int]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
 
