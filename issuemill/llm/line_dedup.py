@@ -1,179 +1,35 @@
 """Removing lines that repeat across a corpus, exactly or with a few edits.
 
-The join is that of Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
-Every distinct line is cut into k + 1 segments and indexed under its length. At most k edits leave
-one segment whole, and move it by only so much, so a line finds all its partners by probing a few
-of its own substrings for each length. Candidates are verified by banded bit-parallel edit distance.
-
-Templates and near copies make many different lines share a segment. Such a crowded key is divided
-by a second exact filter, the prefix filter of Chaudhuri et al. (2006): an edit destroys at most two
-of a line's character pairs, so in any fixed order of pairs close lines share one of their first
-2k + 1. With the pairs of the key's template last, lines meet only if they depart from it alike.
-
-Only DataFrame functions are used.
+Equal lines are reduced to their first occurrence, and `line_links` finds the near copies among
+what is left. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_blank
-from issuemill.llm.edit_distance import edit_distance, let
-from issuemill.llm.frames import sliced_join, stored
-from issuemill.operators.groups import Groups, group_min, group_sum
+from issuemill.llm.frames import stored
+from issuemill.llm.line_links import LineLinks
 
 _LAST_ID = 2**63 - 1
 _DOCUMENT = ["place", "text_hash"]
-# The ids of the lines that have candidates are hashed to at most this many numbers to broadcast.
-_SIEVE_SLOTS = 1 << 20
-# So many of a crowded key's lines stand for its template. Any choice gives the same pairs.
-_TEMPLATE_LINES = 4
 
 
 def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v")) == ""
 
 
-def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
-    """Each way to look for a partner: how much shorter it is, its segment, and that one's shift.
-
-    Some whole segment has no more edits before it than segments, and no more after it either. That
-    bounds its shift from both ends.
-    """
-    for shorter in range(max_edits + 1):
-        for segment in range(max_edits + 1):
-            n_after = max_edits - segment
-            least, most = max(-segment, shorter - n_after), min(segment, shorter + n_after)
-            for shift in range(least, most + 1):
-                yield shorter, segment, shift
-
-
-def _segment_key(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
-    length = F.col("length").cast("long") - shorter
-    start, end = (F.floor(length * n / (max_edits + 1)) for n in (segment, segment + 1))
-    text = F.substring("line", (start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64(length, F.lit(segment), text)
-
-
-def _character_pairs(line: Column) -> Column:
-    """The sorted hashes of a line's pairs of neighbours; a repeated pair gets a new hash."""
-
-    def sorted_pairs(characters: Column) -> Column:
-        pairs = F.transform(characters, lambda one, n: F.xxhash64(one, F.get(characters, n + 1)))
-        return F.sort_array(pairs)
-
-    def numbered(pairs: Column) -> Column:
-        def hashes(edges: Column) -> Column:
-            def run(start: Column, n: Column) -> Column:
-                repeats = F.sequence(F.lit(1), edges[n + 1] - start)
-                return F.transform(repeats, lambda repeat: F.xxhash64(pairs[start], repeat))
-
-            return F.flatten(F.transform(F.slice(edges, 1, F.size(edges) - 1), run))
-
-        places = F.sequence(F.lit(0), F.size(pairs))
-        run_edges = F.filter(places, lambda n: ~F.get(pairs, n).eqNullSafe(F.get(pairs, n - 1)))
-        return let(run_edges, hashes)
-
-    return F.sort_array(let(let(F.split(line, ""), sorted_pairs), numbered))
-
-
-def _divided(crowded: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each hit of a crowded key under new keys, one for each of its first character pairs."""
-    hits = crowded.join(lines, "line_id")
-    samples = [F.min_by("line", F.xxhash64("line_id", F.lit(n))) for n in range(_TEMPLATE_LINES)]
-    templates = hits.groupBy("key").agg(F.array(*samples).alias("template"))
-    common = F.array_distinct(F.flatten(F.transform("template", _character_pairs)))
-    templates = stored(templates.withColumn("template", common), "templates")
-
-    def in_order(pairs: Column) -> Column:
-        # Lines so short that edits can destroy all their pairs meet under the closing 0.
-        rare, usual = F.array_except(pairs, "template"), F.array_intersect(pairs, "template")
-        return F.concat(rare, usual, F.array(F.lit(0)))
-
-    firsts = F.slice(let(_character_pairs(F.col("line")), in_order), 1, 2 * max_edits + 1)
-    return (
-        Groups.of(crowded, ["key"], ["line_id"])
-        .join(hits, templates)
-        .withColumn("pair", F.explode(firsts))
-        .withColumn("key", F.xxhash64("key", "pair"))
-        .select(crowded.columns)
-    )
-
-
-def _segment_hits(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The index entries and probes that meet another line under their `key`, with its `n_indexed`.
-
-    A line's own segments serve as both, so they are shuffled only once.
-    """
-    own = [(0, segment, 0) for segment in range(max_edits + 1)]
-    ways = own + [probe for probe in _probes(max_edits) if probe not in own]
-    keys = F.posexplode(F.array(*[_segment_key(max_edits, *way) for way in ways]))
-    postings = lines.select("line_id", keys.alias("way", "key")).select(
-        "key", "line_id", (F.col("way") < len(own)).alias("is_indexed")
-    )
-    per_key = {
-        "n_indexed": group_sum(F.col("is_indexed").cast("int")),
-        "least_id": group_min(F.col("line_id")),
-        "minus_greatest_id": group_min(-F.col("line_id")),
-    }
-    by_key = Groups.of(postings, ["key"], ["line_id"], len(ways) * lines.count())
-    hits = by_key.scan(postings, per_key).where("n_indexed > 0 and least_id < -minus_greatest_id")
-    return hits.select(*postings.columns, "n_indexed")
-
-
-def _lines_with_hits(lines: DataFrame, hits: DataFrame) -> DataFrame:
-    """Most lines have no hit, and a sieve of bounded size keeps their texts out of the shuffle."""
-    slot = F.pmod(F.hash("line_id"), _SIEVE_SLOTS).alias("slot")
-    sieve = F.broadcast(hits.select(slot).distinct())
-    sifted = lines.select("line_id", "line", slot).join(sieve, "slot", "left_semi").drop("slot")
-    return sifted.join(hits.select("line_id").distinct(), "line_id", "left_semi")
-
-
-def similar_lines(lines: DataFrame, max_edits: int, crowded_above: int = 16) -> DataFrame:
-    """All pairs of stored distinct lines within `max_edits`: `line_id`, `other_id` and `n_edits`.
-
-    `lines` has a unique `line_id`, the `line` and its `length`. Keys with more index entries than
-    `crowded_above` are divided further; the pairs are the same for any value.
-    """
-    hits = stored(_segment_hits(lines, max_edits), "segment-hits")
-    involved = stored(_lines_with_hits(lines, hits), "candidate-lines")
-    is_crowded = F.col("n_indexed") > crowded_above
-    divided = _divided(hits.where(is_crowded), involved, max_edits)
-    probes = stored(hits.where(~is_crowded).union(divided), "segment-probes")
-
-    index = probes.where("is_indexed").selectExpr("key", "line_id as other_id")
-    one, other = F.col("line_id"), F.col("other_id")
-    candidates = (
-        sliced_join(probes, index, ["key"], "line_id")
-        # Two index entries find each other, so one direction is enough for them.
-        .where((one < other) | ((one > other) & ~F.col("is_indexed")))
-        .select(F.least(one, other).alias("line_id"), F.greatest(one, other).alias("other_id"))
-    )
-    pairs = _with_both(stored(candidates.distinct(), "candidate-pairs"), involved, "line")
-    n_edits = edit_distance(F.col("line"), F.col("other_line"), max_edits)
-    verified = stored(pairs.select(one, other, n_edits.alias("n_edits")), "line-pairs")
-    return verified.where("n_edits is not null")
-
-
-def _with_both(pairs: DataFrame, lines: DataFrame, column: str) -> DataFrame:
-    """Add a column of both lines to stored pairs, the second as `other_<column>`."""
-    others = lines.selectExpr("line_id as other_id", f"{column} as other_{column}")
-    half = sliced_join(pairs, lines.select("line_id", column), ["line_id"], "other_id")
-    return Groups.of(pairs, ["other_id"], ["line_id"]).join(half, others)
-
-
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 10) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
     """Remove every line that equals an earlier line of the corpus, or is a near copy of one.
 
     Gives each row's `doc_id`, its remaining `text`, `n_lines`, `n_exact_removed`, `n_near_removed`,
     and `n_links`: how many near copies, earlier or later, the lines first seen in it have.
 
     Lines end at line feeds and are ordered by `doc_id` and then by place. Near copies are at most
-    `max_edits` apart, and both have `min_chars` or more, since a few edits turn any very short line
-    into any other. There is no upper limit on a line or a text. Blank lines always stay.
+    `max_edits` apart, however short or long they are; so of all lines that have no more characters
+    than that, only the first stays. Blank lines always stay.
 
     A null text is empty, which is one blank line. A null id comes last. Rows that share an id are
     ordered by a hash of their texts, and rows equal in both are one document and get the same
@@ -195,12 +51,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 10) -> Dat
     )
     lines = stored(lines, "distinct-lines")
 
-    links = similar_lines(lines.where(F.col("length") >= max(min_chars, max_edits + 1)), max_edits)
-    ends = F.stack(F.lit(2), "first", "other_first", "other_first", "first")
-    link_ends = _with_both(links, lines, "first").select(ends.alias("first", "partner"))
-    linked = link_ends.groupBy("first").agg(
-        F.count("*").alias("n_links"), F.bool_or(F.col("partner") < F.col("first")).alias("is_copy")
-    )
+    linked = stored(LineLinks(lines, max_edits).per_line(), "linked-lines")
     line_no = F.col("first.line_no")
     verdicts = (
         lines.select("first")

@@ -1,15 +1,19 @@
 import random
+from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from issuemill.llm import queries
 from issuemill.llm.edit_distance import edit_distance
-from issuemill.llm.line_dedup import dedup_lines, similar_lines
+from issuemill.llm.line_dedup import dedup_lines
+from issuemill.llm.line_links import LineLinks
+from issuemill.storage import scratch
 from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, documents, prose, runs_python, sample_texts
-from tests.support import rows_of, settings
+from tests.support import rows_of, rows_stored, settings
 
 
 def edited(chance, text, n_edits, letters="ab é😀"):
@@ -28,19 +32,19 @@ def is_within(one, other, n_edits):
     return n_edits > 0 and any(is_within(*rest, n_edits - 1) for rest in rests)
 
 
-def brute_force(rows, max_edits, min_chars):
+def brute_force(rows, max_edits):
     def is_blank(line):
         return not line.strip(" \t\r\f\v")
 
     lines = {line for _, text in rows for line in (text or "").split("\n") if not is_blank(line)}
-    long_enough, seen = {line for line in lines if len(line) >= min_chars}, set()
+    seen = set()
     for doc_id, text in rows:
         kept, n_exact, n_near, n_links = [], 0, 0, 0
         for line in (text or "").split("\n"):
             if line in seen and not is_blank(line):
                 n_exact += 1
                 continue
-            others = long_enough - {line} if line in long_enough else ()
+            others = lines - {line} if line in lines else ()
             partners = {other for other in others if is_within(line, other, max_edits)}
             n_links += len(partners)
             n_near += bool(partners & seen)
@@ -60,28 +64,53 @@ def test_the_banded_distance_is_the_edit_distance(spark, max_edits):
     assert [row[0] for row in results] == [row[1] for row in results]
 
 
-@pytest.mark.parametrize("max_edits, min_chars, forced", [(2, 10, AS_IF_LARGE), (3, 4, {})])
-def test_edited_and_templated_lines_agree_with_brute_force(spark, max_edits, min_chars, forced):
+@pytest.mark.parametrize("max_edits, forced", [(2, AS_IF_LARGE), (3, {})])
+def test_edited_and_templated_lines_agree_with_brute_force(spark, max_edits, forced):
     chance = random.Random(4)
     originals = [prose(chance, chance.choice([1, 2, 5, 20])) for _ in range(25)]
     lines = [edited(chance, chance.choice(originals), chance.randrange(4)) for _ in range(160)]
     lines += [f"Posted in the general forum by user {chance.randrange(9999)}" for _ in range(80)]
     texts = ["\n".join(chance.choices([*lines, "", " \t"], k=8)) for _ in range(50)]
+    texts.append("Read more\nRead more.\n}\nab\né\nxyz")
     huge = prose(chance, 5000)
     rows = list(enumerate([*texts, *ODD_TEXTS, huge, f"x{huge}x", f"y{huge[:900]}y{huge[900:]}yy"]))
     with settings(spark, forced):
-        cleaned = rows_of(dedup_lines(documents(spark, rows[::-1]), max_edits, min_chars))
-    assert cleaned == list(brute_force(rows, max_edits, min_chars))
+        cleaned = rows_of(dedup_lines(documents(spark, rows[::-1]), max_edits))
+    assert cleaned == list(brute_force(rows, max_edits))
 
 
-def test_dividing_every_key_loses_no_pair(spark):
+def line_table(spark, texts):
+    rows = [(n, text, len(text), n) for n, text in enumerate(texts)]
+    names = ["line_id", "line", "length", "first"]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names))
+
+
+def test_classes_and_tiny_tiles_under_divided_keys_lose_no_link(spark):
     chance = random.Random(7)
-    originals = ["aba", "abab", "aaaaaaaaaaaa", prose(chance, 6)]
-    texts = sorted({edited(chance, text, chance.randrange(5)) for text in originals * 60})
-    rows = [(n, text, len(text)) for n, text in enumerate(texts) if len(text) > 2]
-    lines = spark.createDataFrame(rows, "line_id long, line string, length int").cache()
-    expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if is_within(a[1], b[1], 2)]
-    assert rows_of(similar_lines(lines, 2, crowded_above=0), "line_id", "other_id") == expected
+    originals = ["a", "aba", "abab", "aaaaaaaaaaaa", prose(chance, 6)]
+    texts = {edited(chance, text, chance.randrange(5)) for text in originals * 60}
+    texts = sorted((texts - {""}) | {f"Row {n % 7} of the table {n // 7}." for n in range(90)})
+    numbered = combinations(enumerate(texts), 2)
+    pairs = [(a, b) for (a, one), (b, other) in numbered if is_within(one, other, 2)]
+    links = LineLinks(line_table(spark, texts), 2, crowded_above=0, tile_lines=3)
+    classes = rows_of(links.classes())
+    within = [(a, b) for (a, one), (b, other) in combinations(classes, 2) if one == other]
+    assert sorted(within + rows_of(links.pairs())) == pairs
+
+    n_links, later = Counter(end for pair in pairs for end in pair), {b for _, b in pairs}
+    assert rows_of(links.per_line()) == [(n, n_links[n], n in later) for n in sorted(n_links)]
+
+
+def test_twice_the_mutual_near_copies_store_twice_the_rows(spark, tmp_path, monkeypatch):
+    def rows_for(size):
+        texts = [f"The same line, but for {chr(0x4E00 + n)} in it" for n in range(size)]
+        monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / str(size)))
+        links = LineLinks(line_table(spark, texts), 2)
+        assert rows_of(links.per_line()) == [(n, size - 1, n > 0) for n in range(size)]
+        assert links.pairs().isEmpty()
+        return rows_stored(tmp_path / str(size))
+
+    assert rows_for(4000) < 2.1 * rows_for(2000)
 
 
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
