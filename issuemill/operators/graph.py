@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_false, or_zero
-from issuemill.operators.groups import Groups, group_min
+from issuemill.operators.groups import Groups, first_per_group, group_min
 from issuemill.storage.scratch import materialize, scratch_folder
 from issuemill.storage.tables import Table, union_all
 
@@ -26,19 +26,16 @@ def _contract_stars(edges: DataFrame, n_edges: int) -> DataFrame:
     `moved` marks the edges that either step has changed.
     """
     node, neighbour, target, least = map(F.col, ("node", "neighbour", "target", "least"))
-    both_ways = edges.select(
-        F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
-    )
-    groups = Groups.of(both_ways, ["node"], ["neighbour"], 2 * n_edges)
-
-    # Every node hands its greater neighbours to the least node it knows.
+    # Every node hands its greater neighbours to the least node it knows. That is found by a partial
+    # aggregate, so the edges into a hub are never sorted together.
+    known = edges.groupBy(F.col("source").alias("neighbour")).agg(F.min(target).alias("least"))
+    arriving = edges.selectExpr("source as node", "target as neighbour")
     handed = (
-        groups.scan(both_ways, {"least": group_min(neighbour)})
-        .where(neighbour > node)
-        .select(
-            neighbour.alias("node"), node.alias("neighbour"), F.least(node, least).alias("target")
-        )
+        Groups.of(arriving, ["neighbour"], ["node"], n_edges)
+        .join(arriving, known, "left")
+        .select(node, neighbour, F.coalesce(least, neighbour).alias("target"))
     )
+    groups = Groups.of(arriving, ["node"], ["neighbour"], n_edges)
     # Every node then links itself and its other targets to its least target.
     linked = groups.scan(handed, {"least": group_min(target)}).select(
         F.when(target == least, node).otherwise(target).alias("source"),
@@ -120,32 +117,38 @@ def visited(pointers: DataFrame, starts: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each `source` with every other `target` it reaches, and the fewest `n_steps` that takes.
 
-    When all paths up to some length are known, any longer one starts with a shortest path of
-    exactly that length, so only those are extended. While they are no more numerous than the edges,
-    as along chains, a pass doubles the length. Where they fan out it takes shorter strides, since
-    long ones would find the same pairs many times over. A pass stores only the pairs that are new.
+    An edge is one step, unless the edges have `n_steps`. When all shortest paths of up to some
+    number of edges are known, any longer one starts with one of exactly that number, so only those
+    are extended. While they are no more numerous than the edges, a pass doubles the number. Where
+    they fan out it takes shorter strides, since long ones would find the same pairs many times
+    over. A pass stores only the pairs that are new or have become shorter.
     """
-    n_steps, is_loop = F.col("n_steps"), F.col("source") == F.col("target")
-    direct = edges.where(~is_loop).select("source", "target").distinct()
+    n_hops, is_loop = F.col("n_hops"), F.col("source") == F.col("target")
+    length = F.col("n_steps") if "n_steps" in edges.columns else F.lit(1)
+    direct = edges.where(~is_loop).groupBy("source", "target")
     found = Table(edges.sparkSession, scratch_folder(edges.sparkSession, "paths"))
-    found.add(direct.withColumn("n_steps", F.lit(1).cast("long")))
-    paths, known_length = found.read(), 1
+    found.add(direct.agg(F.min(length).cast("long").alias("n_steps"), F.lit(1).alias("n_hops")))
+    paths, known_hops = found.read(), 1
     n_longest = n_edges = paths.count()
     while n_longest:
-        stride = max(known_length * min(n_edges, n_longest) // n_longest, 1)
-        longest = paths.where(n_steps == known_length).selectExpr("source", "target as via")
-        onward = paths.where(n_steps <= stride).withColumnRenamed("source", "via")
+        stride = max(known_hops * min(n_edges, n_longest) // n_longest, 1)
+        longest = paths.where(n_hops == known_hops).toDF("source", "via", "so_far", "hops_so_far")
+        onward = paths.where(n_hops <= stride).withColumnRenamed("source", "via")
+        both = F.expr("struct(so_far + n_steps as n_steps, hops_so_far + n_hops as n_hops)")
         extended = (
             Groups.of(longest, ["via"], ["source"], n_longest)
             .join(longest, onward)
             .where(~is_loop)
             .groupBy("source", "target")
-            .agg((F.min(n_steps) + known_length).alias("n_steps"))
+            .agg(F.min(both).alias("best"))
+            .select("source", "target", "best.*")
         )
-        found.add(extended.join(paths, ["source", "target"], "left_anti"))
-        paths, known_length = found.read(), known_length + stride
-        n_longest = paths.where(n_steps == known_length).count()
-    return paths
+        known = paths.toDF("first", "last", "fewest", "hops")
+        is_known = F.expr("source = first and target = last and fewest <= n_steps")
+        found.add(extended.join(known, is_known, "left_anti"))
+        paths, known_hops = found.read(), known_hops + stride
+        n_longest = paths.where(n_hops == known_hops).count()
+    return paths.groupBy("source", "target").agg(F.min("n_steps").alias("n_steps"))
 
 
 def _totals(weights: Sequence[str], n_steps: Column | int) -> list[Column]:
@@ -200,6 +203,92 @@ def _without(edges: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
     return materialize(kept.select("source", "target"), "edges")
 
 
+def _along_chain(weights: Sequence[str]) -> dict[str, Carry]:
+    carried: dict[str, Carry] = dict.fromkeys(weights, lambda own, ahead, _: own + or_zero(ahead))
+    return carried | {"max_steps": lambda own, ahead, n_steps: F.greatest(own, n_steps + ahead)}
+
+
+def _on_branches(edges: DataFrame, nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Each `node` with one edge in and one out, placed on its path between two junctions.
+
+    That `branch` is named by its first node, and runs from the junction `start` to the junction
+    `end`, which is `n_steps` away. The weights and `max_steps` are those from the node to the last
+    on the branch. `before` is how far the nodes before it reach, counted from `start`.
+    """
+    sides = "stack(2, source, target, null, target, null, source) as (node, next, previous)"
+    is_plain = ((F.count("next") == 1) & (F.count("previous") == 1)).alias("is_plain")
+    neighbours = [F.min(name).alias(name) for name in ("next", "previous")]
+    plain = edges.selectExpr(sides).groupBy("node").agg(is_plain, *neighbours).where("is_plain")
+    plain = materialize(plain.join(nodes, "node").withColumnRenamed("node", "source"), "plain")
+
+    ahead = chain_ends(plain.withColumnRenamed("next", "target"), _along_chain(weights))
+    if not (loops := ahead.where("end is null")).isEmpty():
+        # A loop without any junction gets its least node as one.
+        least = connected_components(loops).selectExpr("component as source").distinct()
+        plain = materialize(plain.join(least, "source", "left_anti"), "plain")
+        ahead = chain_ends(plain.withColumnRenamed("next", "target"), _along_chain(weights))
+
+    depths = nodes.selectExpr("node as previous", "max_steps - 1 as depth")
+    back = Groups.of(plain, ["previous"], ["source"]).join(plain, depths)
+    behind = chain_ends(
+        back.selectExpr("source", "previous as target", "source as branch", "depth"),
+        {
+            "branch": lambda own, earlier, _: F.coalesce(earlier, own),
+            "depth": lambda own, earlier, n_steps: F.greatest(own, earlier - n_steps),
+        },
+    ).selectExpr("source", "end as start", "branch", "n_steps + depth as before")
+    placed = ahead.drop("target").join(behind, "source").withColumnRenamed("source", "node")
+    return materialize(placed, "branches")
+
+
+def _with_runner_up(parts: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Each node's totals over its parts, the `branch` that reaches farthest, and the `runner_up`.
+
+    That is what `max_steps` would be without this branch.
+    """
+    is_first = F.col("place") == 1
+    without_best = F.when(is_first, F.col("runner_up")).otherwise(F.col("max_steps"))
+    best_two = first_per_group(parts, ["node"], [F.desc("max_steps")], 2, "place").groupBy("node")
+    ranked = best_two.agg(
+        F.max(F.when(is_first, F.col("branch"))).alias("branch"),
+        F.max(without_best).alias("runner_up"),
+    )
+    totals = parts.groupBy("node").agg(*_totals(weights, 0))
+    return materialize(totals.join(ranked, "node"), "parts")
+
+
+def _core_reach(edges: DataFrame, nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """`reach` by a search among junctions only, in which each branch is one long edge."""
+    inner = _on_branches(edges, nodes, weights)
+    junctions, branches = nodes.join(inner, "node", "left_anti"), inner.where("node = branch")
+    direct = _without(_without(edges, "source", inner), "target", inner)
+    long_edges = branches.selectExpr("start as source", "end as target", "n_steps + 1 as n_steps")
+    paths = shortest_paths(long_edges.union(direct.withColumn("n_steps", F.lit(1))))
+    paths = materialize(paths.union(junctions.selectExpr("node", "node", "0")), "paths")
+
+    # Whoever reaches a junction reaches all the branches that leave it.
+    leaving = branches.selectExpr("start as node", *weights, "max_steps + 1 as max_steps", "branch")
+    own = union_all([junctions, leaving]).withColumn("runner_up", F.lit(None).cast("long"))
+    own = _with_runner_up(own, weights).withColumnRenamed("node", "target")
+    reached = Groups.of(paths, ["target"], ["source"]).join(paths, own)
+    farther = {name: F.col(name) + F.col("n_steps") for name in ("max_steps", "runner_up")}
+    totals = _with_runner_up(reached.withColumns({**farther, "node": F.col("source")}), weights)
+
+    # If a branch's end leads back to its start, it has counted the whole branch already. A node on
+    # the branch then reaches the later ones directly, and only the earlier ones by way of the loop.
+    ends = totals.select(F.col("node").alias("end"), F.struct(*totals.columns).alias("ahead"))
+    returns = paths.selectExpr("source as end", "target as start", "n_steps as n_back")
+    placed = Groups.of(inner, ["end"], ["node"]).join(inner, ends)
+    placed = Groups.of(inner, ["end", "start"], ["node"]).join(placed, returns, "left")
+    elsewhere = "if(ahead.branch = branch, ahead.runner_up, ahead.max_steps)"
+    on_branches = placed.selectExpr(
+        "node",
+        *[f"ahead.{name} + if(n_back is null, {name}, 0)" for name in weights],
+        f"greatest(max_steps, n_steps + {elsewhere}, n_steps + n_back + before)",
+    )
+    return materialize(totals.select("node", *weights, "max_steps").union(on_branches), "core")
+
+
 def reach(edges: DataFrame, nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     """For each `node`, the sums of the weights of all that it reaches, itself included.
 
@@ -207,8 +296,8 @@ def reach(edges: DataFrame, nodes: DataFrame, weights: Sequence[str]) -> DataFra
     distinct and between different nodes.
 
     Chains and trees need no pairs. Those that hang from the graph are folded into the node they
-    hang from, and those that feed into it take their figures from the node they lead to. Only the
-    core that remains, where paths part and meet again or form loops, is searched.
+    hang from, and those that feed into it take their figures from the node they lead to. In the
+    core that remains, pairs are kept only between junctions, where paths part or meet.
     """
     figures = ["node", *weights, "max_steps"]
     nodes = nodes.withColumn("max_steps", F.lit(0).cast("long")).select(figures)
@@ -220,16 +309,10 @@ def reach(edges: DataFrame, nodes: DataFrame, weights: Sequence[str]) -> DataFra
 
     backwards = edges.selectExpr("target as source", "source as target")
     feeding = _hanging_trees(backwards, nodes, []).select("node", "parent")
-    paths = shortest_paths(_without(edges, "source", feeding))
-    reached = Groups.of(paths, ["target"], ["source"]).join(
-        paths, nodes.withColumnRenamed("node", "target")
-    )
-    itself = nodes.join(feeding, "node", "left_anti").withColumn("n_steps", F.lit(0))
-    core = union_all([itself, reached.withColumnRenamed("source", "node")]).groupBy("node")
-    core = materialize(core.agg(*_totals(weights, F.col("n_steps"))), "core")
+    others = nodes.join(feeding, "node", "left_anti")
+    core = _core_reach(_without(edges, "source", feeding), others, weights)
 
-    carried: dict[str, Carry] = dict.fromkeys(weights, lambda own, ahead, _: own + or_zero(ahead))
-    carried["max_steps"] = lambda own, ahead, n_steps: F.greatest(own, n_steps + ahead)
+    carried = _along_chain(weights)
     as_edge = {"node": "source", "parent": "target"}
     chains = chain_ends(feeding.join(nodes, "node").withColumnsRenamed(as_edge), carried)
     ends = core.select(F.col("node").alias("end"), F.struct(*carried).alias("ahead"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from issuemill.operators import graph, links
 from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import SLICE_ROWS_SETTING
+from issuemill.storage.scratch import materialize
 from tests.builders import frame, issue
 from tests.support import rows_of, rows_stored, settings
 
@@ -114,6 +115,31 @@ def test_a_long_chain_of_blockers_stores_no_pairs(spark, tmp_path):
     assert rows_stored(tmp_path) < 25 * length
 
 
+def test_a_long_loop_and_a_chain_between_diamonds_store_no_pairs(spark, tmp_path, monkeypatch):
+    n, pick = 20_000, Random(8).randrange
+    loop = [(node, (node + 1) % n) for node in range(n)]
+    diamond = [(0, 1), (0, 2), (1, 3), (2, 3)]
+    diamonds = [(top + a, top + b) for top in (n, 2 * n) for a, b in diamond]
+    chain = [(node, node + 1) for node in range(n + 3, 2 * n)]
+    # A loop with a few chords has branches of every kind, and these get trees of unequal heights.
+    small = [(-1 - node, -1 - (node + 1) % 60) for node in range(60)]
+    small += [(-1 - pick(60), -1 - pick(60)) for _ in range(6)]
+    small += [(-1 - pick(node), -1 - node) for node in range(60, 110)]
+    edges = sorted({(a, b) for a, b in loop + diamonds + chain + small if a != b})
+    nodes = spark.range(-110, 2 * n + 4).selectExpr("id as node", "1L as n")
+
+    monkeypatch.setattr("issuemill.storage.scratch._shared_root", lambda _: str(tmp_path))
+    reach = graph.reach(materialize(edge_table(spark, edges)), nodes, ["n"])
+    found = {node: tuple(figures) for node, *figures in reach.collect()}
+    assert {found[node] for node in range(n)} == {(n, n - 1)}
+    assert [found[n + place] for place in (0, 1, 9)] == [(n + 4, n + 1), (n + 2, n), (n - 5, n - 7)]
+    for node in range(-110, 0):
+        steps = distances(small, node)
+        assert found[node] == (len(steps), max(steps.values()))
+    # Each search by doubling stores log n rows for a node; pairs would be thousands.
+    assert rows_stored(tmp_path) < 8 * n.bit_length() * len(found)
+
+
 def test_the_nodes_on_the_way_from_some_starts_are_visited(spark):
     pointers = {target: source for source, target in tangle(2)}
     starts = spark.createDataFrame([(11,), (111,), (999,)], "node long")
