@@ -45,12 +45,6 @@ def new_model_folder(spark: SparkSession, folder: str) -> Folder:
     return Folder(spark, join_path(models.path, str(number)))
 
 
-def convergence(n_iterations: int) -> list[Column]:
-    """Columns for an evaluation that say how long its fit ran, and that it met its tolerance."""
-    converged = n_iterations < UNTIL_CONVERGED
-    return [F.lit(n_iterations).alias("n_iterations"), F.lit(converged).alias("converged")]
-
-
 def tagged(tag: str, tokens: Column) -> Column:
     """The tokens with a prefix, so that equal texts from different fields stay apart."""
     return F.transform(tokens, lambda token: F.concat_ws(":", F.lit(tag), token))

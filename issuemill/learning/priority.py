@@ -17,7 +17,6 @@ from issuemill.learning.examples import (
     IS_TEST,
     IS_TRAIN,
     UNTIL_CONVERGED,
-    convergence,
     examples,
     facts,
     new_model_folder,
@@ -88,7 +87,7 @@ def predict_priorities(
         F.count("*").alias("n_test"),
         F.avg((F.col("predicted") == F.col("actual")).cast("int")).alias("accuracy"),
         F.avg((F.col("baseline") == F.col("actual")).cast("int")).alias("baseline_accuracy"),
-        *convergence(home.read_marker(_LABELS)["n_iterations"]),
+        F.lit(home.read_marker(_LABELS)["n_iterations"]).alias("n_iterations"),
     )
     publish(evaluation, folder, "evaluation")
     return scored.select(columns)

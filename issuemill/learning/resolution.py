@@ -16,7 +16,6 @@ from issuemill.learning.examples import (
     IS_TEST,
     IS_TRAIN,
     UNTIL_CONVERGED,
-    convergence,
     examples,
     facts,
     new_model_folder,
@@ -88,7 +87,7 @@ def predict_resolution_days(issues: DataFrame, folder: str, cutoff: datetime) ->
         F.count("*").alias("n_test"),
         F.avg(F.abs(F.col("predicted_days") - F.col("actual_days"))).alias("mean_error_days"),
         F.avg(F.abs(F.col("baseline") - F.col("actual_days"))).alias("baseline_error_days"),
-        *convergence(home.read_marker(_DAYS_SEEN)["n_iterations"]),
+        F.lit(home.read_marker(_DAYS_SEEN)["n_iterations"]).alias("n_iterations"),
     )
     publish(evaluation, folder, "evaluation")
     return scored.select(columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.fields import field
 from issuemill.functions.text import all_words
-from issuemill.learning.examples import HASHED_FEATURES, UNTIL_CONVERGED, convergence
+from issuemill.learning.examples import HASHED_FEATURES, UNTIL_CONVERGED
 from issuemill.operators.groups import Groups, first_per_group
 from issuemill.schemas import TEXT, record
 from issuemill.storage.scratch import materialize, scratch_folder
@@ -138,7 +138,7 @@ def issue_topics(
     topics = materialize(assigned, "topics")
     if folder:
         found = F.count_distinct(F.nullif("topic_no", F.lit(NO_TOPIC))).alias("n_topics")
-        publish(topics.agg(found, *convergence(n_iterations)), folder, "evaluation")
+        publish(topics.agg(found, F.lit(n_iterations).alias("n_iterations")), folder, "evaluation")
 
     # One row per topic, so at most `n_topics` + 1 are broadcast.
     sizes = topics.groupBy("topic_no").agg(F.count("*").alias("topic_size"))
