@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.fields import fields
+from issuemill.functions.transforms import batch_transform
 from issuemill.operators.mapping import (
     DEFAULT_MAPPING,
     REPORT_MAPPING,
@@ -82,6 +84,20 @@ def apply_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(Tracker(spark, data_dir).issues, mapping, keep=["seq"])
 
 
+def apply_batch_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday on which each issue was raised, by pandas code; a bad date spoils one cell."""
+
+    def weekdays(dates: pd.Series) -> pd.Series:
+        return pd.to_datetime(dates.str[:10], format="%Y-%m-%d").dt.day_name()
+
+    mapping = FieldMapping(
+        [REPORT_MAPPING["ID"], ("Weekday", "created", "fields.created", "weekday")],
+        transforms={"Weekday": "weekday"},
+        custom_transforms={"weekday": batch_transform(weekdays)},
+    )
+    return flatten(Tracker(spark, data_dir).issues, mapping, keep=["seq"])
+
+
 def blank_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untransformed columns in display form, where nulls and lists show as blank."""
     cells = cells_of(Tracker(spark, data_dir).issues, DEFAULT_MAPPING)
