@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, remove copies and near copies, mix and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Nulls, repeated rows and empty tables are
-treated as each stage's operator describes.
+All but the last return the columns that they were given. They read whole texts of any length,
+take a null text as empty, break ties by `doc_id`, and carry other columns along whatever their
+names. Of repeated rows one is left by the second stage, and an empty table gives no rows.
 """
 
 from __future__ import annotations
