@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_blank, quoted
@@ -19,6 +21,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 8}
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session, the values of that setting which its running writes have displaced.
+_DISPLACED: dict[SparkSession, list[str]] = {}
+_DISPLACING = Lock()
 
 
 def valid_text(text: Column | str) -> Column:
@@ -39,6 +44,19 @@ def whole_row(frame: DataFrame) -> Column:
     return F.struct(*[quoted(name) for name in frame.columns]).alias("row")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep the setting on until the last of any concurrent writes has ended."""
+    with _DISPLACING:
+        _DISPLACED.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _DISPLACING:
+            spark.conf.set(_SHUFFLE_CLEANUP, _DISPLACED[spark].pop())
+
+
 def write_compact(frame: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new folder and read them back.
 
@@ -46,12 +64,8 @@ def write_compact(frame: DataFrame, path: str) -> DataFrame:
     disk of its largest step and not that of all together.
     """
     spark = frame.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(spark):
         frame.write.options(**ROW_GROUPS).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
