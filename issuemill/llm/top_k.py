@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +25,22 @@ from issuemill.operators.groups import first_per_group
 
 _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
-# Below this squared length every score, and every difference of two, fits a 64-bit integer.
-_MAX_SQUARED_LENGTH = 2.0**60
-_OWN_SCORE = -(1 << 62)
+_LONG = np.iinfo(np.int64)
+_NO_LONG = "a score among the highest does not fit a 64-bit integer"
 _SCORES_AT_ONCE = 1 << 21
 # Blocks of wide vectors get fewer rows, so that they hold about this many components at most.
 _BLOCK_COMPONENTS = 1 << 20
+# So many blocks of queries, of about 8 MiB at most, are broadcast to where the candidates lie.
+_BROADCAST_BLOCKS = 4
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for each component, as a double; null where that is not a 64-bit integer."""
+    """floor(scale * x) for each component, in doubles; null where that is not finite."""
 
     def scaled(component: Column) -> Column:
         value = component.cast("double") * scale
-        return F.when(F.abs(value) < 2.0**63, F.floor(value))
+        nearest = F.rint(value)
+        return F.when(F.abs(value) < math.inf, nearest - (nearest > value).cast("int"))
 
     return F.transform(vector, scaled)
 
@@ -45,16 +48,17 @@ def quantize(vector: Column, scale: int) -> Column:
 def _usable(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int, float]:
     """The rows that take part, each with a unique `slot`; their blocks and greatest length."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), squared.alias("squared")
-    ).where(F.col("vec_id").isNotNull() & (F.col("squared") < _MAX_SQUARED_LENGTH))
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    rows = vectors.where(F.col("vec_id").isNotNull() & is_finite).select(
+        F.col("vec_id").cast("long"), "vector", squared.alias("squared")
+    )
     rows = stored(rows.withColumn("slot", F.monotonically_increasing_id()), "vectors")
     n_blocks = F.greatest(
         blocks_needed(F.count("*"), block_rows),
         blocks_needed(F.sum(F.size("vector")), _BLOCK_COMPONENTS),
     )
     n_blocks, most = rows.agg(n_blocks, F.max("squared")).first()
-    return rows.drop("squared"), n_blocks, math.sqrt(most or 0)
+    return rows.drop("squared"), n_blocks, min(math.sqrt(most or 0), _LONG.max)
 
 
 def _blocks(rows: DataFrame, n_blocks: int, name: str) -> DataFrame:
@@ -64,33 +68,57 @@ def _blocks(rows: DataFrame, n_blocks: int, name: str) -> DataFrame:
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     offsets, values = list_parts(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
+    lengths, kind = np.diff(offsets), np.int64 if pa.types.is_integer(values.type) else np.float64
+    matrix = np.zeros((len(lengths), lengths.max()), kind)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values.to_numpy()
     return matrix
 
 
-def _scored(
-    tiles: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
-    """A few queries at a time: their columns, the tile's candidate ids in order, and the scores."""
+def _products(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exact inner products of two sets of rows as longs, and the sign of any beyond a long.
+
+    Lengths bound every partial sum, and so tell the quickest arithmetic that is exact: doubles,
+    longs, or for the odd pair Python's integers.
+    """
+    lengths = [np.linalg.norm(rows.astype(float), axis=1) for rows in (left, right)]
+    beyond = np.zeros((len(left), len(right)), np.int8)
+    if lengths[0].max() * lengths[1].max() < 2.0**52:
+        return (left.astype(float) @ right.astype(float).T).astype(np.int64), beyond
+    longs = [rows.clip(-(2**62), 2**62).astype(np.int64) for rows in (left, right)]
+    scores = longs[0] @ longs[1].T
+    for row, column in np.argwhere(np.outer(*lengths) >= 2.0**62):
+        exact = sum(int(a) * int(b) for a, b in zip(left[row], right[column]))
+        scores[row, column] = min(max(exact, _LONG.min), _LONG.max)
+        beyond[row, column] = (exact > _LONG.max) - (exact < _LONG.min)
+    return scores, beyond
+
+
+class _Scored(NamedTuple):
+    """Some queries against a tile's candidates, whose `ids` ascend."""
+
+    query: dict[str, np.ndarray]
+    ids: np.ndarray
+    scores: np.ndarray
+    takes_part: np.ndarray
+    is_too_low: np.ndarray
+
+
+def _scored(tiles: Iterable[pa.RecordBatch]) -> Iterator[_Scored]:
     for batch in tiles:
         for query_block, candidate_block in zip(batch["query"], batch["candidate"]):
             queries, candidates = query_block.values, candidate_block.values.sort(by="vec_id")
             left, right = _matrix(queries.field("vector")), _matrix(candidates.field("vector"))
             width = min(left.shape[1], right.shape[1])
-            largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * width
-            # Doubles are much quicker to multiply, and exact while every partial sum is small.
-            kind = np.float64 if largest < 1 << 53 else np.int64
-            left, right = left[:, :width].astype(kind), right[:, :width].T.astype(kind)
             ids = candidates.field("vec_id").to_numpy()
             step = 1 + _SCORES_AT_ONCE // len(ids)
             for first in range(0, len(queries), step):
                 some = queries[first : first + step]
                 query = {n: some.field(n).to_numpy() for n in ("slot", "vec_id", "low", "wanted")}
-                scores = (left[first : first + step] @ right).astype(np.int64)
-                scores[query["vec_id"][:, None] == ids] = _OWN_SCORE
-                yield query, ids, scores
+                scores, beyond = _products(left[first : first + step, :width], right[:, :width])
+                takes_part = query["vec_id"][:, None] != ids
+                if (takes_part & (beyond > 0)).any():
+                    raise OverflowError(_NO_LONG)
+                yield _Scored(query, ids, scores, takes_part, beyond < 0)
 
 
 def _histograms(shift: int, tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +127,9 @@ def _histograms(shift: int, tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     The kth score of all tiles is no lower than that of one, so the bins below a tile's own kth can
     never hold it and are not sent.
     """
-    for query, _, scores in _scored(tiles):
-        bins = np.clip((scores - query["low"][:, None]) >> shift, -1, _BINS)
+    for query, _, scores, takes_part, _ in _scored(tiles):
+        bins = np.clip((scores >> shift) - query["low"][:, None], -1, _BINS)
+        bins[~takes_part] = -1
         bins += 1 + (_BINS + 2) * np.arange(len(bins))[:, None]
         counts = np.bincount(bins.ravel(), minlength=(_BINS + 2) * len(bins))
         counts = counts.reshape(len(bins), -1)[:, 1:-1]
@@ -112,18 +141,27 @@ def _histograms(shift: int, tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _finalists(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The scores above each query's kth, and of the ties as many as there are places left."""
-    for query, ids, scores in _scored(tiles):
-        is_tied = scores == query["low"][:, None]
-        is_tied &= is_tied.cumsum(axis=1, dtype=np.int32) <= query["wanted"][:, None]
-        row, column = np.nonzero(is_tied | (scores > query["low"][:, None]))
+    """The scores above each query's kth, and of the ties as many as there are places left.
+
+    Scores below any long tie with the least. They come as null, and take no place from it.
+    """
+    for query, ids, scores, takes_part, is_too_low in _scored(tiles):
+        kth, n_places = query["low"][:, None], query["wanted"][:, None]
+        is_chosen, is_tied = takes_part & (scores > kth), takes_part & (scores == kth)
+        for tied in filter(np.any, (is_tied & ~is_too_low, is_tied & is_too_low)):
+            is_chosen |= tied & (tied.cumsum(axis=1, dtype=np.int32) <= n_places)
+        row, column = np.nonzero(is_chosen)
+        score = pa.array(scores[row, column], mask=is_too_low[row, column])
         yield pa.RecordBatch.from_pydict(
-            {"query_id": query["vec_id"][row], "vec_id": ids[column], "score": scores[row, column]}
+            {"query_id": query["vec_id"][row], "vec_id": ids[column], "score": score}
         )
 
 
 def _narrow_windows(queries: DataFrame, histograms: DataFrame, shift: int) -> DataFrame:
-    """Move each window to the bin of the kth score, or of the lowest if there are fewer than k."""
+    """Move each window to the bin of the kth score, or of the lowest if there are fewer than k.
+
+    `low` counts in bins of the next pass, and after the last it is the kth score itself.
+    """
     downwards = Window.partitionBy("slot").orderBy(F.desc("bin"))
     bins = (
         histograms.groupBy("slot", "bin")
@@ -134,7 +172,7 @@ def _narrow_windows(queries: DataFrame, histograms: DataFrame, shift: int) -> Da
     )
     chosen = F.array_min(F.filter("bins", lambda one: one["higher"] < F.col("wanted")))
     window = {
-        "low": F.col("low") + F.shiftleft(chosen["bin"], shift),
+        "low": (F.col("low") + chosen["bin"]) * (_BINS if shift else 1),
         "wanted": F.col("wanted") - chosen["higher"],
     }
     return queries.join(bins, "slot").withColumns(window).drop("bins")
@@ -149,10 +187,11 @@ def top_k(
 ) -> DataFrame:
     """Each query's k candidates of highest inner product: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both tables need `vec_id` and `vector`, an array of integers; other columns are ignored. A query
-    never finds its own id. Ties go to the smaller id, and a query with fewer than k candidates gets
-    them all. A short vector counts as padded with zeros. A row takes no part if its id, its vector
-    or a component is null, or if its length is 2 ** 30 or more, as its scores might overflow.
+    Both tables need `vec_id` and `vector`, an array of whole numbers of any size, as integers or
+    doubles; other columns are ignored. A query never finds its own id. Ties go to the smaller id,
+    and a query with fewer than k candidates gets them all. A short vector counts as padded with
+    zeros. A row takes no part if its id or vector is null, or a component is null or not finite.
+    Scores are exact, and the job fails only if one that is to be returned does not fit a long.
     Repeated candidates each take a place; queries that share an id share one list of k. If either
     table is empty, so is the result.
     """
@@ -168,22 +207,28 @@ def top_k(
 
     def for_every(blocks: DataFrame, other_block: str, n_others: int) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_others - 1)))
-        return blocks.withColumn(other_block, numbers).repartition(n_tasks, *tile)
+        return blocks.withColumn(other_block, numbers)
 
     packed = _blocks(candidates, n_candidate_blocks, "candidate")
+    packed = stored(packed.repartition(min(n_candidate_blocks, n_partitions)), "candidate-blocks")
+    offered = for_every(packed, tile[0], n_query_blocks)
 
     def tiles(windows: DataFrame) -> DataFrame:
-        asking = for_every(_blocks(windows, n_query_blocks, "query"), tile[1], n_candidate_blocks)
-        return asking.join(for_every(packed, tile[0], n_query_blocks), tile)
-
-    bound = math.ceil(query_length * candidate_length * (1 + 1e-9))
-    low, wanted = F.lit(-bound).cast("long"), F.lit(k).cast("long")
+        asking = _blocks(windows, n_query_blocks, "query")
+        if n_query_blocks <= _BROADCAST_BLOCKS:
+            return offered.join(F.broadcast(asking), tile[0])
+        asking = for_every(asking, tile[1], n_candidate_blocks).repartition(n_tasks, *tile)
+        return asking.join(offered.repartition(n_tasks, *tile).hint("merge"), tile)
+
+    bound = min(math.ceil(query_length * candidate_length * (1 + 1e-9)), _LONG.max)
+    low, wanted = F.lit(-_BINS // 2).cast("long"), F.lit(k).cast("long")
     windows = queries.withColumns({"low": low, "wanted": wanted})
-    for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
+    for shift in reversed(range(0, bound.bit_length() + 1, _BIN_BITS)):
         count_bins = partial(_histograms, shift)
         counts = tiles(windows).mapInArrow(count_bins, "slot long, bin long, n long")
         windows = stored(_narrow_windows(windows, counts, shift), "score-windows")
 
     finalists = tiles(windows).mapInArrow(_finalists, "query_id long, vec_id long, score long")
     ranked = first_per_group(finalists, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    score = F.coalesce("score", F.raise_error(F.lit(_NO_LONG))).alias("score")
+    return ranked.select("query_id", "rank", "vec_id", score)

@@ -1,6 +1,9 @@
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from issuemill.llm import queries
@@ -32,8 +35,8 @@ def test_many_small_tiles_agree_with_brute_force(spark, largest):
 
 
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
-    good = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0, 0]), (5, [-1, -1, 7])]
-    bad = [(6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40, 1])]
+    good = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0, 0]), (5, [-1, -1, 7]), (8, [2**40, 1])]
+    bad = [(6, None), (7, [1, None]), (None, [1, 1])]
     rows = vectors(spark, [*good, good[1], *bad])
     assert rows_of(top_k(rows, rows, 20)) == list(brute_force(good, [*good, good[1]], 20))
 
@@ -45,9 +48,28 @@ def test_a_query_without_candidates_has_no_rows(spark):
 
 
 def test_components_are_rounded_down_or_made_null(spark):
-    values = [0.5, -0.01, float("nan"), float("-inf"), 3e38, None]
+    values = [0.5, -0.01, float("nan"), float("-inf"), 2.0**120, None]
     frame = spark.createDataFrame([(values,)], "v array<float>")
-    assert frame.select(quantize(F.col("v"), 64)).first()[0] == [32, -1, None, None, None, None]
+    (quantized,) = frame.select(quantize(F.col("v"), 64)).first()
+    assert quantized == [32, -1, None, None, 2**126, None]
+
+
+def test_huge_components_are_scored_exactly_by_the_query(spark, tmp_path):
+    embeddings = [[1.0, n / 64, 0.0, 0.0] for n in range(30)]
+    embeddings[0], embeddings[20] = [1.0, 1.0, 1.0, 1.0], [2e7, 1.0, 3.0, 3.0]
+    embeddings[1:4] = [2e7, 0.0, 0.0, 0.0], [2.0, 0.0, 2.0**100, -(2.0**100)], [-(2.0**99)] * 4
+    table = pa.table({"vec_id": range(30), "embedding": embeddings})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    rows = [(n, [int(64 * x) for x in vector]) for n, vector in enumerate(embeddings)]
+    found = queries.nearest_vectors(spark, str(tmp_path))
+    assert rows_of(found) == list(brute_force(rows[::20], rows, 20))
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_score_that_must_be_returned_and_is_no_long_fails_the_job(spark, sign):
+    rows = vectors(spark, [(1, [2**40]), (2, [sign * 2**40])])
+    with pytest.raises(PySparkException, match="does not fit a 64-bit integer"):
+        top_k(rows, rows, 1).collect()
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
