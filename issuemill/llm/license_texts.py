@@ -93,18 +93,18 @@ LONG_TEXT_DIGESTS = (
     ("CC0-1.0", "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188"),
     ("GFDL-1.2-only", "091d3d8b9fecc67ae1858f4c2d21c09ef1757c90b3919f795c6e8ff6e83f8019"),
     ("GFDL-1.3-only", "02c039ff6013ec01dc618dc26d1a2106e605e7a23bdcda805cc1b3543d57ba83"),
-    ("GPL-1.0-only", "652eeefe4542a613bbc824b2d3125883eeb0dba3f1a7500aaf53e3f42c7a7609"),
+    ("GPL-1.0-only", "d7498458a581be1ab5070a941c489e87f63108ce934675e0120c235f88fcada0"),
     ("GPL-1.0-only", "0fd74e6f24738ca0c19c7a9868b74d7ce88749df0e6c8637712f9464fa5bf2aa"),
-    ("GPL-2.0-only", "a74f1eeb28b124d61f4b41d1dfdae0bbf57f0626948953dde2fcf7105aed65f5"),
+    ("GPL-2.0-only", "c84a18dc89c97e4459ec2ad0f726ea3447ad04c5d1ba5a621a1dcbb5a1ce4f4e"),
     ("GPL-2.0-only", "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
-    ("GPL-3.0-only", "f1c58b3b6ae9cddab1a787a6f5d9a6d65b0f1b47d5d7e0bef0ec522397af3f00"),
+    ("GPL-3.0-only", "a95b7955332b6dcabb113c9608b12c6d0554296f8dc4bfd5482a0247d14bcf32"),
     ("GPL-3.0-only", "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d"),
     ("LGPL-2.0-only", "29707cf9e35d2c823e79cc5767a98cd6b33ca3b39982078cfb16747790f527f6"),
     ("LGPL-2.0-only", "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93"),
     ("LGPL-2.1-only", "9399a25c7bf3d1056abba0b7bd3666aa103743270f45e1eff943cf42f74c2e3f"),
     ("LGPL-2.1-only", "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
     ("LGPL-3.0-only", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
-    ("MPL-1.1", "94ff42a0ae3e7e9c907d3cfdddf16d991c10dc22cc8214498902fd03bdc34847"),
+    ("MPL-1.1", "8adcd43e7a5fd04c94308e3e7d7fdd1327ccbfaa9b0ebba97fe1d359f198f574"),
     ("MPL-2.0", "b203b68ce18fc8813145291e137d23b974d9d04de13b0366be0bb4431a2d1cb1"),
 )
 

@@ -1,7 +1,7 @@
 """Licence scans by canonical digest.
 
 Documents and known licence texts get the same canonical form, after the SPDX matching guidelines:
-lower case, no copyright lines, one spelling for equivalent words, and no punctuation or white
+lower case, no copyright notices, one spelling for equivalent words, and no punctuation or white
 space. The digest of the entire text is then hash-joined to the known digests. So is that of each
 paragraph and each line, which finds the notices that a longer document carries. A match is always
 exact; a licence that is only mentioned, or whose terms were changed, is not reported.
@@ -49,12 +49,29 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
-# A notice starts with the word and a sign or year, or with a sign and a year. A line of a licence's
-# own terms that happens to start with "copyright", or with the list mark "(c)", is not one.
-_COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n]{0,80}?"
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{](?:year|yyyy))|©|\(c\)[ \t]*+\d{4}).*+"
-    r"(?:\r?\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
+# What follows "copyright" in the terms of licences, where it starts no notice.
+_AFTER_COPYRIGHT = (
+    "act|and|are|disclaimer|doctrines|holders?|if|in|interest|is|laws?|licen[cs]e|notices?|of|on|"
+    "or|owners?|ownership|permission|resulting|statement|the library|the software|to|treaty"
+)
+# Words with which terms begin. A holder's name ends before them, with or without a full stop.
+_TERMS_OPENINGS = (
+    "all rights reserved|available under|distributed under|everyone is|licen[cs]ed|permission|"
+    "redistribution|released under|spdx|this (?:file|library|program|project|software|source|work)"
+)
+
+# A notice starts with the word and a sign or year, with a sign alone or before a year, or, where a
+# line or sentence starts, with the word and a name. The list mark "(c)" starts none.
+_NOTICE_START = (
+    r"copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{](?:year|yyyy))|©|\(c\)[ \t]*+\d{4}"
+    r"|(?:^|(?<=\.|licen[cs]e))[^\p{L}\p{N}\n]*+copyright[ \t]++"
+    rf"(?!(?:{_AFTER_COPYRIGHT})\b)\p{{L}}"
+)
+# A full stop ends the notice, unless it follows an initial or title, or more holders follow it.
+_FULL_STOP = r"(?<!\b\p{L}|\b[djms]r)\.[ \t]++(?![<(&\d]|and\b|et al|http|www)"
+_NOTICE = (
+    rf"(?md)(?:{_NOTICE_START})(?:(?!{_FULL_STOP}|\b(?:{_TERMS_OPENINGS})\b).)*+"
+    r"(?:[^\p{L}\p{N}\n]*+\n?[^\p{L}\p{N}\n]*+all rights reserved)?"
 )
 _VARIANT = f"(?<![^ \\n])(?:{'|'.join(SPELLINGS)})(?![^ \\n])"
 
@@ -70,11 +87,14 @@ def _with_canonical_lines(texts: DataFrame) -> DataFrame:
         whole_word = F.format_string("(?<![^ \\n])%s(?![^ \\n])", variant)
         return F.regexp_replace(text, whole_word, spelling[variant])
 
-    terms = F.regexp_replace(F.lower(or_blank("text")), _COPYRIGHT_LINE, "")
+    text = F.col("text")
+    has_mark = text.contains("copyright") | text.contains("©") | text.contains("(c)")
+    terms = F.when(has_mark, F.regexp_replace(text, _NOTICE, " ")).otherwise(text)
     words = F.regexp_replace(F.replace(terms, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}\n]+", " ")
     variants = F.array_distinct(F.regexp_extract_all("text", F.lit(_VARIANT), 0))
     respelled = F.aggregate(variants, "text", respell)
-    return texts.withColumn("text", words).withColumn("text", F.replace(respelled, F.lit(" ")))
+    lowered = texts.withColumn("text", F.lower(or_blank(text)))
+    return lowered.withColumn("text", words).withColumn("text", F.replace(respelled, F.lit(" ")))
 
 
 def _digest(lines: Column) -> Column:

@@ -1,5 +1,6 @@
 """The copyright holders and the house licence here are made up for the tests."""
 
+import random
 import textwrap
 from hashlib import sha256
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 
 from issuemill.llm import queries
 from issuemill.llm.license_texts import FULL_TEXTS
-from issuemill.llm.licenses import read_license_files, scan_licenses
+from issuemill.llm.licenses import SPELLINGS, read_license_files, scan_licenses
 from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, documents, runs_python, sample_texts
 from tests.support import rows_of, settings
 
@@ -22,6 +23,12 @@ CASES = [
         "BSD-3-Clause",
         ["BSD-3-Clause"],
     ),
+    (f"MIT License Copyright (c) 2020 Nobody {' '.join(MIT.split())}", "MIT", ["MIT"]),
+    ("Copyright 2020 Foo Ltd. Licensed under the MIT License.", "MIT", ["MIT"]),
+    (f"Copyright The Foo Authors\n\n{MIT}", "MIT", ["MIT"]),
+    (f"{' ' * 5000}(c) 2020 Dr. A. B. Nobody, Inc. and others\n{MIT}", "MIT", ["MIT"]),
+    (f"Copyright 2020 {'Nobody, ' * 100_000}All rights reserved. {MIT}", "MIT", ["MIT"]),
+    (f"Copyright 2020 Foo Ltd. Not for use in lifts.\n{MIT}", None, []),
     (MIT.replace("free of charge", "for a fee"), None, []),
     (f"{MIT}\nNot for use in lifts.", None, []),
     ("We like that it is released under the MIT License.", None, []),
@@ -40,6 +47,24 @@ def test_only_the_form_of_a_licence_may_differ(spark, max_broadcast):
         assert rows_of(found) == [(n, *case[1:]) for n, case in enumerate(CASES)]
 
 
+def test_digests_agree_with_a_normaliser_that_knows_where_the_notices_are(spark):
+    chance = random.Random(4)
+    notices = ["Copyright (C) 1999 J. Doe.", "© Zoë & Co.", "COPYRIGHT Some Team.", "(c) 2020 Al."]
+    words = [*SPELLINGS, "&", "Übung", "x2", "(c) Grant", "copyright notice", "--", "HTTPS://A.b"]
+
+    def made_up():
+        sentences = [f"We {' '.join(chance.choices(words, k=6))} say." for _ in range(3)]
+        parts = chance.sample([*sentences, *chance.choices(notices, k=2)], 5)
+        text = "".join(part + chance.choice([" ", "\n", "\r\n  # "]) for part in parts)
+        terms = " ".join(part for part in parts if part in sentences).lower().replace("&", " and ")
+        bare = "".join(one if one.isalnum() else " " for one in terms).split()
+        return text, sha256("".join(SPELLINGS.get(one, one) for one in bare).encode()).hexdigest()
+
+    texts, digests = zip(*[made_up() for _ in range(200)])
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "canonical_sha256") == list(enumerate(digests))
+
+
 def test_a_catalog_of_ones_own_with_null_ids_and_repeats(spark):
     entries = [("House-2", "Share, with care."), ("House-1", "SHARE WITH CARE"), ("Void", None)]
     catalog = spark.createDataFrame(entries, "license_id string, text string")
