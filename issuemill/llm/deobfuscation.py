@@ -13,7 +13,9 @@ import math
 import re
 import string
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
 
@@ -21,9 +23,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from issuemill.llm.batches import list_array, list_parts, offsets_of, python_strings, small_batches
-from issuemill.llm.frames import ids_and_texts
+from pyspark.sql import functions as F
+
+from issuemill.llm.batches import (
+    list_array,
+    list_parts,
+    offsets_of,
+    python_strings,
+    small_batches,
+    summed_by_key,
+)
+from issuemill.llm.frames import commonest_rows, ids_and_texts, stored
 
 # The letters that each sign commonly stands for. An asterisk hides a vowel.
 LEETSPEAK = {
@@ -57,9 +67,11 @@ _SIGN_BETWEEN_WORDS = 2.5
 _DOUBLED = 6.0
 _STRETCHED = 1.0
 
-# The model counts 5-grams. They are hashed into a table of fixed size, and none is left out.
+# The model counts n-grams up to this order, each under a 64-bit key.
 ORDER = 5
-_TABLE_BITS = 21
+# Tasks get the commonest of them, which take 12 bytes each.
+MAX_GRAMS = 1 << 21
+_INDEX_BITS = 18
 _COUNTED_AT_ONCE = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _PRIOR_STRENGTH = 2.0
@@ -68,11 +80,11 @@ _WORD_START = " " * (ORDER - 1)
 
 # These stand for no letter, so at the ends of a word they can only be punctuation.
 _PUNCTUATION = "".join(sign for sign in string.punctuation if sign not in LEETSPEAK)
-_SPACED_OUT_FROM = 3
-_REPEAT = re.compile(r"(.)\1+")
-_CERTAIN_START = re.compile(r"(?:([^\W\d_])(?!\1))*")
-# A double letter is the corpus's own spelling if it is seen this often between the same neighbours.
-_USUAL_FROM = 3
+# A letter that stands alone has one arc. After ORDER - 1 of them all paths are in the same state,
+# so each stretch of choices, with those letters after it, can be decoded by itself.
+_CHOICES = re.compile(
+    rf"(?:(?:[\W\d_]|(.)\1+)(?:([^\W\d_])(?!\2)){{0,{ORDER - 2}}})+(?:([^\W\d_])(?!\3))?"
+)
 _MAX_REMEMBERED = 1 << 16
 _LONGEST_REMEMBERED = 32
 
@@ -86,8 +98,6 @@ def spans_of(texts: pa.Array) -> pa.ListArray:
     starts_run = np.ones(len(words) + 1, bool)
     starts_run[1:-1] = ~(is_single[:-1] & is_single[1:])
     starts_run[offsets] = True
-    run_lengths = np.diff(np.flatnonzero(starts_run))
-    starts_run[:-1] |= np.repeat(run_lengths < _SPACED_OUT_FROM, run_lengths)
     spans = pc.binary_join(list_array(np.flatnonzero(starts_run), words), " ")
     return list_array(offsets_of(starts_run)[offsets], spans)
 
@@ -115,47 +125,58 @@ def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return codes, ends, totals
 
 
-def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's counts of the n-grams of every order, and of their contexts."""
-    counts = np.zeros(1 << _TABLE_BITS, np.int64)
+def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and counts of the n-grams of every order, and of their contexts."""
     for batch in small_batches(batches, "text", _COUNTED_AT_ONCE):
         codes, places, weights = _distinct_grams(batch["text"])
         letters = codes[places]
         context = np.full(len(places), _MULTIPLIER, np.uint64)
         for back in range(1, ORDER + 1):
-            for hashed in (context, (context ^ ~letters) * np.uint64(_MULTIPLIER)):
-                np.add.at(counts, (hashed >> (64 - _TABLE_BITS)).astype(np.int64), weights)
+            for keys in (context, (context ^ ~letters) * np.uint64(_MULTIPLIER)):
+                yield keys.view(np.int64), weights
             context = (context ^ codes[places - back]) * np.uint64(_MULTIPLIER)
-    cells = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
 
 
-def count_grams(docs: DataFrame) -> np.ndarray:
-    """The character language model of all texts: 2 ** 21 counts, whatever their number."""
-    found = ids_and_texts(docs).select("text").mapInArrow(_gram_counts, "cell long, n long")
-    cells, totals = found.groupBy("cell").sum("n").toArrow().columns
-    counts = np.zeros(1 << _TABLE_BITS, np.float32)
-    counts[cells.to_numpy()] = totals.to_numpy()
-    return counts
+@dataclass(frozen=True)
+class GramCounts:
+    """A character language model: sorted keys, their counts, and how many the corpus has in all."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    n_counted: int
+
+
+def count_grams(docs: DataFrame, max_grams: int = MAX_GRAMS) -> GramCounts:
+    """Count every n-gram of all texts exactly, and keep all of them or the `max_grams` commonest.
+
+    A rarer one is scored by its shorter contexts, like one that was never seen. So more and more
+    varied text can only drop rare entries, and never blurs the others.
+    """
+    found = ids_and_texts(docs).mapInArrow(
+        lambda batches: summed_by_key(_gram_counts(batches)), "key long, n long"
+    )
+    totals = stored(found.groupBy("key").agg(F.sum("n").alias("n")), "gram-counts")
+    keys, counts = (one.to_numpy() for one in commonest_rows(totals, "n", max_grams).columns)
+    order = keys.view(np.uint64).argsort()
+    return GramCounts(keys[order].view(np.uint64), counts[order].astype(np.float32), totals.count())
 
 
-@lru_cache(_MAX_REMEMBERED)
 def _arcs(character: str, length: int, stands_out: bool, recurs: bool) -> list[tuple[str, float]]:
     """What a run of one character may stand for, each with its cost in the channel.
 
     A sign that `recurs` at every other place, as in `i*d*i*o*t`, is as likely to be spacing as a
-    sign that looks like no letter.
+    sign that looks like no letter. So is a row of three or more, which is often an ornament.
     """
     if character.isalpha():
         letters, cost = character, 0.0
         arcs = [(character * 3, _STRETCHED)] if length == 3 else []
     else:
-        # Digits get stretched like letters, but a longer row of other signs is an ornament.
+        letters, cost = LEETSPEAK.get(character, ""), _SIGN_FOR_LETTER
         is_ornament = length > 2 and not character.isdigit()
-        letters, cost = "" if is_ornament else LEETSPEAK.get(character, ""), _SIGN_FOR_LETTER
-        doubt = _SIGN_NOT_FOR_LETTER if letters and not recurs else 0.0
+        doubt = _SIGN_NOT_FOR_LETTER if letters and not (recurs or is_ornament) else 0.0
         arcs = [("", _INSERTED + doubt)] if stands_out or not letters else []
-        arcs.append((" ", _SIGN_BETWEEN_WORDS + doubt))
+        is_plain_space = character == " " and not recurs
+        arcs.append((" ", 0.0 if is_plain_space else _SIGN_BETWEEN_WORDS + doubt))
     once = cost + {1: 0.0, 2: _DOUBLED}.get(length, _STRETCHED)
     arcs += [(letter, once) for letter in letters]
     if length > 1:
@@ -180,42 +201,39 @@ def lattice(span: str, before: str = " ") -> Iterator[list[tuple[str, float]]]:
 class Restorer:
     """Decodes spans under the counts of `count_grams`."""
 
-    def __init__(self, gram_counts: np.ndarray) -> None:
-        self._counts = memoryview(gram_counts)
+    def __init__(self, grams: GramCounts) -> None:
+        self._keys, self._counts = memoryview(grams.keys), memoryview(grams.counts)
+        leading = (grams.keys >> (64 - _INDEX_BITS)).astype(np.int64)
+        self._index = memoryview(offsets_of(np.bincount(leading, minlength=1 << _INDEX_BITS)))
         self._step = lru_cache(_MAX_REMEMBERED)(self._take_arc)
-        self._is_usual = lru_cache(_MAX_REMEMBERED)(self._is_usual_repeat)
+        self._shorter = lru_cache(_MAX_REMEMBERED)(self._chance)
         self._reading = lru_cache(_MAX_REMEMBERED)(self._likeliest_reading)
 
-    def _counts_of(self, before: str, character: str) -> Iterator[tuple[float, float]]:
-        """For ever longer contexts: how often the character follows, and how often they come."""
-        context, shift = _MULTIPLIER, 64 - _TABLE_BITS
-        for earlier in reversed(f" {before}"):
-            gram = (context ^ ~ord(character)) * _MULTIPLIER % 2**64
-            yield self._counts[gram >> shift], self._counts[context >> shift]
-            context = (context ^ ord(earlier)) * _MULTIPLIER % 2**64
-
-    def _is_usual_repeat(self, window: str) -> bool:
-        """Whether a double letter between two neighbours is too common to be a disguise."""
-        if len(window) > 4:
-            return False
-        *_, (n_double, _) = self._counts_of(window[:3], window[3])
-        *_, (n_single, _) = self._counts_of(window[:2], window[3])
-        return n_double >= max(_USUAL_FROM, n_single * math.exp(-_DOUBLED))
-
-    def _surprise(self, state: str, character: str) -> float:
-        """Minus the log probability, each context smoothed towards the next shorter one."""
-        chance = 1 / _ALPHABET_SIZE
-        for n_gram, n_context in self._counts_of(state, character):
-            smoothed = min(n_gram, n_context) + _PRIOR_STRENGTH * chance
-            chance = smoothed / (n_context + _PRIOR_STRENGTH)
-        return -math.log(chance)
+    def _count(self, key: int) -> float:
+        leading = key >> (64 - _INDEX_BITS)
+        end = self._index[leading + 1]
+        place = bisect_left(self._keys, key, self._index[leading], end)
+        return self._counts[place] if place < end and self._keys[place] == key else 0.0
+
+    def _chance(self, gram: str) -> tuple[float, int]:
+        """The chance of an n-gram's last character, and the key of the context before it.
+
+        Each context is smoothed towards the next shorter one.
+        """
+        chance, context = 1 / _ALPHABET_SIZE, _MULTIPLIER
+        if len(gram) > 1:
+            chance, context = self._shorter(gram[1:])
+            context = (context ^ ord(gram[0])) * _MULTIPLIER % 2**64
+        n_gram = self._count((context ^ ~ord(gram[-1])) * _MULTIPLIER % 2**64)
+        smoothed = (n_gram + _PRIOR_STRENGTH * chance) / (self._count(context) + _PRIOR_STRENGTH)
+        return smoothed, context
 
     def _take_arc(self, state: str, written: str) -> tuple[str, float]:
         """The state after an arc, which is the word's last few letters, and the arc's surprise."""
         after, cost = state, 0.0
         for character in written:
             if character != " " or after != _WORD_START:
-                cost += self._surprise(after, character)
+                cost -= math.log(self._chance(after + character)[0])
                 after = _WORD_START if character == " " else after[1:] + character
         return after, cost
 
@@ -224,22 +242,14 @@ class Restorer:
         return self._take_arc(_WORD_START, f"{words} ")[1]
 
     def words(self, span: str) -> list[str]:
-        """The words that most likely lie behind a span. Signs alone hide none."""
-        span = unicodedata.normalize("NFKC", span).lower()
-        if span.isalpha() and (not _REPEAT.search(span) or self._has_usual_repeats(span)):
-            return [span]
-        if not any(map(str.isalnum, span)):
-            return []
-        # Every path reads the letters before the first choice alike, so they need no scoring.
-        certain = _CERTAIN_START.match(span)[0]
-        state, rest = (_WORD_START + certain)[1 - ORDER :], span[len(certain) :]
-        read = self._reading if len(rest) <= _LONGEST_REMEMBERED else self._likeliest_reading
-        return (certain + read(state, rest)).split()
-
-    def _has_usual_repeats(self, word: str) -> bool:
-        padded = f" {word} "
-        windows = [padded[run.start() : run.end() + 2] for run in _REPEAT.finditer(word)]
-        return all(map(self._is_usual, windows))
+        """The words that most likely lie behind a span."""
+        return _CHOICES.sub(self._read_choices, unicodedata.normalize("NFKC", span).lower()).split()
+
+    def _read_choices(self, choices: re.Match[str]) -> str:
+        start = choices.start()
+        state = choices.string[max(start + 1 - ORDER, 0) : start].rjust(ORDER - 1)
+        read = self._reading if len(choices[0]) <= _LONGEST_REMEMBERED else self._likeliest_reading
+        return read(state, choices[0])
 
     def _likeliest_reading(self, first_state: str, rest: str) -> str:
         """Viterbi decoding. A path is its cost, the path before it, and what its last arc wrote."""

@@ -26,7 +26,7 @@ from issuemill.llm.batches import (
     row_slices,
     small_batches,
 )
-from issuemill.llm.deobfuscation import Restorer, count_grams, spans_of
+from issuemill.llm.deobfuscation import GramCounts, Restorer, count_grams, spans_of
 from issuemill.llm.frames import ids_and_texts, stored, valid_text
 
 _FEATURE_BITS = 31
@@ -36,7 +36,7 @@ _ANY_WORD = 0
 _TYPICAL_WORDS = 250
 
 # A feature enters the fit if it leans to toxic texts with this G statistic (p = 0.001) and this
-# log ratio of rates. One text counts for at most `_BURST` of its occurrences.
+# log ratio of rates. Each repeat in one text weighs less, and all of them approach `_BURST`.
 _SIGNIFICANT = 10.83
 _LEAST_LIFT = 1.5
 _BURST = 8
@@ -83,7 +83,7 @@ def _evidence(features: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.where(features == _ANY_WORD, -np.log1p(counts / _TYPICAL_WORDS), np.log2(1 + counts))
 
 
-def _cells(grams: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells(grams: GramCounts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each example and each `feature` that it has `n` times."""
     memo = PieceMemo(partial(_span_features, Restorer(grams)))
     for batch in small_batches(batches, "text", SLICE_BYTES // 4):
@@ -132,7 +132,7 @@ def _fit_weights(
 class ToxicityModel:
     """The language model, the hashes of the telling features, and their weights."""
 
-    gram_counts: np.ndarray
+    gram_counts: GramCounts
     features: np.ndarray
     weights: np.ndarray
     bias: float
@@ -159,8 +159,9 @@ class ToxicityModel:
 
 def _telling_features(cells: DataFrame, toxic_share: float) -> DataFrame:
     """The features that lean to toxic texts. The clearer that is, the less is their `penalty`."""
-    n = F.least("n", F.lit(_BURST))
-    toxic, clean = F.sum(n * F.col("toxic")), F.sum(n * (1 - F.col("toxic")))
+    n = (_BURST * F.tanh(F.col("n") / _BURST)).cast("decimal(12, 9)")
+    # Decimals add up to the same in any order, so every run finds the same features.
+    toxic, clean = (F.sum(n * side).cast("double") for side in (F.col("toxic"), 1 - F.col("toxic")))
     g = 2 * sum(
         F.when(seen > 0, seen * F.log(seen / (share * (toxic + clean)))).otherwise(0)
         for seen, share in [(toxic, toxic_share), (clean, 1 - toxic_share)]
@@ -235,7 +236,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     return score(valid_text(text))
 
 
-def restored_text(text: Column | str, gram_counts: np.ndarray) -> Column:
+def restored_text(text: Column | str, gram_counts: GramCounts) -> Column:
     """The words that the classifier sees in a text, with a space between them."""
 
     @F.arrow_udf("string")

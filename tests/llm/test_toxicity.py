@@ -1,13 +1,20 @@
 """The insults and their disguises are put into made-up prose for the tests."""
 
+import math
 import random
+import re
+import subprocess
+import sys
+from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from issuemill.llm import queries
-from issuemill.llm.deobfuscation import Restorer, lattice
+from issuemill.llm.deobfuscation import Restorer, count_grams, lattice
 from issuemill.llm.toxicity import restored_text, toxicity_score, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -25,6 +32,7 @@ DISGUISES = {
     "ｉｄｉｏｔ stu​pid": "idiot stupid",
     "stupid/idiot###": "stupid idiot",
     "stu7pid 1*d*1*0*t": "stupid idiot",
+    "stup!!!d worthle$$$": "stupid worthless",
 }
 
 
@@ -54,8 +62,9 @@ def test_disguised_words_are_restored(spark, model):
 
 def test_decoding_finds_the_cheapest_of_all_paths(model):
     chance, restorer = random.Random(4), Restorer(model.gram_counts)
-    for _ in range(60):
-        span = "".join(chance.choices("diots011356*$|.", k=6)) + "7"
+    spans = ["".join(chance.choices("diots011356*$|.", k=7)) for _ in range(60)]
+    spans += [chance.choice("iots1").join(chance.choices(INSULTS, k=3)) for _ in range(40)]
+    for span in spans:
         costs = {}
         for path in product(*lattice(span)):
             written, channel_costs = zip(*path)
@@ -65,6 +74,17 @@ def test_decoding_finds_the_cheapest_of_all_paths(model):
         assert totals[" ".join(restorer.words(span))] == pytest.approx(min(totals.values()))
 
 
+def test_doubled_letters_are_restored_however_much_other_text_there_is(spark):
+    chance = random.Random(6)
+    text = prose(chance, 30_000)
+    foreign = ["".join(map(chr, chance.sample(range(0x4E00, 0x9FFF), 8))) for _ in range(20_000)]
+    grams = count_grams(documents(spark, [(1, text), (2, " ".join(foreign))]), max_grams=100_000)
+    assert len(grams.keys) <= 100_000 < grams.n_counted / 10
+    restorer = Restorer(grams)
+    for word in text.split()[:500]:
+        assert restorer.words(re.sub("([dilnru])", r"\1\1", word, count=1)) == [word]
+
+
 def test_an_insult_is_found_at_the_end_of_a_very_long_number(model):
     digits = "".join(random.Random(2).choices("0123456789", k=20_000))
     assert Restorer(model.gram_counts).words(f"{digits}/w0rthl3ss")[-1] == "worthless"
@@ -76,6 +96,42 @@ def test_a_disguise_does_not_change_the_score(spark, model):
     assert min(hidden) >= 0.3 and model.n_examples == 500
 
 
+def test_scores_are_those_of_a_plain_scorer(spark, model):
+    def mixed(number):
+        for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+            number = (number % 2**64 ^ number % 2**64 >> shift) * factor
+        return number
+
+    def features(word):
+        stems = [word, *[word[:size] for size in range(3, 8) if size <= len(word)]]
+        sums = [sum(mixed(n << 21 | ord(one)) for n, one in enumerate(stem)) for stem in stems]
+        return [0, *[mixed(total + kind) >> 33 for kind, total in enumerate(sums)]]
+
+    def score(text):
+        counts = Counter(one for word in text.split() for one in features(word))
+        evidence = {one: math.log2(1 + n) for one, n in counts.items()}
+        evidence[0] = -math.log1p(counts[0] / 250)
+        terms = [by * evidence.get(one, 0) for one, by in zip(model.features, model.weights)]
+        return 1 / (1 + math.exp(-model.bias - sum(terms)))
+
+    texts = ["", "idiot", "idiotic stupidity", f"{prose(random.Random(5), 300)} idiot idiot"]
+    scores = applied(spark, texts, toxicity_score("text", model))
+    assert scores == pytest.approx(list(map(score, texts)))
+
+
+def test_a_model_scores_in_a_process_without_the_library(model):
+    program = "import pickle, sys; print(*pickle.load(sys.stdin.buffer)())"
+    task = cloudpickle.dumps(lambda: next(model.scores([pa.array(["1d10t 5tup1d"])])))
+    run = subprocess.run([sys.executable, "-I", "-c", program], input=task, capture_output=True)
+    assert float(run.stdout) > 0.3
+
+
+def test_labels_of_one_kind_give_every_text_their_share(spark):
+    docs = documents(spark, [(n, "idiot") for n in range(9)])
+    model = train_toxicity(docs, labels_of(spark, [(n, 0) for n in range(9)]))
+    assert applied(spark, ["idiot"], toxicity_score("text", model)) == [pytest.approx(0.01)]
+
+
 def test_odd_texts_are_clean_and_long_texts_are_read_to_the_end(spark, model):
     long_text = prose(random.Random(1), 400_000)
     texts = [*ODD_TEXTS, "1|*$" * 500, long_text, f"{long_text} 5tupid idiot"]
