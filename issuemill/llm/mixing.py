@@ -7,7 +7,7 @@ A source that is to be taken 1.4 times gives every document once, and again with
 The flight phase moves those probabilities to 0 or 1 at random, but only in directions that change
 neither the source's expected words nor its expected documents. It runs on blocks of a source side
 by side; each leaves a few documents undecided, and those meet in the blocks of the next pass. The
-last few of a source land together, on the rounding that is nearest to the target.
+last few of a source land together, on a rounding drawn from those that are nearest to the target.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from issuemill.operators.groups import Groups, row_number
 
 LANDING_UNITS = 12
 _ROUNDING = 1e-9
+_RAKING_SWEEPS = 50
 
 
 def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -57,13 +58,24 @@ def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) ->
     return chances
 
 
-def land(chances: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Try every rounding of the chances left, and take the nearest in words, then in documents."""
+def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Draw a rounding of the chances left, from those within half a unit's words of the nearest.
+
+    Roundings near in documents start with more weight. The weights are then raked until every unit
+    has its chance. Only where no near rounding allows that, as for one huge unit, the words win.
+    """
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
-    roundings = (np.arange(1 << len(undecided))[:, None] >> np.arange(len(undecided))) & 1
+    roundings = (np.arange(1 << len(undecided))[:, None] >> np.arange(len(undecided))) & 1 == 1
     words_off, documents_off = np.abs((roundings - chances[undecided]) @ totals[undecided]).T
+    smallest = min(filter(None, totals[undecided, 0]), default=0)
+    is_near = words_off <= words_off.min() + smallest / 2
+    roundings, weights = roundings[is_near], np.exp(-documents_off[is_near])
+    for _ in range(_RAKING_SWEEPS):
+        for is_taken, chance in zip(roundings.T, chances[undecided]):
+            if (taken := weights[is_taken].sum()) and (left := weights[~is_taken].sum()):
+                weights /= np.where(is_taken, taken / chance, left / (1 - chance))
     chances = chances.copy()
-    chances[undecided] = roundings[np.lexsort([documents_off, words_off.round(3)])[0]]
+    chances[undecided] = roundings[random.choice(len(weights), p=weights / weights.sum())]
     return chances
 
 
@@ -78,7 +90,7 @@ def _sample_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for first, end, is_last in zip(offsets, offsets[1:], batch["is_last"].to_pylist()):
             block, random = slice(first, end), np.random.default_rng(int(tickets[first]) % 2**64)
             flown = fly(chances[block], totals[block], random)
-            chances[block] = land(flown, totals[block]) if is_last else flown
+            chances[block] = land(flown, totals[block], random) if is_last else flown
         decided = pa.RecordBatch.from_struct_array(units).drop_columns("chance")
         yield decided.append_column("chance", pa.array(chances))
 

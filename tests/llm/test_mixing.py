@@ -37,7 +37,32 @@ def test_the_flight_keeps_both_totals_and_every_chance(n_sizes):
     assert np.allclose(flights @ totals, chances @ totals)
     assert (flights % 1 > 0).sum(axis=1).max() <= LANDING_UNITS
     assert np.abs(flights.mean(axis=0) - chances).max() < 0.1
-    assert set(land(flights[0], totals)) == {0, 1}
+    assert set(land(flights[0], totals, chance)) == {0, 1}
+
+
+def test_the_landing_keeps_every_chance_and_stays_near_the_words():
+    chance = np.random.default_rng(3)
+    totals = np.column_stack([chance.integers(20, 200, size=12), np.ones(12)])
+    chances = chance.uniform(0.1, 0.9, size=12)
+    landings = np.array([land(chances, totals, chance) for _ in range(400)])
+    assert np.abs(landings.mean(axis=0) - chances).max() < 0.08
+    assert np.abs((landings - chances) @ totals[:, 0]).max() < totals[:, 0].min()
+
+
+def test_targets_agree_with_resharing_the_excess_step_by_step(spark):
+    chance = random.Random(10)
+    sizes = {f"s{n:02}": int(chance.lognormvariate(3, 2)) for n in range(40)}
+    weights, full = dict(zip(sizes, [5, 2, 1] * 14)), {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        open_weights = {name: weight for name, weight in weights.items() if name not in full}
+        shares = {name: left * w / sum(open_weights.values()) for name, w in open_weights.items()}
+        if not (above := {name for name, share in shares.items() if share > 3 * sizes[name]}):
+            break
+        full |= {name: 3 * sizes[name] for name in above}
+    docs = sourced(spark, [(n, size, name) for n, (name, size) in enumerate(sizes.items())])
+    targets = dict(rows_of(mix_of(docs).decisions(), "source", "target"))
+    assert targets == pytest.approx(shares | full)
 
 
 def test_targets_by_hand(spark):

@@ -49,3 +49,9 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, planted, name, stage):
     result = stage(spark, documents(spark, rows, ", source string"), planted).collect()
     assert {-1} <= {row.doc_id for row in result} <= {row[0] for row in rows}
     assert stage(spark, documents(spark, [], ", source string"), planted).isEmpty()
+
+
+def test_the_whole_pipeline_takes_empty_tables(spark, planted, tmp_path):
+    for table in ("documents.parquet", "labels.parquet"):
+        spark.read.parquet(f"{planted}/{table}").limit(0).write.parquet(str(tmp_path / table))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
