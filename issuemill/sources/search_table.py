@@ -17,7 +17,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,9 +109,9 @@ class _FilteringReader(_Reader):
 class SearchTable:
     """The issues that a page function serves, registered as a data source of the session.
 
-    Filters on `project` and `issue_offset` limit the requests if `PUSHDOWN_SETTING` is on, as it is
-    in the sessions of `build_session`. A page that fails, is short or states another total fails
-    the query, so a part of a project is never taken for all of it.
+    Pushed filters limit the requests if `PUSHDOWN_SETTING` is on, as it is in the sessions of
+    `build_session`. A page that fails, is short or states another total fails the query, so a part
+    of a project is never taken for all of it.
     """
 
     def __init__(self, spark: SparkSession, pages: LivePages) -> None:
@@ -136,22 +136,27 @@ class SearchTable:
     def read(
         self,
         projects: Sequence[str],
+        where: Column | str = "true",
         fields: str = REPORT_MAPPING.source_fields,
         page_size: int = 1000,
         field_types: StructType = FIELDS,
     ) -> DataFrame:
         """The projects' nested issues with their `issue_offset`. Each action searches anew.
 
-        Spark keeps one set of pushed filters for each load. A query that uses the table twice, as
-        in a union or a self-join, must therefore call this once for each use.
+        `where` is a condition on `project` and `issue_offset`, and is pushed into the source.
+        Filters on the result are not: Spark keeps one set of pushed filters for each load, so a
+        query that filtered it in two ways, as in a union, would silently lose rows.
         """
         codes = list(dict.fromkeys(projects))
         options = {"projects": json.dumps(codes), "fields": fields, "pageSize": page_size}
-        rows = self._spark.read.format(self._format).options(**options).load()
-        # With a filter of its own, no action inherits the partitions of the one before it.
-        rows = rows.where(F.col("issue_offset") >= 0)
+        rows = self._spark.read.format(self._format).options(**options).load().where(where)
         too_large = F.raise_error(F.concat(F.lit("an issue is too large in "), "project"))
         element = F.array(F.coalesce(parse_large(F.col("element")), too_large))
         read_element = element_reader(fields, field_types)
-        issue = F.inline(F.transform(element, lambda raw: read_element(raw)))
-        return rows.select("project", "issue_offset", issue)
+
+        def issue(raw: Column) -> Column:
+            return F.struct("project", "issue_offset", read_element(raw).alias("issue"))
+
+        # No later filter can be pushed through the generator.
+        issues = rows.select(F.inline(F.transform(element, issue)))
+        return issues.select("project", "issue_offset", "issue.*")
