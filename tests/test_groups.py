@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from issuemill.operators import groups
+from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import SLICE_ROWS_SETTING, Groups
 from tests.support import plan_of, rows_of, settings
 
@@ -116,5 +117,7 @@ def test_a_large_project_is_split_if_a_project_table_cannot_be_broadcast(
         if table == "admitted":
             joined = issues.join(ten_issues.admitted, "project", "left")
         else:
-            joined = ten_issues.open_statuses.mark(issues)
+            # Only a table of more than a few overrides is joined at all.
+            many = spark.range(groups.FEW_ROWS).selectExpr("string(id) as project", "'x' as status")
+            joined = OpenStatuses(many.union(ten_issues.read("status_overrides"))).mark(issues)
         assert largest_task_share(joined) < 0.1
