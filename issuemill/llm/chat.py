@@ -35,6 +35,8 @@ PART_TURNS = 4096
 PART_BYTES = 1 << 22
 # The ids of conversations with several parts are hashed to at most this many numbers to broadcast.
 _SIEVE_SLOTS = 1 << 20
+# A stretch of turns with the bytes of more parts than this is crowded: too much for one task.
+_PARTS_PER_TASK = 16
 
 _DIGESTS = pa.schema(
     {
@@ -131,30 +133,79 @@ def _format_parts(
 
 
 def _entries(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
-    """Each turn as an `entry` that sorts in order, with its `stretch` of turns and `n_bytes`."""
+    """Each turn as an `entry` that sorts in order, with its `stretch` of turns and `n_bytes`.
+
+    `slot` is a hash of its conversation, and `share` is 0 unless `_spread` divides the stretch.
+    """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     said = [valid_text(name).alias(name) for name in ("role", "text")]
     markup = len("".join(template.markers))
     n_bytes = F.octet_length("entry.role").cast("long") + F.octet_length("entry.text") + markup
     return turns.select(
         F.col("conv_id").cast("long"),
+        F.pmod(F.hash(F.col("conv_id").cast("long")), _SIEVE_SLOTS).alias("slot"),
         F.floor(turn / part_turns).alias("stretch"),
+        F.lit(0).alias("share"),
         F.struct(turn.alias("turn"), *said).alias("entry"),
     ).withColumn("n_bytes", n_bytes)
 
 
+def _long_conversations(entries: DataFrame, part_bytes: int) -> DataFrame:
+    """Each `slot` with a conversation of several parts, and whether a stretch `is_crowded`."""
+    n_bytes, conversation = F.col("n_bytes"), ["slot", "conv_id"]
+    slots = (
+        entries.groupBy(*conversation, "stretch")
+        .agg(F.sum(n_bytes).alias("n_bytes"))
+        .groupBy(conversation)
+        .agg(F.count("*").alias("n_stretches"), F.max(n_bytes).alias("n_bytes"))
+        .where((F.col("n_stretches") > 1) | (n_bytes > part_bytes))
+        .groupBy("slot")
+        .agg((F.max(n_bytes) > _PARTS_PER_TASK * part_bytes).alias("is_crowded"))
+    )
+    return stored(slots, "long-conversations")
+
+
+def _sifted(entries: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries in these slots, and the others."""
+    sieve = F.broadcast(slots.select("slot"))
+    return entries.join(sieve, "slot", "left_semi"), entries.join(sieve, "slot", "left_anti")
+
+
+def _spread(entries: DataFrame) -> DataFrame:
+    """Deal the entries by a range sort, so that each `share` of a stretch precedes the next.
+
+    Copies of one row are told apart by a number, which is stored first so that a task that is run
+    again deals them alike.
+    """
+    numbered = stored(entries.withColumn("copy", F.monotonically_increasing_id()), "crowded-turns")
+    dealt = numbered.repartitionByRange("conv_id", "entry", "copy").drop("copy")
+    return stored(dealt.withColumn("share", F.spark_partition_id()), "spread-turns")
+
+
 def _parts(entries: DataFrame, part_bytes: int) -> DataFrame:
     """The sorted `turns` of each `part`: a stretch, or a piece of one that has too many bytes."""
-    n_bytes, in_order = F.col("n_bytes"), Window.partitionBy("conv_id", "stretch").orderBy("entry")
-    bytes_before = F.sum(n_bytes).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - n_bytes
+    n_bytes, share = F.col("n_bytes"), ["conv_id", "stretch", "share"]
+    so_far = Window.partitionBy(*share).orderBy("entry").rowsBetween(Window.unboundedPreceding, 0)
+    within_share = F.floor((F.sum(n_bytes).over(so_far) - n_bytes) / part_bytes)
     return (
-        entries.withColumn("piece", F.floor(bytes_before / part_bytes))
-        .groupBy("conv_id", "stretch", "piece")
+        entries.withColumn("piece", F.shiftleft(F.col("share").cast("long"), 32) + within_share)
+        .groupBy(*share, "piece")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.sum(n_bytes).alias("n_bytes"))
         .select("conv_id", F.struct("stretch", "piece").alias("part"), "turns", "n_bytes")
     )
 
 
+def _formatted(
+    entries: DataFrame, long_ones: DataFrame, template: ChatTemplate, part_bytes: int
+) -> DataFrame:
+    if not (crowded_slots := long_ones.where("is_crowded")).isEmpty():
+        crowded, others = _sifted(entries, crowded_slots)
+        entries = others.unionByName(_spread(crowded))
+    schema = """conv_id long, part struct<stretch: long, piece: long>, text string,
+        loss_spans array<struct<start: long, end: long>>"""
+    return _parts(entries, part_bytes).mapInArrow(partial(_format_parts, template), schema)
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -171,12 +222,14 @@ def format_conversations(
     A null role or text is empty, and bytes that are not UTF-8 become U+FFFD. Turns without a number
     come last, turns of one number go by role and then text, and repeated rows are all written. Rows
     with a null id form one conversation. Other columns are ignored, and an empty table gives no
-    rows. The texts are shuffled once.
+    rows.
+
+    The texts are measured, and then shuffled once. Where turn numbers do not divide a large
+    conversation, as when they are null or equal, a range sort first deals it to many tasks. Its
+    parts may then be cut elsewhere in another run, and still add up to the same text.
     """
-    parts = _parts(_entries(turns, template, part_turns), part_bytes)
-    schema = """conv_id long, part struct<stretch: long, piece: long>, text string,
-        loss_spans array<struct<start: long, end: long>>"""
-    return parts.mapInArrow(partial(_format_parts, template), schema)
+    entries = _entries(turns, template, part_turns)
+    return _formatted(entries, _long_conversations(entries, part_bytes), template, part_bytes)
 
 
 def _digest(template: ChatTemplate, conv_id: int | None, parts: Iterable[dict]) -> dict:
@@ -234,14 +287,10 @@ def format_and_audit(
         )
 
     entries = _entries(turns, template, part_turns)
-    several_parts = (F.min("stretch") < F.max("stretch")) | (F.sum("n_bytes") > part_bytes)
-    cut = entries.groupBy("conv_id").agg(several_parts.alias("is_cut")).where("is_cut")
-    slot = F.pmod(F.hash(F.col("conv_id").cast("long")), _SIEVE_SLOTS).alias("slot")
-    sieve = stored(cut.select(slot).distinct(), "long-conversations")
-    if sieve.isEmpty():
+    long_ones = _long_conversations(entries, part_bytes)
+    if long_ones.isEmpty():
         return audit_whole(entries)
 
-    whole = entries.select("*", slot).join(F.broadcast(sieve), "slot", "left_anti")
-    others = turns.select("conv_id", "turn", "role", "text", slot).join(F.broadcast(sieve), "slot")
-    formatted = format_conversations(others, template, part_turns, part_bytes)
+    cut, whole = _sifted(entries, long_ones)
+    formatted = _formatted(cut, long_ones, template, part_bytes)
     return audit_whole(whole).union(audit_formatted(formatted, template))

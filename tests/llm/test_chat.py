@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from issuemill.llm.chat import ChatTemplate, audit_formatted, format_and_audit, format_conversations
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def turns(spark, rows):
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    clashing = ("part", "entry", "turns", "piece", "slot", "n_bytes")
+    clashing = ("part", "entry", "turns", "piece", "slot", "n_bytes", "share", "copy")
     return frame.withColumns(dict.fromkeys(clashing, F.lit("clash")))
 
 
@@ -63,6 +63,24 @@ def test_short_and_long_conversations_are_audited_alike(spark):
     assert rows_of(audit) == rows_of(audit_formatted(format_conversations(turns(spark, rows))))
 
 
+@pytest.mark.parametrize("conv_id, turn", [(None, None), (1, 7)])
+def test_turns_of_one_number_are_formatted_by_many_tasks(spark, conv_id, turn):
+    said = [("assistant", "the same")] * 1500 + [("user", f"{n:04}") for n in range(1500)]
+    rows = [(conv_id, turn, *one) for one in said]
+    rows += [(conv_id, 0, "system", "first"), (2, 0, "user", "alone")]
+    random.Random(3).shuffle(rows)
+    table = turns(spark, rows)
+    expected = [digests(conv_id, [("system", "first"), *said]), digests(2, [("user", "alone")])]
+    small_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with settings(spark, small_tasks):
+        formatted = format_conversations(table, part_bytes=500)
+        per_task = formatted.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
+        sizes = [size for _, size in per_task.collect()]
+        assert max(sizes) < sum(sizes) / 4
+        for audit in (audit_formatted(formatted), format_and_audit(table, part_bytes=500)):
+            assert [row[:5] for row in rows_of(audit)] == expected
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     broken = F.unhex(F.lit("61FF62")).cast("string")
     audit = format_and_audit(turns(spark, [(1, 0, "assistant", "")]).withColumn("text", broken))
