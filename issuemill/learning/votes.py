@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from issuemill.concurrency import run_together
 from issuemill.operators.groups import Groups, first_per_group
 from issuemill.storage.scratch import materialize
-from issuemill.storage.tables import publish, read_published
+from issuemill.storage.tables import publish, read_published, union_all
 
 _SMOOTHING_ROWS = 2
+# A token casts this many of its heaviest votes at once, and the others only where they can matter.
+LEADING_VOTES = 32
+
+_TOKEN = ["scope", "token"]
 
 
 def _fixed(share: Column) -> Column:
@@ -29,6 +33,47 @@ def _with_total(counts: DataFrame, keys: list[str]) -> DataFrame:
     return Groups.of(counts, keys, ["label"]).join(counts, totals)
 
 
+def _tally(*cast: DataFrame) -> DataFrame:
+    """Each issue's labels, with their `prior` and the `weight` of all the votes cast for them."""
+    votes = union_all([some.select("issue_key", "label", "prior", "weight") for some in cast])
+    weight = F.sum("weight").cast("decimal(18,7)").alias("weight")
+    return votes.groupBy("issue_key", "label").agg(F.max("prior").alias("prior"), weight)
+
+
+def _winners(tally: DataFrame, count: int) -> DataFrame:
+    scores = tally.selectExpr("issue_key", "label", "prior + weight as score")
+    return first_per_group(scores, ["issue_key"], [F.desc("score"), "label"], count, "place")
+
+
+def _deciding_votes(
+    tally: DataFrame, unvoted: DataFrame, withheld: DataFrame, lesser: DataFrame, count: int
+) -> list[DataFrame]:
+    """Those of the `lesser` votes that can change an issue's winners or their scores.
+
+    `withheld` has each issue's tokens that have lesser votes, with the `weight` of the heaviest.
+    Their sum, the slack, is the most that any label can still gain, and a label that would even so
+    stay below the last winner is out. A label outside the `tally` has at most the least prior in
+    `unvoted`. Only an issue for which those are not out needs all its tokens' votes.
+    """
+    slack = withheld.groupBy("issue_key").agg(F.sum("weight").alias("slack"))
+    last_winner = _winners(tally, count).groupBy("issue_key").agg(F.min("score").alias("bar"))
+    outsider = unvoted.groupBy("issue_key").agg(F.min("prior").alias("outsider"))
+    bounds = slack.join(last_winner, "issue_key").join(outsider, "issue_key")
+    bounds = materialize(bounds.withColumn("is_open", F.expr("outsider + slack >= bar")), "bounds")
+
+    tokens = withheld.drop("weight")
+    for_all = tokens.join(bounds.where("is_open"), "issue_key", "left_semi")
+    contenders = tally.join(bounds.where("not is_open"), "issue_key").where(
+        "prior + weight + slack >= bar"
+    )
+    for_some = contenders.select("issue_key", "label").join(tokens, "issue_key")
+    for_some = materialize(for_some, "contenders")
+    return [
+        Groups.of(tokens, _TOKEN, ["issue_key"]).join(for_all, lesser),
+        Groups.of(for_some, [*_TOKEN, "label"], ["issue_key"]).join(for_some, lesser),
+    ]
+
+
 @dataclass(frozen=True)
 class VoteModel:
     """Scores a label by its share of a scope's examples plus the votes of an issue's tokens.
@@ -69,22 +114,30 @@ class VoteModel:
         """The model that `train` saved in the folder."""
         return cls(read_published(spark, folder, "priors"), read_published(spark, folder, "votes"))
 
-    def best(self, rows: DataFrame, count: int) -> DataFrame:
+    def best(self, rows: DataFrame, count: int, leading: int = LEADING_VOTES) -> DataFrame:
         """The best labels for rows of `issue_key`, `scope` and `tokens`, with `score` and `place`.
 
         A label without votes scores just its share. So of those labels only a scope's `count`
-        commonest can be among the best, and the result is as if every label had been scored.
+        commonest can be among the best. A common word has slight votes for about half of all
+        labels, so a token first casts only its `leading` heaviest, and the others where they can
+        still matter. The result is as if every label had been scored, whatever that number is.
         """
         commonest = first_per_group(self.priors, ["scope"], [F.desc("prior"), "label"], count, "_")
         scoped = rows.select("issue_key", "scope")
         unvoted = Groups.of(scoped, ["scope"], ["issue_key"]).join(scoped, commonest.drop("_"))
+        unvoted = unvoted.withColumn("weight", _fixed(F.lit(0)))
         tokens = rows.select("issue_key", "scope", F.explode("tokens").alias("token"))
-        by_token = Groups.of(tokens, ["scope", "token"], ["issue_key"])
-        voted = by_token.join(tokens, self.votes.where("weight > 0").drop("n"))
-        scores = (
-            voted.drop("token")
-            .unionByName(unvoted.withColumn("weight", _fixed(F.lit(0))))
-            .groupBy("issue_key", "label")
-            .agg((F.max("prior") + F.sum("weight")).alias("score"))
-        )
-        return first_per_group(scores, ["issue_key"], [F.desc("score"), "label"], count, "place")
+        by_token = Groups.of(tokens, _TOKEN, ["issue_key"])
+
+        votes, is_leading = self.votes.where("weight > 0").drop("n"), F.col("place") <= leading
+        heaviest = first_per_group(votes, _TOKEN, [F.desc("weight"), "label"], leading + 1, "place")
+        heaviest = materialize(heaviest, "leading-votes")
+        first, next_best = heaviest.where(is_leading), heaviest.where(~is_leading)
+        tally = _tally(unvoted, by_token.join(tokens, first))
+        if not next_best.isEmpty():
+            tally = materialize(tally, "tally")
+            withheld = by_token.join(tokens, next_best.select(*_TOKEN, "weight"))
+            withheld = materialize(withheld, "withheld")
+            lesser = votes.join(first, [*_TOKEN, "label"], "left_anti")
+            tally = _tally(tally, *_deciding_votes(tally, unvoted, withheld, lesser, count))
+        return _winners(tally, count)

@@ -153,3 +153,28 @@ def test_a_token_that_many_labels_share_still_votes_for_them(spark, tmp_path):
     )
     best = VoteModel.train(rows, str(tmp_path)).best(rows.where("issue_key = '3'"), 3)
     assert [label[:6] for (label,) in rows_of(best, "label")] == ["team 3"] * 3
+
+
+@pytest.mark.parametrize("leading", [1, 4, 999])
+def test_withheld_votes_change_no_winner_and_no_score(spark, tmp_path, leading):
+    # Common words are noise for all 60 labels. Only some issues also have words that tell theirs.
+    common = "transform(sequence(1, 6), n -> string(pmod(hash(id, n), 12)))"
+    telling = "transform(sequence(0, 2), n -> concat('about ', (id + n) % 60))"
+    rows = spark.range(900).selectExpr(
+        "string(id) as issue_key",
+        "if(id < 4, 'small', 'large') as scope",
+        "string(id % if(id < 4, 2, 60)) as label",
+        f"array_distinct(concat({common}, slice({telling}, 1, pmod(hash(id), 4)))) as tokens",
+    )
+    model = VoteModel.train(rows, str(tmp_path))
+    priors, votes, expected = model.priors.collect(), model.votes.collect(), []
+    weights = {(vote.scope, vote.token, vote.label): vote.weight for vote in votes}
+    for key, scope, _, tokens in rows.collect():
+        scores = {
+            label: prior + sum(weights.get((scope, token, label), 0) for token in tokens)
+            for own_scope, label, prior in priors
+            if own_scope == scope
+        }
+        ranked = sorted(scores, key=lambda label: (-scores[label], label))
+        expected += [(key, label, scores[label], n) for n, label in enumerate(ranked[:3], 1)]
+    assert rows_of(model.best(rows, 3, leading)) == sorted(expected)
