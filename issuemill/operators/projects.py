@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.operators.groups import Groups, as_lookup, sum_before
+from issuemill.operators.groups import Groups, as_lookup, few_rows, sum_before
 
 
 def requests_for(spark: SparkSession, projects: Sequence[str]) -> DataFrame:
@@ -61,6 +61,16 @@ def in_projects(rows: DataFrame, projects: DataFrame) -> DataFrame:
     return rows.join(projects, "project", "left_semi")
 
 
+def skipping_others(rows: DataFrame, projects: DataFrame) -> DataFrame:
+    """Let a scan skip other projects' rows, if these projects are few; else give all the rows.
+
+    Nothing is joined, so this suits wide rows whose projects a later, narrow step picks exactly.
+    """
+    if (codes := few_rows(projects.select("project"))) is None:
+        return rows
+    return rows.where(F.col("project").isin([code for (code,) in codes]))
+
+
 def with_project_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of visible projects, each with its `project_name`."""
     return rows.join(catalog.select("project", "project_name"), "project")

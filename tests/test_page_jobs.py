@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from issuemill.operators.pages import page_issues, page_verdicts, standing_elements
+from issuemill.operators.pages import page_headers, page_issues, page_verdicts, standing_elements
 from issuemill.operators.raw_fields import extract_paths, field_values, skipped_mappings
 from issuemill.plans import page_jobs
 from issuemill.queries.pages import profile_fields
@@ -191,3 +191,12 @@ def test_a_page_that_is_too_large_for_one_variant_gives_its_issues(spark):
     pages = pages.withColumn("body", F.expr(body.replace("135", "134 + page_id")))
     issues = page_issues(page_jobs.decoded_pages(pages))
     assert issues.selectExpr("count(*)", "sum(length(fields.description))").first() == (136, 135e6)
+
+
+def test_an_issue_that_is_too_large_for_a_variant_sets_its_page_aside(spark):
+    start, end = '{"total":1,"issues":[{"fields":{"description":"', '"}}]}'
+    text = F.repeat(F.lit("x"), (F.col("page_id") * 135_000_000).cast("int"))
+    pages = frame(spark, "search_pages", [page(n, None, start_at=n) for n in (0, 1)])
+    pages = pages.repartition(1).withColumn("body", F.concat(F.lit(start), text, F.lit(end)))
+    faults = rows_of(page_headers(pages), "page_id", "fault")
+    assert faults == [(0, None), (1, "issue_too_large")]

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from issuemill.operators.groups import SLICE_ROWS_SETTING
+from issuemill.operators.groups import FEW_ROWS, SLICE_ROWS_SETTING
 from issuemill.queries import available
-from tests.support import plan_of, settings
+from tests.builders import page, write_tracker
+from tests.support import plan_of, rows_of, settings
 
 # Queries that need neither descriptions nor comment bodies, which are most of an issue's bytes.
 NARROW = [
@@ -97,3 +98,19 @@ def test_a_saved_listing_is_shuffled_once(spark, sample_dir, writes):
     wide_shuffle = r"Exchange\nInput .*description#"
     listings = [plan for plan, schema in writes if "sheet_row" in schema]
     assert [len(re.findall(wide_shuffle, plan)) for plan in listings] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("n_idle", [0, FEW_ROWS])
+def test_raw_bodies_are_not_shuffled_to_meet_a_catalog_of_any_size(spark, tmp_path, writes, n_idle):
+    pages = [
+        page(n, f'{{"total":1,"issues":[{{"key":"{code}-1"}}]}}', project=code)
+        for n, code in enumerate(["SEEN", "HIDDEN"])
+    ]
+    catalog = [("SEEN", "Seen"), *[(f"P{n}", "Idle") for n in range(n_idle)]]
+    folder = write_tracker(tmp_path, {"search_pages": pages, "projects": catalog})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        flat = available()["fetch_and_flatten"](spark, folder)
+    assert rows_of(flat, "issue_key") == [("SEEN-1",)]
+    [parsing] = [plan for plan, _ in writes if "parseJson" in plan]
+    assert "Exchange" not in parsing
+    assert ("EqualTo(project,SEEN)" in parsing) == (n_idle == 0)
