@@ -11,7 +11,7 @@ from pathlib import Path
 from issuemill.operators.filters import DEFAULT_OPEN_STATUSES, OpenStatuses
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, MappingError
 from issuemill.plans.report import LISTINGS, run_report
-from issuemill.plans.saved_report import SavedReport
+from issuemill.plans.saved_report import audit_report
 from issuemill.queries import available
 from issuemill.session import build_session
 from issuemill.sources.tracker import Tracker
@@ -62,7 +62,9 @@ def _report(arguments: argparse.Namespace) -> None:
 
 
 def _verify(arguments: argparse.Namespace) -> None:
-    SavedReport(build_session(arguments.local), arguments.run_folder).verify()
+    audit = audit_report(build_session(arguments.local), arguments.run_folder)
+    if faults := [found.fault for found in audit.collect() if found.fault]:
+        raise SystemExit("\n".join(faults))
     print(f"{arguments.run_folder} is as it was written")
 
 

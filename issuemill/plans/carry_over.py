@@ -7,7 +7,7 @@ that holds its rows, and a reader takes them from there, under the new run's tim
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +46,16 @@ def _keys(digests: DataFrame) -> list[str]:
     return [name for name in digests.columns if name not in _FIGURES]
 
 
-def with_holders(digests: DataFrame, earlier: Run) -> DataFrame:
-    """Set `held_in` to the name of the run that has a subject's rows, if they are unchanged."""
+def with_holders(digests: DataFrame, earlier: Run, listings: Collection[str]) -> DataFrame:
+    """Set `held_in` to the name of the run that has a subject's rows, if they are unchanged.
+
+    A run that is gone, or has lost a file of its `listings`, holds nothing. Its subjects are then
+    built again, so that damage is not handed on from one night to the next.
+    """
     before = earlier.read(DIGESTS).fillna(earlier.name, "held_in")
     sizes = before.groupBy("held_in").agg(F.sum("n_rows").alias("n"))
     kept = [row.held_in for row in sizes.orderBy(F.desc("n"), "held_in").take(MAX_EARLIER_RUNS)]
+    kept = [name for name in kept if all(map(earlier.sibling(name).holds, listings))]
     same = [*_keys(digests), "n_rows", "digest"]
     return digests.drop("held_in").join(before.where(F.col("held_in").isin(kept)), same, "left")
 

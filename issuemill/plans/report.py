@@ -15,9 +15,14 @@ from issuemill.functions.display import table_name, table_title
 from issuemill.functions.fields import PRIORITIES, field, section_name
 from issuemill.operators import counts, listings
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.groups import Groups, few_rows, row_number, sum_before
+from issuemill.operators.groups import Groups, row_number, sum_before
 from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping, cells_of, split_field_list
-from issuemill.operators.projects import admitted_projects, denied_projects, requests_for
+from issuemill.operators.projects import (
+    admitted_projects,
+    denied_projects,
+    requests_for,
+    skipping_others,
+)
 from issuemill.operators.workbook import INFO_SHEET, TITLE_ROW, front_sheet
 from issuemill.plans.carry_over import DIGESTS, content_digests, row_hashes, with_holders
 from issuemill.plans.saved_report import (
@@ -177,7 +182,7 @@ class Report:
         """
         spark, changed, holders = self.issues.sparkSession, self, []
         if since and not run.dataset_names():
-            run.save(DIGESTS, with_holders(self.digests(), since))
+            run.save(DIGESTS, with_holders(self.digests(), since, LISTINGS))
         finished = run.dataset_names()
         if DIGESTS in finished:
             held = run.read(DIGESTS).dropna(subset="held_in")
@@ -212,9 +217,8 @@ class Report:
 
     def _only(self, subjects: DataFrame) -> Report:
         """The report on some of the subjects. If they are few, scans skip the others' files."""
-        subjects, issues = materialize(subjects, "subjects"), self.issues
-        if (codes := few_rows(subjects.select("project"))) is not None:
-            issues = issues.where(F.col("project").isin([code for (code,) in codes]))
+        subjects = materialize(subjects, "subjects")
+        issues = skipping_others(self.issues, subjects)
         return replace(self, issues=issues, subjects=subjects, flat=None)
 
     def publish_listings(self, folder: str) -> dict[str, DataFrame]:
@@ -251,7 +255,8 @@ def run_report(
     under its first name and run time. Datasets that it had finished are kept as they are.
 
     `since` names an earlier run in the same folder. Projects that have not changed since then are
-    not built again, and the new report reads their listings from where they are.
+    not built again, and the new report reads their listings from where they are. Those whose
+    earlier listings have lost files are built again too.
     """
     spark, folder = tracker.spark, join_path(output, RESULTS_FOLDER)
     mapping.check_types(spark, tracker.schema("issues"))

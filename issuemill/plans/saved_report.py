@@ -13,6 +13,7 @@ from issuemill.functions.columns import or_zero
 from issuemill.operators import workbook
 from issuemill.operators.pages import FETCH
 from issuemill.plans.carry_over import DIGESTS, saved_listing
+from issuemill.storage.datasets import DamagedDataset
 from issuemill.storage.runs import Run
 from issuemill.storage.tables import union_all
 
@@ -35,6 +36,35 @@ def contents_entry(table_no: int | Column, name: str, kind: str, rows: DataFrame
     )
 
 
+def _examine(run: Run, name: str) -> Row:
+    n_rows = fault = None
+    try:
+        dataset = run.dataset(name)
+        n_rows = dataset.receipt and dataset.receipt["n_rows"]
+        dataset.verify(run.folder)
+    except (DamagedDataset, FileNotFoundError) as error:
+        fault = str(error)
+    return Row(run_name=run.name, dataset=name, n_rows=n_rows, fault=fault)
+
+
+def _findings(run: Run) -> list[Row]:
+    if not run.is_finished:
+        raise FileNotFoundError(f"{run.path} holds no finished report")
+    stored = [(run, name) for name in run.dataset_names()]
+    stored += product(map(run.sibling, run.draws_on), LISTINGS)
+    return run_together(run.folder.spark, *[partial(_examine, *one) for one in stored])
+
+
+def audit_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read all of a saved report, and hold it against what was written. It need not be openable.
+
+    Gives each `dataset` with its `run_name`, the `n_rows` that were written and its `fault`, which
+    is null if every value is as it was. The listings of runs that the report draws on are included.
+    """
+    schema = "run_name string, dataset string, n_rows long, fault string"
+    return spark.createDataFrame(_findings(Run(spark, path)), schema)
+
+
 class SavedReport:
     """An ordered list of named tables, each of which is also a sheet of cells.
 
@@ -74,11 +104,9 @@ class SavedReport:
         return self._cells(self.contents, {kind: self.dataset(kind) for kind in kinds})
 
     def verify(self) -> None:
-        """Read every dataset in full, and raise `DamagedDataset` unless it is as it was written."""
-        stored = [(self.run, name) for name in self.run.dataset_names()]
-        stored += product(map(self.run.sibling, self.run.draws_on), LISTINGS)
-        checks = [partial(run.dataset(name).verify, run.folder) for run, name in stored]
-        run_together(self.run.folder.spark, *checks)
+        """Raise `DamagedDataset` with all the faults that `audit_report` finds, if any."""
+        if faults := [found.fault for found in _findings(self.run) if found.fault]:
+            raise DamagedDataset("; ".join(faults))
 
     def add_table(self, name: str, rows: DataFrame, last: bool = True) -> None:
         """Add a table at the end or the start. Nothing is written until `save_as`."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from issuemill.concurrency import run_together
 from issuemill.plans.listing_jobs import listing_checksums, save_open_listing
 from issuemill.plans.report import INFO_SHEET, LISTINGS, RESULTS_FOLDER, Report, run_report
-from issuemill.plans.saved_report import SavedReport
+from issuemill.plans.saved_report import SavedReport, audit_report
 from issuemill.queries import RUN_TIME
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.csv_export import read_listing_csv, write_listing_csv
@@ -53,6 +53,12 @@ def report_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return SavedReport(spark, saved.run.path).cells()
 
 
+def verify_saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the whole report, read all of it back, and tell for each dataset if it is intact."""
+    saved = run_report(Tracker(spark, data_dir), scratch_folder(spark, "report"), RUN_TIME)
+    return audit_report(spark, saved.run.path).drop("run_name")
+
+
 def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three listings by project, and show from the stored rows that they are whole."""
     report = Report.of(Tracker(spark, data_dir), RUN_TIME)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,7 +87,7 @@ class Dataset:
         An audited dataset that has since lost or gained a file raises `DamagedDataset`.
         """
         if self.receipt:
-            self._expect(parent, n_bytes=parent.size_of(self.name) if parent.has(self.name) else 0)
+            self._expect(parent, n_bytes=self._n_bytes(parent))
         schema = StructType.fromJson(self.schema)
         rows = parent.spark.read.schema(schema).parquet(join_path(parent.path, self.name))
         if not self.partition_by:
@@ -94,12 +95,26 @@ class Dataset:
         # Spark files an empty partition value as null, and moves partition columns to the end.
         return rows.fillna("", list(self.partition_by)).select(*map(quoted, schema.names))
 
+    def has_its_files(self, parent: Folder) -> bool:
+        """Whether `read` would find an audited dataset at its written size. No row is read."""
+        return not self.receipt or self._n_bytes(parent) == self.receipt["n_bytes"]
+
     def verify(self, parent: Folder) -> None:
         """Read an audited dataset in full, and raise `DamagedDataset` if any value has changed."""
-        if self.receipt:
-            rows = self.read(parent)
+        if not self.receipt:
+            return
+        rows = self.read(parent)
+        try:
             found = rows.agg(*_figures(rows.schema, self.partition_by)).first()
-            self._expect(parent, **found.asDict())
+        except Py4JJavaError as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            path = join_path(parent.path, self.name)
+            raise DamagedDataset(f"{path} has a file that cannot be read") from error
+        self._expect(parent, **found.asDict())
+
+    def _n_bytes(self, parent: Folder) -> int:
+        return parent.size_of(self.name) if parent.has(self.name) else 0
 
     def _expect(self, parent: Folder, **found: int) -> None:
         for figure, value in found.items():

@@ -96,7 +96,9 @@ class Run:
         return Run(self.folder.spark, join_path(self.path.rstrip("/").rpartition("/")[0], name))
 
     def dataset_names(self) -> list[str]:
-        """The names of the finished datasets."""
+        """The names of the finished datasets. A finished run also knows those that it has lost."""
+        if self.is_finished:
+            return self._progress.read_marker(_FINISHED)["datasets"]
         markers = (name for name in self._progress.names() if name.endswith(".done"))
         return [name.removesuffix(".done") for name in markers]
 
@@ -106,6 +108,10 @@ class Run:
             raise FileNotFoundError(f"{self.path} has no finished dataset {name!r}")
         return Dataset(**self._progress.read_marker(f"{name}.done"))
 
+    def holds(self, name: str) -> bool:
+        """Whether a dataset is finished and has lost no file since."""
+        return self._progress.has(f"{name}.done") and self.dataset(name).has_its_files(self.folder)
+
     def stage(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> Dataset:
         """Write a dataset without recording it, beside whatever earlier attempts left behind."""
         attempts = (_checked(name) if n == 1 else f"{name}.attempt{n}" for n in count(1))

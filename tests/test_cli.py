@@ -34,6 +34,13 @@ def test_a_report_with_its_own_mapping_is_saved_and_exported(ten_issues, tmp_pat
     (file,) = tmp_path.glob("csv/by_item/*/*.csv")
     assert file.read_text() == '"row_no","Ref","Areas"\n"1","OPS-1","db"\n'
 
+    run_folder = tmp_path / "Results" / "weekly"
+    cli.main(["verify", str(run_folder)])
+    assert "is as it was written" in capsys.readouterr().out
+    next(run_folder.glob("open/*/part-*")).unlink()
+    with pytest.raises(SystemExit, match="open has n_bytes"):
+        cli.main(["verify", str(run_folder)])
+
 
 def test_a_faulty_mapping_file_is_explained(tmp_path, capsys):
     mapping = tmp_path / "mapping.json"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from issuemill.plans.report import LISTINGS, Report, run_report
-from issuemill.plans.saved_report import SavedReport
+from issuemill.plans.saved_report import SavedReport, audit_report
 from issuemill.storage.datasets import BY_PROJECT, DamagedDataset
 from issuemill.storage.runs import Run
 from tests.builders import RUN_TIME
@@ -101,3 +101,30 @@ def test_files_that_are_misplaced_or_lost_later_are_noticed(spark, saved, tmp_pa
     next(misplaced.glob("part-*")).unlink()
     with pytest.raises(DamagedDataset, match="n_bytes"):
         run.read("all")
+
+
+def test_an_audit_names_every_damaged_dataset_of_a_report_that_cannot_be_opened(
+    spark, saved, tmp_path
+):
+    copy = saved.save_as("copy", str(tmp_path))
+    # The damage is made up for the test: a lost file, a lost marker and a file of zeros.
+    next(Path(copy.run.path, "contents").glob("part-*")).unlink()
+    Path(copy.run.path, "_progress", "open.done").unlink()
+    zeroed = next(Path(copy.run.path, "all").rglob("part-*"))
+    zeroed.write_bytes(bytes(zeroed.stat().st_size))
+
+    audit = audit_report(spark, copy.run.path)
+    faults = dict(rows_of(audit.dropna(subset="fault"), "dataset", "fault"))
+    told = {"all": "cannot be read", "contents": "n_bytes", "open": "no finished dataset"}
+    assert faults.keys() == told.keys() and all(told[name] in faults[name] for name in told)
+    assert ("by_item", 6, None) in rows_of(audit, "dataset", "n_rows", "fault")
+    with pytest.raises(DamagedDataset, match="cannot be read.*n_bytes"):
+        copy.verify()
+
+
+def test_a_run_builds_again_what_the_earlier_one_has_lost(spark, ten_issues, saved, tmp_path):
+    earlier = saved.save_as("yesterday", str(tmp_path / "Results"))
+    next(Path(earlier.run.path, "by_item").rglob("part-*")).unlink()
+    report = run_report(ten_issues, str(tmp_path), RUN_TIME, since="yesterday")
+    assert not report.run.draws_on
+    assert rows_of(report.dataset("by_item")) == rows_of(saved.dataset("by_item"))
