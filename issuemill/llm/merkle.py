@@ -165,6 +165,18 @@ class Manifest:
             "verified", or_false(F.col("folded_root") == F.col("root"))
         )
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """Each `id` and `leaf` whose `n_found` among the rows is not its `n_listed`.
+
+        A proof vouches only for a row that is there. This also shows rows that were lost or
+        doubled, and a changed row under both its leaves. It is empty for a faithful copy.
+        """
+        listed = self._groups[0].selectExpr("id", "digest as leaf", "true as is_listed")
+        found = rows.select(quoted(self.layout.id_column), self.layout.leaf(), F.lit(False))
+        is_listed = F.col("is_listed")
+        counts = [F.count_if(is_listed).alias("n_listed"), F.count_if(~is_listed).alias("n_found")]
+        return listed.union(found).groupBy("id", "leaf").agg(*counts).where("n_listed != n_found")
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         no_steps = _tops(self._crown).select("tree", F.array().cast(_PROOF).alias("proof"))
         above = self._descend(self._crown, no_steps).selectExpr("id as tree", "proof")

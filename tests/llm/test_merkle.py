@@ -109,6 +109,19 @@ def test_only_rows_that_are_listed_unchanged_are_verified(spark, tmp_path):
     ]
 
 
+def test_lost_doubled_and_changed_rows_are_differences(spark, tmp_path):
+    lost, doubled, twice = (None, "a", "en"), (1, None, None), (2, "", "en")
+    changed, edited = (3, "c", "en"), (3, "C", "en")
+    listed = [lost, doubled, twice, twice, changed]
+    manifest = write_manifest(table(spark, listed), str(tmp_path), layout(8))
+    assert manifest.differences(table(spark, listed[::-1])).isEmpty()
+    assert manifest.differences(table(spark, [])).count() == len(set(listed))
+
+    differences = manifest.differences(table(spark, [doubled, doubled, twice, edited]))
+    counts = {lost: (1, 0), doubled: (1, 2), twice: (2, 1), changed: (1, 0), edited: (0, 1)}
+    assert set(rows_of(differences)) == {(row[0], leaf_of(row), *counts[row]) for row in counts}
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, tmp_path):
     row = (1, "alone", "en")
     lone = write_manifest(table(spark, [row]), str(tmp_path / "lone"), layout(8))
