@@ -33,10 +33,18 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Batch jobs want throughput and not short pauses. A bounded young generation is used over and over,
+# where a growing one spends much of a short job on having the system hand it fresh pages.
+# Room for Spark's own classes saves the full collections that loading them would set off.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:MaxNewSize=1g -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+)
+
 
 def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # Listing local folders is quicker than starting a job to list them.
