@@ -119,6 +119,16 @@ def _tops(levels: Sequence[DataFrame]) -> DataFrame:
     return union_all([level.where("width = 1").select("tree", "digest") for level in levels])
 
 
+def _group_of(tree: str) -> Column:
+    return F.when(F.col(tree) != "", F.substr(tree, F.lit(2))).alias("group")
+
+
+def _unlike_places(nodes: DataFrame) -> DataFrame:
+    """As `parent`, each position that only one of two manifests has, or where they disagree."""
+    alone = nodes.groupBy(*_NODE, "digest").count().where("count = 1")
+    return stored(alone.selectExpr("tree", "position as parent"), "unlike-nodes")
+
+
 class Manifest:
     """A manifest that `write_manifest` has stored, read from its files alone."""
 
@@ -133,8 +143,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """Each `group`, as text, with its `subroot`; these show where two manifests differ."""
-        group = F.when(F.col("id") != "", F.substr("id", F.lit(2)))
-        return self._crown[0].select(group.alias("group"), F.col("digest").alias("subroot"))
+        return self._crown[0].select(_group_of("id"), F.col("digest").alias("subroot"))
 
     def proofs(self) -> DataFrame:
         """Every listed row's `id`, `leaf`, `subroot`, `root` and `proof`."""
@@ -177,6 +186,30 @@ class Manifest:
         counts = [F.count_if(is_listed).alias("n_listed"), F.count_if(~is_listed).alias("n_found")]
         return listed.union(found).groupBy("id", "leaf").agg(*counts).where("n_listed != n_found")
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `group`, `id` and `leaf` whose `n_now` is not its `n_before` in an earlier manifest.
+
+        No data is needed. Both manifests are walked from the top, and a node is opened only where
+        they disagree, so an edited or appended row brings a few nodes a level into the comparison.
+        A row put in or taken out shifts its group's later leaves, which are compared and cancel.
+        A changed row shows under both its leaves. The layouts must be the same.
+        """
+        if earlier.layout != self.layout:
+            raise ValueError("manifests of different layouts cannot be compared")
+        sides, is_new, nodes = {False: earlier._groups, True: self._groups}, F.col("is_new"), None
+        parent = F.expr(f"position div {self.layout.fanout}")
+        for height in reversed(range(max(map(len, sides.values())))):
+            present = [(side, tree[height]) for side, tree in sides.items() if height < len(tree)]
+            level = union_all([rows.withColumn("is_new", F.lit(side)) for side, rows in present])
+            if nodes is not None:
+                children = level.where("width > 1").withColumn("parent", parent)
+                opened = children.join(_unlike_places(nodes), ["tree", "parent"], "left_semi")
+                level = level.where("width = 1").unionByName(opened.drop("parent"))
+            nodes = level
+        counts = [F.count_if(~is_new).alias("n_before"), F.count_if(is_new).alias("n_now")]
+        leaves = nodes.groupBy(_group_of("tree"), "id", F.col("digest").alias("leaf"))
+        return leaves.agg(*counts).where("n_before != n_now")
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         no_steps = _tops(self._crown).select("tree", F.array().cast(_PROOF).alias("proof"))
         above = self._descend(self._crown, no_steps).selectExpr("id as tree", "proof")

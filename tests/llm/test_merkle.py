@@ -1,7 +1,7 @@
 """The documents, and the changes made to their copies, are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from issuemill.llm import queries
 from issuemill.llm.merkle import Layout, Manifest, fold, write_manifest
 from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, documents, runs_python
-from tests.support import rows_of, settings
+from tests.support import rows_of, rows_stored, settings
 
 WORKING_NAMES = ("id", "tree", "digest", "position", "width", "proof", "slot_0", "shown")
 
@@ -122,6 +122,40 @@ def test_lost_doubled_and_changed_rows_are_differences(spark, tmp_path):
     assert set(rows_of(differences)) == {(row[0], leaf_of(row), *counts[row]) for row in counts}
 
 
+def test_two_manifests_alone_tell_what_has_changed(spark, tmp_path):
+    sizes = {None: 5, "": 1, "same": 20, "shifted": 14, "shrunk": 9, "gone": 2}
+    before = [(n, f"text {n}", lang) for lang, size in sizes.items() for n in range(size)]
+    dropped = {(3, "text 3", "shifted"), (4, "text 4", None), *before[-10:]}
+    now = [row for row in before if row not in dropped] + [(4, None, None), before[0]]
+    now += [(None, "", "new"), *[(n, "grown", "") for n in range(1, 70)]]
+    old, new, empty = (
+        write_manifest(table(spark, rows), f"{tmp_path}/{number}", layout(4))
+        for number, rows in enumerate([before, now, []])
+    )
+
+    def by_hand(first, second):
+        counts = {row: (Counter(first)[row], Counter(second)[row]) for row in first + second}
+        return {(row[2], row[0], leaf_of(row), a, b) for row, (a, b) in counts.items() if a != b}
+
+    with settings(spark, AS_IF_LARGE):
+        assert set(rows_of(new.changes_since(old))) == by_hand(before, now)
+    assert set(rows_of(empty.changes_since(old))) == by_hand(before, [])
+    assert old.changes_since(old).isEmpty()
+    empty.layout = layout(5)
+    with pytest.raises(ValueError, match="layouts"):
+        old.changes_since(empty)
+
+
+def test_one_edit_opens_one_node_on_each_level(spark, tmp_path, monkeypatch):
+    docs = spark.range(8**3).selectExpr("id as doc_id", "'a' as text", "'en' as lang")
+    edited = docs.withColumn("text", F.expr("if(doc_id = 77, 'b', text)"))
+    old = write_manifest(docs, f"{tmp_path}/old", layout(8))
+    new = write_manifest(edited, f"{tmp_path}/new", layout(8))
+    monkeypatch.setattr("issuemill.storage.scratch._shared_root", lambda _: f"{tmp_path}/work")
+    assert rows_of(new.changes_since(old), "id", "n_before", "n_now") == [(77, 0, 1), (77, 1, 0)]
+    assert rows_stored(tmp_path / "work") == 2 * 3
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, tmp_path):
     row = (1, "alone", "en")
     lone = write_manifest(table(spark, [row]), str(tmp_path / "lone"), layout(8))
