@@ -130,7 +130,7 @@ class Alignment:
         b: LosslessTokenizer,
         chunk_bytes: int = 1 << 15,
     ) -> None:
-        self._a_sizes = a.sizes
+        self._a_sizes, self._b_sizes = a.sizes, b.sizes
         self._n_ids = max(len(a.tokens), len(b.tokens))
         self._id_type = np.min_scalar_type(self._n_ids).newbyteorder("<")
 
@@ -192,6 +192,32 @@ class Alignment:
         schema = "doc_id long, start long, end long, a_ids array<int>, b_ids array<int>"
         return self._stretches.mapInArrow(list_groups, schema)
 
+    def links(self) -> DataFrame:
+        """One row per link: `doc_id`, its two tokens, and their common bytes from `start` to `end`.
+
+        `a_no` and `b_no` count a document's tokens from 0. Joining on them carries a loss, label or
+        logit from one tokenization to the other, and the common bytes give its share.
+        """
+        read = self._reader()
+        sides = {"a": (fragments.A_ENDS, self._a_sizes), "b": (fragments.B_ENDS, self._b_sizes)}
+
+        def list_links(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch, aligned in read(batches):
+                rows = np.repeat(np.arange(len(batch)), np.diff(aligned.offsets))
+                columns, starts, ends = {"doc_id": batch["doc_id"].take(rows)}, [], []
+                for ids, (name, (side, sizes)) in zip([aligned.a, aligned.b], sides.items()):
+                    before, reached = aligned.tokens_before(side), offsets_of(sizes[ids])
+                    tokens, firsts = before[:-1], before[aligned.offsets][rows]
+                    columns[f"{name}_no"] = tokens - firsts
+                    columns[f"{name}_id"] = ids[tokens].astype(np.int32)
+                    starts.append(reached[tokens] - reached[firsts])
+                    ends.append(reached[tokens + 1] - reached[firsts])
+                shared = {"start": np.maximum(*starts), "end": np.minimum(*ends)}
+                yield pa.record_batch(columns | shared)
+
+        schema = "doc_id long, a_no long, a_id int, b_no long, b_id int, start long, end long"
+        return self._stretches.mapInArrow(list_links, schema)
+
     @cached_property
     def _pairs(self) -> DataFrame:
         """`pair_counts`, with both ids in the one number `key` as well."""

@@ -57,6 +57,16 @@ class ByHand:
         holders = [[token for token in side for _ in range(*token[1:])] for side in sides]
         return [(a[0], b[0]) for a, b in set(zip(*holders))]
 
+    def placed_links(self, text):
+        """Each link as the number and id of its A token and its B token, and their common bytes."""
+        holders = [
+            [(number, n) for number, (n, *span) in enumerate(side) for _ in range(*span)]
+            for side in self.tokens(text)
+        ]
+        sizes = Counter(zip(*holders))
+        spans = pairwise([0, *accumulate(sizes.values())])
+        return [(*a, *b, *span) for (a, b), span in zip(sizes, spans)]
+
     def results(self, rows):
         """The rows of `documents`, of `groups` and of `pair_counts`."""
         tokens = [self.tokens(text) for _, text in rows]
@@ -100,6 +110,13 @@ def test_any_chunks_give_the_alignment_of_whole_texts(spark, sides, chunk_bytes,
     assert sorted(map(repr, rows_of(alignment.groups()))) == sorted(map(repr, groups))
 
 
+def test_links_name_the_two_tokens_that_hold_each_byte(spark, sides):
+    by_hand, rows = ByHand(), odd_rows()
+    expected = [(doc_id, *link) for doc_id, text in rows for link in by_hand.placed_links(text)]
+    found = rows_of(Alignment(documents(spark, rows), *sides, chunk_bytes=50).links())
+    assert Counter(found) == Counter(expected)
+
+
 def test_fragments_compose_alike_in_any_bracketing(spark):
     ids = [np.arange(5, dtype=np.uint16), np.arange(10, 16, dtype=np.uint16)]
     ends = [np.array([2, 3, 6, 8, 9]), np.array([1, 3, 4, 5, 8, 9])]
@@ -131,7 +148,7 @@ def test_broken_utf8_has_no_tokens_and_an_empty_table_no_rows(spark, sides):
     broken = spark.sql("select 1 as doc_id, string(unhex('61FF')) as text")
     assert rows_of(Alignment(broken, *sides).documents()) == [(1, 0, 0, 0, 0, 0, 0, "")]
     empty = Alignment(documents(spark, []), *sides)
-    assert empty.documents().isEmpty() and empty.groups().isEmpty()
+    assert empty.documents().isEmpty() and empty.groups().isEmpty() and empty.links().isEmpty()
 
 
 def test_the_query_agrees_with_an_alignment_by_hand(spark, sample_dir):
