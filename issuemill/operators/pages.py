@@ -23,6 +23,8 @@ from issuemill.schemas import FIELDS, NAMED, OPTION, PERSON, TEXT, record
 
 FETCH = ("fetch_id", "project")
 SLOT = (*FETCH, "start_at")
+# A field of one of these types may also come as a bare string.
+LABEL_TYPES = (NAMED, PERSON, OPTION)
 
 ElementReader = Callable[[Column], Column]
 
@@ -105,7 +107,7 @@ def decode_issue(element: Column, fields: StructType = FIELDS) -> Column:
     A bare string may stand for a status, person or option. Any other value of an unexpected type
     is null, and members that the type does not list are ignored.
     """
-    labels = [member for member in fields if member.dataType in (NAMED, PERSON, OPTION)]
+    labels = [member for member in fields if member.dataType in LABEL_TYPES]
     typed = decode_at(fields, element, "fields")
     bare = decode_at(record(**{member.name: TEXT for member in labels}), element, "fields")
 

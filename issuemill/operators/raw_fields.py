@@ -45,7 +45,7 @@ _TRANSFORM_INPUTS = {
 _VALUE_TYPES = ("array", "boolean", "number", "object", "string")
 
 
-def _field_map() -> Column:
+def field_map() -> Column:
     """The members of an element's `fields` by name; null if that is no object."""
     members = members_at(F.col("element"), "fields")
     return F.when(F.isnull("exact"), members).otherwise(F.map_concat(members, "exact.long_named"))
@@ -53,7 +53,7 @@ def _field_map() -> Column:
 
 def _with_field_map(elements: DataFrame) -> DataFrame:
     """Take `fields` apart once per element, so that walking many paths does not repeat it."""
-    return elements.withColumn("_fields", F.explode(F.array(_field_map())))
+    return elements.withColumn("_fields", F.explode(F.array(field_map())))
 
 
 def _with_segments(rows: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def _described_value() -> list[Column]:
 
 def field_values(elements: DataFrame) -> DataFrame:
     """One row per member of each element's `fields`, with its JSON type and value."""
-    member = F.explode(_field_map()).alias("field_name", "value")
+    member = F.explode(field_map()).alias("field_name", "value")
     keyed = elements.withColumn("issue_key", text_at(F.col("element"), "key"))
     members = keyed.select("page_id", "item_index", "issue_key", "exact", member)
     return members.select("page_id", "item_index", "field_name", "issue_key", *_described_value())
@@ -201,7 +201,7 @@ def examine_fields(raw_issues: DataFrame) -> DataFrame:
 
     def with_members(rows: DataFrame) -> DataFrame:
         single = rows.withColumns({"element": F.get("entries", 0), "exact": F.get("exact", 0)})
-        return single.withColumn("members", F.map_entries(_field_map())).drop("body", "element")
+        return single.withColumn("members", F.map_entries(field_map())).drop("body", "element")
 
     answers = raw_issues.selectExpr("issue_key", "200 as http_status", "raw_json as body")
     issues = read_bodies(answers, with_members, exact=True)
@@ -215,7 +215,7 @@ def examine_fields(raw_issues: DataFrame) -> DataFrame:
 def field_usage(elements: DataFrame, mappings: DataFrame) -> DataFrame:
     """For each project and field: how often it occurs, in which shapes, and if it is mapped."""
     value, kind, n = F.col("value"), F.col("json_type"), F.col("n")
-    member = F.posexplode_outer(_field_map()).alias("index", "field_name", "value")
+    member = F.posexplode_outer(field_map()).alias("index", "field_name", "value")
     members = elements.select("project", member)
     # Counting each element at its first member, or at its lack of one, saves a second parse.
     per_text = (

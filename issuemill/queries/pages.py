@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.fields import field, fields
 from issuemill.operators import raw_fields
 from issuemill.operators.pages import FETCH, standing_elements
+from issuemill.operators.proposals import proposed_mappings
 from issuemill.operators.reconcile import reconcile
 from issuemill.plans import page_jobs
 from issuemill.plans.refetch import refetch_missing
@@ -15,7 +16,7 @@ from issuemill.queries import RUN_TIME
 from issuemill.sources.paged import PagedSource, RecordedPages
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.scratch import scratch_folder
-from issuemill.storage.tables import publish
+from issuemill.storage.tables import publish, read_published
 
 
 def report_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,14 @@ def decode_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rescue_untyped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all standing pages, keep aside what the declared types would drop, and list where."""
+    folder = scratch_folder(spark, "decoded")
+    page_jobs.load_issue_pages(Tracker(spark, data_dir), folder, rescue=True)
+    rescued = read_published(spark, folder, "rescued")
+    return rescued.withColumn("lost_path", F.explode("lost_paths")).drop("lost_paths", "json_value")
+
+
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every search answer a verdict, and quarantine those that cannot be used."""
     return page_jobs.classify_pages(Tracker(spark, data_dir).pages, scratch_folder(spark, "pages"))
@@ -120,3 +129,9 @@ def discover_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each project really uses, in which shapes, and which its mapping misses."""
     tracker = Tracker(spark, data_dir)
     return raw_fields.field_usage(standing_elements(tracker.pages), tracker.mappings)
+
+
+def propose_field_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mapping row, with path and transform, for each field that a project uses but leaves out."""
+    tracker = Tracker(spark, data_dir)
+    return proposed_mappings(standing_elements(tracker.pages), tracker.mappings)
