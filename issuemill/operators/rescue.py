@@ -8,9 +8,11 @@ and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from issuemill.functions.columns import or_false
 from issuemill.functions.loose_json import (
@@ -34,20 +36,28 @@ def _no_paths() -> Column:
     return F.array().cast("array<string>")
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As a lambda's argument, the value is read once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _lost_members(kind: StructType, members: Column, path: str) -> Column:
+    def lost_in(declared: StructField) -> Column:
+        member = F.try_element_at(members, F.lit(declared.name))
+        return _given(member, lambda one: _lost(declared.dataType, one, f"{path}.{declared.name}"))
+
+    others = F.map_filter(members, lambda n, one: ~n.isin(kind.names) & ~F.is_variant_null(one))
+    undeclared = F.transform(F.map_keys(others), lambda name: F.concat(F.lit(f"{path}."), name))
+    return F.concat(undeclared, *map(lost_in, kind))
+
+
 def _lost_inside(kind: DataType, value: Column, path: str) -> Column:
     """The paths that are lost below a value of the declared kind; null if it is of another."""
     if isinstance(kind, ArrayType):
         each = F.transform(entries_at(value), lambda one: _lost(kind.elementType, one, f"{path}[]"))
         return F.flatten(each)
     if isinstance(kind, StructType):
-        members = members_at(value)
-        others = F.map_filter(members, lambda n, one: ~n.isin(kind.names) & ~F.is_variant_null(one))
-        undeclared = F.transform(F.map_keys(others), lambda name: F.concat(F.lit(f"{path}."), name))
-        declared = [
-            _lost(one.dataType, F.try_element_at(members, F.lit(one.name)), f"{path}.{one.name}")
-            for one in kind
-        ]
-        return F.concat(undeclared, *declared)
+        return _given(members_at(value), lambda members: _lost_members(kind, members, path))
     if kind == TEXT:
         return F.when(text_at(value).isNotNull(), _no_paths())
     # A cast may succeed and still lose something, as from 1.5 to an integer.
