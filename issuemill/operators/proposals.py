@@ -2,7 +2,7 @@
 
 Listing an issue's fields tells that a custom field exists. To report on it, someone must still find
 the dotted path to its value and the transform that suits it. Here every value of every issue votes
-for its own path and transform, and each field takes the pair with the most votes.
+for its own path and transform, and each field takes the best pair.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from issuemill.storage.tables import union_all
 _FIELD = ["project", "source_field"]
 # The start of a date text, which is all that the transform 'date fix' reads.
 _DATE_START = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+# How the paths end that lead to the label of a status, person or option.
+_LABEL_END = r"\.(name|displayName|value)\z"
 # Objects are opened this many levels at a time, so ordinary issues take one pass.
 _LEVELS_PER_PASS = 4
 
@@ -83,11 +85,14 @@ def path_usage(elements: DataFrame) -> DataFrame:
 def proposed_mappings(elements: DataFrame, mappings: DataFrame) -> DataFrame:
     """A row to add to the mapping table for each field that a project uses but does not map.
 
-    It takes the path and transform of `path_usage` that suit the most issues, `n_issues`; on a tie
-    the least path, and then no transform before any. The path also serves as the heading until
-    someone picks a better one. The ids go on from the table's greatest, by project and field.
+    Of the field's rows in `path_usage`, labels and lists go before the flags, ids and totals beside
+    them. Then come the most `n_issues`, the least path, and no transform before any. The path also
+    serves as the heading until someone picks a better one. The ids go on from the table's greatest,
+    by project and field.
     """
-    best_first = [F.desc("n_issues"), "field_path", "transform_name"]
+    is_list = or_false(F.col("transform_name") != "date fix")
+    is_content = F.col("field_path").rlike(_LABEL_END) | is_list
+    best_first = [is_content.desc(), F.desc("n_issues"), "field_path", "transform_name"]
     best = first_per_group(path_usage(elements), _FIELD, best_first, 1, "place")
     unmapped = materialize(best.join(mappings, _FIELD, "left_anti"), "proposals")
     last_id = mappings.agg(or_zero(F.max("mapping_id"))).first()[0]

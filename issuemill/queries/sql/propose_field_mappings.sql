@@ -27,7 +27,9 @@ best AS (
   GROUP BY project, source_field, field_path, transform_name
   QUALIFY 1 = row_number() OVER (
     PARTITION BY project, source_field
-    ORDER BY count(*) DESC, field_path, transform_name NULLS FIRST)
+    ORDER BY regexp_matches(field_path, '\.(name|displayName|value)$')
+        OR coalesce(transform_name <> 'date fix', false) DESC,
+      count(*) DESC, field_path, transform_name NULLS FIRST)
 )
 SELECT (SELECT coalesce(max(mapping_id), 0) FROM field_mappings)
     + row_number() OVER (ORDER BY project, source_field) AS mapping_id,

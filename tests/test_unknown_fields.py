@@ -83,14 +83,14 @@ def test_proposed_mappings_are_faultless_and_show_the_values(spark):
         "due": DATE,
         "teams": [{"name": "Red"}, {"name": "Blue"}],
         "sprints": ["Sprint@1[id=1,name=First,state=OPEN]"],
-        "notes": {"entries": [comment("Ann", "hi", DATE)]},
+        "notes": {"count": 1, "entries": [comment("Ann", "hi", DATE)]},
         "deep": deep,
-        "size": {"value": "L", "child": {"value": "XL"}},
+        "size": {"id": 3, "value": "L", "child": {"value": "XL"}},
         "summary": "mapped already",
     }
     unusable = {"a.b": 1, "": 1, "blank": "", "null": None, "numbers": [1], "hollow": {"x": {}}}
-    fields = {"A": [usual, {"size": {"value": "S"}, **unusable}], "B": [{"summary": 1.50}, 7]}
-    elements = elements_of(spark, fields)
+    sparse = {"size": {"id": 1, "value": "S"}, "notes": {"count": 0, "entries": []}}
+    elements = elements_of(spark, {"A": [usual, sparse | unusable], "B": [{"summary": 1.50}, 7]})
     kept = frame(spark, "field_mappings", [(40, "A", "Title", "summary", "fields.summary", None)])
 
     proposed = proposed_mappings(elements, kept)
