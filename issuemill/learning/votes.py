@@ -1,4 +1,4 @@
-"""A classifier for any number of labels, such as people, that is trained and applied by joins."""
+"""A classifier for any number of labels, such as people, whose model is two stored tables."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.concurrency import run_together
+from issuemill.learning.ballots import best_by_ballots
 from issuemill.operators.groups import Groups, first_per_group
 from issuemill.storage.scratch import materialize
 from issuemill.storage.tables import publish, read_published, union_all
 
 _SMOOTHING_ROWS = 2
-# A token casts this many of its heaviest votes at once, and the others only where they can matter.
+# While no scope has more labels than this, every label is scored for every issue.
+FEW_LABELS = 1 << 12
+# Beyond that, a token casts this many of its heaviest votes, and the others only where they matter.
 LEADING_VOTES = 32
 
 _TOKEN = ["scope", "token"]
@@ -114,9 +117,23 @@ class VoteModel:
         """The model that `train` saved in the folder."""
         return cls(read_published(spark, folder, "priors"), read_published(spark, folder, "votes"))
 
-    def best(self, rows: DataFrame, count: int, leading: int = LEADING_VOTES) -> DataFrame:
+    def best(self, rows: DataFrame, count: int, leading: int | None = None) -> DataFrame:
         """The best labels for rows of `issue_key`, `scope` and `tokens`, with `score` and `place`.
 
+        Each key has one row, and its votes are added up in the task that holds it. If a scope has
+        very many labels, or if `leading` is given, slight votes are withheld instead wherever they
+        cannot matter. The result is the same.
+        """
+        if leading is None:
+            n_labels = self.priors.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
+            if n_labels <= FEW_LABELS:
+                return best_by_ballots(rows, self.priors, self.votes, n_labels, count)
+            leading = LEADING_VOTES
+        return self._best_by_leading_votes(rows, count, leading)
+
+    def _best_by_leading_votes(self, rows: DataFrame, count: int, leading: int) -> DataFrame:
+        """`best`, by joins alone and without scoring every label.
+
         A label without votes scores just its share. So of those labels only a scope's `count`
         commonest can be among the best. A common word has slight votes for about half of all
         labels, so a token first casts only its `leading` heaviest, and the others where they can

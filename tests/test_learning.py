@@ -11,11 +11,12 @@ from issuemill.learning.resolution import predict_resolution_days
 from issuemill.learning.suggestions import suggest_assignees, suggest_components
 from issuemill.learning.topics import NO_TOPIC, issue_topics
 from issuemill.learning.votes import VoteModel
+from issuemill.operators.groups import SLICE_ROWS_SETTING
 from issuemill.queries.learning import TRAINING_CUTOFF, cluster_issue_topics
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.tables import read_published
 from tests.builders import frame, issue
-from tests.support import rows_of
+from tests.support import rows_of, rows_stored, settings
 
 EARLY, LATE = "2023-09-01T00:59:59.999+0100", "2023-09-01T00:00:00.000+0000"
 CHOICES = ["first_choice", "second_choice", "third_choice"]
@@ -178,3 +179,44 @@ def test_withheld_votes_change_no_winner_and_no_score(spark, tmp_path, leading):
         ranked = sorted(scores, key=lambda label: (-scores[label], label))
         expected += [(key, label, scores[label], n) for n, label in enumerate(ranked[:3], 1)]
     assert rows_of(model.best(rows, 3, leading)) == sorted(expected)
+
+
+def noisy_examples(spark, n_rows):
+    """Words that say nothing about the 60 labels, so that each has slight votes for many."""
+    return spark.range(n_rows).selectExpr(
+        "string(id) as issue_key",
+        "if(id < 4, 'small', 'large') as scope",
+        "string(id % if(id < 4, 2, 60)) as label",
+        "array_distinct(transform(sequence(1, 8), n -> string(pmod(hash(id, n), 12)))) as tokens",
+    )
+
+
+def test_scoring_stores_no_row_per_issue_and_label(spark, tmp_path, monkeypatch):
+    rows, scratch = noisy_examples(spark, 3000), tmp_path / "scratch"
+    model = VoteModel.train(rows, str(tmp_path / "model"))
+    monkeypatch.setattr("issuemill.storage.scratch._shared_root", lambda _: str(scratch))
+    assert model.best(rows, 1).count() == 3000
+    assert rows_stored(scratch) < 3000
+
+
+@pytest.mark.parametrize("shared_votes", [0, 200, 10**6])
+def test_broadcast_and_joined_ballots_give_the_same(spark, tmp_path, monkeypatch, shared_votes):
+    rows = noisy_examples(spark, 300)
+    model = VoteModel.train(rows, str(tmp_path))
+    odd = [
+        ("tied", "large", None, []),
+        ("no tokens", "small", None, None),
+        ("odd tokens", "large", None, [None, "unseen", "3", "3", ""]),
+        ("unseen scope", "other", None, ["3"]),
+        ("no scope", None, None, ["3"]),
+    ]
+    schema = "issue_key string, scope string, label string, tokens array<string>"
+    rows = rows.union(spark.createDataFrame(odd, schema))
+    expected = model.best(rows, 3, leading=999)
+
+    monkeypatch.setattr("issuemill.learning.ballots.SHARED_VOTES", shared_votes)
+    monkeypatch.setattr("issuemill.learning.ballots._CELLS", 500)
+    with settings(spark, {SLICE_ROWS_SETTING: "40"}):
+        best = model.best(rows, 3)
+    assert best.dtypes == expected.dtypes
+    assert rows_of(best) == rows_of(expected)
