@@ -220,3 +220,16 @@ def test_broadcast_and_joined_ballots_give_the_same(spark, tmp_path, monkeypatch
         best = model.best(rows, 3)
     assert best.dtypes == expected.dtypes
     assert rows_of(best) == rows_of(expected)
+
+
+def test_suggesting_people_stores_no_row_per_issue_and_person(spark, tmp_path, monkeypatch):
+    teams = [{"components": [f"part {n % 2}"], "assignee": f"person {n:02}"} for n in range(100)]
+    rows = [issue(n, f"A-{n}", created=EARLY, **teams[n % 100]) for n in range(1000)]
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("issuemill.storage.scratch._shared_root", lambda _: str(scratch))
+    chosen = suggest_assignees(frame(spark, "issues", rows), str(tmp_path), TRAINING_CUTOFF)
+    assert set(rows_of(chosen, *CHOICES)) == {
+        ("person 00", "person 02", "person 04"),
+        ("person 01", "person 03", "person 05"),
+    }
+    assert rows_stored(scratch) < 4 * len(rows)
