@@ -21,7 +21,7 @@ from issuemill.functions.text import (
 )
 from issuemill.functions.transforms import last_entry
 from issuemill.operators.filters import OpenStatuses
-from issuemill.operators.graph import chain_ends, connected_components, reach
+from issuemill.operators.graph import chain_ends, connected_components, reach, shuffled
 from issuemill.operators.groups import Groups
 from issuemill.operators.versions import current_values
 from issuemill.storage.scratch import materialize
@@ -104,7 +104,8 @@ def blocker_reach(issues: DataFrame, open_statuses: OpenStatuses) -> DataFrame:
     )
     current = materialize(current, "blockers")
     direct = current.select(F.explode("blockers").alias("issue_key")).groupBy("issue_key").count()
-    counted = current.join(direct.withColumnRenamed("count", "n_direct"), "issue_key", "left")
+    direct = direct.withColumnRenamed("count", "n_direct")
+    counted = current.join(shuffled(direct), "issue_key", "left")
 
     # A name holds no space, so a shared node is never taken for a blocker.
     shared = F.concat(F.lit("blocked by "), F.sha2(F.array_join("blockers", " "), 256))
@@ -120,10 +121,10 @@ def blocker_reach(issues: DataFrame, open_statuses: OpenStatuses) -> DataFrame:
     )
     naming = nodes.select(F.explode("blockers").alias("source"), F.col("node").alias("target"))
     edges = Groups.of(naming, ["source"], ["target"]).join(
-        naming, blockers.selectExpr("node as source"), "left_semi"
+        naming, shuffled(blockers.selectExpr("node as source")), "left_semi"
     )
     totals = reach(materialize(edges, "blocks"), nodes, ["n", "n_open"])
-    return blockers.join(totals, "node").selectExpr(
+    return blockers.join(shuffled(totals), "node").selectExpr(
         "node as issue_key",
         "project",
         "n_direct",

@@ -4,6 +4,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from issuemill.operators import graph, links
@@ -11,7 +12,7 @@ from issuemill.operators.filters import OpenStatuses
 from issuemill.operators.groups import SLICE_ROWS_SETTING
 from issuemill.storage.scratch import materialize
 from tests.builders import frame, issue
-from tests.support import rows_of, rows_stored, settings
+from tests.support import plan_of, rows_of, rows_stored, settings
 
 
 def tangle(seed):
@@ -146,3 +147,22 @@ def test_the_nodes_on_the_way_from_some_starts_are_visited(spark):
     expected = {node for start in (11, 111, 999) for node in distances(pointers.items(), start)}
     found = graph.visited(edge_table(spark, list(pointers.items())), starts)
     assert rows_of(found) == sorted(zip(expected))
+
+
+def test_no_step_of_the_blocker_search_broadcasts_its_rows(spark, monkeypatch):
+    blockers = {1: [], 2: [1], 3: [1], 4: [2, 3], 5: [4]}
+    rows = [
+        issue(n, f"A-{n}", description=" ".join(f"Blocked by A-{other}" for other in others))
+        for n, others in blockers.items()
+    ]
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    reach = links.blocker_reach(frame(spark, "issues", rows), OpenStatuses())
+    reached = dict(rows_of(reach, "issue_key", "n_reached"))
+    assert reached == {"A-1": 4, "A-2": 2, "A-3": 2, "A-4": 1}
+    assert plans and not any("BroadcastExchange" in plan for plan in [*plans, plan_of(reach)])
