@@ -59,3 +59,22 @@ def test_misfits_are_listed_by_path_with_their_own_text():
 def test_no_depth_or_number_is_beyond_loading():
     text = f'{{"total": 3, "deep": {"[" * 200_000}{"]" * 200_000}, "long": {"9" * 5000}}}'
     assert load_fitted(text)["total"] == 3
+
+
+def entries_of(text, **options):
+    return [entry.fitted for entry in scan(text, open_levels=1, **options).parts.values()]
+
+
+def test_only_entries_that_fit_already_are_taken_verbatim():
+    fitting = ['{"a": [1.50, {"b": "]}"}], "c": -3}', "[ ]", "7"]
+    assert entries_of(f"[{' , '.join(fitting)}]", verbatim=True) == fitting
+    others = ['{"a": 1, "a": 2}', '{"\\ud800": 1}', "[ 1E5]", f"[ {'9' * 39}]"]
+    others += [json.dumps({"n" * 10_001: 1}), *("[" * n + "]" * n for n in (501, 100_000))]
+    text = f"[{','.join(others)}]"
+    assert entries_of(text, verbatim=True) == entries_of(text)
+
+
+@pytest.mark.parametrize("entry", ["[NaN]", "[-Infinity]", "[1,]", "[01]", '["\t"]', '{"a": 1'])
+def test_a_damaged_entry_is_never_taken_verbatim(entry):
+    with pytest.raises(ValueError):
+        entries_of(f"[{entry}]", verbatim=True)
