@@ -24,7 +24,7 @@ from issuemill.operators.versions import (
 from issuemill.storage.datasets import BY_PROJECT, gathered_by_project
 from issuemill.storage.project_store import ProjectStore
 from issuemill.storage.scratch import materialize
-from issuemill.storage.tables import MergeTable, publish, union_all
+from issuemill.storage.tables import PickingTable, publish, union_all
 
 
 def append_issues(store: ProjectStore, issues: DataFrame) -> None:
@@ -74,11 +74,11 @@ class CurrentIssues:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergeTable(spark, path, ["issue_key"], last_versions)
+        self._table = PickingTable(spark, path, ["issue_key"], last_versions)
 
     def load(self, issues: DataFrame) -> None:
         """Merge fetched issues, which count as older than any update."""
-        self._table.add(stored_versions(issues))
+        self._table.load(stored_versions(issues))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch of insertions, replacements and deletions: all of it or nothing."""

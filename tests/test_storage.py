@@ -9,8 +9,8 @@ from issuemill.operators.mapping import FieldMapping
 from issuemill.storage.csv_export import read_listing_csv, write_listing_csv
 from issuemill.storage.datasets import BY_PROJECT
 from issuemill.storage.scratch import CHECKPOINT_SETTING, scratch_folder
-from issuemill.storage.tables import MergeTable, Table, publish
-from tests.support import rows_of
+from issuemill.storage.tables import MergeTable, PickingTable, Table, publish
+from tests.support import plan_of, rows_of, settings
 
 
 def add_up(rows):
@@ -98,3 +98,30 @@ def test_working_space_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster_session({}), "step")
+
+
+def test_a_first_load_folds_only_the_rows_whose_key_repeats(spark, tmp_path):
+    n_folded = []
+
+    def greatest(rows):
+        n_folded.append(rows.count())
+        return rows.groupBy("id").agg(F.max("n").alias("n"))
+
+    table = PickingTable(spark, str(tmp_path), ["id"], greatest, max_datasets=2)
+    table.load(ones(spark, 1000).union(ones(spark, 5).withColumn("n", F.lit(2))))
+    assert n_folded == [10]
+    assert rows_of(table.read()) == [(key, 2 if key < 5 else 1) for key in range(1000)]
+    table.load(ones(spark, 1002))
+    assert rows_of(table.read()) == [(key, 2 if key < 5 else 1) for key in range(1002)]
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1024])
+def test_old_rows_are_not_shuffled_to_find_the_changed(spark, tmp_path, monkeypatch, sieve_words):
+    monkeypatch.setattr("issuemill.storage.tables._SIEVE_WORDS", sieve_words)
+    table = MergeTable(spark, str(tmp_path), ["id"], add_up)
+    table.add(ones(spark, 1000))
+    table.add(ones(spark, 990, 1010))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = table.read()
+        assert "SortMergeJoin" not in plan_of(merged)
+        assert rows_of(merged) == [(key, 1 + (990 <= key < 1000)) for key in range(1010)]
