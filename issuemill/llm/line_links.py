@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from issuemill.functions.columns import or_false, or_zero
 from issuemill.llm.edit_distance import edit_distance, let
-from issuemill.llm.frames import sliced_join, stored
+from issuemill.llm.frames import sliced_join, stored, valid_text
 from issuemill.operators.groups import Groups, group_min, group_sum
 
 # The ids of the lines that have candidates are hashed to at most this many numbers to broadcast.
@@ -37,6 +37,8 @@ _TEMPLATE_LINES = 4
 _CHARS_PER_PLACE = 4096
 # No line holds a line feed, so it can mark the places in which the members of a class may differ.
 _ANY = "\n"
+# The width of every character in UTF-32.
+_CHAR_BYTES = 4
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -53,11 +55,13 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
                 yield shorter, segment, shift
 
 
-def _segment_key(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
+def _segment_key(max_edits: int, shorter: Column, segment: Column, shift: Column) -> Column:
+    """A segment is cut from `wide`, as UTF-8 would be walked from its start for every cut."""
     length = F.col("length").cast("long") - shorter
     start, end = (F.floor(length * n / (max_edits + 1)) for n in (segment, segment + 1))
-    text = F.substring("line", (start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64(length, F.lit(segment), text)
+    first, n_bytes = (start + shift) * _CHAR_BYTES + 1, (end - start) * _CHAR_BYTES
+    text = F.substring("wide", first.cast("int"), n_bytes.cast("int"))
+    return F.xxhash64(length, segment, text)
 
 
 def _segment_hits(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -67,16 +71,22 @@ def _segment_hits(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
     ways = own + [probe for probe in _probes(max_edits) if probe not in own]
-    keys = F.posexplode(F.array(*[_segment_key(max_edits, *way) for way in ways]))
-    postings = lines.select("line_id", keys.alias("way", "key")).select(
-        "key", "line_id", (F.col("way") < len(own)).alias("is_indexed")
-    )
+    names = ["shorter", "segment", "shift"]
+    each_way = F.inline(F.array(*[F.struct(*map(F.lit, (*way, way in own))) for way in ways]))
+    key = _segment_key(max_edits, *map(F.col, names)).alias("key")
+
+    def postings_of(some: DataFrame) -> DataFrame:
+        widened = some.withColumn("wide", F.encode(valid_text("line"), "UTF-32"))
+        cut = widened.select("line_id", "length", "wide", each_way.alias(*names, "is_indexed"))
+        return cut.select(key, "line_id", "is_indexed")
+
+    postings = postings_of(lines)
     per_key = {
         "n_indexed": group_sum(F.col("is_indexed").cast("int")),
         "least_id": group_min(F.col("line_id")),
         "minus_greatest_id": group_min(-F.col("line_id")),
     }
-    by_key = Groups.of(postings, ["key"], ["line_id"], len(ways) * lines.count())
+    by_key = Groups.of(lines, ["key"], ["line_id"], len(ways) * lines.count(), postings_of)
     hits = by_key.scan(postings, per_key).where("n_indexed > 0 and least_id < -minus_greatest_id")
     return hits.select(*postings.columns, "n_indexed")
 

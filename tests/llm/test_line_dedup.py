@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from issuemill.llm import queries
 from issuemill.llm.edit_distance import edit_distance
 from issuemill.llm.line_dedup import dedup_lines
-from issuemill.llm.line_links import LineLinks
+from issuemill.llm.line_links import LineLinks, _segment_hits
+from issuemill.operators.groups import SLICE_ROWS_SETTING
 from issuemill.storage import scratch
 from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, documents, prose, runs_python, sample_texts
 from tests.support import rows_of, rows_stored, settings
@@ -130,3 +131,18 @@ def test_the_query_leaves_no_line_twice_and_runs_no_python(spark, sample_dir):
     distinct = {line for _, text in originals for line in text.split("\n") if line.strip()}
     assert len(rows) == len(originals) and not runs_python(cleaned)
     assert len(kept) == len(set(kept)) == len(distinct) - sum(row.n_near_removed for row in rows)
+
+
+def test_only_a_sample_of_the_lines_is_cut_up_to_find_the_crowded_keys(spark, monkeypatch):
+    n_cut = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted_key(line_id):
+        n_cut.add(1)
+        return line_id
+
+    monkeypatch.setattr("issuemill.llm.line_links._segment_key", lambda *_: counted_key("line_id"))
+    lines = line_table(spark, [f"line {n}" for n in range(2000)])
+    with settings(spark, {SLICE_ROWS_SETTING: "500"}):
+        _segment_hits(lines, max_edits=0)
+    assert 0 < n_cut.value < 200
