@@ -12,7 +12,8 @@ from issuemill.functions.fields import field
 NAME_FORM = "[A-Za-z0-9_-]+"
 KEY_FORM = "[A-Z][A-Z0-9_]*-[0-9]+"
 
-_WORD = r"\p{L}[\p{L}\p{M}]+"
+# Naming a-z first spares the commonest letters a look-up of their Unicode class.
+_WORD = r"[a-z\p{L}][a-z\p{L}\p{M}]+"
 
 
 def comment_text() -> Column:

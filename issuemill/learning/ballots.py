@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuemill.concurrency import run_together
 from issuemill.operators.groups import Groups, row_number
 from issuemill.storage.scratch import materialize
 
@@ -64,13 +65,27 @@ def _with_joined_votes(voters: DataFrame, others: DataFrame, shared: DataFrame)
     """Add the `votes` of those of a row's ballots that are not `shared`."""
     if others.isEmpty():
         return voters.withColumn("votes", F.lit(None).cast(others.schema["votes"].dataType))
-    cast = voters.select("issue_key", F.explode_outer("names").alias("name"))
+    tokens = voters.select("issue_key", "scope", F.explode_outer("tokens").alias("token"))
+    cast = tokens.select("issue_key", _name(F.col("token")).alias("name"))
+    cast = cast.union(voters.select("issue_key", _name()))
     cast = materialize(cast.join(F.broadcast(shared), "name", "left_anti"), "rare-tokens")
     found = Groups.of(cast, ["name"], ["issue_key"]).join(cast, others)
     gathered = found.groupBy("issue_key").agg(F.flatten(F.collect_list("votes")).alias("votes"))
     return voters.join(gathered, "issue_key", "left")
 
 
+def _names_cast(voters: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    """The row and `_name` of each ballot that is cast, given the `name` of each row's priors.
+
+    Arrow makes the names in one go, where Spark would interpret a lambda for every token.
+    """
+    rows, priors, tokens = np.arange(len(voters)), voters["name"], voters["tokens"]
+    owners = np.repeat(rows, pc.list_value_length(tokens).fill_null(0).to_numpy())
+    colon = pa.scalar(":", priors.type)
+    own = pc.binary_join_element_wise(priors.take(owners), tokens.flatten(), colon)
+    return np.concatenate([owners, rows]), pa.concat_arrays([own, priors])
+
+
 def _highest(voters: DataFrame, ballots: pa.Table, n_labels: int, count: int) -> DataFrame:
     """Each row's `count` best label numbers with their `units` and `place`; ties go to the less."""
     shared = voters.sparkSession.sparkContext.broadcast(ballots)
@@ -86,8 +101,8 @@ def _highest(voters: DataFrame, ballots: pa.Table, n_labels: int, count: int) ->
         for some in (one.slice(at, step) for one in batches for at in range(0, len(one), step)):
             rows, scores = np.arange(len(some)), np.zeros(len(some) * n_labels, np.int64)
             add(scores, rows, some["votes"])
-            owners = np.repeat(rows, pc.list_value_length(some["names"]).to_numpy())
-            cast = pc.index_in(some["names"].flatten(), names)
+            owners, names_cast = _names_cast(some)
+            cast = pc.index_in(names_cast, names)
             for at in range(0, len(cast), step):
                 add(scores, owners[at : at + step], votes.take(cast.slice(at, step)))
 
@@ -103,7 +118,8 @@ def _highest(voters: DataFrame, ballots: pa.Table, n_labels: int, count: int) ->
 
     keys = voters.select("issue_key", "scope")
     schema = keys.selectExpr("*", "0L as label_no", "0L as units", "0 as place").schema
-    return voters.mapInArrow(tally, schema)
+    named = voters.withColumns({"name": _name(), "tokens": F.col("tokens").cast("array<string>")})
+    return named.mapInArrow(tally, schema)
 
 
 def best_by_ballots(
@@ -116,14 +132,17 @@ def best_by_ballots(
     busiest = _busiest(ballots, SHARED_VOTES)
     shared, others = (ballots.join(F.broadcast(busiest), "name", how) for how in ("semi", "anti"))
 
-    own = F.transform(F.coalesce("tokens", F.array()), lambda token: _name(token))
-    voters = rows.select("issue_key", "scope", F.array_append(own, _name()).alias("names"))
-    voters = _with_joined_votes(voters, others, busiest)
-    highest = _highest(voters, shared.select("name", "votes").toArrow(), n_labels, count)
+    in_order = F.sort_array(F.collect_list("label")).alias("labels")
+    voters, shared_votes, listed, by_scope = run_together(
+        rows.sparkSession,
+        lambda: _with_joined_votes(rows.select("issue_key", "scope", "tokens"), others, busiest),
+        shared.select("name", "votes").toArrow,
+        lambda: materialize(labels.groupBy("scope").agg(in_order), "labels"),
+        lambda: Groups.of(rows, ["scope"], ["issue_key"]),
+    )
 
     # Numbers that a smaller scope has no label for come last, and drop out here.
-    listed = labels.groupBy("scope").agg(F.sort_array(F.collect_list("label")).alias("labels"))
-    named = Groups.of(rows, ["scope"], ["issue_key"]).join(highest, materialize(listed, "labels"))
+    named = by_scope.join(_highest(voters, shared_votes, n_labels, count), listed)
     named = named.withColumn("label", F.get("labels", F.col("label_no").cast("int")))
     named = named.dropna(subset="label")
     score = (F.col("units") * F.lit(1 / Decimal(_UNITS_IN_ONE))).cast("decimal(19,7)")

@@ -24,17 +24,21 @@ HASHED_FEATURES = 1 << 14
 UNTIL_CONVERGED = 2**31 - 1
 
 
-def examples(issues: DataFrame, actual: Column, cutoff: datetime, **inputs: Column) -> DataFrame:
-    """One stored row per key, with its inputs, its `actual` label and its `role`.
+def role_of(actual: Column, cutoff: datetime) -> Column:
+    """'unlabelled' without a label, 'train' if the issue was raised before the cutoff, else 'test'.
 
-    The role is 'unlabelled' without a label, 'train' if the issue was raised before the cutoff,
-    and else 'test'. Splitting by time measures a model as it will be used: on newer issues.
+    Splitting by time measures a model as it will be used: on newer issues.
     """
-    role = (
+    return (
         F.when(actual.isNull(), "unlabelled")
         .when(created_ms() < epoch_ms(cutoff), "train")
         .otherwise("test")
     )
+
+
+def examples(issues: DataFrame, actual: Column, cutoff: datetime, **inputs: Column) -> DataFrame:
+    """One stored row per key, with its inputs, its `actual` label and its `role`."""
+    role = role_of(actual, cutoff)
     return materialize(current_values(issues, role=role, actual=actual, **inputs), "examples")
 
 

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.concurrency import run_together
 from issuemill.functions.columns import or_false
 from issuemill.functions.fields import component_set, field
 from issuemill.functions.text import words
-from issuemill.learning.examples import IS_TEST, IS_TRAIN, examples, facts, tagged
+from issuemill.learning.examples import IS_TEST, IS_TRAIN, examples, facts, role_of, tagged
 from issuemill.learning.votes import VoteModel
 from issuemill.storage.files import join_path
 from issuemill.storage.scratch import materialize
@@ -23,19 +24,29 @@ def _only(names: Column) -> Column:
     return F.when(F.size(names) == 1, F.get(names, 0))
 
 
-def _text_inputs() -> dict[str, Column]:
+def _texts() -> dict[str, Column]:
+    """Texts are much cheaper to sort, shuffle and store than lists of their words."""
+    return {name: field(name) for name in ("summary", "description")}
+
+
+def _tokenized(rows: DataFrame, kept: str) -> DataFrame:
     """Words point to the same component in any project, so all projects share one scope."""
-    summary = tagged("summary", words(field("summary")))
-    tokens = F.concat(facts("project"), summary, words(field("description")))
-    return {"scope": F.lit(""), "tokens": tokens}
+    summary = tagged("summary", words(F.col("summary")))
+    tokens = F.concat(facts("project"), summary, words(F.col("description")))
+    return rows.select(kept, F.lit("").alias("scope"), tokens.alias("tokens"))
 
 
 def _guess_components(training: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     """Each row's likeliest component, and its share of the three best scores as `confidence`."""
-    model = VoteModel.train(training, join_path(folder, "component_model"))
+    training = _tokenized(training, "label")
+    model, voters = run_together(
+        rows.sparkSession,
+        lambda: VoteModel.train(training, join_path(folder, "component_model")),
+        lambda: materialize(_tokenized(rows, "issue_key"), "tokens"),
+    )
     share = F.try_divide(F.max("score"), F.sum("score")).cast("double")
     return (
-        model.best(rows, 3)
+        model.best(voters, 3)
         .groupBy("issue_key")
         .agg(
             F.min_by("label", "place").alias("suggested"),
@@ -44,6 +55,26 @@ def _guess_components(training: DataFrame, rows: DataFrame, folder: str) -> Data
     )
 
 
+def _choose_people(rows: DataFrame, folder: str) -> DataFrame:
+    """Add each row's best labels. Rows of the same `scope` and `tokens` are scored only once."""
+    inputs = ["scope", "tokens"]
+    distinct = rows.select(inputs).distinct()
+    numbered = distinct.withColumn("issue_key", F.monotonically_increasing_id())
+    model, cases = run_together(
+        rows.sparkSession,
+        lambda: VoteModel.train(rows.where(IS_TRAIN), join_path(folder, "assignee_model")),
+        lambda: materialize(numbered, "cases"),
+    )
+    choices = [
+        F.max(F.when(F.col("place") == place, F.col("label"))).alias(name)
+        for place, name in enumerate(_CHOICES, 1)
+    ]
+    chosen = model.best(cases, len(_CHOICES)).groupBy("issue_key").agg(*choices)
+    # Once stored, the choices are broadcast if they are few; else Spark can split a common case.
+    chosen = materialize(cases.join(chosen, "issue_key").drop("issue_key"), "choices")
+    return rows.join(chosen, inputs, "left")
+
+
 def _publish_with_hit_rate(predictions: DataFrame, is_hit: Column, folder: str) -> DataFrame:
     stored = publish(predictions, folder, "predictions")
     evaluation = stored.where(IS_TEST).agg(
@@ -55,7 +86,7 @@ def _publish_with_hit_rate(predictions: DataFrame, is_hit: Column, folder: str)
 
 def suggest_components(issues: DataFrame, folder: str, cutoff: datetime) -> DataFrame:
     """A component for every issue, learned from the project and texts of those with exactly one."""
-    rows = examples(issues, _only(component_set()), cutoff, **_text_inputs())
+    rows = examples(issues, _only(component_set()), cutoff, **_texts())
     training = rows.where(IS_TRAIN).withColumnRenamed("actual", "label")
     guesses = _guess_components(training, rows, folder)
     predictions = rows.select("issue_key", "role", "actual").join(guesses, "issue_key", "left")
@@ -67,32 +98,34 @@ def suggest_assignees(issues: DataFrame, folder: str, cutoff: datetime) -> DataF
 
     Where an issue names no component, one is first inferred from its texts.
     """
-    rows = examples(issues, field("assignee"), cutoff, components=component_set(), **_text_inputs())
+    assignee = field("assignee")
+    # Texts serve only to infer a missing component, or to learn a training issue's single one.
+    most_components = F.when(role_of(assignee, cutoff) == "train", 1).otherwise(0)
+    is_read = F.size(component_set()) <= most_components
+    texts = {name: F.when(is_read, text) for name, text in _texts().items()}
+    rows = examples(issues, assignee, cutoff, components=component_set(), **texts)
+
     components = F.col("components")
+    is_nameless = F.size(components) == 0
     guesses = _guess_components(
         rows.where(IS_TRAIN).withColumn("label", _only(components)).dropna(subset="label"),
-        rows.where(F.size(components) == 0),
+        rows.where(is_nameless),
         folder,
     )
-    by_component = materialize(
-        rows.join(guesses, "issue_key", "left").select(
-            "issue_key",
-            "role",
-            F.col("project").alias("scope"),
-            F.col("actual").alias("label"),
-            F.array_compact(F.array_append(components, F.col("suggested"))).alias("tokens"),
-        ),
-        "examples",
+    rows = rows.drop(*texts)
+    inferred = rows.where(is_nameless).join(guesses, "issue_key", "left")
+    inferred = inferred.withColumn("components", F.array_compact(F.array("suggested")))
+    by_component = (
+        rows.where(~is_nameless)
+        .union(materialize(inferred.select(rows.columns), "inferred"))
+        .withColumns({"scope": F.col("project"), "label": F.col("actual"), "tokens": components})
     )
 
-    model = VoteModel.train(by_component.where(IS_TRAIN), join_path(folder, "assignee_model"))
-    choices = [
-        F.max(F.when(F.col("place") == place, F.col("label"))).alias(name)
-        for place, name in enumerate(_CHOICES, 1)
-    ]
-    chosen = model.best(by_component, len(_CHOICES)).groupBy("issue_key").agg(*choices)
-    predictions = rows.select("issue_key", "project", "role", "actual").join(
-        chosen, "issue_key", "left"
+    # A row without a key is no issue that anyone could be given.
+    has_key = F.col("issue_key").isNotNull()
+    choices = [F.when(has_key, F.col(name)).alias(name) for name in _CHOICES]
+    predictions = _choose_people(by_component, folder).select(
+        "issue_key", "project", "role", "actual", *choices
     )
     is_hit = F.array_contains(F.array(*_CHOICES), F.col("actual"))
     return _publish_with_hit_rate(predictions, is_hit, folder)

@@ -94,15 +94,18 @@ class VoteModel:
     def train(cls, training: DataFrame, folder: str) -> VoteModel:
         """Learn from rows of `scope`, `label` and distinct `tokens`; save and reload the model."""
         n, n_all = F.col("n"), F.col("n_all")
-        pairs = training.select("scope", "label", F.explode("tokens").alias("token"))
-        per_label, together = run_together(
-            training.sparkSession,
-            lambda: _stored_counts(training.select("scope", "label")),
-            lambda: _stored_counts(pairs),
-        )
-        shares = _with_total(per_label, ["scope"]).withColumn("prior", _fixed(n / n_all))
-        priors = publish(shares.select("scope", "label", "prior"), folder, "priors")
+        # With a plain explode, Spark would work the tokens out again to see whether there are any.
+        pairs = training.select("scope", "label", F.explode_outer("tokens").alias("token"))
+        pairs = pairs.dropna(subset="token")
+
+        def publish_priors() -> DataFrame:
+            per_label = _stored_counts(training.select("scope", "label"))
+            shares = _with_total(per_label, ["scope"]).withColumn("prior", _fixed(n / n_all))
+            return publish(shares.select("scope", "label", "prior"), folder, "priors")
 
+        priors, together = run_together(
+            training.sparkSession, publish_priors, lambda: _stored_counts(pairs)
+        )
         weight = (n - n_all * F.col("prior").cast("double")) / (n_all + _SMOOTHING_ROWS)
         votes = (
             Groups.of(together, ["scope", "label"], ["token"])

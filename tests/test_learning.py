@@ -16,7 +16,7 @@ from issuemill.queries.learning import TRAINING_CUTOFF, cluster_issue_topics
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.tables import read_published
 from tests.builders import frame, issue
-from tests.support import rows_of, rows_stored, settings
+from tests.support import files_in, rows_of, rows_stored, settings
 
 EARLY, LATE = "2023-09-01T00:59:59.999+0100", "2023-09-01T00:00:00.000+0000"
 CHOICES = ["first_choice", "second_choice", "third_choice"]
@@ -233,3 +233,47 @@ def test_suggesting_people_stores_no_row_per_issue_and_person(spark, tmp_path, m
         ("person 01", "person 03", "person 05"),
     }
     assert rows_stored(scratch) < 4 * len(rows)
+
+
+def test_issues_of_equal_project_and_components_are_scored_once(spark, tmp_path, monkeypatch):
+    teams = [("A", "UI", "Kim"), ("A", "db", "Sam"), ("B", "UI", "Lee")]
+    rows = [
+        issue(n, f"{project}-{n}", created=EARLY, components=[part], assignee=person)
+        for n, (project, part, person) in enumerate(teams * 100)
+    ]
+    scored, best = [], VoteModel.best
+
+    def counting_best(model, voters, count):
+        scored.append(voters.count())
+        return best(model, voters, count)
+
+    monkeypatch.setattr(VoteModel, "best", counting_best)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chosen = suggest_assignees(frame(spark, "issues", rows), str(tmp_path), TRAINING_CUTOFF)
+    wanted = [("Kim", "Kim", "Sam", None), ("Sam", "Sam", "Kim", None), ("Lee", "Lee", None, None)]
+    assert rows_of(chosen, "actual", *CHOICES) == sorted(wanted * 100)
+    assert sum(scored) == len(teams)
+
+
+def test_only_texts_that_bear_on_the_choice_of_people_are_stored(spark, tmp_path, monkeypatch):
+    # Random letters, made up for the test, which no compression can shrink by much.
+    noise = "".join(Random(3).choices("abcdefghijklmnopqrstuvwxyz   ", k=400_000))
+    kim, sam = {"assignee": "Kim", "components": ["UI"]}, {"assignee": "Sam", "components": ["db"]}
+    rows = [
+        issue(1, "A-1", created=EARLY, description="index", **kim),
+        issue(2, "A-1", created=EARLY, description="button", **kim),
+        issue(3, "A-2", created=EARLY, description="index", **sam),
+        issue(4, "A-3", description="slow index"),
+        issue(5, "A-4", description="grey button"),
+        issue(6, "A-5", created=LATE, description=noise, **sam),
+        issue(7, "A-6", components=["UI"], description=noise),
+        issue(8, "B-1", created=EARLY, assignee="Lee", components=["UI", "db"], summary=noise),
+        {**issue(9, "A-7", components=["UI"]), "issue_key": None},
+        {**issue(10, "A-8", components=["UI"]), "project": None},
+    ]
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("issuemill.storage.scratch._shared_root", lambda _: str(scratch))
+    chosen = suggest_assignees(frame(spark, "issues", rows), str(tmp_path), TRAINING_CUTOFF)
+    firsts = [person for _, person in rows_of(chosen, "issue_key", "first_choice")]
+    assert firsts == [None, "Kim", "Sam", "Sam", "Kim", "Sam", "Kim", None, "Lee"]
+    assert sum(path.stat().st_size for path in files_in(scratch)) < len(noise) / 4
