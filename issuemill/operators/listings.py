@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.dates import time_literal
@@ -27,6 +27,9 @@ from issuemill.operators.mapping import (
 
 PROJECT = ("project",)
 
+# In a tally, a row stands for as many like issues as this column says.
+TALLIED = "_n_tallied"
+
 # A table starts with a title row and a heading row, and a blank row parts it from the next.
 HEAD_ROWS = 2
 _ROWS_AROUND_SECTION = HEAD_ROWS + 1
@@ -37,6 +40,11 @@ def subjects_at(projects: DataFrame, run_time: datetime) -> DataFrame:
     return projects.withColumn("run_time", time_literal(run_time))
 
 
+def issues_per_row(issues: DataFrame) -> Column:
+    """What to add up to count issues, whether they come one by one or as a tally."""
+    return F.col(TALLIED) if TALLIED in issues.columns else F.lit(1)
+
+
 def _title_parts(subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
     return subjects.select(*keys, "project_name", "run_time")
 
@@ -75,9 +83,10 @@ def _with_section(issues: DataFrame) -> DataFrame:
 def section_sizes(issues: DataFrame, keys: Sequence[str] = PROJECT) -> DataFrame:
     """Each distinct components text of a subject's issues, as `section`, with its `n_issues`.
 
-    The issues are nested, or else flat rows that already have their `section`.
+    The issues are nested, or else flat rows or a tally that already have their `section`.
     """
-    return _with_section(issues).groupBy(*keys, "section").agg(F.count("*").alias("n_issues"))
+    n_issues = F.sum(issues_per_row(issues)).alias("n_issues")
+    return _with_section(issues).groupBy(*keys, "section").agg(n_issues)
 
 
 def sections(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.display import retimed_title
+from issuemill.operators.listings import issues_per_row
 from issuemill.operators.mapping import cell_columns, cell_values
 from issuemill.storage.runs import Run
 
@@ -21,21 +22,32 @@ DIGESTS = "digests"
 MAX_EARLIER_RUNS = 8
 
 _FIGURES = ("n_rows", "digest", "held_in")
+_HALVES = ("low", "high")
 
 
 def row_hashes(cells: DataFrame) -> Column:
     """128 bits of hash over all that a row of `cells_of` shows and all that decides its place."""
     content = ["seq", "is_open", "section", *cell_values(cells)]
-    return F.struct(*[F.xxhash64(F.lit(half), *content).alias(half) for half in ("low", "high")])
+    return F.struct(*[F.xxhash64(F.lit(half), *content).alias(half) for half in _HALVES])
 
 
-def content_digests(cells: DataFrame, subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summed_hashes() -> Column:
+    """The sum of a group's `_hashes`. It has their form, so sums can be added up in turn."""
+    hashes = F.col("_hashes")
+    return F.struct(*[F.sum(hashes[half].cast("decimal(38)")).alias(half) for half in _HALVES])
+
+
+def content_digests(
+    cells: DataFrame, subjects: DataFrame, keys: Sequence[str], tally: DataFrame | None = None
+) -> DataFrame:
     """Each subject's `n_rows`, and a `digest` of its name, the columns and its rows' `_hashes`.
 
-    The hashes are added up, so the rows need no sorting and only sums are shuffled.
+    The hashes are added up, so the rows need no sorting and only sums are shuffled. A `tally` of
+    the rows that has their `summed_hashes` is read in their place.
     """
-    sums = [F.sum(F.col("_hashes")[half].cast("decimal(38)")) for half in ("low", "high")]
-    totals = cells.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.array(*sums).alias("sums"))
+    rows = cells if tally is None else tally
+    sums = F.array(*[summed_hashes()[half] for half in _HALVES]).alias("sums")
+    totals = rows.groupBy(*keys).agg(F.sum(issues_per_row(rows)).alias("n_rows"), sums)
     content = F.struct("project_name", F.lit(repr(cell_columns(cells))), "n_rows", "sums")
     digests = subjects.join(totals, list(keys), "left").fillna(0, "n_rows")
     figures = {"digest": F.sha2(F.to_json(content), 256), "held_in": F.lit(None).cast("string")}

@@ -24,7 +24,13 @@ from issuemill.operators.projects import (
     skipping_others,
 )
 from issuemill.operators.workbook import INFO_SHEET, TITLE_ROW, front_sheet
-from issuemill.plans.carry_over import DIGESTS, content_digests, row_hashes, with_holders
+from issuemill.plans.carry_over import (
+    DIGESTS,
+    content_digests,
+    row_hashes,
+    summed_hashes,
+    with_holders,
+)
 from issuemill.plans.saved_report import (
     CONTENTS,
     INFO_CELLS,
@@ -38,7 +44,7 @@ from issuemill.sources.tracker import Tracker
 from issuemill.storage.datasets import BY_PROJECT
 from issuemill.storage.files import join_path
 from issuemill.storage.runs import DEFAULT_PREFIX, Run
-from issuemill.storage.scratch import materialize
+from issuemill.storage.scratch import materialize, materialize_counted
 from issuemill.storage.tables import publish, union_all
 
 RESULTS_FOLDER = "Results"
@@ -48,6 +54,29 @@ _ALWAYS_NEEDED = "status,components,priority"
 _PRIORITY = "_priority"
 
 
+@dataclass(frozen=True)
+class _Flat:
+    """A report's stored flat rows, with all that several of its tables need to know of them."""
+
+    rows: DataFrame
+    n_rows: int
+    by_seq: Groups
+    tally: DataFrame
+    by_section: Groups
+
+    @classmethod
+    def store(cls, cells: DataFrame, keys: Sequence[str]) -> _Flat:
+        rows, n_rows = materialize_counted(cells, "flat-issues")
+        # Only open issues are counted by section and priority.
+        facts = [F.when(F.col("is_open"), F.col(n)).alias(n) for n in ("section", _PRIORITY)]
+        sums = rows.groupBy(*keys, "is_open", *facts).agg(
+            F.count("*").alias(listings.TALLIED), summed_hashes().alias("_hashes")
+        )
+        tally, n_tallies = materialize_counted(sums, "tally")
+        by_seq = Groups.of(rows, keys, ["seq"], n_rows)
+        return cls(rows, n_rows, by_seq, tally, Groups.of(tally, keys, ["section"], n_tallies))
+
+
 @dataclass
 class Report:
     """The report's tables as DataFrames, each covering all subjects at once.
@@ -63,7 +92,7 @@ class Report:
     priorities: Sequence[str] = PRIORITIES
     keys: Sequence[str] = listings.PROJECT
     order: Sequence[str] = ("first_request_no",)
-    flat: DataFrame | None = None
+    flat: _Flat | None = None
 
     @classmethod
     def of(cls, tracker: Tracker, run_time: datetime) -> Report:
@@ -76,42 +105,51 @@ class Report:
         return self.open_statuses.keep(self.issues)
 
     def flattened(self) -> Report:
-        """The same report on stored flat rows, so that its tables share one scan of the issues."""
+        """The same report on stored flat rows, so that its tables share one scan of the issues.
+
+        Its counts, sections and digests in turn share one scan of those rows.
+        """
         if self.flat is not None:
             return self
         rows = self._cells.join(self.subjects, list(self.keys), "left_semi")
-        return replace(self, flat=materialize(rows, "flat-issues"))
+        return replace(self, flat=_Flat.store(rows, self.keys))
 
     @cached_property
     def _marked(self) -> DataFrame:
         """Each issue with the facts that place and count it."""
         if self.flat is not None:
-            return self.flat
+            return self.flat.rows
         facts = {"section": section_name(), _PRIORITY: field("priority")}
         return self.open_statuses.mark(self.issues).withColumns(facts)
 
     @cached_property
     def _cells(self) -> DataFrame:
         if self.flat is not None:
-            return self.flat
+            return self.flat.rows
         facts = [*self.keys, "seq", "is_open", "section", _PRIORITY]
         cells = cells_of(self._marked, self.mapping, facts)
         return cells.withColumn("_hashes", row_hashes(cells))
 
+    @property
+    def _counted(self) -> DataFrame:
+        """What to count issues from: their tally, if there is one."""
+        return self._marked if self.flat is None else self.flat.tally
+
     @cached_property
     def _n_issues(self) -> int:
-        return (self.issues if self.flat is None else self.flat).count()
+        return self.issues.count() if self.flat is None else self.flat.n_rows
 
     @cached_property
     def _by_seq(self) -> Groups:
-        return self._groups(self.keys, ["seq"])
+        return self._groups(self.keys, ["seq"]) if self.flat is None else self.flat.by_seq
 
     def _groups(self, keys: Sequence[str], order: Sequence[str]) -> Groups:
         return Groups.of(self._marked, keys, order, self._n_issues)
 
     def sections(self) -> DataFrame:
         """The by-item listing's sections, with their sizes, start rows and titles."""
-        groups, rows = self._groups(self.keys, ["section"]), self._marked.where("is_open")
+        groups = self._groups(self.keys, ["section"]) if self.flat is None else self.flat.by_section
+        rows = self._counted.where("is_open")
         return listings.sections(rows, self.subjects, LISTINGS["by_item"], TITLE_ROW, groups)
 
     def listing(self, kind: str) -> DataFrame:
@@ -132,8 +170,9 @@ class Report:
 
     def priority_counts(self) -> DataFrame:
         """Each subject's open issues at each priority."""
-        rows = self._marked.where("is_open").groupBy(*self.keys, F.col(_PRIORITY).alias("priority"))
-        found = rows.agg(F.count("*").alias("n"))
+        rows, priority = self._counted.where("is_open"), F.col(_PRIORITY).alias("priority")
+        n = F.sum(listings.issues_per_row(rows)).alias("n")
+        found = rows.groupBy(*self.keys, priority).agg(n)
         return counts.with_every_priority(found, self.subjects, self.priorities, self.keys)
 
     def contents(self) -> DataFrame:
@@ -141,8 +180,9 @@ class Report:
 
         `subject_no` counts the subjects from 0.
         """
-        totals = self._marked.groupBy(*self.keys).agg(
-            F.count("*").alias("n_all"), F.count_if("is_open").alias("n_open")
+        n = listings.issues_per_row(self._counted)
+        totals = self._counted.groupBy(*self.keys).agg(
+            F.sum(n).alias("n_all"), F.sum(F.when(F.col("is_open"), n)).alias("n_open")
         )
         n_tables = F.when(F.col("n_open") > 0, len(LISTINGS)).otherwise(len(LISTINGS) - 1)
         placed = Groups.of(self.subjects, [], self.order).scan(
@@ -170,7 +210,8 @@ class Report:
 
     def digests(self) -> DataFrame:
         """For each subject, a digest that changes whenever one of its listings would."""
-        return content_digests(self._cells, self.subjects, self.keys)
+        tally = None if self.flat is None else self.flat.tally
+        return content_digests(self._cells, self.subjects, self.keys, tally)
 
     def save(
         self, run: Run, extras: Mapping[str, DataFrame] | None = None, since: Run | None = None
@@ -267,7 +308,7 @@ def run_report(
 
     catalog = tracker.catalog
     requests = tracker.requests if projects is None else requests_for(spark, projects)
-    admitted = admitted_projects(requests, catalog)
+    admitted = materialize(admitted_projects(requests, catalog), "admitted")
     if source is None:
         # A literal list of projects lets every scan skip the others' files.
         is_asked = F.lit(True) if projects is None else F.col("project").isin(list(projects))

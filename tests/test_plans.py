@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from issuemill.operators.groups import FEW_ROWS, SLICE_ROWS_SETTING
+from issuemill.plans.report import Report
 from issuemill.queries import available
-from tests.builders import page, write_tracker
+from issuemill.sources.paged import PagedSource, RecordedPages
+from issuemill.sources.tracker import Tracker
+from tests.builders import RUN_TIME, issue, page, write_tracker
 from tests.support import plan_of, rows_of, settings
 
 # Queries that need neither descriptions nor comment bodies, which are most of an issue's bytes.
@@ -60,6 +63,39 @@ def test_a_sliced_report_reads_descriptions_and_comments_once(spark, awkward_dir
     assert sum(len(re.findall(wide_scan, plan)) for plan, _ in writes) == 1
 
 
+def test_only_the_listings_and_one_tally_read_a_reports_rows(spark, awkward_dir, writes):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        available()["full_report"](spark, awkward_dir)
+    assert sum(plan.count("/flat-issues-") for plan, _ in writes) == 3 + 1
+    # The requests are read for the admitted projects and for the denied ones.
+    assert sum(plan.count("/report_requests.parquet") for plan, _ in writes) == 2
+
+
+@pytest.mark.parametrize("n_copies", [0, 2])
+def test_summaries_from_the_tally_equal_those_from_the_issues(spark, tmp_path, n_copies):
+    issues = [
+        issue(1, "A-1", status="Failed", priority="P2 High", components=["UI"]),
+        issue(2, "A-1", status="Failed", components=["UI"]),
+        issue(3, "A-2", status="Failed", priority="P2 High", components=[None]),
+        issue(4, "A-3", status="Closed", priority="P2 High", components=["UI"]),
+        (5, "A", None, None),
+        (6, None, "A-4", None),
+    ]
+    projects = {"projects": [("A", "Alpha"), ("B", "Beta")], "report_requests": enumerate("AB")}
+    tracker = Tracker(spark, write_tracker(tmp_path, {"issues": issues * n_copies, **projects}))
+    report = Report.of(tracker, RUN_TIME)
+    with settings(spark, {SLICE_ROWS_SETTING: "1"}):
+        flat = report.flattened()
+    for summary in (Report.contents, Report.priority_counts, Report.sections, Report.digests):
+        assert rows_of(summary(flat)) == rows_of(summary(report))
+
+
+def test_pages_are_not_shuffled_again_to_meet_a_few_plans(spark, awkward_dir):
+    recorded = RecordedPages(Tracker(spark, awkward_dir).pages)
+    text = plan_of(PagedSource(recorded).scan(recorded.fetches()).issues)
+    assert "SortMergeJoin" not in text and text.count("Scan parquet") == 2 * 4
+
+
 def test_a_report_from_pages_stores_nested_issues_once(spark, awkward_dir, writes):
     available()["report_from_pages"](spark, awkward_dir)
     assert sum("fields:struct" in schema for _, schema in writes) == 1
