stream_edit_sessions: write only the bursts that a batch changes

Symptom: Bundling edits took 627 CPU seconds a GB, far more than its windows and sums need.
Evidence: Each batch cached the stored bursts of its issues, read them twice, and wrote them all back through a further shuffle even where nothing had changed; the first batch wrote 1 MB in 12 tasks.
Fix: One aggregation now gives the new, grown and absorbed bursts and leaves the others alone; stored bursts are cached only when a busy issue is sliced, and the first batch fits its partitions to its data like the later ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1092 -> 781 s, shuffle 0.25 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.37 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 236 -> 136 MB; at 6 GB of input CPU 1195 -> 919 s, shuffle 1.30 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 203 -> 122 MB; with hot keys, at 1 GB of input CPU 1740 -> 1310 s, shuffle 0.30 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.37 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 135 -> 105 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,16 +66,33 @@ def _standing(bursts: DataFrame) -> DataFrame:
 
 
 def _join_bursts(bursts: DataFrame, groups: Groups, gap: timedelta) -> DataFrame:
-    """Join an issue's bursts wherever they overlap or are no more than `gap` apart."""
-    started = F.col("started_at")
+    """Join an issue's bursts wherever they overlap or are no more than `gap` apart.
+
+    Gives only what differs from those that are marked `is_stored`: new and grown bursts, and with
+    no updates those that now lie within an earlier one.
+    """
+    started, is_stored = F.col("started_at"), F.col("is_stored")
     swept = groups.scan(bursts, {"busy_until": max_before(F.col("ended_at"))})
     is_continued = started - F.col("busy_until") <= interval_literal(gap)
     fresh_start = F.when(is_continued, None).otherwise(started)
     assigned = groups.scan(swept, {"earlier_start": max_before(fresh_start)})
+    start = F.coalesce(fresh_start, "earlier_start")
+    is_absorbed = is_stored & (start != started)
+    # An absorbed burst gives its updates to the joined one, and leaves an empty row at its start.
+    is_empty = F.explode(F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False])))
+    parts = assigned.withColumn("is_empty", is_empty).withColumns(
+        {
+            "started_at": F.when(F.col("is_empty"), started).otherwise(start),
+            "n_updates": F.when(F.col("is_empty"), 0).otherwise(F.col("n_updates")),
+            "is_change": is_absorbed | ~is_stored,
+        }
+    )
     last = F.max(F.struct("ended_at", "last_update_id", "last_status"))
+    is_change = F.bool_or("is_change").alias("is_change")
     return (
-        assigned.groupBy("issue_key", F.coalesce(fresh_start, "earlier_start").alias("started_at"))
-        .agg(F.sum("n_updates").alias("n_updates"), last.alias("last"))
+        parts.groupBy(_BURST)
+        .agg(F.sum("n_updates").alias("n_updates"), last.alias("last"), is_change)
+        .where("is_change")
         .select(*_BURST, "last.ended_at", "n_updates", "last.last_update_id", "last.last_status")
     )
 
@@ -111,14 +129,19 @@ class EditBursts(StreamJob):
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         in_reach = self._stored_in_reach(batch)
         groups = Groups.of(union_all([in_reach, batch]), ["issue_key"], _BURST_ORDER)
-        with cached(_standing(self._bursts.fold(groups.matching(in_reach, batch)))) as nearby:
-            joined = _join_bursts(nearby.unionByName(batch), groups, self._gap)
-            changes = joined.unionByName(nearby.withColumn("n_updates", F.lit(0)))
+        nearby = _standing(self._bursts.fold(groups.matching(in_reach, batch)))
+        # The stored bursts are read only once, unless a busy issue is worked on in slices.
+        with cached(nearby) if groups.cuts else nullcontext():
+            stored = nearby.withColumn("is_stored", F.lit(True))
+            bursts = stored.unionByName(batch.withColumn("is_stored", F.lit(False)))
+            changes = _join_bursts(bursts, groups, self._gap)
             self._bursts.add(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def _stored_in_reach(self, batch: DataFrame) -> DataFrame:
         if not self._bursts.exists():
-            return batch.withColumn("batch_id", F.lit(0)).where(F.lit(False))
+            # Made in the job's session: the batch's own does not fit partitions to the data.
+            nothing = self.spark.createDataFrame([], batch.schema).limit(0)
+            return nothing.withColumn("batch_id", F.lit(0))
         earliest, latest = time_span(batch, "started_at", self._gap)
         # A burst's end only ever moves later, so its newest row passes whenever an older one does.
         is_in_reach = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)

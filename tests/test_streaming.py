@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from issuemill.operators.groups import SLICE_ROWS_SETTING
 from issuemill.queries import streams
 from issuemill.queries.sql import duckdb_sql, stated_queries
 from issuemill.schemas import TABLES
@@ -18,7 +19,7 @@ from issuemill.streaming.open_issues import EscalationAlerts, OpenListing, Prior
 from issuemill.streaming.pages import PageIngest
 from issuemill.streaming.threads import NewComments
 from tests.builders import MARCH, arrow_table, comment, frame, issue, page, page_body, update
-from tests.support import assert_matches_sql, rows_of, rows_scanned, settings
+from tests.support import assert_matches_sql, rows_of, rows_scanned, rows_stored, settings
 
 URGENT = {"status": "Failed", "priority": "P1 V. High"}
 
@@ -106,6 +107,34 @@ def test_a_late_update_joins_two_bursts(spark, deliver, folder):
     assert bursts(update(3, "A-1", 10), update(2, "A-1", 20)) == [(3, 2)]
 
 
+@pytest.mark.parametrize("slice_rows", ["25000", "2"])
+def test_a_batch_stores_only_the_bursts_that_it_changes(spark, deliver, tmp_path, slice_rows):
+    job = EditBursts(spark, str(tmp_path / "job"))
+    job.catch_up(deliver("issue_updates", [update(n, "A-1", 60 * n) for n in range(10)]))
+    # These lead the first burst, bridge two in the middle, and tie with the start of the last.
+    late = [update(10, "A-1", -5), update(11, "A-1", 270), update(-1, "A-1", 540)]
+    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+        bursts = job.catch_up(deliver("issue_updates", late))
+    unchanged = [(n, 1) for n in (1, 2, 3, 6, 7, 8)]
+    expected = sorted([(0, 2), (5, 3), (9, 2), *unchanged])
+    assert rows_of(bursts, "last_update_id", "n_updates") == expected
+    assert rows_stored(tmp_path / "job" / "bursts") == 10 + 3 + 2
+
+
+def test_bursts_of_repeated_keyless_and_undated_updates(spark, deliver, folder):
+    keyless = update(1, "A-1", 0) | {"issue_key": None}
+    undated = update(2, "A-1", 0) | {"changed_at": None}
+    job, first = EditBursts(spark, folder), update(3, "A-1", 10)
+    job.catch_up(deliver("issue_updates", [keyless, undated, first, first]))
+    job.catch_up(deliver("issue_updates", []))
+    bursts = job.catch_up(deliver("issue_updates", [keyless, first, update(4, "A-1", 0, True)]))
+    assert rows_of(bursts, "issue_key", "started_at", "n_updates", "last_update_id") == [
+        (None, MARCH, 1, 1),
+        ("A-1", None, 1, 2),
+        ("A-1", MARCH, 2, 3),
+    ]
+
+
 def test_a_late_update_withdraws_an_alert(ten_issues, deliver, folder):
     def alerts(*updates):
         job = EscalationAlerts(folder, ten_issues.issues, ten_issues.open_statuses)
