@@ -13,7 +13,7 @@ from issuemill.operators.mapping import REPORT_MAPPING, FieldMapping
 from issuemill.operators.pages import decode_issue, page_issues, parse_pages, standing_pages
 from issuemill.operators.versions import distinct_versions, version_rows
 from issuemill.schemas import FIELDS
-from issuemill.storage.scratch import materialize
+from issuemill.storage.scratch import materialize_counted
 from issuemill.storage.tables import union_all
 
 # The values that decide an issue's listing, count and section.
@@ -48,8 +48,9 @@ def reconcile(pages: DataFrame, issues: DataFrame, updates: DataFrame) -> DataFr
     stored = versions.select("issue_key", F.col("changed_at").alias("at"), "update_id", version)
 
     # A version has no page, so it sorts before the elements of the same instant.
-    events = materialize(union_all([fetched, stored]), "timelines")
-    timelines = Groups.of(events, ["issue_key"], ["at", "page_id", "item_index", "update_id"])
+    events, n_events = materialize_counted(union_all([fetched, stored]), "timelines")
+    order = ["at", "page_id", "item_index", "update_id"]
+    timelines = Groups.of(events, ["issue_key"], order, n_events)
     paired = timelines.scan(events, {"stored": previous(F.col("version"))}).dropna(subset="page_id")
     verdict = (
         F.when(F.isnull("stored"), "not_stored")

@@ -16,6 +16,7 @@ from issuemill.operators.fetches import IS_COMPLETE, fetch_verdicts, issues_of_f
 from issuemill.operators.groups import Groups, row_number, sum_before
 from issuemill.operators.pages import FETCH, page_issues, standing_pages
 from issuemill.operators.versions import (
+    VERSION_ORDER,
     current_issues,
     last_versions,
     stored_versions,
@@ -92,26 +93,34 @@ class CurrentIssues:
             end = (start + timedelta(days=31)).replace(day=1)
             self.merge(updates.where((received >= start) & (received < end)))
 
-    def merge_reads(self, found: DataFrame, gone: DataFrame, read_at: datetime) -> None:
+    def merge_reads(self, found: DataFrame, gone: DataFrame, read_at: datetime) -> DataFrame:
         """Take the tracker's word: store the issues `found`, and remove the keys that are `gone`.
 
         A read replaces whatever is stored, even if that is dated later. Updates that arrive
         afterwards count only if they were made after both. All is merged or nothing.
+
+        Gives the `issue_key` of those among them that existed before.
         """
         reads = [
             found.selectExpr("issue_key", "project", "false as is_deleted", "fields"),
             gone.selectExpr("issue_key", "true as is_deleted"),
         ]
-        stored, now = self._table.read(), time_literal(read_at)
+        stored, taken, now = self._table.unmerged(), union_all(reads), time_literal(read_at)
+        headers = stored.select("issue_key", *VERSION_ORDER, "seq", "is_deleted")
+        before = materialize(
+            last_versions(headers).join(taken.select("issue_key"), "issue_key", "left_semi"),
+            "superseded",
+        )
         # The read takes the stored version's place in the order, or a later one, and wins the tie.
         place = {
             "changed_at": F.greatest("changed_at", now),
             "update_id": F.when(F.col("changed_at") >= now, F.col("update_id")),
             "seq": F.lit(self._table.current().number).cast("long"),
         }
-        dates = stored.select("issue_key", "changed_at", "update_id")
-        versions = union_all(reads).join(dates, "issue_key", "left").withColumns(place)
+        dates = before.select("issue_key", *VERSION_ORDER)
+        versions = taken.join(dates, "issue_key", "left").withColumns(place)
         self._table.add(versions.select(stored.columns))
+        return before.where(~F.col("is_deleted")).select("issue_key")
 
     def read(self) -> DataFrame:
         """One row per issue that exists now. Only those that are still as loaded have a `seq`."""

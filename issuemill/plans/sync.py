@@ -31,8 +31,8 @@ def sync_changed(
     asked = verdicts.where("verdict != 'same'")
     fetch = fetch_whole_issues(supplier, asked, folder, tracker.field_types)
 
-    stored_before = current.read().select("issue_key", F.lit("replaced").alias("change"))
-    current.merge_reads(fetch.found, fetch.failed.where("outcome = 'not_found'"), read_at)
+    existed = current.merge_reads(fetch.found, fetch.failed.where("outcome = 'not_found'"), read_at)
+    stored_before = existed.withColumn("change", F.lit("replaced"))
 
     change = F.coalesce("change", F.lit("inserted"))
     outcome = F.when(F.expr(IS_FOUND), change).otherwise(F.col("outcome")).alias("outcome")

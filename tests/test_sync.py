@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from issuemill.operators.raw_fields import examine_fields
 from issuemill.operators.reconcile import reconcile
@@ -16,7 +17,7 @@ from issuemill.sources.by_key import LiveIssues, fetch_whole_issues
 from issuemill.sources.tracker import Tracker
 from issuemill.storage.tables import Table, read_published
 from tests.builders import MARCH, frame, issue, page, page_body, update, write_tracker
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def whole(key, **fields):
@@ -87,6 +88,41 @@ def test_a_sync_survives_a_stop_and_may_be_repeated(spark, tracker, tmp_path, mo
     assert rows_of(current.read()) == synced[:-1]
 
 
+def test_merging_reads_tells_which_of_their_issues_existed(spark, tmp_path):
+    stored = [issue(n, f"A-{key}", summary="old") for n, key in enumerate([1, 1, 2, 3, 4])]
+    keyless = (9, "A", None, None)
+    current = CurrentIssues(spark, str(tmp_path))
+    current.load(frame(spark, "issues", [*stored, keyless]))
+    current.merge(frame(spark, "issue_updates", [update(1, "A-2", 90, deleted=True)] * 2))
+    found = frame(spark, "issues", [issue(0, f"A-{key}", summary="new") for key in (1, 1, 2, 5)])
+    gone = frame(spark, "issues", [issue(0, "A-3"), issue(0, "A-6")])
+    assert rows_of(current.merge_reads(found, gone, MARCH)) == [("A-1",), ("A-3",)]
+    assert rows_of(current.merge_reads(found.limit(0), gone.limit(0), MARCH)) == []
+    assert rows_of(current.read(), "issue_key", "fields.summary") == [
+        (None, None),
+        ("A-1", "new"),
+        ("A-2", "new"),
+        ("A-4", "old"),
+        ("A-5", "new"),
+    ]
+
+
+def test_a_sync_scans_the_stored_issues_once(spark, tracker, tmp_path, monkeypatch):
+    current = CurrentIssues(spark, str(tmp_path / "current"))
+    current.load(tracker.issues)
+    loaded = Table(spark, str(tmp_path / "current")).datasets()[0].name
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        sync_changed(tracker, current, server({"A-2": whole("A-2")}), str(tmp_path), MARCH)
+    assert "".join(plans).count(loaded) == 1
+
+
 def test_undeclared_fields_of_a_fetched_issue_are_listed_exactly(spark, tmp_path):
     body = '{"key":"A-1","fields":{"b":0,"project":{"key":"A"},"B":1e400,"b":9007199254740993}}'
     keys = frame(spark, "issue_lookups", [(1, "A-1")])
